@@ -1,18 +1,24 @@
 """Comparing results, and building small tables."""
 
+import importlib
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickloom.plans.catalog import named_queries
+from tickloom.sources.tables import Table
+
 START = datetime(2024, 3, 9, 23, 50, tzinfo=timezone.utc)
 
 # Differences of nearly equal numbers are judged against the size of those numbers.
@@ -48,6 +54,12 @@ def rows_of(result: DataFrame, *order: str) -> list[dict]:
     return sorted(result.toArrow().to_pylist(), key=lambda row: [row[name] for name in order])
 
 
+def reference_sql(name: str) -> str | None:
+    """Return the statement that lies beside a named query, if there is one."""
+    statements = importlib.import_module(f"{named_queries()[name].__module__}_sql")
+    return getattr(statements, name.upper(), None)
+
+
 def run_sql(statement: str, folder: str) -> list[dict]:
     """Run a statement in DuckDB over the tables in a folder."""
     with duckdb.connect() as database:
@@ -72,6 +84,21 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def failing_commit(table_name: str) -> Iterator[None]:
+    """Stop a job after it has written a table's files, but before it commits them."""
+    publish = Table._publish
+
+    def publish_or_fail(table, commit):
+        if table.path.endswith(table_name):
+            raise OSError("stopped halfway")
+        publish(table, commit)
+
+    with mock.patch.object(Table, "_publish", publish_or_fail):
+        with pytest.raises(Exception, match="stopped halfway"):
+            yield
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """Require the same columns and rows in any order; doubles must agree to nine digits."""
     actual, expected = (_in_order(rows) for rows in (actual, expected))
@@ -96,3 +123,13 @@ def _agrees(name: str, value: object, wanted: dict) -> bool:
     if name in _DIFFERENCES:
         slack = 1e-11 * max(abs(wanted.get(size) or 0.0) for size in _SIZES)
     return math.isclose(value, wanted[name], rel_tol=1e-9, abs_tol=slack)
+
+
+def series(spark: SparkSession, closes: Mapping[str, list[float]], step: float = 1) -> DataFrame:
+    """Build ticks from each symbol's closes, ``step`` seconds apart."""
+    rows = [
+        (place * len(closes) + which, symbol, at(place * step), float(close))
+        for which, (symbol, values) in enumerate(closes.items())
+        for place, close in enumerate(values)
+    ]
+    return frame(spark, rows, "seq bigint, symbol string, ts timestamp, close double")

@@ -35,6 +35,11 @@ def _content(envelope: Column) -> Column:
     return F.when(single & envelope["closed"] & envelope["damage"].isNull(), F.get(items, 0))
 
 
+def settled(*names: str) -> Column:
+    """Select columns through a generator, so that later filters do not compute them all over."""
+    return F.inline_outer(F.array(F.struct(*names)))
+
+
 def to_document(*fields: Column | str) -> Column:
     """Write the fields as one JSON object in which nulls are spelled out."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.learning.holdout import hold_out
 from tickloom.operators.blocks import split
-from tickloom.operators.indicators import DEFAULT_WINDOWS, Windows, all_indicators
+from tickloom.operators.indicators import DEFAULT_WINDOWS, Windows, add_indicators
 
 # Price distances are measured in band widths and squashed, so that cheap and dear symbols look
 # alike and a spike weighs no more than a large move.
@@ -32,11 +32,11 @@ def direction_examples(ticks: DataFrame, windows: Windows = DEFAULT_WINDOWS) ->
     )
     inputs = ", ".join(f"nvl(nanvl({feature}, 0D), 0D)" for feature in _FEATURES)
     examples = (
-        all_indicators(blocks, windows)
-        .where("rsi IS NOT NULL AND next_change != 0")
-        .selectExpr("seq", "symbol", "ts", "next_change > 0 AS went_up", f"array({inputs}) inputs")
+        add_indicators(blocks, windows)
+        .with_columns({"went_up": F.col("next_change") > 0, "inputs": F.expr(f"array({inputs})")})
+        .where("rsi IS NOT NULL AND next_change != 0", "went_up", "inputs")
     )
-    return hold_out(blocks, examples).withColumn("features", array_to_vector("inputs"))
+    return hold_out(examples).withColumn("features", array_to_vector("inputs"))
 
 
 def train_direction_model(examples: DataFrame, model_path: str) -> None:

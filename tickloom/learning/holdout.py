@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.blocks import BY_SYMBOL, Blocks
+from tickloom.operators.blocks import Blocks
 from tickloom.operators.skew import lookup
-from tickloom.session import pin
 
 
-def hold_out(source: Blocks, examples: DataFrame, min_examples: int = 1) -> DataFrame:
-    """Mark the first four fifths of each symbol's examples as ``training``.
+def hold_out(examples: Blocks, min_examples: int = 1) -> DataFrame:
+    """Mark the first four fifths of each series of examples as ``training``.
 
-    ``examples`` are rows taken from ``source``. Symbols with fewer than ``min_examples`` are left
-    out. The numbered examples are pinned, as fitting and testing both read them.
+    Series of fewer than ``min_examples`` are left out. The examples are pinned, as fitting and
+    testing both read them.
     """
-    numbered = pin(source.regroup(examples, BY_SYMBOL).numbered("_number").own_rows())
-    totals = numbered.groupBy("symbol").agg(F.max("_number").alias("_total"))
-    counted = lookup(numbered, totals.where(F.col("_total") >= min_examples), BY_SYMBOL)
-    return counted.selectExpr(*examples.columns, "_number * 5 <= _total * 4 AS training")
+    numbered = examples.numbered("_number", pinned=True).own_rows()
+    totals = numbered.groupBy(*examples.keys).agg(F.count("*").alias("_total"))
+    counted = lookup(numbered, totals.where(F.col("_total") >= min_examples), examples.keys)
+    return counted.selectExpr("* EXCEPT (_number, _total)", "_number * 5 <= _total * 4 AS training")

@@ -20,8 +20,7 @@ def fit_linear_forecasts(
     log_return = F.log(F.col("close") / F.lag("close").over(blocks.window)) * 100
     blocks = blocks.with_columns({"y": log_return})
     blocks = blocks.with_columns({f"r{n}": F.lag("y", n).over(blocks.window) for n in (1, 2)})
-    complete = blocks.own_rows().where("r2 IS NOT NULL").drop("close")
-    examples = hold_out(blocks, complete, min_examples)
+    examples = hold_out(blocks.where("r2 IS NOT NULL", "y", "r1", "r2"), min_examples)
 
     determinant = "(s11 * s22 - s12 * s12)"
     fits = (

@@ -23,7 +23,7 @@ def fit_lstm(sequences: np.ndarray, targets: np.ndarray, counts: np.ndarray, uni
     loss, model, steps, errors = assess(weights)
     damping = 0.01 * counts.sum()
     for _ in range(_ITERATIONS):
-        slopes = _slopes(model, sequences, steps)
+        slopes = output_slopes(model, sequences, steps)
         curvature = (slopes * counts) @ slopes.T + (_PENALTY + damping) * np.eye(len(weights))
         gradient = slopes @ (counts * errors) + _PENALTY * weights
         tried = weights - np.linalg.solve(curvature, gradient)
@@ -35,7 +35,7 @@ def fit_lstm(sequences: np.ndarray, targets: np.ndarray, counts: np.ndarray, uni
     return model
 
 
-def _slopes(model: Lstm, sequences: np.ndarray, steps: list[Step]) -> np.ndarray:
+def output_slopes(model: Lstm, sequences: np.ndarray, steps: list[Step]) -> np.ndarray:
     """Return the derivative of each sequence's output by each weight, one weight per row."""
     units, count = steps[-1].hidden.shape
     recurrent = model.recurrent_kernel.reshape(units, 4 * units)

@@ -27,11 +27,11 @@ _LARGEST_MOVE = 2
 
 def next_close_examples(ticks: DataFrame, min_examples: int = 200) -> DataFrame:
     """Make an example of every three closes that are not all equal, and the close after them."""
-    blocks = neighbours(ticks)
     low = F.least(*RECENT_CLOSES)
-    ranged = blocks.own_rows().withColumns({"low": low, "span": F.greatest(*RECENT_CLOSES) - low})
-    examples = ranged.where("close_2 IS NOT NULL AND next_close IS NOT NULL AND span > 0")
-    return hold_out(blocks, examples.drop("next_ts"), min_examples)
+    ranged = neighbours(ticks).with_columns({"low": low, "span": F.greatest(*RECENT_CLOSES) - low})
+    complete = "close_2 IS NOT NULL AND next_close IS NOT NULL AND span > 0"
+    examples = ranged.where(complete, *RECENT_CLOSES, "next_close", "low", "span")
+    return hold_out(examples, min_examples)
 
 
 def train_price_models(examples: DataFrame, units: int = 4) -> DataFrame:
@@ -65,3 +65,12 @@ def evaluate_price_models(ticks: DataFrame, models_path: str, units: int = 4) ->
     forecast = Forecast(RECENT_CLOSES, ["predicted_close"])
     scored = saved.forecast(examples.where("NOT training"), forecast)
     return scored.select("seq", "symbol", "close", "span", "next_close", "predicted_close")
+
+
+def held_out_loss(scored: DataFrame) -> DataFrame:
+    """Set the models' mean squared error, in spans, beside that of guessing the last close."""
+    losses = (
+        F.expr(f"avg(pow(least(abs({guess} - next_close) / span, {_LARGEST_MOVE}), 2)) AS {name}")
+        for name, guess in (("model_loss", "predicted_close"), ("naive_loss", "close"))
+    )
+    return scored.agg(F.count("*").alias("examples"), *losses)

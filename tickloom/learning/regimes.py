@@ -51,9 +51,12 @@ def assign_regimes(hours: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def market_regimes(ticks: DataFrame, model_path: str, regimes: int = 4) -> DataFrame:
-    """Find the regimes, save their scaling and centres under an unused path, and label the hours."""
+    """Find the regimes, save their scaling and centres under an unused path, and label the hours.
+
+    If no two hours differ there is nothing to fit or save, and all are regime 0.
+    """
     hours = pin(trading_hours(ticks).hint("rebalance"))
-    if hours.isEmpty():
+    if len(hours.select(*TRAITS).distinct().take(2)) < 2:
         return hours.withColumn("regime", F.lit(0))
     model = fit_regimes(hours, regimes)
     model.save(model_path)

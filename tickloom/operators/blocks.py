@@ -37,9 +37,10 @@ COUNTED = "_counted"
 _ONE_SERIES = "_series"
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 2**15, 2**21
 _MAX_TASKS = 2**17
-_MIN_SERIES_TO_CUT = 2**14
+_MIN_SERIES_TO_CUT = 2**17
 _MAX_MARKS = 2**26
 _MAX_BOUNDARIES = 2**19
+_SIGHTINGS_PER_BLOCK = 16
 
 _COMBINE = {
     F.min: F.least,
@@ -90,12 +91,26 @@ class Blocks:
         marked = self.with_columns({"_first_copy": first_copy})
         return replace(marked, rows=marked.rows.where("_first_copy").drop("_first_copy"))
 
+    def where(self, condition: Column | str, *columns: str) -> "Blocks":
+        """Thin the series to the own rows that meet a condition, and to the named further columns."""
+        kept = self.rows.where(condition).select(*self.keys, *self.order, *columns, BLOCK, OWN)
+        return replace(self, rows=kept).without_overlap()
+
+    def without_overlap(self) -> "Blocks":
+        """Drop the borrowed rows. What is left serves running aggregates, but no sliding frames."""
+        return replace(self, rows=self.rows.where(OWN).withColumn(COUNTED, F.lit(True)))
+
     def running(
-        self, forward: Mapping[str, Aggregate], backward: Mapping[str, Aggregate] | None = None
+        self,
+        forward: Mapping[str, Aggregate],
+        backward: Mapping[str, Aggregate] | None = None,
+        pinned: bool = False,
     ) -> "Blocks":
         """Add ``(F.sum | F.min | F.max, value)`` aggregates over the whole series up to each row.
 
-        The ``backward`` ones run from each row to the series' end, in blocks without overlap.
+        The ``backward`` ones run from each row to the series' end. These, and values that are made
+        from earlier rows and so are wrong on the borrowed ones, need blocks ``without_overlap``.
+        The carries take a second pass over the rows; ``pinned`` saves computing them twice.
         """
         in_block, totals, carries, combined = {}, [], {}, {}
         for aggregates, direction in ((forward, F.asc), (backward, F.desc)):
@@ -119,24 +134,22 @@ class Blocks:
                     carries[carry] = function(carry).over(blocks_before)
                     combined[name] = _COMBINE[function](F.col(name), F.col(carry))
         blocks = self.with_columns(in_block)
+        if pinned:
+            blocks = replace(blocks, rows=pin(blocks.rows))
         if not self.is_cut:
             return blocks
-        summaries = self.rows.where(F.col(BLOCK) > 0).groupBy(*self.partition).agg(*totals)
+        of_cut_series = (blocks if pinned else self).rows.where(F.col(BLOCK) > 0)
+        summaries = of_cut_series.groupBy(*self.partition).agg(*totals)
         return blocks.attach(summaries.withColumns(carries)).with_columns(combined).drop(*carries)
 
-    def numbered(self, name: str) -> "Blocks":
+    def numbered(self, name: str, pinned: bool = False) -> "Blocks":
         """Add each row's place in its whole series, from 1."""
-        return self.running({name: (F.sum, F.lit(1))})
+        return self.running({name: (F.sum, F.lit(1))}, pinned=pinned)
 
     def attach(self, per_block: DataFrame) -> "Blocks":
         """Join one row per block of the cut series; ``split`` has checked that these are few."""
         return replace(self, rows=_broadcast_lookup(self.rows, per_block, self.partition))
 
-    def sorted_rows(self) -> DataFrame:
-        """Return the rows block after block, each block in order; ``OWN`` tells the borrowed."""
-        ordered = self.rows.sortWithinPartitions(*self.partition, *self.order)
-        return ordered.drop(BLOCK, COUNTED, _ONE_SERIES)
-
     def own_rows(self) -> DataFrame:
         """Return every row once, without the bookkeeping columns."""
         return self.rows.where(OWN).drop(BLOCK, OWN, COUNTED, _ONE_SERIES)
@@ -175,14 +188,15 @@ def split(
     if not total:
         return whole(rows, keys, order)
     spark = rows.sparkSession
-    fair_share = max(_MIN_SERIES_TO_CUT, total // spark.sparkContext.defaultParallelism)
-    limit = min(fair_share, int(spark.conf.get(MAX_SERIES_ROWS, str(_MAX_TASK_ROWS))))
+    fair_share = total // spark.sparkContext.defaultParallelism
+    allowed = int(spark.conf.get(MAX_SERIES_ROWS, str(_MAX_TASK_ROWS)))
+    limit = min(max(fair_share, _MIN_SERIES_TO_CUT), allowed)
     if longest <= limit:
         blocks = whole(rows, keys, order)
     else:
         blocks = _cut(rows, keys, tuple(order), before, after, total, math.ceil(limit / 4))
     task_rows = min(max(fair_share // 2, _MIN_TASK_ROWS), _MAX_TASK_ROWS)
-    return replace(blocks, tasks=min(math.ceil(total / task_rows), _MAX_TASKS))
+    return replace(blocks, tasks=min(max(round(total / task_rows), 2), _MAX_TASKS))
 
 
 def _keyed(
@@ -208,36 +222,37 @@ def _cut(
     marks_per_block = max(2 * reach, min(block_rows, max(512, 16 * reach)))
     stride = max(block_rows // marks_per_block, math.ceil(total / _MAX_MARKS))
     while True:
-        boundaries = pin(_boundaries(rows, keys, order, before, after, marks_per_block, stride))
+        found = pin(_find_boundaries(rows, keys, order, before, after, marks_per_block, stride))
         sizes = F.size("_boundaries")
-        in_all, in_one_series = boundaries.agg(F.sum(sizes), F.max(sizes)).first()
-        if (in_all or 0) <= _MAX_BOUNDARIES:
+        figures = found.agg(F.sum(sizes), F.max(sizes), F.count_if("_crowded")).first()
+        in_all, in_one_series, crowded = (figure or 0 for figure in figures)
+        if in_all <= _MAX_BOUNDARIES:
             break
         stride *= 2
-    if _has_crowd_of_copies(rows, (*keys, *order), marks_per_block * stride):
+    if crowded:
         rows = rows.distinct()
 
-    located = _count_boundaries_passed(
-        _broadcast_lookup(rows, boundaries, keys), order, in_one_series or 0
-    )
-    passed = F.col("_passed")
-    home = F.when(F.col("_boundaries").isNull(), 0).otherwise(F.floor((passed + 1) / 3) + 1)
-    lent_ahead = (passed % 3 == 1) & F.lit(before > 0)
-    lent_back = (passed % 3 == 2) & F.lit(after > 0)
-
-    def place(block: Column, own: bool, counted: bool) -> Column:
-        return F.struct(block.alias(BLOCK), F.lit(own).alias(OWN), F.lit(counted).alias(COUNTED))
-
-    places = (
-        F.when(lent_ahead, F.array(place(home, True, False), place(home + 1, False, True)))
-        .when(lent_back, F.array(place(home, True, True), place(home - 1, False, False)))
-        .otherwise(F.array(place(home, True, True)))
+    boundaries = found.where(sizes > 0).drop("_crowded")
+    located = _count_passed(_broadcast_lookup(rows, boundaries, keys), order, in_one_series)
+    # Boundaries come in threes, so the remainder tells on which side of a cut's overlap a row lies.
+    lent_ahead = f"{before > 0} AND _passed % 3 = 1"
+    lent_back = f"{after > 0} AND _passed % 3 = 2"
+    shifts = f"if({lent_ahead}, array(0, 1), if({lent_back}, array(0, -1), array(0)))"
+    place = {
+        BLOCK: F.expr("if(_is_cut, (_passed + 4) div 3 + _shift, 0)"),
+        OWN: F.expr("_shift = 0"),
+        COUNTED: F.expr(f"_shift = int({lent_ahead})"),
+    }
+    placed = (
+        located.withColumn("_is_cut", F.isnotnull("_boundaries"))
+        # For an inner generator the optimizer would infer a filter and unfold the search into it.
+        .withColumn("_shift", F.explode_outer(F.expr(shifts)))
+        .withColumns(place)
     )
-    # For an inner generator the optimizer would infer a filter and unfold the search into it.
-    return Blocks(located.select(*rows.columns, F.inline_outer(places)), keys, order, is_cut=True)
+    return Blocks(placed.select(*rows.columns, *place), keys, order, is_cut=True)
 
 
-def _boundaries(
+def _find_boundaries(
     rows: DataFrame,
     keys: tuple[str, ...],
     order: tuple[str, ...],
@@ -248,39 +263,45 @@ def _boundaries(
 ) -> DataFrame:
     """List per series where each cut's overlap begins, the cut itself, and where the overlap ends.
 
-    About one row in ``stride`` is chosen by its hash to serve as a mark. Marks are rows
-    themselves, so a stretch of n marks is certain to hold at least n distinct rows.
+    About one row in ``stride`` is chosen by its hash to serve as a mark. Marks are rows themselves,
+    so a stretch of n marks is certain to hold at least n distinct rows.
+
+    No cut can fall between the copies of one row. The same pass therefore glances at random rows,
+    and calls a series ``_crowded`` if it sees one so often that its copies would fill a block.
     """
     before, after = max(before, 1), max(after, 1)
-    marks = rows.where(F.pmod(F.xxhash64(*order), stride) == 0).select(*keys, *order).distinct()
-    number = F.col("_mark")
+    chosen = {
+        "_is_mark": F.pmod(F.xxhash64(*order), stride) == 0,
+        "_seen": F.rand(seed=0) < _SIGHTINGS_PER_BLOCK / (marks_per_block * stride),
+    }
+    series = Window.partitionBy(*keys).orderBy(*order)
+    is_boundary = F.expr(
+        f"_is_mark AND _mark > {after} "
+        f"AND _mark % {marks_per_block} IN ({marks_per_block - before}, 0, {after})"
+    )
+    boundaries = F.sort_array(F.collect_list(F.when(is_boundary, F.struct(*order))))
     return (
-        marks.withColumn("_mark", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where((number % marks_per_block).isin(marks_per_block - before, 0, after))
-        .where(number > after)
+        rows.select(*keys, *order)
+        .withColumns(chosen)
+        .where("_is_mark OR _seen")
+        .groupBy(*keys, *order, "_is_mark")
+        .agg((F.count_if("_seen") >= _SIGHTINGS_PER_BLOCK).alias("_crowded"))
+        .withColumn("_mark", F.count_if("_is_mark").over(series))
+        .where(is_boundary | F.col("_crowded"))
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_boundaries"))
+        .agg(boundaries.alias("_boundaries"), F.max("_crowded").alias("_crowded"))
     )
 
 
-def _count_boundaries_passed(rows: DataFrame, order: tuple[str, ...], most: int) -> DataFrame:
+def _count_passed(rows: DataFrame, order: tuple[str, ...], most: int) -> DataFrame:
     """Add the number of boundaries before each row, by a binary search unrolled into columns."""
-    rows = rows.withColumn("_passed", F.lit(0))
-    passed = F.col("_passed")
+    rows = rows.withColumns({"_passed": F.lit(0), "_position": F.struct(*order)})
     for bit in reversed(range(most.bit_length())):
-        further = passed + 2**bit
-        is_behind = F.get("_boundaries", further - 1) < F.struct(*order)
-        rows = rows.withColumn("_passed", F.when(is_behind, further).otherwise(passed))
+        is_behind = f"get(_boundaries, _passed | {2**bit - 1}) < _position"
+        rows = rows.withColumn("_passed", F.expr(f"if({is_behind}, _passed | {2**bit}, _passed)"))
     return rows
 
 
-def _has_crowd_of_copies(rows: DataFrame, identity: Sequence[str], block_rows: int) -> bool:
-    """Tell whether the copies of one row would fill a block; no cut can fall between them."""
-    hits = min(16, block_rows)
-    glimpse = rows.select(*identity).sample(hits / block_rows, seed=0)
-    return not glimpse.groupBy(*identity).count().where(F.col("count") >= hits).isEmpty()
-
-
 def _broadcast_lookup(rows: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join a small table on keys that may be null."""
     renamed = {name: f"_lookup_{name}" for name in on}

@@ -8,7 +8,7 @@ from tickloom.functions.cards import metric_cards
 from tickloom.functions.documents import parse_document
 from tickloom.functions.market import OVERBOUGHT, OVERSOLD, error_pct, rsi_zone
 from tickloom.operators.blocks import whole
-from tickloom.operators.indicators import DEFAULT_WINDOWS, Windows, all_indicators
+from tickloom.operators.indicators import DEFAULT_WINDOWS, Windows, add_indicators
 from tickloom.operators.records import record_columns
 from tickloom.schemas import record_json
 
@@ -80,7 +80,7 @@ def chart_series(shown: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFr
     """
     ticks = shown.dropna(subset=["symbol", "ts", "close"]).drop("fallback", "volume")
     return _chart(
-        all_indicators(whole(ticks, _SERIES, _ORDER), windows),
+        add_indicators(whole(ticks, _SERIES, _ORDER), windows).own_rows(),
         "price",
         "predicted_price",
         error_pct("price", "predicted_price").alias("error_pct"),

@@ -114,14 +114,14 @@ def moments_frame(value: str, window: int, count: str, mean: str, stddev: str) -
     return Frame((count, mean, stddev), window, compute)
 
 
-def macd_lines(
+def add_macd(
     blocks: Blocks,
     windows: Windows = DEFAULT_WINDOWS,
     value: str = "close",
     frames: Sequence[Frame] = (),
     resumed: bool = False,
-) -> DataFrame:
-    """Return the blocks' rows with ``tick_number``, both averages and the three MACD columns."""
+) -> Blocks:
+    """Scan for ``tick_number``, both averages, the three MACD columns and any further frames."""
     signal = windows.signal
 
     def compute(arrays):
@@ -129,22 +129,22 @@ def macd_lines(
         return line, frame_mean(line, arrays[ROW], signal)
 
     averages = {"ema_short": windows.short, "ema_long": windows.long}
-    frames = [*frames, Frame(("macd", "macd_signal"), signal, compute)]
+    frames = [Frame(("macd", "macd_signal"), signal, compute), *frames]
     lines = scan(blocks, value, averages, frames, resumed)
-    return lines.withColumn("macd_hist", F.expr("macd - macd_signal"))
+    return lines.with_columns({"macd_hist": F.expr("macd - macd_signal")})
 
 
-def all_indicators(
+def add_indicators(
     blocks: Blocks, windows: Windows = DEFAULT_WINDOWS, value: str = "close", resumed: bool = False
-) -> DataFrame:
-    """Return the blocks' rows with all three indicators; looks ``windows.lookback`` rows back."""
+) -> Blocks:
+    """Scan for all three indicators; looks ``windows.lookback`` rows back."""
     frames = [
         moves_frame(value, windows.rsi, "_gain", "_loss"),
         moments_frame(value, windows.bollinger, "_count", "bb_mid", "_stddev"),
     ]
     return (
-        macd_lines(blocks, windows, value, frames, resumed)
-        .withColumns({"rsi": rsi_of("_gain", "_loss"), **bands_of("bb_mid", "_stddev")})
+        add_macd(blocks, windows, value, frames, resumed)
+        .with_columns({"rsi": rsi_of("_gain", "_loss"), **bands_of("bb_mid", "_stddev")})
         .drop("_gain", "_loss", "_count", "_stddev")
     )
 
@@ -163,7 +163,7 @@ def rolling_stats(
     """Add the count, mean and sample deviation of a moving frame; null values are passed over."""
     check_windows(window)
     frame = moments_frame(value, window, "value_count", "rolling_mean", "rolling_stddev")
-    moments = scan(split(ticks, keys, before=window), value, {}, [frame])
+    moments = scan(split(ticks, keys, before=window), value, {}, [frame]).own_rows()
     return moments.withColumn("value_count", F.col("value_count").cast("bigint"))
 
 
@@ -198,7 +198,8 @@ def ema(
     """Add an exponential moving average ``ema_<n>`` for each window size n."""
     check_windows(*windows)
     averages = {f"ema_{window}": window for window in windows}
-    return scan(split(ticks, keys, before=max(windows)), value, averages).drop("tick_number")
+    blocks = scan(split(ticks, keys, before=max(windows)), value, averages)
+    return blocks.own_rows().drop("tick_number")
 
 
 def macd(
@@ -212,7 +213,7 @@ def macd(
     """Add both averages, the MACD line between them, its signal and its histogram."""
     windows = Windows(short=short, long=long, signal=signal)
     blocks = split(ticks, keys, before=max(short, long, signal))
-    return macd_lines(blocks, windows, value).drop("tick_number")
+    return add_macd(blocks, windows, value).own_rows().drop("tick_number")
 
 
 def technical_indicators(
@@ -223,4 +224,4 @@ def technical_indicators(
     order: Sequence[str] = TIME_ORDER,
 ) -> DataFrame:
     """Add RSI, Bollinger Bands and MACD in one pass, with ``tick_number`` and both averages."""
-    return all_indicators(split(ticks, keys, order, windows.lookback), windows, value)
+    return add_indicators(split(ticks, keys, order, windows.lookback), windows, value).own_rows()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import to_readable_time
 from tickloom.operators.blocks import BY_SYMBOL, Blocks, split
-from tickloom.operators.indicators import DEFAULT_WINDOWS, Windows, all_indicators, macd_lines
+from tickloom.operators.indicators import DEFAULT_WINDOWS, Windows, add_indicators, add_macd
 from tickloom.operators.skew import top_rows
 from tickloom.schemas import INDICATOR_FIELDS, TICKS, typed
 
@@ -43,7 +43,8 @@ def series_tails(rows: DataFrame, windows: Windows, *earlier: DataFrame) -> Data
 
 def archive_tails(ticks: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Return the tails that a run over all of ``ticks`` would leave."""
-    return series_tails(macd_lines(split(ticks, before=windows.lookback), windows), windows)
+    averaged = add_macd(split(ticks, before=windows.lookback), windows)
+    return series_tails(averaged.own_rows(), windows)
 
 
 def continue_indicators(
@@ -51,7 +52,7 @@ def continue_indicators(
 ) -> DataFrame:
     """Add the indicators to ticks that follow the tails in time."""
     blocks = _behind_tails(ticks, tails, ("ts", "seq"), windows.lookback)
-    return _new_rows(all_indicators(blocks, windows, resumed=True))
+    return _new_rows(add_indicators(blocks, windows, resumed=True))
 
 
 def mark_late(blocks: Blocks) -> Blocks:
@@ -70,7 +71,7 @@ def live_indicators(
     """
     marked = mark_late(_behind_tails(ticks, tails, ("seq",)))
     blocks = marked.regroup(marked.own_rows(), (*BY_SYMBOL, "late"), windows.lookback)
-    rows = _new_rows(all_indicators(blocks, windows, resumed=True))
+    rows = _new_rows(add_indicators(blocks, windows, resumed=True))
     on_time = {name: F.expr(f"if(late, NULL, {name})") for name in COMPUTED_FIELDS}
     return rows.withColumns(
         {
@@ -91,5 +92,5 @@ def _behind_tails(
     return split(rows, BY_SYMBOL, (_PLACE, *order), before)
 
 
-def _new_rows(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col(_PLACE) == _NEW).drop(_PLACE)
+def _new_rows(blocks: Blocks) -> DataFrame:
+    return blocks.own_rows().where(F.col(_PLACE) == _NEW).drop(_PLACE)

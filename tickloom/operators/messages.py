@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.documents import parse_document, to_document
+from tickloom.functions.documents import parse_document, settled, to_document
 from tickloom.functions.numbers import finite, parse_number
 from tickloom.functions.times import from_epoch_seconds, to_epoch_seconds
-from tickloom.schemas import FEED_FIELDS, FEED_JSON, QUOTE_FIELDS, TICK_JSON
+from tickloom.schemas import FEED_FIELDS, FEED_JSON, QUOTE_FIELDS, tick_json
 
 MESSAGE_KEY = "crypto"
 OUTCOMES = ("good", "refused", "unanswered", "unreadable")
@@ -65,18 +65,14 @@ def decode_values(rows: DataFrame, value: str, numbers: Sequence[str] = QUOTE_FI
 
     No value makes this fail, and a field that cannot be read nulls only its own column.
     """
-    return (
-        rows.withColumn("_tick", parse_document(value, TICK_JSON))
-        .withColumns(
-            {
-                "symbol": F.col("_tick.symbol"),
-                "ts": from_epoch_seconds(F.to_json("_tick.timestamp")),
-                **{name: parse_number(f"_tick.{name}") for name in numbers},
-                "is_object": F.col("_tick").isNotNull(),
-            }
-        )
-        .drop("_tick")
-    )
+    columns = {
+        "symbol": F.col("_tick.symbol"),
+        "ts": from_epoch_seconds(F.to_json("_tick.timestamp")),
+        **{name: parse_number(f"_tick.{name}") for name in numbers},
+        "is_object": F.isnotnull("_tick"),
+    }
+    parsed = rows.withColumn("_tick", parse_document(value, tick_json(numbers)))
+    return parsed.withColumns(columns).select(*rows.columns, settled(*columns))
 
 
 def decode_messages(messages: DataFrame, numbers: Sequence[str] = QUOTE_FIELDS) -> DataFrame:

@@ -7,12 +7,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickloom.functions.lstm import Lstm, predict_price
 from tickloom.functions.numbers import is_finite
-from tickloom.operators.blocks import BY_SYMBOL
 from tickloom.operators.skew import fits_broadcast, lookup
+from tickloom.session import pin
 
 _WEIGHTS = "concat(kernel, recurrent_kernel, bias, dense_kernel, array(dense_bias))"
 _MAX_BROADCAST_MODELS = 5_000
@@ -83,16 +84,18 @@ class PriceModels:
                 yield _score(batch, shared.value, forecasts)
 
         def score_group(group: pa.Table, model: pa.Table) -> pa.Table:
-            return _score(group.drop_columns("_salt"), _by_symbol(model), forecasts)
+            scored = _score(group.drop_columns("_salt"), _by_symbol(model), forecasts)
+            return scored.cast(to_arrow_schema(schema))
 
         if shared is not None:
             return rows.mapInArrow(score_batches, schema)
-        salts = rows.groupBy("symbol").agg(F.ceil(F.count("*") / _GROUP_ROWS).alias("_salt"))
-        salt = F.pmod(F.xxhash64(*rows.columns), "_salt")
-        salted = lookup(rows, salts, BY_SYMBOL).select(*rows.columns, salt.alias("_salt"))
-        copies = self.table.join(salts, "symbol").selectExpr(
-            "* EXCEPT (_salt)", "explode(sequence(0, _salt - 1)) AS _salt"
-        )
+        # A struct joins with its like even if the symbol in it is null.
+        keyed = rows.withColumn("_key", F.struct("symbol"))
+        salts = pin(keyed.groupBy("_key").agg(F.ceil(F.count("*") / _GROUP_ROWS).alias("_salts")))
+        salt = F.pmod(F.xxhash64(*rows.columns), "_salts").alias("_salt")
+        salted = lookup(keyed, salts, ["_key"]).select(*rows.columns, salt)
+        each_salt = salts.selectExpr("_key.symbol", "explode(sequence(0, _salts - 1)) AS _salt")
+        copies = self.table.join(each_salt, "symbol")
         groups = salted.groupBy("symbol", "_salt").cogroup(copies.groupBy("symbol", "_salt"))
         return groups.applyInArrow(score_group, schema)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.aggregates import error_summary, price_axis, quantiles
-from tickloom.functions.documents import parse_document, to_document
+from tickloom.functions.documents import parse_document, settled, to_document
 from tickloom.functions.market import error_pct
 from tickloom.functions.numbers import parse_number
 from tickloom.functions.times import from_readable_time, to_readable_time, utc_day
@@ -37,11 +37,12 @@ def record_columns(record: str, numbers: Sequence[str]) -> dict[str, Column]:
 def read_posts(posts: DataFrame, numbers: Sequence[str] = RECORD_NUMBERS) -> DataFrame:
     """Add what its body says to every post. ``predicted_price`` is always read; it tells the kind."""
     numbers = list(dict.fromkeys([*numbers, "predicted_price"]))
+    columns = record_columns("_record", numbers)
     return (
         posts.withColumn("_record", parse_document("body", record_json(numbers)))
-        .withColumns(record_columns("_record", numbers))
+        .withColumns(columns)
         .withColumn("kind", F.expr("if(predicted_price IS NULL, 'indicator', 'prediction')"))
-        .select(*posts.columns, "kind", "symbol", "ts", *numbers)
+        .select(*posts.columns, settled("kind", *columns))
     )
 
 

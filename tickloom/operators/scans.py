@@ -16,12 +16,13 @@ A task holds one Arrow batch at a time, never a block or a series.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickloom.functions.arrays import recurrence
@@ -36,7 +37,8 @@ _SPAN = "_span"
 class Frame:
     """Double columns that are computed from a row and up to ``lookback`` rows before it.
 
-    ``compute`` is given arrays by name: ``ROW``, the scanned value and each average's gap.
+    ``compute`` is given arrays by name: ``ROW``, the scanned value, each average's gap and the
+    columns of the frames before this one, whose lookback its own must include.
     """
 
     columns: Sequence[str]
@@ -50,8 +52,8 @@ def scan(
     averages: Mapping[str, int],
     frames: Sequence[Frame] = (),
     resumed: bool = False,
-) -> DataFrame:
-    """Return the blocks' distinct rows with ``{column: window size}`` averages and with frames.
+) -> Blocks:
+    """Add ``{column: window size}`` averages and frames; copies and borrowed rows are dropped.
 
     The blocks must have been split with ``before`` at least as large as every window and lookback.
     If there are averages, the rows also get their ``tick_number``.
@@ -68,7 +70,8 @@ def scan(
     ).distinct()
     if averages:
         blocks = _with_impulses(blocks, value, averages, resumed)
-    rows = blocks.sorted_rows().drop("_change", "_first_number")
+    rows = blocks.rows.drop("_change", "_first_number", COUNTED)
+    rows = rows.sortWithinPartitions(*blocks.partition, *blocks.order)
     added = [StructField(name, DoubleType()) for frame in frames for name in frame.columns]
     schema = StructType([field for field in rows.schema if field.name not in (ROW, OWN)] + added)
     names = schema.names
@@ -81,7 +84,8 @@ def scan(
             ]
             yield pa.record_batch(columns, names=names).filter(batch[OWN])
 
-    return rows.mapInArrow(run, schema)
+    scanned = rows.mapInArrow(run, schema).withColumn(OWN, F.lit(True))
+    return replace(blocks, rows=scanned).without_overlap()
 
 
 def _decay(window: int) -> float:
@@ -107,7 +111,7 @@ def _scan_batches(
             gaps[kept - 1 :] = recurrence(continues * _decay(window), gaps[kept - 1 :])
             results[name] = arrays[value] + gaps
         for frame in frames:
-            results.update(zip(frame.columns, frame.compute(arrays), strict=True))
+            results.update(zip(frame.columns, frame.compute(results | arrays), strict=True))
         yield batch, {name: column[kept:] for name, column in results.items()}
 
 
@@ -152,6 +156,7 @@ def _carries(blocks: Blocks, averages: Mapping[str, int]) -> DataFrame:
         )
         .withColumn(BLOCK, F.col(BLOCK) + 1)
     )
+    arrow_schema = to_arrow_schema(summaries.schema)
 
     def accumulate(series: pa.Table) -> pa.Table:
         columns = dict(zip(series.column_names, series.sort_by(BLOCK).columns, strict=True))
@@ -159,6 +164,6 @@ def _carries(blocks: Blocks, averages: Mapping[str, int]) -> DataFrame:
         for name, window in averages.items():
             decays = _decay(window) ** columns[_SPAN].to_numpy()
             columns[f"_carry_{name}"] = recurrence(decays, columns[f"_carry_{name}"].to_numpy())
-        return pa.table(columns)
+        return pa.table(columns).cast(arrow_schema)
 
     return summaries.groupBy(*blocks.keys).applyInArrow(accumulate, summaries.schema).drop(_SPAN)

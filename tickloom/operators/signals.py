@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +14,17 @@ from tickloom.operators.indicators import (
     DEFAULT_WINDOWS,
     Windows,
     add_bands,
+    add_macd,
     add_rsi,
     bands_of,
     check_windows,
-    macd_lines,
     moments_frame,
     moves_frame,
     rsi,
     rsi_of,
     technical_indicators,
 )
-from tickloom.operators.scans import scan
+from tickloom.operators.scans import ROW, Frame, scan
 from tickloom.session import pin
 
 IN_EXTREME_ZONE = "zone IN ('overbought', 'oversold')"
@@ -38,12 +39,11 @@ def add_zones(blocks: Blocks, window: int = Windows.rsi) -> Blocks:
 
 def rsi_zone_episodes(ticks: DataFrame, window: int = Windows.rsi) -> DataFrame:
     """List the unbroken stretches in which a symbol stayed overbought or oversold."""
-    blocks = add_zones(split(ticks, before=window + 2).distinct(), window)
-    extreme = blocks.own_rows().where(IN_EXTREME_ZONE)
     peak = F.expr("if(zone = 'overbought', max(rsi), min(rsi))")
     return (
-        blocks.regroup(extreme.select("seq", "symbol", "ts", "rsi", "zone", "enters"), BY_SYMBOL)
-        .running({"entry": (F.max, F.expr("if(enters, struct(ts, seq), NULL)"))})
+        add_zones(split(ticks, before=window + 2).distinct(), window)
+        .where(IN_EXTREME_ZONE, "rsi", "zone", "enters")
+        .running({"entry": (F.max, F.expr("if(enters, struct(ts, seq), NULL)"))}, pinned=True)
         .own_rows()
         .groupBy(F.col("entry.seq").alias("start_seq"), "symbol", "zone")
         .agg(
@@ -58,18 +58,27 @@ def rsi_zone_episodes(ticks: DataFrame, window: int = Windows.rsi) -> DataFrame:
 def macd_crossovers(ticks: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Find the ticks at which MACD has changed sides of its signal line.
 
-    Ticks at which the two lines all but touch are passed over, so noise makes no crossing.
+    Ticks at which the two lines all but touch take no side, so noise makes no crossing. The scan
+    keeps just the ticks that take a side which the tick before did not have. One of these is a
+    crossing if the last such tick, however far back, took the other side.
     """
-    blocks = split(ticks, before=windows.lookback)
-    side = "if(macd_hist > 0, 'bullish', 'bearish') AS direction"
-    decided = (
-        macd_lines(blocks, windows)
-        .where("abs(macd_hist) > 1e-7 * abs(close)")
-        .selectExpr("seq", "symbol", "ts", "close", side, "macd", "macd_signal")
+
+    def new_sides(arrays):
+        apart = arrays["macd"] - arrays["macd_signal"]
+        side = np.sign(apart) * (np.abs(apart) > 1e-7 * np.abs(arrays["close"]))
+        return [np.where((arrays[ROW] > 1) & (side == np.roll(side, 1)), 0.0, side)]
+
+    frames = [Frame(["side"], windows.signal + 1, new_sides)]
+    blocks = add_macd(split(ticks, before=windows.lookback + 1), windows, frames=frames)
+    turns = blocks.where("side != 0", "close", "side", "macd", "macd_signal").own_rows()
+    blocks = blocks.regroup(turns, BY_SYMBOL, before=1)
+    direction = "if(side > 0, 'bullish', 'bearish') AS direction"
+    return (
+        blocks.with_columns({"previous": F.lag("side").over(blocks.window)})
+        .own_rows()
+        .where("side != previous")
+        .selectExpr("seq", "symbol", "ts", "close", direction, "macd", "macd_signal")
     )
-    blocks = blocks.regroup(decided, BY_SYMBOL, before=1)
-    sides = blocks.with_columns({"previous": F.lag("direction").over(blocks.window)})
-    return sides.own_rows().where("direction != previous").drop("previous")
 
 
 def bollinger_breakouts(ticks: DataFrame, window: int = Windows.bollinger) -> DataFrame:
@@ -136,6 +145,7 @@ def window_sweep(ticks: DataFrame, sizes: Sequence[int] = (9, 14, 20, 50, 200))
 
     return (
         scan(split(ticks, before=max(sizes) + 1), "close", averages, frames)
+        .own_rows()
         .groupBy("symbol")
         .agg(F.array(*map(summary, sizes)).alias("summaries"))
         .select("symbol", F.inline("summaries"))

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.jobs.charts import refresh_dashboard
 from tickloom.operators import dashboard
+from tickloom.session import new_folder
 from tickloom.sources.inputs import Inputs
 
 
@@ -13,7 +15,8 @@ def results_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four metric cards and the price axis of each refresh."""
-    return dashboard.refresh_cards(results_scan(spark, data_dir))
+    snapshots = Inputs(spark, data_dir).payloads("store_snapshots")
+    return refresh_dashboard(snapshots, new_folder(spark, "dashboard"))
 
 
 def dashboard_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reference statements for ``plans.learning``, as far as its results can be stated exactly."""
 
-from tickloom.plans.shared_sql import POSITIVE_CLOSES
+from tickloom.plans.shared_sql import CLOSES, POSITIVE_CLOSES, floored, with_frames
 
 LINEAR_FORECAST_FIT = f"""
 WITH moves AS (
@@ -23,3 +23,30 @@ SELECT symbol, train_rows, count(*) AS test_rows, intercept, weight_1, weight_2,
     sqrt(avg((y - intercept - weight_1 * r1 - weight_2 * r2) ** 2)) AS test_rmse,
     sqrt(avg(y ** 2)) AS naive_rmse
 FROM examples JOIN fits USING (symbol) WHERE NOT training GROUP BY ALL"""
+
+_EXAMPLES = "count(*) OVER (PARTITION BY symbol)"
+_HELD_OUT = f"row_number() OVER (PARTITION BY symbol ORDER BY ts, seq) > 4 * {_EXAMPLES} // 5"
+
+HELD_OUT_CLOSES = f"""
+SELECT seq, symbol, close, list_max(recent) - list_min(recent) AS span, next_close
+FROM (
+    SELECT *, list(close) OVER (series ROWS 2 PRECEDING) AS recent,
+        lead(close) OVER series AS next_close
+    FROM {CLOSES} WINDOW series AS (PARTITION BY symbol ORDER BY ts, seq))
+WHERE len(recent) = 3 AND span > 0 AND next_close IS NOT NULL
+QUALIFY {_EXAMPLES} >= 200 AND {_HELD_OUT}"""
+
+HELD_OUT_MOVES = f"""
+SELECT seq, symbol, ts, next_close > close AS went_up
+FROM (
+    SELECT *, lead(close) OVER (PARTITION BY symbol ORDER BY ts, seq) AS next_close
+    FROM {with_frames(CLOSES)})
+WHERE rsi IS NOT NULL AND next_close != close QUALIFY {_HELD_OUT}"""
+
+TRADING_HOURS = f"""
+SELECT symbol, hour_start, (closes[-1] - closes[1]) / closes[1] * 100 AS change_pct,
+    (list_max(closes) - list_min(closes)) / closes[1] * 100 AS range_pct,
+    list_avg(list_transform(closes[2:], lambda later, k: (later = closes[k])::INT)) AS flat_share
+FROM (
+    SELECT symbol, {floored("'hour'")} AS hour_start, list(close ORDER BY ts, seq) AS closes
+    FROM {POSITIVE_CLOSES} GROUP BY ALL HAVING count(*) >= 10)"""

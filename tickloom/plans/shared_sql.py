@@ -58,7 +58,7 @@ def with_frames(rows: str, series: str = "PARTITION BY symbol ORDER BY ts, seq")
     """Rows with their number, their moves, RSI and the Bollinger Bands."""
     return f"""(
     SELECT *, avg(gain) OVER rsi_frame AS avg_gain, avg(loss) OVER rsi_frame AS avg_loss,
-        avg_gain / nullif(avg_loss, 0) AS rs, 100 - 100 / (1 + rs) AS rsi,
+        avg_gain / nullif(avg_loss, 0) AS rs, 100 * rs / (1 + rs) AS rsi,
         avg(close) OVER band_frame AS bb_mid, stddev_samp(close) OVER band_frame AS stddev,
         bb_mid + 2 * stddev AS bb_high, bb_mid - 2 * stddev AS bb_low
     FROM (
@@ -125,7 +125,8 @@ def with_prediction(
     complete = " AND ".join(f"given.{value} IS NOT NULL" for value in inputs)
     return f"""(
     SELECT given.*, CASE WHEN {complete}
-        THEN (list_dot_product(h, dense_kernel) + dense_bias) * span + lo END AS {name}
+        THEN (list_sum(list_transform(h, lambda v, k: v * dense_kernel[k])) + dense_bias) * span + lo
+        END AS {name}
     FROM {state})"""
 
 

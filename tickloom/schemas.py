@@ -59,8 +59,14 @@ RESULT_RECORDS = (
 )
 
 FEED_JSON = f"struct<{typed(dict.fromkeys(FEED_FIELDS.values()), 'string')}>"
-# A variant keeps the exact digits of the time, and whether it was quoted.
-TICK_JSON = f"struct<symbol string, {typed(QUOTE_FIELDS, 'string')}, timestamp variant>"
+
+
+def tick_json(numbers: Iterable[str]) -> str:
+    """Return the JSON type of a tick message of which only ``numbers`` are wanted.
+
+    The time is a variant, which keeps its exact digits and whether it was quoted.
+    """
+    return f"struct<{typed(('symbol', *numbers), 'string')}, timestamp variant>"
 
 
 def record_json(numbers: Iterable[str]) -> str:

@@ -13,16 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def get_session(app_name: str = "tickloom", master: str | None = None) -> SparkSession:
-    """Return a session for the jobs; cluster sizing is left to ``spark-submit``."""
-    builder = (
+def session_builder(app_name: str = "tickloom") -> SparkSession.Builder:
+    """Begin a session with settings that suit the jobs. Any other session gives the same results."""
+    return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         # Recording a call site for every expression doubles the time to plan a micro-batch.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
-    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,10 +68,14 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of freshly read rows; input that is split enough is not shuffled."""
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of freshly read rows; input that is split enough is not shuffled.
+
+    A stream cannot be asked how it is split, so it is judged by ``like``, a batch read of its files.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    splits = (rows if like is None else like).rdd.getNumPartitions()
+    return rows if splits >= cores else rows.repartition(cores)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

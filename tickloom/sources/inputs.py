@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
 from tickloom.session import spread
+from tickloom.sources.files import read_files, stream_files
 
-_SCHEMAS = {
+TABLE_SCHEMAS = {
     "ticks": schemas.TICKS,
     "tick_messages": schemas.TICK_MESSAGES,
     "ticker_responses": schemas.TICKER_RESPONSES,
@@ -18,24 +19,6 @@ _SCHEMAS = {
 }
 
 
-def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a Parquet file or folder."""
-    return spark.read.schema(schema).parquet(path)
-
-
-def stream_files(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a Parquet file or folder as a stream, oldest files first."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if path.endswith(".parquet"):
-        # The file source refuses the path of a single file, but takes a pattern that matches it.
-        path = path.removesuffix("t") + "[t]"
-    return reader.parquet(path)
-
-
 @dataclass(frozen=True)
 class Inputs:
     """A folder of input tables."""
@@ -49,12 +32,12 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         """Read a table."""
-        return read_files(self.spark, self.path(name), _SCHEMAS[name])
+        return read_files(self.spark, self.path(name), TABLE_SCHEMAS[name])
 
     def payloads(self, name: str) -> DataFrame:
         """Read a table of JSON payloads so that every core shares in parsing them."""
         return spread(self.table(name))
 
     def stream(self, name: str) -> DataFrame:
-        """Read a table as a stream."""
-        return stream_files(self.spark, self.path(name), _SCHEMAS[name])
+        """Read a table of JSON payloads as a stream, shared out likewise."""
+        return spread(stream_files(self.spark, self.path(name), TABLE_SCHEMAS[name]), self.table(name))

@@ -10,10 +10,10 @@ Nothing is overwritten or deleted, so a job can read the table that it is rewrit
 ``unused_folders`` tells a retention job what it may remove.
 """
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +21,13 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.times import utc_day
 from tickloom.session import no_rows, pin
+from tickloom.sources.files import Folder, read_files
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class _Commit:
+    schema: str
+    day_of: str | None
     number: int = 0
     folders: Sequence[str] = ()
     batch_id: int = -1
@@ -35,16 +38,25 @@ class Table:
     """A table as it was when it was opened, plus the writes made through this object.
 
     ``day_of`` names a timestamp column; the table is then kept by its UTC date, in a further column
-    ``day``. A write that is given a stream's ``batch_id`` is applied once, however often the stream
-    repeats that batch. A table has one writer at a time; one that was overtaken fails.
+    ``day``. Without a ``schema``, an existing table is opened as it was last written.
+
+    A write that is given a stream's ``batch_id`` is applied once, however often the stream repeats
+    that batch. A table has one writer at a time; one that was overtaken fails.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day_of: str | None = None):
-        self.spark, self.path, self.day_of = spark, path.rstrip("/"), day_of
-        self.schema = StructType.fromDDL(f"{schema}, day date" if day_of else schema)
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._commit = self._last_commit()
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | None = None, day_of: str | None = None
+    ):
+        self.spark, self.path = spark, path.rstrip("/")
+        self._files = Folder(spark, self.path)
+        last = self._files.last("_commits/*.json")
+        if last is None and schema is None:
+            raise FileNotFoundError(f"there is no table at {path}")
+        stored = json.loads(self._files.read_text(last)) if last else {}
+        declared = {"schema": schema, "day_of": day_of} if schema else {}
+        self._commit = _Commit(**stored | declared)
+        self.day_of = self._commit.day_of
+        self.schema = StructType.fromDDL(self._commit.schema + (", day date" if self.day_of else ""))
 
     @property
     def exists(self) -> bool:
@@ -82,8 +94,8 @@ class Table:
             return self._read(last.batch_folders)
         written, replaced = self._write(rows), set(self._folders(days))
         folders = [folder for folder in last.folders if folder not in replaced] + written
-        batch = (last.batch_id, last.batch_folders) if batch_id is None else (batch_id, written)
-        self._publish(_Commit(last.number + 1, folders, *batch))
+        batch = {} if batch_id is None else {"batch_id": batch_id, "batch_folders": written}
+        self._publish(dataclasses.replace(last, number=last.number + 1, folders=folders, **batch))
         return self._read(written)
 
     def fold(
@@ -142,35 +154,22 @@ class Table:
         return self._list(name)
 
     def _list(self, writes: str) -> list[str]:
-        pattern = f"{writes}/day=*" if self.day_of else writes
-        paths = (status.getPath().toString() for status in self._glob(pattern))
-        return [path[path.rindex("write=") :] for path in paths]
-
-    def _glob(self, pattern: str) -> Sequence:
-        return self._files.globStatus(self._to_path(f"{self.path}/{pattern}")) or ()
-
-    def _last_commit(self) -> _Commit:
-        commits = self._glob("_commits/*.json")
-        if not commits:
-            return _Commit()
-        stream = self._files.open(commits[-1].getPath())
-        try:
-            return _Commit(**json.loads(bytes(stream.readAllBytes())))
-        finally:
-            stream.close()
+        return self._files.matching(f"{writes}/day=*" if self.day_of else writes)
 
     def _publish(self, commit: _Commit) -> None:
-        draft = self._to_path(f"{self.path}/_commits/{uuid.uuid4().hex}.draft")
-        final = self._to_path(f"{self.path}/_commits/{commit.number:012}.json")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(asdict(commit)).encode())
-        finally:
-            stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        text = json.dumps(dataclasses.asdict(commit))
+        if not self._files.create_text(f"_commits/{commit.number:012}.json", text):
             raise RuntimeError(f"another job has written to {self.path} since it was opened")
         self._commit = commit
 
 
+def read_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read the declared columns of a result table, or of plain Parquet files."""
+    try:
+        return Table(spark, path).read().to(StructType.fromDDL(schema))
+    except FileNotFoundError:
+        return read_files(spark, path, schema)
+
+
 def _day_name(folder: str) -> str:
     return folder.rpartition("day=")[2]

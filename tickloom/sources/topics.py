@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.schemas import TICK_MESSAGES
 from tickloom.session import spread
-from tickloom.sources.inputs import read_files, stream_files
+from tickloom.sources.files import read_files, stream_files
 
 _KAFKA_COLUMNS = {
     "offset": "msg_offset",

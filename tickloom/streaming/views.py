@@ -154,6 +154,7 @@ class FeedSessions(TableJob):
         sessions = (
             blocks.running({"reach": (F.max, F.col("last.ts"))})
             .with_columns({"opens": F.when(pause <= MINUTE, 0).otherwise(1)})
+            .without_overlap()
             .running({"session": (F.sum, F.col("opens"))})
             .own_rows()
             .groupBy("symbol", "session")
