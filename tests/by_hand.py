@@ -29,7 +29,6 @@ def indicators(closes: list[float], windows: Windows) -> list[dict]:
         rows.append(
             {
                 "close": closes[place],
-                "tick_number": place + 1,
                 "rsi": 100 * gains / (gains + losses) if losses else None,
                 "bb_high": middle + 2 * statistics.stdev(recent) if place else None,
                 "bb_low": middle - 2 * statistics.stdev(recent) if place else None,

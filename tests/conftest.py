@@ -3,9 +3,7 @@
 import pytest
 
 from tests.made_up import make_tables, write_tables
-from tests.support import settings
-from tickloom.operators.blocks import MAX_SERIES_ROWS
-from tickloom.operators.skew import MAX_BROADCAST_BYTES
+from tests.support import AS_IF_LARGE, settings
 from tickloom.session import session_builder
 
 
@@ -14,12 +12,18 @@ def spark():
     """A session in a zone other than UTC, so that any reliance on its time zone shows."""
     session = (
         session_builder("tickloom-tests")
-        .master("local[2]")
+        .master("local[6]")
+        .config("spark.default.parallelism", "2")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.shuffle.partitions", "2")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # Tiny jobs are over before the optimizing compiler could pay for itself.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC")
+        .config("spark.driver.defaultJavaOptions", "-XX:ReservedCodeCacheSize=400m")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -30,12 +34,7 @@ def spark():
 @pytest.fixture
 def as_if_large(spark):
     """Make small data take the paths of large data: cut series, many batches, no broadcast."""
-    tight = {
-        MAX_SERIES_ROWS: 40,
-        MAX_BROADCAST_BYTES: 0,
-        "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
-    }
-    with settings(spark, tight):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -32,8 +32,9 @@ _MARKETS = {
     "": (1, 7.0, 1.0),
 }
 _PAUSES = [0, 0.25, 1, 2, 3, 5, 7, 11, 13, 17] * 12 + [60, 60.000001, 600, 3600]
+_BAD_DOUBLES = [None, math.nan, math.inf, -math.inf, 0.0]
 _BAD_NUMBERS = ["", "n/a", "NaN", "-Infinity", "1,204.50", "1.5d", "0x10", "1e999", None, [1], True]
-_BAD_TIMES = [None, "", "pending", "2024-02-30 10:00:00", "2024-03-10T00:00:00", "2024-3-10 00:00:00"]
+_BAD_TIMES = [None, "", "soon", "2024-02-30 10:00:00", "2024-03-10T00:00:00", "2024-3-10 00:00:00"]
 _NO_OBJECTS = [None, "", " ", "ping", "null", "7", "[]", "<html>\n<p>down</p>", "{'symbol': 'AAA'}"]
 
 
@@ -74,7 +75,7 @@ def make_model(chance: random.Random, symbol: str, units: int) -> dict:
 
 
 def _ticks(chance: random.Random, start: float, share: float = 1) -> list[dict]:
-    """Make clean ticks in order of arrival. Prices follow a common swing, and a few ticks are late."""
+    """Make clean ticks in order of arrival. Prices share a swing, and a few ticks are late."""
     ticks = []
     for symbol, (count, base, step) in _MARKETS.items():
         clock = start
@@ -105,7 +106,7 @@ def _archive(chance: random.Random, ticks: list[dict]) -> list[dict]:
     for number, tick in enumerate(ticks):
         row = {**tick, "seq": 2**40 + 17 * number}
         if chance.random() < 0.08:
-            row[chance.choice(QUOTE_FIELDS)] = chance.choice([None, math.nan, math.inf, -math.inf, 0.0])
+            row[chance.choice(QUOTE_FIELDS)] = chance.choice(_BAD_DOUBLES)
         if chance.random() < 0.01:
             row[chance.choice(["symbol", "ts"])] = None
         rows += [row] * chance.choice([1] * 20 + [2, 5])
@@ -169,7 +170,8 @@ def _records(chance: random.Random, tick: dict) -> list[tuple[dict, object]]:
     quote["timestamp"] = chance.choice([readable] * 150 + _BAD_TIMES)
     near = {name: tick["close"] + chance.gauss(0, 1) for name in (*INDICATOR_FIELDS, "guess")}
     prediction = {**quote, "price": str(tick["price"]), "predicted_price": near.pop("guess")}
-    indicator = {**quote, **near, "rsi": chance.choice([29.9999994, 29.9999996, 70, 70.0000006, 50])}
+    near["rsi"] = chance.choice([29.9999994, 29.9999996, 70, 70.0000006, 50])
+    indicator = {**quote, **near}
     return [
         (record, tick["arrival"] + timedelta(seconds=chance.choice([0, 0, 1, 30, 60, 61, 90_000])))
         for record in (indicator, prediction)

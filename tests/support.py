@@ -16,10 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickloom.operators.blocks import MAX_SERIES_ROWS
+from tickloom.operators.skew import MAX_BROADCAST_BYTES
 from tickloom.plans.catalog import named_queries
 from tickloom.sources.tables import Table
 
 START = datetime(2024, 3, 9, 23, 50, tzinfo=timezone.utc)
+AS_IF_LARGE = {
+    MAX_SERIES_ROWS: 40,
+    MAX_BROADCAST_BYTES: 0,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
+}
 
 # Differences of nearly equal numbers are judged against the size of those numbers.
 _DIFFERENCES = {"macd", "macd_signal", "macd_hist", "stddev", "rolling_stddev", "bb_high", "bb_low"}
@@ -92,7 +99,7 @@ def failing_commit(table_name: str) -> Iterator[None]:
     def publish_or_fail(table, commit):
         if table.path.endswith(table_name):
             raise OSError("stopped halfway")
-        publish(table, commit)
+        return publish(table, commit)
 
     with mock.patch.object(Table, "_publish", publish_or_fail):
         with pytest.raises(Exception, match="stopped halfway"):

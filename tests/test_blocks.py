@@ -5,8 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, settings
-from tickloom.operators import blocks as blocks_module
-from tickloom.operators.blocks import BLOCK, MAX_SERIES_ROWS, split
+from tickloom.operators.blocks import MAX_SERIES_ROWS, split
+from tickloom.operators.cuts import BLOCK
 from tickloom.operators.skew import lookup, top_rows
 
 
@@ -19,7 +19,8 @@ def rows(spark):
     """A long series, another under a null key, and many short ones; times repeat."""
     symbol = "CASE id % 3 WHEN 0 THEN 'HOT' WHEN 1 THEN NULL ELSE string(id % 200) END AS symbol"
     ts = "timestamp_seconds(hash(id) % 40) AS ts"
-    return spark.range(1500).selectExpr("id AS seq", symbol, ts, "nullif(hash(-id) % 9, 0) AS value")
+    value = "nullif(hash(-id) % 9, 0) AS value"
+    return spark.range(1500).selectExpr("id AS seq", symbol, ts, value)
 
 
 @pytest.mark.parametrize("before, after", [(1, 0), (0, 1), (7, 3), (60, 45)])
@@ -28,7 +29,7 @@ def test_lag_and_lead_reach_across_cuts(rows, as_if_large, before, after):
         return {"back": F.lag("seq", before).over(window), "on": F.lead("seq", after).over(window)}
 
     blocks = split(rows.union(rows.where("value > 3")), before=before, after=after).distinct()
-    assert blocks.is_cut
+    assert blocks.cuts
     actual = blocks.with_columns(neighbours(blocks.window)).own_rows()
     assert_same_rows(actual, rows.withColumns(neighbours(uncut())))
 
@@ -71,14 +72,14 @@ def test_no_block_is_large(spark, seq, seconds):
 
 
 def test_blocks_grow_rather_than_the_broadcast(rows, as_if_large, monkeypatch):
-    monkeypatch.setattr(blocks_module, "_MAX_BOUNDARIES", 60)
+    monkeypatch.setattr("tickloom.operators.cuts._MAX_BOUNDARIES", 60)
     blocks = split(rows, before=2)
     assert 1 < blocks.rows.agg(F.max(BLOCK)).first()[0] <= 21
     assert_same_rows(blocks.own_rows(), rows)
 
 
 def test_short_series_are_left_whole(rows):
-    assert not split(rows, before=5).is_cut
+    assert not split(rows, before=5).cuts
 
 
 def test_lookup_broadcasts_only_a_small_side(rows, request, capsys):

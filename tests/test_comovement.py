@@ -31,6 +31,7 @@ def test_steady_growth_has_no_correlation_and_nearly_steady_growth_an_exact_one(
 
 def test_a_long_chain_of_partners_is_one_group(spark):
     chain = [(f"S{n:02}", f"S{n + 1:02}") for n in range(39)] + [("S39", "S38")]
-    links = frame(spark, [*chain, ("X", "Y"), ("Y", "X"), ("Z", None)], "symbol string, partner string")
+    others = [("X", "Y"), ("Y", "X"), ("Z", None)]
+    links = frame(spark, chain + others, "symbol string, partner string")
     groups = partner_groups(links).groupBy("group_symbol", "group_size").count()
     assert sorted(groups.collect()) == [("S00", 40, 40), ("X", 2, 2), ("Z", 1, 1)]

@@ -39,12 +39,13 @@ def feed(calls):
         body = f'{{"symbol": "{symbol}", "lastPrice": "2.5"}}'
         return Response(429 if symbol == "BUSY" else 200, body, now)
 
-    return Endpoint(URL, transport)
+    return Endpoint(URL, transport, requests_at_once=3)
 
 
 def test_each_symbol_is_asked_for_once_and_failures_harm_no_other(symbols, feed, calls, caplog):
     outcomes = fetch_quotes(symbols, feed)
-    assert [(row["status"], row["fetched_at"], row["ok"]) for row in rows_of(outcomes, "symbol")] == [
+    rows = rows_of(outcomes, "symbol")
+    assert [(row["status"], row["fetched_at"], row["ok"]) for row in rows] == [
         (200, at(0), True),
         (429, at(0), False),
         (None, None, False),
@@ -64,7 +65,7 @@ def test_the_poller_publishes_until_it_is_stopped(spark, symbols, feed, tmp_path
     poller.stop()
     polling.join()
     polls = poller.counts["polls"]
-    assert +poller.counts == {"polls": polls, "good": 2 * polls, "refused": polls, "unanswered": polls}
+    assert +poller.counts == dict(polls=polls, good=2 * polls, refused=polls, unanswered=polls)
     ticks = decode_messages(topic.read(spark)).select("symbol", "close", "seq").distinct()
     counted = sorted(ticks.groupBy("symbol", "close").count().collect())
     assert counted == [("A", 2.5, polls), ("₮ ", 2.5, polls)]

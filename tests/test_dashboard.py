@@ -4,7 +4,7 @@ from tests.support import frame, rows_of
 from tickloom.functions.cards import CARDS, metric_cards
 from tickloom.functions.market import rsi_zone
 from tickloom.operators import dashboard
-from tickloom.plans.dashboard import dashboard_chart_series
+from tickloom.plans.dashboard import results_scan
 from tickloom.schemas import typed
 
 
@@ -30,7 +30,7 @@ def test_zones_are_judged_at_six_decimals(spark):
 
 
 def test_each_chart_can_be_had_on_its_own(spark, odd_folder):
-    series = dashboard_chart_series(spark, odd_folder)
+    shown = results_scan(spark, odd_folder)
     lines = {
         dashboard.price_chart: ["price", "predicted_price"],
         dashboard.rsi_chart: ["rsi", "overbought", "oversold"],
@@ -39,6 +39,6 @@ def test_each_chart_can_be_had_on_its_own(spark, odd_folder):
         dashboard.bands_chart: ["price", "bb_high", "bb_low"],
     }
     for chart, columns in lines.items():
-        assert chart(series).columns == ["refresh_id", "position", "symbol", "ts", *columns]
-    levels = dashboard.rsi_chart(series).select("overbought", "oversold").distinct()
+        assert chart(shown).columns == ["refresh_id", "position", "symbol", "ts", *columns]
+    levels = dashboard.rsi_chart(shown).select("overbought", "oversold").distinct()
     assert rows_of(levels) == [{"overbought": 70, "oversold": 30}]

@@ -7,7 +7,9 @@ import pytest
 from tests import by_hand
 from tests.support import assert_same_rows, rows_of, series
 from tickloom.operators import indicators
+from tickloom.operators.blocks import split
 from tickloom.operators.indicators import Windows, technical_indicators
+from tickloom.operators.scans import scan
 
 CLOSES = [10, 12, 11, 14, 13, 13, 15, 16]
 SHORT_WINDOWS = Windows(rsi=2, bollinger=2, short=2, long=4, signal=2)
@@ -57,7 +59,7 @@ def test_without_keys_the_symbols_form_one_series(spark):
 def test_a_cut_series_matches_plain_loops(spark, as_if_large, windows):
     chance = random.Random(3)
     closes = [100 + chance.randrange(20) / 4 for _ in range(900)]
-    expected = by_hand.indicators(closes, windows)
+    expected = [{"seq": 2 * n, **row} for n, row in enumerate(by_hand.indicators(closes, windows))]
     ticks = series(spark, {"A": closes, "B": closes[::-1]}, step=0)
     actual = technical_indicators(ticks.union(ticks), windows).where("symbol = 'A'")
     assert_same_rows(actual.select(*expected[0]), expected)
@@ -70,14 +72,30 @@ def test_an_average_remembers_a_spike_many_blocks_later(spark, as_if_large):
     assert actual == pytest.approx(by_hand.ema(closes, 26), rel=1e-11)
 
 
+def test_large_blocks_need_no_carry_and_give_the_same_averages(spark, capsys):
+    ticks = spark.range(400_000).selectExpr(
+        "id AS seq", "timestamp_seconds(id) AS ts", "double(100 + hash(id) % 7) AS close"
+    )
+    blocks = split(ticks, keys=(), before=32)
+    quick, carried = (
+        scan(blocks, "close", {"ema": 2}, numbered=numbered).own_rows()
+        for numbered in (False, True)
+    )
+    quick.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    both = quick.join(carried.selectExpr("seq", "ema AS wanted", "tick_number"), "seq")
+    assert both.where("abs(ema - wanted) < 1e-12 AND tick_number = seq + 1").count() == 400_000
+
+
 def test_flat_rising_and_falling_series_give_exact_values(spark, as_if_large):
     closes = {"FLAT": [0.1] * 200, "UP": list(range(200)), "DOWN": list(range(0, -200, -1))}
-    rows = rows_of(technical_indicators(series(spark, closes)).where("tick_number > 1"))
+    rows = rows_of(technical_indicators(series(spark, closes)).where("seq >= 3"))
 
     def seen(symbol, *names):
         return {tuple(row[name] for name in names) for row in rows if row["symbol"] == symbol}
 
-    assert seen("FLAT", "rsi", "bb_low", "bb_high", "ema_long", "macd") == {(None, 0.1, 0.1, 0.1, 0)}
+    assert seen("FLAT", "bb_low", "bb_high", "ema_long") == {(0.1, 0.1, 0.1)}
+    assert seen("FLAT", "rsi", "macd") == {(None, 0)}
     assert seen("UP", "rsi") == {(None,)}
     assert seen("DOWN", "rsi") == {(0,)}
 

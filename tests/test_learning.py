@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_folder, rows_of, run_sql, series
+from tests.support import assert_same_rows, data_folder, reference_sql, rows_of, run_sql, series
 from tickloom.functions.lstm import Lstm, output, run_layer
 from tickloom.learning import direction, lstm_fit, next_close, regimes
 from tickloom.operators.models import valid_models
@@ -22,6 +22,10 @@ def without(rows, name):
     return [{key: value for key, value in row.items() if key != name} for row in rows]
 
 
+def losses(table, guess):
+    return (((table[guess] - table.next_close) / table.span) ** 2).clip(upper=4)
+
+
 def test_lstm_slopes_match_finite_differences():
     chance = np.random.default_rng(1)
     weights, sequences = chance.normal(size=35), chance.random((3, 6))
@@ -43,9 +47,22 @@ def test_lstm_beats_the_last_close_on_held_out_examples(spark):
     scored = learning.lstm_training(spark, folder)
     expected = run_sql(learning_sql.HELD_OUT_CLOSES, folder)
     assert_same_rows(scored.drop("predicted_close"), expected)
-    assert all(math.isfinite(row["predicted_close"]) for row in rows_of(scored))
-    loss = next_close.held_out_loss(scored).first()
-    assert loss.model_loss < 0.96 * loss.naive_loss
+    table = pd.DataFrame(rows_of(scored))
+    assert np.isfinite(table.predicted_close).all()
+    assert losses(table, "predicted_close").sum() < 0.96 * losses(table, "close").sum()
+
+
+def test_only_models_that_beat_both_rivals_are_promoted(spark):
+    folder = data_folder("sf0.01")
+    trained = pd.DataFrame(rows_of(learning.lstm_training(spark, folder))).set_index("seq")
+    current = pd.DataFrame(run_sql(reference_sql("next_tick_forecast"), folder)).set_index("seq")
+    table = trained.assign(current=current.predicted_close)
+    guesses = {"new_loss": "predicted_close", "current_loss": "current", "naive_loss": "close"}
+    expected = pd.DataFrame({name: losses(table, guess) for name, guess in guesses.items()})
+    expected = expected.groupby(table.symbol).mean()
+    actual = pd.DataFrame(rows_of(learning.model_promotion(spark, folder), "symbol"))
+    pd.testing.assert_frame_equal(actual.set_index("symbol")[list(guesses)], expected)
+    assert list(actual.promote) == list(expected.idxmin(axis=1) == "new_loss")
 
 
 def test_lstm_weights_do_not_depend_on_partitioning(spark, odd_folder, request, tmp_path):

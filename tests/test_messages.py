@@ -16,7 +16,8 @@ GOOD = '{"symbol": "A", "close": "1.5", "timestamp": 1}'
 
 def messages(spark, values):
     encoded = [value.encode() if isinstance(value, str) else value for value in values]
-    return frame(spark, enumerate(encoded), "msg_offset bigint, msg_value binary, msg_time timestamp")
+    schema = "msg_offset bigint, msg_value binary, msg_time timestamp"
+    return frame(spark, enumerate(encoded), schema)
 
 
 def decoded(spark, name, field, spellings):

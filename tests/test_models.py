@@ -12,7 +12,7 @@ from tickloom.operators.predictions import model_inputs
 from tickloom.schemas import PRICE_MODELS
 from tickloom.sources.inputs import Inputs
 
-MODELS = {name: make_model(random.Random(name), name, units) for name, units in (("A", 1), ("B", 5))}
+MODELS = {"A": make_model(random.Random("A"), "A", 1), "B": make_model(random.Random("B"), "B", 5)}
 
 
 @pytest.mark.parametrize("broadcast", [True, False])

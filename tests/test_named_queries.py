@@ -1,9 +1,19 @@
 """Every named query against its reference SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.made_up import write_tables
-from tests.support import assert_same_rows, data_folder, reference_sql, run_sql
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    data_folder,
+    reference_sql,
+    rows_of,
+    run_sql,
+    settings,
+)
 from tickloom.plans.catalog import named_queries
 from tickloom.sources.inputs import TABLE_SCHEMAS
 
@@ -11,24 +21,56 @@ QUERIES = named_queries()
 STATED = [name for name in QUERIES if reference_sql(name)]
 
 
-@pytest.fixture(scope="module")
-def empty_folder(spark, tmp_path_factory):
-    return write_tables(dict.fromkeys(TABLE_SCHEMAS, []), tmp_path_factory.mktemp("empty"))
+@pytest.fixture(scope="class")
+def results(request, spark, folder):
+    """The rows of each selected query, as futures. Small queries mostly wait, so they overlap."""
+    chosen = [test for test in request.session.items if test.cls is request.cls]
+    names = [test.callspec.params["name"] for test in chosen]
+
+    def run(name):
+        return rows_of(QUERIES[name](spark, folder))
+
+    with settings(spark, request.cls.SETTINGS), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestSuppliedTables:
+    SETTINGS = {}
+
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder():
+        return data_folder("sf0.001")
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_matches_sql(self, results, folder, name):
+        assert_same_rows(results[name].result(), run_sql(reference_sql(name), folder))
+
+
+class TestOddRowsAsIfLarge:
+    SETTINGS = AS_IF_LARGE
 
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder(odd_folder):
+        return odd_folder
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_the_supplied_tables(spark, name):
-    folder = data_folder("sf0.001")
-    assert_same_rows(QUERIES[name](spark, folder), run_sql(reference_sql(name), folder))
+    @pytest.mark.parametrize("name", STATED)
+    def test_matches_sql(self, results, folder, name):
+        expected = run_sql(reference_sql(name), folder)
+        assert expected
+        assert_same_rows(results[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_odd_rows_when_run_as_if_large(spark, odd_folder, as_if_large, name):
-    expected = run_sql(reference_sql(name), odd_folder)
-    assert expected
-    assert_same_rows(QUERIES[name](spark, odd_folder), expected)
+class TestEmptyTables:
+    SETTINGS = {}
 
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder(spark, tmp_path_factory):
+        return write_tables(dict.fromkeys(TABLE_SCHEMAS, []), tmp_path_factory.mktemp("empty"))
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_folder, name):
-    assert QUERIES[name](spark, empty_folder).collect() == []
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_gives_no_rows(self, results, name):
+        assert results[name].result() == []

@@ -214,8 +214,9 @@ def test_a_tick_out_of_order_joins_two_sessions_across_midnight(spark, tmp_path)
     job = views.FeedSessions(spark, str(tmp_path))
     for offset, seconds in enumerate([550, 670, 610]):
         tick = {"symbol": "A", "close": seconds, "timestamp": at(seconds).timestamp()}
-        message = {"msg_offset": offset, "msg_value": json.dumps(tick).encode(), "msg_time": at(700)}
-        job.process(frame(spark, [message], TABLE_SCHEMAS["tick_messages"]), offset)
+        message = offset, json.dumps(tick).encode(), at(700)
+        batch = frame(spark, [message], "msg_offset bigint, msg_value binary, msg_time timestamp")
+        job.process(batch, offset)
     assert job.read().select("ticks", "first_close", "last_close").collect() == [(3, 550, 670)]
 
 

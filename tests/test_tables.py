@@ -67,11 +67,19 @@ def test_a_repeated_batch_is_stored_once(table, rows):
         table.append(rows(), batch_id=0)
 
 
-def test_a_writer_that_was_overtaken_fails(table, rows):
-    Table(table.spark, table.path).append(rows(("d", 0, 4)))
+def test_a_rewrite_that_was_overtaken_by_another_fails(table, rows):
+    Table(table.spark, table.path).replace(rows(("d", 0, 4)))
     with pytest.raises(RuntimeError, match="another job"):
         table.replace(rows())
-    assert len(stored(table)) == 4
+    assert stored(table) == [("d", 4)]
+
+
+def test_appends_go_on_while_another_job_rewrites(table, rows):
+    maintenance = Table(table.spark, table.path)
+    table.append(rows(("d", 1, 4)), batch_id=0)
+    maintenance.upsert(rows(("b", 1, 20)), keys=["key"])
+    table.append(rows(("e", 1, 5)), batch_id=1)
+    assert stored(table) == [("a", 1), ("b", 20), ("c", 3), ("d", 4), ("e", 5)]
 
 
 def test_replaced_folders_are_listed_but_left_alone(table, rows):
@@ -82,6 +90,6 @@ def test_replaced_folders_are_listed_but_left_alone(table, rows):
 
 
 def test_tables_and_plain_files_are_read_alike(spark, table, tmp_path):
-    table.read().write.parquet(str(tmp_path / "plain"))
-    both = (read_any(spark, path, "amount bigint") for path in (table.path, str(tmp_path / "plain")))
+    table.read().write.parquet(f"{tmp_path}/plain")
+    both = (read_any(spark, path, "amount bigint") for path in (table.path, f"{tmp_path}/plain"))
     assert [sorted(read.collect()) for read in both] == [[(1,), (2,), (3,)]] * 2

@@ -2,6 +2,7 @@
 
 import argparse
 import dataclasses
+import functools
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -43,6 +44,8 @@ _TOPIC_VIEWS = {
 }
 _POST_VIEWS = {"store": posts.ResultsStore, "trend": posts.ErrorTrend, "pairs": posts.ResultJoin}
 
+_endpoint = functools.partial(Endpoint, requests_at_once=8)
+
 _WINDOWS = {
     f"--{size.name}-window": {"type": int, "default": size.default, "help": "default: %(default)s"}
     for size in dataclasses.fields(Windows)
@@ -55,8 +58,11 @@ _KEY = {
     "--key": {"default": MESSAGE_KEY, "help": "the message key (default: %(default)s)"},
     "--key-by-symbol": {"action": "store_const", "dest": "key", "const": None},
 }
-_TOPIC = {"--topic": {"required": True, "type": open_topic, "help": "kafka://servers/name or folder"}}
-_POST_TO = {"--post-to": {"type": Endpoint, "help": "an address to post every record to"}}
+_TOPIC = {
+    "--topic": {"required": True, "type": open_topic, "help": "kafka://servers/name, or a folder"}
+}
+_FEED = {"--feed": {"required": True, "type": _endpoint, "help": "the address of the price feed"}}
+_POST_TO = {"--post-to": {"type": _endpoint, "help": "an address to post every record to"}}
 
 _commands: dict[str, tuple[Command, dict[str, dict]]] = {}
 
@@ -94,7 +100,7 @@ def _follow(job: StreamJob | MarketSystem, stream: DataFrame, args: Namespace) -
         job.spark.streams.awaitAnyTermination()
 
 
-@_command("symbols", {"--feed": {"required": True, "type": Endpoint, "metavar": "URL"}}, _TOPIC, _KEY)
+@_command("symbols", _FEED, _TOPIC, _KEY)
 def poll(spark: SparkSession, args: Namespace) -> None:
     """Poll the feed for every listed symbol and publish the ticks, until interrupted."""
     symbols = read_any(spark, args.symbols, "symbol string")
@@ -174,7 +180,7 @@ def extend_history(spark: SparkSession, args: Namespace) -> None:
 
 @_command("table", _WINDOWS)
 def repair(spark: SparkSession, args: Namespace) -> None:
-    """Put the late ticks in the stopped indicator job's records table in their proper place."""
+    """Put the late ticks in the indicator job's records table in their proper place."""
     repair_late_ticks(Table(spark, args.table), _windows(args))
 
 
@@ -215,7 +221,9 @@ def upsert_charts(spark: SparkSession, args: Namespace) -> None:
 @_command("ticks output")
 def train_models(spark: SparkSession, args: Namespace) -> None:
     """Train and save a next-close model per symbol, and show the loss on held-out ticks."""
-    held_out_loss(evaluate_price_models(series_ticks(_ticks(spark, args)), args.output)).show()
+    scored = evaluate_price_models(series_ticks(_ticks(spark, args)), args.output)
+    losses = scored.agg(held_out_loss("predicted_close"), held_out_loss("close"))
+    losses.toDF("model_loss", "naive_loss").show()
 
 
 @_command("table")
@@ -245,7 +253,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tickloom", description="Market tick analytics on Spark.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (function, options) in _commands.items():
-        subcommand = subcommands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        purpose = function.__doc__
+        subcommand = subcommands.add_parser(name, help=purpose, description=purpose)
         for flag, settings in options.items():
             subcommand.add_argument(flag, **settings)
     args = parser.parse_args(arguments)

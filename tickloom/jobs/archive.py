@@ -96,7 +96,8 @@ class TickArchive:
     def read(self) -> DataFrame:
         """Return the ticks, each with what the topic did to it: kept, inserted or updated."""
         action = "CASE WHEN NOT sent THEN 'kept' WHEN archived THEN 'updated' ELSE 'inserted' END"
-        return self.table.read().selectExpr("symbol", "ts", "seq", *QUOTE_FIELDS, f"{action} action")
+        ticks = self.table.read().withColumn("action", F.expr(action))
+        return ticks.select("symbol", "ts", "seq", *QUOTE_FIELDS, "action")
 
     def _merge(self, ticks: DataFrame, sent: bool) -> None:
         origin = {"archived": F.lit(not sent), "sent": F.lit(sent)}

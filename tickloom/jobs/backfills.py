@@ -32,7 +32,7 @@ class Backfill(NamedTuple):
 def backfill_indicators(
     ticks: DataFrame, folder: str, windows: Windows = DEFAULT_WINDOWS
 ) -> Backfill:
-    """Write the indicators of all usable ticks to ``indicators``, and the others to ``unusable``."""
+    """Write the table ``indicators``, and set the ticks that it lacks aside in ``unusable``."""
     spark = ticks.sparkSession
 
     def store_indicators() -> DataFrame:

@@ -1,6 +1,6 @@
 """An indicator history that grows by days, without the earlier days being computed again."""
 
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,6 @@ from tickloom.operators.ticks import series_ticks
 from tickloom.schemas import INDICATOR_FIELDS, typed
 from tickloom.sources.tables import Table
 
-_ONE_DAY = timedelta(days=1)
-
 
 class IndicatorHistory:
     """The table ``indicators``, by day, and ``tails``: where each series stood after each run."""
@@ -30,17 +28,17 @@ class IndicatorHistory:
         again, run the later ones again too, since they continue from it.
         """
         last_run = [run for run in self.tails.days() if run < day][-1:]
-        first_day = last_run[0] + _ONE_DAY if last_run else date.min
-        fresh = series_ticks(ticks).where(F.col("ts") < _start_of(day + _ONE_DAY))
+        fresh = series_ticks(ticks).where(F.col("ts") <= _end_of(day))
+        covered = [stored for stored in self.indicators.days() if stored <= day]
         if last_run:
-            fresh = fresh.where(F.col("ts") >= _start_of(first_day))
+            covered = [stored for stored in covered if stored > last_run[0]]
+            fresh = fresh.where(F.col("ts") > _end_of(last_run[0]))
         tails = self.tails.read(last_run).drop("run", "day")
 
-        covered = [stored for stored in self.indicators.days() if first_day <= stored <= day]
         rows = self.indicators.replace(continue_indicators(fresh, tails, self.windows), covered)
         new_tails = series_tails(rows, self.windows, tails)
-        self.tails.replace(new_tails.withColumn("run", F.lit(_start_of(day))), [day])
+        self.tails.replace(new_tails.withColumn("run", F.lit(_end_of(day))), [day])
 
 
-def _start_of(day: date) -> datetime:
-    return datetime.combine(day, time(), timezone.utc)
+def _end_of(day: date) -> datetime:
+    return datetime.combine(day, time.max, timezone.utc)

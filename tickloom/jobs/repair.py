@@ -14,8 +14,9 @@ def repair_late_ticks(live: Table, windows: Windows = DEFAULT_WINDOWS) -> None:
     """Recompute each series of a ``LIVE_INDICATORS`` table from its first wrong row on.
 
     That is its earliest late tick that was not repaired yet. Rows that the live job added after a
-    repair are wrong as well, since that job never saw the late ticks. Earlier rows keep their values
-    and serve as the tail to continue from. ``live_rsi`` keeps what the live job had computed.
+    repair are wrong as well, since that job never saw the late ticks. Earlier rows keep their
+    values and serve as the tail to continue from. ``live_rsi`` keeps what the live job had
+    computed.
     """
     rows = live.read().drop("day")
     place = F.struct("ts", "seq")

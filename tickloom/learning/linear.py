@@ -11,10 +11,10 @@ from tickloom.operators.skew import lookup
 def fit_linear_forecasts(
     ticks: DataFrame, min_examples: int = 50, penalty: float = 0.001
 ) -> DataFrame:
-    """Fit ``y = intercept + weight_1 * r1 + weight_2 * r2`` to each symbol's log returns in percent.
+    """Fit ``y = intercept + weight_1 * r1 + weight_2 * r2`` to each symbol's percent log returns.
 
-    ``r1`` is the return before ``y`` and ``r2`` the one before that. The ridge solution follows from
-    one pass of covariances. It is tested beside a forecast of no change.
+    ``r1`` is the return before ``y`` and ``r2`` the one before that. The ridge solution follows
+    from one pass of covariances. It is tested beside a forecast of no change.
     """
     blocks = split(ticks, before=3).distinct()
     log_return = F.log(F.col("close") / F.lag("close").over(blocks.window)) * 100

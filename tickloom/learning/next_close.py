@@ -1,14 +1,14 @@
 """Training one next-close LSTM per symbol, in the form that ``PriceModels`` loads.
 
 Scaled to their own range, three closes always hold a 0, a 1 and one value in between. Rounded to a
-grid, a symbol's examples therefore fall into at most ``6 * _GRID`` patterns, however many there are.
-Under squared error, a pattern's count and mean target say all that its examples do. Spark sums up
-every training example in this way, and each model is fitted to its symbol's small table.
+grid, a symbol's examples therefore fall into at most ``6 * _GRID`` patterns, however many there
+are. Under squared error, a pattern's count and mean target say all that its examples do. Spark sums
+up every training example in this way, and each model is fitted to its symbol's small table.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.learning.holdout import hold_out
@@ -63,14 +63,25 @@ def evaluate_price_models(ticks: DataFrame, models_path: str, units: int = 4) ->
     table = Table(ticks.sparkSession, models_path, PRICE_MODELS)
     saved = PriceModels(table.replace(train_price_models(examples.where("training"), units)))
     forecast = Forecast(RECENT_CLOSES, ["predicted_close"])
-    scored = saved.forecast(examples.where("NOT training"), forecast)
-    return scored.select("seq", "symbol", "close", "span", "next_close", "predicted_close")
+    return saved.forecast(examples.where("NOT training"), forecast)
 
 
-def held_out_loss(scored: DataFrame) -> DataFrame:
-    """Set the models' mean squared error, in spans, beside that of guessing the last close."""
-    losses = (
-        F.expr(f"avg(pow(least(abs({guess} - next_close) / span, {_LARGEST_MOVE}), 2)) AS {name}")
-        for name, guess in (("model_loss", "predicted_close"), ("naive_loss", "close"))
+def held_out_loss(guess: str) -> Column:
+    """Return the mean squared error of a guess at the next close, in spans and capped."""
+    return F.expr(f"avg(pow(least(abs({guess} - next_close) / span, {_LARGEST_MOVE}), 2))")
+
+
+def compare_models(scored: DataFrame, current: PriceModels) -> DataFrame:
+    """Judge each newly trained model against the one in use, and against guessing the last close.
+
+    ``scored`` comes from ``evaluate_price_models``. ``promote`` marks the new models that beat
+    both.
+    """
+    rows = current.forecast(scored, Forecast(RECENT_CLOSES, ["current_close"]))
+    losses = rows.groupBy("symbol").agg(
+        F.count("*").alias("examples"),
+        held_out_loss("predicted_close").alias("new_loss"),
+        F.when(F.count("current_close") > 0, held_out_loss("current_close")).alias("current_loss"),
+        held_out_loss("close").alias("naive_loss"),
     )
-    return scored.agg(F.count("*").alias("examples"), *losses)
+    return losses.withColumn("promote", F.expr("new_loss < least(current_loss, naive_loss)"))

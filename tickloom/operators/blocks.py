@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.aggregates import TIME_ORDER
+from tickloom.operators.cuts import BLOCK, COUNTED, OWN, Cuts, broadcast_lookup, cut_series
 from tickloom.session import pin
 
 BY_SYMBOL = ("symbol",)
@@ -27,20 +28,11 @@ BY_SYMBOL = ("symbol",)
 # The session setting for the longest series that may stay in one task.
 MAX_SERIES_ROWS = "spark.tickloom.maxSeriesRows"
 
-# 0 in a series that is whole; the blocks of a cut series count from 1.
-BLOCK = "_block"
-# False on the rows that a block has borrowed.
-OWN = "_own"
-# True from a block's first row, borrowed or not, up to the first row of the next block.
-COUNTED = "_counted"
-
 _ONE_SERIES = "_series"
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 2**15, 2**21
+# Cutting a short series costs more than it saves. A long one is cut however few cores there are.
+_SHORT_SERIES, _LONG_SERIES = 2**17, 2**22
+_MIN_TASK_ROWS = 2**13
 _MAX_TASKS = 2**17
-_MIN_SERIES_TO_CUT = 2**17
-_MAX_MARKS = 2**26
-_MAX_BOUNDARIES = 2**19
-_SIGHTINGS_PER_BLOCK = 16
 
 _COMBINE = {
     F.min: F.least,
@@ -58,14 +50,15 @@ class Blocks:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_cut: bool
+    # None if every series is a single block.
+    cuts: Cuts | None = None
     # How many tasks to spread the blocks over, until that has been done.
     tasks: int | None = None
 
     @property
     def partition(self) -> tuple[str, ...]:
         """The columns that identify a block."""
-        return (*self.keys, BLOCK) if self.is_cut else self.keys
+        return (*self.keys, BLOCK) if self.cuts else self.keys
 
     @cached_property
     def window(self) -> WindowSpec:
@@ -91,8 +84,16 @@ class Blocks:
         marked = self.with_columns({"_first_copy": first_copy})
         return replace(marked, rows=marked.rows.where("_first_copy").drop("_first_copy"))
 
+    def wanting(self, condition: Column) -> "Blocks":
+        """Want results only for the rows that meet a condition; the others stay as context."""
+        return self.with_columns({OWN: F.col(OWN) & condition})
+
+    def among_last(self, count: int) -> Column:
+        """Test whether a row is one of the last ``count`` in its block."""
+        return F.lead(self.order[-1], count).over(self.window).isNull()
+
     def where(self, condition: Column | str, *columns: str) -> "Blocks":
-        """Thin the series to the own rows that meet a condition, and to the named further columns."""
+        """Thin the series to the own rows that meet a condition, and to the named columns."""
         kept = self.rows.where(condition).select(*self.keys, *self.order, *columns, BLOCK, OWN)
         return replace(self, rows=kept).without_overlap()
 
@@ -128,7 +129,7 @@ class Blocks:
             )
             for name, (function, value) in aggregates.items():
                 in_block[name] = function(value).over(rows_so_far)
-                if self.is_cut:
+                if self.cuts:
                     carry = f"_carry_{name}"
                     totals.append(function(F.when(F.col(COUNTED), value)).alias(carry))
                     carries[carry] = function(carry).over(blocks_before)
@@ -136,7 +137,7 @@ class Blocks:
         blocks = self.with_columns(in_block)
         if pinned:
             blocks = replace(blocks, rows=pin(blocks.rows))
-        if not self.is_cut:
+        if not self.cuts:
             return blocks
         of_cut_series = (blocks if pinned else self).rows.where(F.col(BLOCK) > 0)
         summaries = of_cut_series.groupBy(*self.partition).agg(*totals)
@@ -148,7 +149,7 @@ class Blocks:
 
     def attach(self, per_block: DataFrame) -> "Blocks":
         """Join one row per block of the cut series; ``split`` has checked that these are few."""
-        return replace(self, rows=_broadcast_lookup(self.rows, per_block, self.partition))
+        return replace(self, rows=broadcast_lookup(self.rows, per_block, self.partition))
 
     def own_rows(self) -> DataFrame:
         """Return every row once, without the bookkeeping columns."""
@@ -156,7 +157,7 @@ class Blocks:
 
     def regroup(self, rows: DataFrame, keys: Sequence[str], before: int = 0) -> "Blocks":
         """Split ``rows`` taken from these series; parts of short series need no new check."""
-        if self.is_cut:
+        if self.cuts:
             return split(pin(rows), keys, self.order, before)
         return whole(rows, keys, self.order)
 
@@ -165,7 +166,7 @@ def whole(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
     """Make one block of each series, for series that are known to be short."""
     rows, keys = _keyed(rows, keys, order)
     marked = rows.withColumns({BLOCK: F.lit(0), OWN: F.lit(True), COUNTED: F.lit(True)})
-    return Blocks(marked, keys, tuple(order), is_cut=False)
+    return Blocks(marked, keys, tuple(order))
 
 
 def split(
@@ -185,17 +186,16 @@ def split(
     """
     rows, keys = _keyed(rows, keys, order)
     total, longest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    blocks, spark = whole(rows, keys, order), rows.sparkSession
     if not total:
-        return whole(rows, keys, order)
-    spark = rows.sparkSession
+        return blocks
     fair_share = total // spark.sparkContext.defaultParallelism
-    allowed = int(spark.conf.get(MAX_SERIES_ROWS, str(_MAX_TASK_ROWS)))
-    limit = min(max(fair_share, _MIN_SERIES_TO_CUT), allowed)
-    if longest <= limit:
-        blocks = whole(rows, keys, order)
-    else:
-        blocks = _cut(rows, keys, tuple(order), before, after, total, math.ceil(limit / 4))
-    task_rows = min(max(fair_share // 2, _MIN_TASK_ROWS), _MAX_TASK_ROWS)
+    allowed = int(spark.conf.get(MAX_SERIES_ROWS, str(_LONG_SERIES)))
+    limit = min(max(fair_share, _SHORT_SERIES), allowed)
+    if longest > limit:
+        cuts = cut_series(rows, keys, order, before, after, total, math.ceil(limit / 4))
+        blocks = replace(blocks, rows=cuts.rows, cuts=cuts)
+    task_rows = max(min(fair_share, limit // 2), _MIN_TASK_ROWS)
     return replace(blocks, tasks=min(max(round(total / task_rows), 2), _MAX_TASKS))
 
 
@@ -206,105 +206,3 @@ def _keyed(
     if keys:
         return rows, tuple(keys)
     return rows.withColumn(_ONE_SERIES, F.pmod(F.hash(order[-1]), 1)), (_ONE_SERIES,)
-
-
-def _cut(
-    rows: DataFrame,
-    keys: tuple[str, ...],
-    order: tuple[str, ...],
-    before: int,
-    after: int,
-    total: int,
-    block_rows: int,
-) -> Blocks:
-    """Assign each row to its block, and lend the rows near a cut to the block on its other side."""
-    reach = max(before, 1) + max(after, 1)
-    marks_per_block = max(2 * reach, min(block_rows, max(512, 16 * reach)))
-    stride = max(block_rows // marks_per_block, math.ceil(total / _MAX_MARKS))
-    while True:
-        found = pin(_find_boundaries(rows, keys, order, before, after, marks_per_block, stride))
-        sizes = F.size("_boundaries")
-        figures = found.agg(F.sum(sizes), F.max(sizes), F.count_if("_crowded")).first()
-        in_all, in_one_series, crowded = (figure or 0 for figure in figures)
-        if in_all <= _MAX_BOUNDARIES:
-            break
-        stride *= 2
-    if crowded:
-        rows = rows.distinct()
-
-    boundaries = found.where(sizes > 0).drop("_crowded")
-    located = _count_passed(_broadcast_lookup(rows, boundaries, keys), order, in_one_series)
-    # Boundaries come in threes, so the remainder tells on which side of a cut's overlap a row lies.
-    lent_ahead = f"{before > 0} AND _passed % 3 = 1"
-    lent_back = f"{after > 0} AND _passed % 3 = 2"
-    shifts = f"if({lent_ahead}, array(0, 1), if({lent_back}, array(0, -1), array(0)))"
-    place = {
-        BLOCK: F.expr("if(_is_cut, (_passed + 4) div 3 + _shift, 0)"),
-        OWN: F.expr("_shift = 0"),
-        COUNTED: F.expr(f"_shift = int({lent_ahead})"),
-    }
-    placed = (
-        located.withColumn("_is_cut", F.isnotnull("_boundaries"))
-        # For an inner generator the optimizer would infer a filter and unfold the search into it.
-        .withColumn("_shift", F.explode_outer(F.expr(shifts)))
-        .withColumns(place)
-    )
-    return Blocks(placed.select(*rows.columns, *place), keys, order, is_cut=True)
-
-
-def _find_boundaries(
-    rows: DataFrame,
-    keys: tuple[str, ...],
-    order: tuple[str, ...],
-    before: int,
-    after: int,
-    marks_per_block: int,
-    stride: int,
-) -> DataFrame:
-    """List per series where each cut's overlap begins, the cut itself, and where the overlap ends.
-
-    About one row in ``stride`` is chosen by its hash to serve as a mark. Marks are rows themselves,
-    so a stretch of n marks is certain to hold at least n distinct rows.
-
-    No cut can fall between the copies of one row. The same pass therefore glances at random rows,
-    and calls a series ``_crowded`` if it sees one so often that its copies would fill a block.
-    """
-    before, after = max(before, 1), max(after, 1)
-    chosen = {
-        "_is_mark": F.pmod(F.xxhash64(*order), stride) == 0,
-        "_seen": F.rand(seed=0) < _SIGHTINGS_PER_BLOCK / (marks_per_block * stride),
-    }
-    series = Window.partitionBy(*keys).orderBy(*order)
-    is_boundary = F.expr(
-        f"_is_mark AND _mark > {after} "
-        f"AND _mark % {marks_per_block} IN ({marks_per_block - before}, 0, {after})"
-    )
-    boundaries = F.sort_array(F.collect_list(F.when(is_boundary, F.struct(*order))))
-    return (
-        rows.select(*keys, *order)
-        .withColumns(chosen)
-        .where("_is_mark OR _seen")
-        .groupBy(*keys, *order, "_is_mark")
-        .agg((F.count_if("_seen") >= _SIGHTINGS_PER_BLOCK).alias("_crowded"))
-        .withColumn("_mark", F.count_if("_is_mark").over(series))
-        .where(is_boundary | F.col("_crowded"))
-        .groupBy(*keys)
-        .agg(boundaries.alias("_boundaries"), F.max("_crowded").alias("_crowded"))
-    )
-
-
-def _count_passed(rows: DataFrame, order: tuple[str, ...], most: int) -> DataFrame:
-    """Add the number of boundaries before each row, by a binary search unrolled into columns."""
-    rows = rows.withColumns({"_passed": F.lit(0), "_position": F.struct(*order)})
-    for bit in reversed(range(most.bit_length())):
-        is_behind = f"get(_boundaries, _passed | {2**bit - 1}) < _position"
-        rows = rows.withColumn("_passed", F.expr(f"if({is_behind}, _passed | {2**bit}, _passed)"))
-    return rows
-
-
-def _broadcast_lookup(rows: DataFrame, small: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join a small table on keys that may be null."""
-    renamed = {name: f"_lookup_{name}" for name in on}
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    joined = rows.join(F.broadcast(small.withColumnsRenamed(renamed)), matches, "left")
-    return joined.drop(*renamed.values())

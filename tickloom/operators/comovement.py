@@ -124,8 +124,8 @@ def partner_groups(links: DataFrame) -> DataFrame:
     """Add ``group_symbol`` and ``group_size`` to rows of ``symbol`` and best ``partner``.
 
     Correlation is symmetric, so following best partners always ends at two symbols that chose each
-    other. The first of the two is the group's root. Pointer jumping reaches it in a number of passes
-    that grows with the logarithm of the longest chain.
+    other. The first of the two is the group's root. Pointer jumping reaches it in a number of
+    passes that grows with the logarithm of the longest chain.
     """
     links = pin(links)
     choices = links.selectExpr("symbol AS partner", "partner AS chosen_back")

@@ -5,17 +5,24 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.aggregates import latest, price_axis, price_metrics
 from tickloom.functions.cards import metric_cards
-from tickloom.functions.documents import parse_document
+from tickloom.functions.documents import parse_document, settled
 from tickloom.functions.market import OVERBOUGHT, OVERSOLD, error_pct, rsi_zone
-from tickloom.operators.blocks import whole
-from tickloom.operators.indicators import DEFAULT_WINDOWS, Windows, add_indicators
+from tickloom.operators.blocks import Blocks, whole
+from tickloom.operators.indicators import (
+    DEFAULT_WINDOWS,
+    Windows,
+    add_bands,
+    add_indicators,
+    add_macd,
+    add_rsi,
+)
 from tickloom.operators.records import record_columns
 from tickloom.schemas import record_json
 
 _NUMBERS = ("price", "close", "volume", "predicted_price")
 _SERIES = ("refresh_id", "symbol")
 _ORDER = ("ts", "position")
-_POINT = ("refresh_id", "position", "seq", "symbol", "ts")
+_MACD_LINES = ("macd", "macd_signal", "macd_hist")
 
 
 def shown_records(snapshots: DataFrame) -> DataFrame:
@@ -33,7 +40,7 @@ def shown_records(snapshots: DataFrame) -> DataFrame:
         .selectExpr("* EXCEPT (records)", "posexplode(records) AS (index, record)")
         .where("fallback OR record.symbol = chosen_symbol")
         .withColumns({"position": F.col("index") + 1, **record_columns("record", _NUMBERS)})
-        .select("refresh_id", "position", "fallback", "symbol", "ts", *_NUMBERS)
+        .select("refresh_id", "position", "fallback", settled("symbol", "ts", *_NUMBERS))
     )
 
 
@@ -74,48 +81,51 @@ def symbol_figures(matched: DataFrame) -> DataFrame:
 
 
 def chart_series(shown: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
-    """Compute the data of all five charts afresh from each refresh's closes.
-
-    A series is part of a single snapshot, so it is short and needs no cutting.
-    """
-    ticks = shown.dropna(subset=["symbol", "ts", "close"]).drop("fallback", "volume")
-    return _chart(
-        add_indicators(whole(ticks, _SERIES, _ORDER), windows).own_rows(),
+    """Compute the data of all five charts in one pass, afresh from each refresh's closes."""
+    return _points(
+        add_indicators(_charted(shown), windows),
         "price",
         "predicted_price",
         error_pct("price", "predicted_price").alias("error_pct"),
         "rsi",
         rsi_zone("rsi").alias("zone"),
-        *("macd", "macd_signal", "macd_hist", "bb_high", "bb_low"),
+        *_MACD_LINES,
+        "bb_high",
+        "bb_low",
     )
 
 
-def price_chart(series: DataFrame) -> DataFrame:
-    """Select the actual and the predicted price from chart series or from enriched ticks."""
-    return _chart(series, "price", "predicted_price")
+def price_chart(shown: DataFrame) -> DataFrame:
+    """Return just the actual and the predicted price."""
+    return _points(_charted(shown), "price", "predicted_price")
 
 
-def rsi_chart(series: DataFrame) -> DataFrame:
-    """Select the RSI, with the two constant levels that are drawn beside it."""
-    return _chart(
-        series, "rsi", F.lit(OVERBOUGHT).alias("overbought"), F.lit(OVERSOLD).alias("oversold")
-    )
+def error_chart(shown: DataFrame) -> DataFrame:
+    """Compute just the prediction error."""
+    return _points(_charted(shown), error_pct("price", "predicted_price").alias("error_pct"))
 
 
-def macd_chart(series: DataFrame) -> DataFrame:
-    """Select the MACD line, its signal and its histogram."""
-    return _chart(series, "macd", "macd_signal", "macd_hist")
+def rsi_chart(shown: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Compute just the RSI, with the two constant levels that are drawn beside it."""
+    levels = F.lit(OVERBOUGHT).alias("overbought"), F.lit(OVERSOLD).alias("oversold")
+    return _points(add_rsi(_charted(shown), windows.rsi), "rsi", *levels)
 
 
-def error_chart(series: DataFrame) -> DataFrame:
-    """Select the prediction error."""
-    return _chart(series, "error_pct")
+def macd_chart(shown: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Compute just the MACD line, its signal and its histogram, beside the close they follow."""
+    return _points(add_macd(_charted(shown), windows), "close", *_MACD_LINES)
 
 
-def bands_chart(series: DataFrame) -> DataFrame:
-    """Select the price between its upper and lower band."""
-    return _chart(series, "price", "bb_high", "bb_low")
+def bands_chart(shown: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
+    """Compute just the Bollinger Bands, to be drawn around the price."""
+    return _points(add_bands(_charted(shown), windows.bollinger), "price", "bb_high", "bb_low")
+
+
+def _charted(shown: DataFrame) -> Blocks:
+    """Each series is part of a single snapshot, so it is short and needs no cutting."""
+    ticks = shown.dropna(subset=["symbol", "ts", "close"]).drop("fallback", "volume")
+    return whole(ticks, _SERIES, _ORDER)
 
 
-def _chart(series: DataFrame, *lines: Column | str) -> DataFrame:
-    return series.select(*(name for name in _POINT if name in series.columns), *lines)
+def _points(charted: Blocks, *lines: Column | str) -> DataFrame:
+    return charted.own_rows().select("refresh_id", "position", "symbol", "ts", *lines)

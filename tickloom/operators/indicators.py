@@ -119,9 +119,9 @@ def add_macd(
     windows: Windows = DEFAULT_WINDOWS,
     value: str = "close",
     frames: Sequence[Frame] = (),
-    resumed: bool = False,
+    **options: bool,
 ) -> Blocks:
-    """Scan for ``tick_number``, both averages, the three MACD columns and any further frames."""
+    """Scan for both averages, the three MACD columns and any further frames; see ``scan``."""
     signal = windows.signal
 
     def compute(arrays):
@@ -130,12 +130,12 @@ def add_macd(
 
     averages = {"ema_short": windows.short, "ema_long": windows.long}
     frames = [Frame(("macd", "macd_signal"), signal, compute), *frames]
-    lines = scan(blocks, value, averages, frames, resumed)
+    lines = scan(blocks, value, averages, frames, **options)
     return lines.with_columns({"macd_hist": F.expr("macd - macd_signal")})
 
 
 def add_indicators(
-    blocks: Blocks, windows: Windows = DEFAULT_WINDOWS, value: str = "close", resumed: bool = False
+    blocks: Blocks, windows: Windows = DEFAULT_WINDOWS, value: str = "close", **options: bool
 ) -> Blocks:
     """Scan for all three indicators; looks ``windows.lookback`` rows back."""
     frames = [
@@ -143,7 +143,7 @@ def add_indicators(
         moments_frame(value, windows.bollinger, "_count", "bb_mid", "_stddev"),
     ]
     return (
-        add_macd(blocks, windows, value, frames, resumed)
+        add_macd(blocks, windows, value, frames, **options)
         .with_columns({"rsi": rsi_of("_gain", "_loss"), **bands_of("bb_mid", "_stddev")})
         .drop("_gain", "_loss", "_count", "_stddev")
     )
@@ -198,8 +198,7 @@ def ema(
     """Add an exponential moving average ``ema_<n>`` for each window size n."""
     check_windows(*windows)
     averages = {f"ema_{window}": window for window in windows}
-    blocks = scan(split(ticks, keys, before=max(windows)), value, averages)
-    return blocks.own_rows().drop("tick_number")
+    return scan(split(ticks, keys, before=max(windows)), value, averages).own_rows()
 
 
 def macd(
@@ -213,7 +212,7 @@ def macd(
     """Add both averages, the MACD line between them, its signal and its histogram."""
     windows = Windows(short=short, long=long, signal=signal)
     blocks = split(ticks, keys, before=max(short, long, signal))
-    return add_macd(blocks, windows, value).own_rows().drop("tick_number")
+    return add_macd(blocks, windows, value).own_rows()
 
 
 def technical_indicators(
@@ -223,5 +222,5 @@ def technical_indicators(
     keys: Sequence[str] = BY_SYMBOL,
     order: Sequence[str] = TIME_ORDER,
 ) -> DataFrame:
-    """Add RSI, Bollinger Bands and MACD in one pass, with ``tick_number`` and both averages."""
+    """Add RSI, Bollinger Bands and MACD with its two averages, all in one pass."""
     return add_indicators(split(ticks, keys, order, windows.lookback), windows, value).own_rows()

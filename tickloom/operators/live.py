@@ -43,8 +43,9 @@ def series_tails(rows: DataFrame, windows: Windows, *earlier: DataFrame) -> Data
 
 def archive_tails(ticks: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Return the tails that a run over all of ``ticks`` would leave."""
-    averaged = add_macd(split(ticks, before=windows.lookback), windows)
-    return series_tails(averaged.own_rows(), windows)
+    blocks = split(ticks, before=windows.lookback).distinct()
+    ends = add_macd(blocks.wanting(blocks.among_last(windows.lookback)), windows, numbered=True)
+    return series_tails(ends.own_rows(), windows)
 
 
 def continue_indicators(

@@ -52,6 +52,7 @@ def trailing_metrics(ticks: DataFrame, seconds: int = HOUR) -> DataFrame:
             for figure, (function, value) in aggregates.items()
         }
 
+    first_price = F.nvl("old_first.price", "new_first.price")
     return (
         split(rows, ("symbol", "slot"), ("at", "echo", "seq"))
         .distinct()
@@ -66,7 +67,7 @@ def trailing_metrics(ticks: DataFrame, seconds: int = HOUR) -> DataFrame:
             F.expr("new_ticks + nvl(old_ticks, 0)").alias("ticks"),
             F.least("old_low", "new_low").alias("lowest_price"),
             F.greatest("old_high", "new_high").alias("highest_price"),
-            percent_change(F.nvl("old_first", "new_first").price, "price").alias("price_change_pct"),
+            percent_change(first_price, "price").alias("price_change_pct"),
         )
     )
 

@@ -21,11 +21,14 @@ _GROUP_ROWS = 200_000
 # Few enough sequences for a layer's arrays to stay in the processor's cache.
 _SEQUENCES_AT_ONCE = 512
 
+Weights = Mapping[str, Sequence[np.ndarray]]
+
 
 class Forecast(NamedTuple):
     """The columns that a model is given, oldest first, and those that take its predictions.
 
-    Each output after the first looks one step further, with the last prediction as its newest input.
+    Each output after the first looks one step further, with the last prediction as its newest
+    input.
     """
 
     inputs: Sequence[str]
@@ -100,17 +103,16 @@ class PriceModels:
         return groups.applyInArrow(score_group, schema)
 
 
-def _by_symbol(models: pa.Table) -> dict[str, Lstm]:
-    return {
-        row["symbol"]: Lstm(*(np.asarray(row[name]) for name in Lstm._fields))
-        for row in models.to_pylist()
-    }
+def _by_symbol(models: pa.Table) -> Weights:
+    """Use only plain types, which a worker can unpickle from a broadcast without this package."""
+    rows = models.to_pylist()
+    return {row["symbol"]: [np.asarray(row[name]) for name in Lstm._fields] for row in rows}
 
 
-def _score(rows: pa.RecordBatch | pa.Table, models: Mapping[str, Lstm], forecasts: Sequence[Forecast]):
+def _score(rows: pa.RecordBatch | pa.Table, models: Weights, forecasts: Sequence[Forecast]):
     symbols = rows["symbol"].to_pandas()
     chunks = [
-        (models[symbol], places[start : start + _SEQUENCES_AT_ONCE])
+        (Lstm(*models[symbol]), places[start : start + _SEQUENCES_AT_ONCE])
         for symbol, places in symbols.groupby(symbols).indices.items()
         if symbol in models
         for start in range(0, len(places), _SEQUENCES_AT_ONCE)

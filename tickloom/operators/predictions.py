@@ -135,7 +135,7 @@ def next_tick_forecast(ticks: DataFrame, models: PriceModels) -> DataFrame:
 
 
 def multi_step_forecast(ticks: DataFrame, models: PriceModels, steps: int = 5) -> DataFrame:
-    """From the last tick of each minute, forecast ``steps`` ticks ahead on the model's own output."""
+    """From each minute's last tick, forecast ``steps`` ticks ahead on the model's own output."""
     check_windows(steps)
     same_minute = interval_number("ts", MINUTE).eqNullSafe(interval_number("next_ts", MINUTE))
     origins = neighbours(models.supported(ticks)).own_rows().where("close_2 IS NOT NULL")

@@ -7,9 +7,17 @@ from tickloom.functions.times import MICROS_PER_SECOND, MINUTE, seconds_between,
 from tickloom.operators.blocks import split
 from tickloom.operators.live import mark_late
 from tickloom.operators.messages import OUTCOMES, outcome_counts, read_responses, topic_ticks
+from tickloom.operators.ticks import finite_ticks
 from tickloom.schemas import QUOTE_FIELDS
 from tickloom.session import pin
 
+_FLAWS = {
+    "incomplete": " OR ".join(f"{name} IS NULL" for name in QUOTE_FIELDS),
+    "not_positive": "close <= 0",
+    "price_unlike_close": "price != close",
+    "outside_day_range": "close < low OR close > high",
+}
+
 
 def fetch_health(responses: DataFrame) -> DataFrame:
     """Count each symbol's requests per day by outcome, and find its longest run of failures.
@@ -72,3 +80,22 @@ def feed_gaps(ticks: DataFrame, longer_than: float = MINUTE) -> DataFrame:
         F.col("close").alias("close_after"),
     )
     return pauses.where(F.col("gap_seconds") > longer_than)
+
+
+def archive_quality(ticks: DataFrame) -> DataFrame:
+    """Count per symbol and day the copies in the archive, and the ticks with each kind of flaw.
+
+    Ticks without a symbol or a time are counted too, under a null. A tick may have several flaws.
+    """
+    checks = {name: F.expr(check) for name, check in _FLAWS.items()}
+    once = (
+        finite_ticks(ticks, *QUOTE_FIELDS)
+        .withColumns({"day": utc_day("ts"), **checks})
+        .groupBy("seq", "symbol", "day", *checks)
+        .count()
+    )
+    return once.groupBy("symbol", "day").agg(
+        F.count("*").alias("ticks"),
+        F.expr("sum(count - 1)").alias("copies"),
+        *(F.count_if(name).alias(name) for name in checks),
+    )

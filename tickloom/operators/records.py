@@ -35,7 +35,7 @@ def record_columns(record: str, numbers: Sequence[str]) -> dict[str, Column]:
 
 
 def read_posts(posts: DataFrame, numbers: Sequence[str] = RECORD_NUMBERS) -> DataFrame:
-    """Add what its body says to every post. ``predicted_price`` is always read; it tells the kind."""
+    """Add its record to every post. ``predicted_price`` is always read, as it tells the kind."""
     numbers = list(dict.fromkeys([*numbers, "predicted_price"]))
     columns = record_columns("_record", numbers)
     return (

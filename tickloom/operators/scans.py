@@ -7,7 +7,8 @@ average and value, which stays exactly 0 while the value does not move:
     gap = decay * previous gap + impulse,   impulse = -decay * change,   decay = 1 - 2/(n+1)
 
 Because this is linear, Spark can sum up each block of a long series in one row, and these rows tell
-every block the gap it starts with (Blelloch, "Prefix Sums and Their Applications", 1990).
+every block the gap it starts with (Blelloch, "Prefix Sums and Their Applications", 1990). Large
+blocks are spared that pass: their overlap is so deep that the decay across it underflows to 0.
 
 They are slow on long sliding frames, which Spark aggregates anew for every row. A scan can compute
 frames as well, at a cost that hardly depends on their length.
@@ -15,6 +16,7 @@ frames as well, at a cost that hardly depends on their length.
 A task holds one Arrow batch at a time, never a block or a series.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -26,11 +28,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickloom.functions.arrays import recurrence
-from tickloom.operators.blocks import BLOCK, COUNTED, OWN, Blocks
+from tickloom.operators.blocks import Blocks
+from tickloom.operators.cuts import BLOCK, COUNTED, OWN
 
 ROW = "_row"
 
-_SPAN = "_span"
+_NUMBER, _SPAN = "_number", "_span"
 
 
 @dataclass(frozen=True)
@@ -51,15 +54,16 @@ def scan(
     value: str,
     averages: Mapping[str, int],
     frames: Sequence[Frame] = (),
+    numbered: bool = False,
     resumed: bool = False,
 ) -> Blocks:
     """Add ``{column: window size}`` averages and frames; copies and borrowed rows are dropped.
 
     The blocks must have been split with ``before`` at least as large as every window and lookback.
-    If there are averages, the rows also get their ``tick_number``.
+    With ``numbered``, the rows also get their ``tick_number``.
 
     With ``resumed``, a series may begin with rows of an earlier run. These bring their
-    ``tick_number`` and averages, which are null on the new rows.
+    ``tick_number`` and averages, which are null on the new rows and are continued there.
     """
     blocks = blocks.with_columns(
         {
@@ -68,9 +72,12 @@ def scan(
             "_first_number": F.first("tick_number").over(blocks.window) if resumed else F.lit(1),
         }
     ).distinct()
-    if averages:
-        blocks = _with_impulses(blocks, value, averages, resumed)
-    rows = blocks.rows.drop("_change", "_first_number", COUNTED)
+    blocks = _with_impulses(blocks, value, averages, resumed)
+    if blocks.cuts and (numbered or resumed or _needs_carry(blocks, averages, frames)):
+        blocks = _with_carries(blocks, averages)
+    if numbered or resumed:
+        blocks = blocks.with_columns({"tick_number": F.col(_NUMBER)})
+    rows = blocks.rows.drop("_change", "_first_number", _NUMBER, COUNTED)
     rows = rows.sortWithinPartitions(*blocks.partition, *blocks.order)
     added = [StructField(name, DoubleType()) for frame in frames for name in frame.columns]
     schema = StructType([field for field in rows.schema if field.name not in (ROW, OWN)] + added)
@@ -92,6 +99,10 @@ def _decay(window: int) -> float:
     return 1 - 2 / (window + 1)
 
 
+def _lookback(frames: Sequence[Frame]) -> int:
+    return max((frame.lookback for frame in frames), default=1)
+
+
 def _scan_batches(
     batches: Iterator[pa.RecordBatch],
     value: str,
@@ -99,7 +110,7 @@ def _scan_batches(
     frames: Sequence[Frame],
 ) -> Iterator[tuple[pa.RecordBatch, dict[str, np.ndarray]]]:
     """Pair each batch with its results, keeping the rows that the next one looks back on."""
-    kept = max((frame.lookback for frame in frames), default=1)
+    kept = _lookback(frames)
     arrays = {name: np.ones(kept) for name in (ROW, value, *averages)}
     for batch in batches:
         for name, earlier in arrays.items():
@@ -121,7 +132,7 @@ def _with_impulses(
     """Put each average's impulse in its column; a block's first row gets its whole gap."""
     is_first = F.col(ROW) == 1
     number = F.expr(f"{ROW} + nvl(_first_number, 1L) - 1")
-    columns = {"tick_number": number}
+    columns = {_NUMBER: number}
     for name, window in averages.items():
         given_gap = F.nvl(F.col(name) - F.col(value), F.lit(0.0)) if resumed else 0.0
         columns[name] = (
@@ -129,11 +140,22 @@ def _with_impulses(
             .when((F.col(BLOCK) <= 1) & (number <= window), 0.0)
             .otherwise(F.col("_change") * -_decay(window))
         )
-    blocks = blocks.with_columns(columns)
-    if not blocks.is_cut:
-        return blocks
+    return blocks.with_columns(columns)
+
+
+def _needs_carry(blocks: Blocks, averages: Mapping[str, int], frames: Sequence[Frame]) -> bool:
+    """Tell whether an average still feels anything of the rows before some block's overlap."""
+    if not averages:
+        return False
+    memory = math.log(math.ulp(0.0)) / math.log(_decay(max(2, *averages.values())))
+    return not blocks.cuts.overlap_reaches(math.ceil(memory) + _lookback(frames))
+
+
+def _with_carries(blocks: Blocks, averages: Mapping[str, int]) -> Blocks:
+    """Let the gaps and the numbers in each block go on from those of the block before."""
+    is_first = F.col(ROW) == 1
     carried = {name: F.nvl(F.when(is_first, F.col(f"_carry_{name}")), name) for name in averages}
-    carried["tick_number"] = F.expr("tick_number + nvl(_carry_tick_number, 0)")
+    carried[_NUMBER] = F.expr(f"{_NUMBER} + nvl(_carry_{_NUMBER}, 0)")
     blocks = blocks.attach(_carries(blocks, averages)).with_columns(carried)
     return blocks.drop(*(f"_carry_{name}" for name in carried))
 
@@ -141,6 +163,7 @@ def _with_impulses(
 def _carries(blocks: Blocks, averages: Mapping[str, int]) -> DataFrame:
     """Give each block but the first the gaps on its first row and the count of rows before it."""
     entire_block = blocks.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows_before = f"_carry_{_NUMBER}"
     age = F.expr(f"{_SPAN} + 1 - {ROW}")
     summaries = (
         blocks.rows.where(F.col(BLOCK) > 0)
@@ -148,7 +171,7 @@ def _carries(blocks: Blocks, averages: Mapping[str, int]) -> DataFrame:
         .where(age >= 0)
         .groupBy(*blocks.partition, _SPAN)
         .agg(
-            F.max(F.when(F.col(COUNTED), F.col("tick_number"))).alias("_carry_tick_number"),
+            F.max(F.when(F.col(COUNTED), F.col(_NUMBER))).alias(rows_before),
             *(
                 F.sum(F.col(name) * F.pow(F.lit(_decay(window)), age)).alias(f"_carry_{name}")
                 for name, window in averages.items()
@@ -160,7 +183,7 @@ def _carries(blocks: Blocks, averages: Mapping[str, int]) -> DataFrame:
 
     def accumulate(series: pa.Table) -> pa.Table:
         columns = dict(zip(series.column_names, series.sort_by(BLOCK).columns, strict=True))
-        columns["_carry_tick_number"] = np.cumsum(columns["_carry_tick_number"].to_numpy())
+        columns[rows_before] = np.cumsum(columns[rows_before].to_numpy())
         for name, window in averages.items():
             decays = _decay(window) ** columns[_SPAN].to_numpy()
             columns[f"_carry_{name}"] = recurrence(decays, columns[f"_carry_{name}"].to_numpy())

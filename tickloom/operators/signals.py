@@ -14,6 +14,7 @@ from tickloom.operators.indicators import (
     DEFAULT_WINDOWS,
     Windows,
     add_bands,
+    add_indicators,
     add_macd,
     add_rsi,
     bands_of,
@@ -22,7 +23,6 @@ from tickloom.operators.indicators import (
     moves_frame,
     rsi,
     rsi_of,
-    technical_indicators,
 )
 from tickloom.operators.scans import ROW, Frame, scan
 from tickloom.session import pin
@@ -81,6 +81,24 @@ def macd_crossovers(ticks: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> Dat
     )
 
 
+def crossover_trades(crossings: DataFrame, fee_pct: float = 0.1) -> DataFrame:
+    """Sum up per symbol the trades that buy at a bullish crossing and sell at the next crossing.
+
+    ``wins`` counts the trades that still gain after ``fee_pct`` is paid on both buying and selling.
+    """
+    blocks = split(pin(crossings.select("seq", "symbol", "ts", "close", "direction")), after=1)
+    sale = {f"sale_{name}": F.lead(name).over(blocks.window) for name in ("close", "ts")}
+    trades = blocks.with_columns(sale).own_rows().where("direction = 'bullish'").dropna()
+    gain_pct = percent_change("close", "sale_close")
+    return trades.groupBy("symbol").agg(
+        F.count("*").alias("trades"),
+        F.count_if(gain_pct > 2 * fee_pct).alias("wins"),
+        F.avg(gain_pct).alias("mean_return_pct"),
+        F.min(gain_pct).alias("worst_return_pct"),
+        F.avg(seconds_between("ts", "sale_ts")).alias("mean_held_seconds"),
+    )
+
+
 def bollinger_breakouts(ticks: DataFrame, window: int = Windows.bollinger) -> DataFrame:
     """Find the ticks at which the close leaves its bands; a stay outside counts once."""
     blocks = add_bands(split(ticks, before=window + 1).distinct(), window)
@@ -140,11 +158,12 @@ def window_sweep(ticks: DataFrame, sizes: Sequence[int] = (9, 14, 20, 50, 200))
             F.count("*").alias("ticks"),
             *(F.count_if(zone == name).alias(name) for name in ("overbought", "oversold")),
             *(F.count_if(side == name).alias(f"{name}_band") for name in ("above", "below")),
-            F.max_by(f"ema_{n}", "tick_number").alias("last_ema"),
+            F.expr(f"max(if(is_last, ema_{n}, NULL))").alias("last_ema"),
         )
 
+    blocks = split(ticks, before=max(sizes) + 1, after=1).distinct()
     return (
-        scan(split(ticks, before=max(sizes) + 1), "close", averages, frames)
+        scan(blocks.with_columns({"is_last": blocks.among_last(1)}), "close", averages, frames)
         .own_rows()
         .groupBy("symbol")
         .agg(F.array(*map(summary, sizes)).alias("summaries"))
@@ -155,11 +174,8 @@ def window_sweep(ticks: DataFrame, sizes: Sequence[int] = (9, 14, 20, 50, 200))
 def screener(ticks: DataFrame, listed: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Show the latest indicators of every symbol that has ticks or is listed, and their age."""
     shown = ("ts", "close", "rsi", "bb_high", "bb_low", "macd", "macd_hist")
-    last = pin(
-        technical_indicators(ticks, windows)
-        .groupBy("symbol")
-        .agg(*(F.max_by(name, "tick_number").alias(name) for name in shown))
-    )
+    blocks = split(ticks, before=windows.lookback, after=1).distinct()
+    last = pin(add_indicators(blocks.wanting(blocks.among_last(1)), windows).own_rows())
     return last.join(listed.withColumn("listed", F.lit(True)), "symbol", "full").select(
         "symbol",
         F.col("listed").isNotNull().alias("listed"),

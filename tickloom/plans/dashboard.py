@@ -22,3 +22,28 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data of each refresh's five charts: price, RSI, MACD, prediction error and bands."""
     return dashboard.chart_series(results_scan(spark, data_dir))
+
+
+def price_prediction_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart of actual against predicted price on its own."""
+    return dashboard.price_chart(results_scan(spark, data_dir))
+
+
+def prediction_error_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart of the prediction error on its own."""
+    return dashboard.error_chart(results_scan(spark, data_dir))
+
+
+def rsi_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The RSI chart on its own, with its levels of 70 and 30."""
+    return dashboard.rsi_chart(results_scan(spark, data_dir))
+
+
+def macd_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The MACD chart on its own."""
+    return dashboard.macd_chart(results_scan(spark, data_dir))
+
+
+def bollinger_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart of the price between its Bollinger Bands on its own."""
+    return dashboard.bands_chart(results_scan(spark, data_dir))

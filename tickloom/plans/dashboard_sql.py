@@ -38,7 +38,20 @@ FROM (
 
 _CHARTED = f"(FROM ({RESULTS_SCAN}) WHERE {PLACED} AND close IS NOT NULL)"
 
-DASHBOARD_CHART_SERIES = f"""
-SELECT refresh_id, position, symbol, ts, price, predicted_price, {ERROR_PCT} AS error_pct,
-    rsi, {ZONE} AS zone, macd, macd_signal, macd_hist, bb_high, bb_low
-FROM {with_indicators(_CHARTED, "PARTITION BY refresh_id, symbol ORDER BY ts, position")}"""
+
+def _chart(lines: str) -> str:
+    return f"""
+SELECT refresh_id, position, symbol, ts, {lines}
+FROM (
+    SELECT *, {ERROR_PCT} AS error_pct, {ZONE} AS zone
+    FROM {with_indicators(_CHARTED, "PARTITION BY refresh_id, symbol ORDER BY ts, position")})"""
+
+
+DASHBOARD_CHART_SERIES = _chart(
+    "price, predicted_price, error_pct, rsi, zone, macd, macd_signal, macd_hist, bb_high, bb_low"
+)
+PRICE_PREDICTION_SERIES = _chart("price, predicted_price")
+PREDICTION_ERROR_SERIES = _chart("error_pct")
+RSI_SERIES = _chart("rsi, 70 AS overbought, 30 AS oversold")
+MACD_SERIES = _chart("close, macd, macd_signal, macd_hist")
+BOLLINGER_SERIES = _chart("price, bb_high, bb_low")

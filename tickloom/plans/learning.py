@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.learning import direction, linear, next_close, regimes
+from tickloom.operators.models import PriceModels
 from tickloom.operators.ticks import positive_ticks, series_ticks
 from tickloom.session import new_folder
 from tickloom.sources.inputs import Inputs
@@ -11,7 +12,16 @@ from tickloom.sources.inputs import Inputs
 def lstm_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out forecasts of a next-close LSTM that is trained and saved for each symbol."""
     ticks = series_ticks(Inputs(spark, data_dir).table("ticks"))
-    return next_close.evaluate_price_models(ticks, new_folder(spark, "price-models"))
+    scored = next_close.evaluate_price_models(ticks, new_folder(spark, "price-models"))
+    return scored.select("seq", "symbol", "close", "span", "next_close", "predicted_close")
+
+
+def model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which newly trained models beat the saved ones and the last close on held-out ticks."""
+    inputs = Inputs(spark, data_dir)
+    ticks = series_ticks(inputs.table("ticks"))
+    scored = next_close.evaluate_price_models(ticks, new_folder(spark, "price-models"))
+    return next_close.compare_models(scored, PriceModels(inputs.table("price_models")))
 
 
 def linear_forecast_fit(spark: SparkSession, data_dir: str) -> DataFrame:

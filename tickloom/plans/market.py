@@ -53,6 +53,11 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_gaps(series_ticks(_ticks(spark, data_dir)))
 
 
+def archive_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each symbol's archived ticks per day are copies, incomplete or implausible."""
+    return quality.archive_quality(_ticks(spark, data_dir))
+
+
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of one-minute returns for each two symbols that share three minutes."""
     return comovement.return_correlation(positive_ticks(_ticks(spark, data_dir)))

@@ -1,6 +1,14 @@
 """Reference statements for ``plans.market``."""
 
-from tickloom.plans.shared_sql import CLOSES, POSITIVE_CLOSES, PRICES, day, floored, metrics
+from tickloom.plans.shared_sql import (
+    CLOSES,
+    FINITE_TICKS,
+    POSITIVE_CLOSES,
+    PRICES,
+    day,
+    floored,
+    metrics,
+)
 
 SUMMARY_METRICS = f"""
 SELECT symbol, count(*) AS ticks, min(ts) AS first_ts, max(ts) AS last_ts, {metrics()}
@@ -31,7 +39,8 @@ FROM (
     FROM {PRICES} WINDOW series AS (PARTITION BY symbol))
 WINDOW slice AS (PARTITION BY symbol, bucket)
 QUALIFY 1 IN (
-    row_number() OVER (slice ORDER BY ts, seq), row_number() OVER (slice ORDER BY ts DESC, seq DESC),
+    row_number() OVER (slice ORDER BY ts, seq),
+    row_number() OVER (slice ORDER BY ts DESC, seq DESC),
     row_number() OVER (slice ORDER BY price, ts, seq),
     row_number() OVER (slice ORDER BY price DESC, ts, seq))"""
 
@@ -60,6 +69,15 @@ SELECT symbol, lag(ts) OVER series AS gap_start, ts AS gap_end,
     lag(close) OVER series AS close_before, close AS close_after
 FROM {CLOSES} WINDOW series AS (PARTITION BY symbol ORDER BY ts, seq) QUALIFY gap_seconds > 60"""
 
+ARCHIVE_QUALITY = f"""
+SELECT symbol, {day()} AS day, count(*) AS ticks, (sum(stored) - count(*))::BIGINT AS copies,
+    count(*) - count(price + open + high + low + close + volume) AS incomplete,
+    count(*) FILTER (close <= 0) AS not_positive,
+    count(*) FILTER (price != close) AS price_unlike_close,
+    count(*) FILTER (close NOT BETWEEN low AND high) AS outside_day_range
+FROM {FINITE_TICKS} JOIN (SELECT seq, count(*) AS stored FROM ticks GROUP BY seq) USING (seq)
+GROUP BY ALL"""
+
 RETURN_CORRELATION = f"""
 WITH closes AS (
     SELECT symbol, epoch_us({floored("'minute'")}) AS start, last(close ORDER BY ts, seq) AS close
@@ -84,7 +102,9 @@ partners AS (
         SELECT symbol_a AS symbol, symbol_b AS other, strength FROM kept
         UNION ALL SELECT symbol_b, symbol_a, strength FROM kept)
     GROUP BY symbol),
-links AS (SELECT symbol AS here, partner AS there FROM partners UNION SELECT partner, symbol FROM partners),
+links AS (
+    SELECT symbol AS here, partner AS there FROM partners
+    UNION SELECT partner, symbol FROM partners),
 reach AS (
     SELECT symbol, symbol AS member FROM {POSITIVE_CLOSES}
     UNION SELECT symbol, there FROM reach JOIN links ON here = member)

@@ -65,7 +65,8 @@ FROM {POSTED_PREDICTIONS} GROUP BY ALL"""
 
 WORST_PREDICTIONS = f"""
 SELECT symbol,
-    row_number() OVER (PARTITION BY symbol ORDER BY round(error_pct, 9) DESC, post_id)::INT AS place,
+    row_number() OVER (PARTITION BY symbol ORDER BY round(error_pct, 9) DESC, post_id)::INT
+        AS place,
     post_id, ts, price, predicted_price, error_pct
 FROM (
     FROM {POSTED_PREDICTIONS} WHERE price > 0

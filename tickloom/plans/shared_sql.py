@@ -49,7 +49,8 @@ def metrics(order: str = "ts, seq") -> str:
     """The aggregates of the dashboard's figures."""
     first, last = f"first(price ORDER BY {order})", f"last(price ORDER BY {order})"
     return f"""({last} - {first}) / nullif({first}, 0) * 100 AS price_change_pct,
-    CASE WHEN price_change_pct < 0 THEN 'down' WHEN price_change_pct >= 0 THEN 'up' END AS direction,
+    CASE WHEN price_change_pct < 0 THEN 'down' WHEN price_change_pct >= 0 THEN 'up' END
+        AS direction,
     min(price) AS lowest_price, max(price) AS highest_price,
     last(volume ORDER BY {order}) FILTER (volume IS NOT NULL) AS volume"""
 
@@ -88,7 +89,9 @@ def with_indicators(rows: str, series: str = "PARTITION BY symbol ORDER BY ts, s
     SELECT *, ema_short - ema_long AS macd,
         avg(ema_short - ema_long) OVER ({series} ROWS 9 PRECEDING) AS macd_signal,
         macd - macd_signal AS macd_hist
-    FROM (SELECT *, {ema(12)} AS ema_short, {ema(26)} AS ema_long FROM {with_frames(rows, series)}))"""
+    FROM (
+        SELECT *, {ema(12)} AS ema_short, {ema(26)} AS ema_long
+        FROM {with_frames(rows, series)}))"""
 
 
 MODELS = """(
@@ -125,8 +128,8 @@ def with_prediction(
     complete = " AND ".join(f"given.{value} IS NOT NULL" for value in inputs)
     return f"""(
     SELECT given.*, CASE WHEN {complete}
-        THEN (list_sum(list_transform(h, lambda v, k: v * dense_kernel[k])) + dense_bias) * span + lo
-        END AS {name}
+        THEN (list_sum(list_transform(h, lambda v, k: v * dense_kernel[k])) + dense_bias)
+            * span + lo END AS {name}
     FROM {state})"""
 
 

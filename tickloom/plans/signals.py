@@ -21,6 +21,12 @@ def macd_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.macd_crossovers(_closes(spark, data_dir))
 
 
+def macd_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buying at each bullish MACD crossing and selling at the next would have earned."""
+    ticks = positive_ticks(Inputs(spark, data_dir).table("ticks"))
+    return signals.crossover_trades(signals.macd_crossovers(ticks))
+
+
 def bollinger_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks at which the close left its bands."""
     return signals.bollinger_breakouts(_closes(spark, data_dir))

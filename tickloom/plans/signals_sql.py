@@ -22,12 +22,27 @@ FROM (
     FROM {with_frames(CLOSES)})
 WHERE zone != 'neutral' GROUP BY symbol, zone, island"""
 
-MACD_CROSSOVERS = f"""
+
+def _crossings(rows: str) -> str:
+    return f"""
 SELECT seq, symbol, ts, close, if(macd_hist > 0, 'bullish', 'bearish') AS direction,
     macd, macd_signal
-FROM {with_indicators(CLOSES)} WHERE abs(macd_hist) > 1e-7 * abs(close)
+FROM {with_indicators(rows)} WHERE abs(macd_hist) > 1e-7 * abs(close)
 QUALIFY direction != lag(direction) OVER ({_SERIES})"""
 
+
+MACD_CROSSOVERS = _crossings(CLOSES)
+
+MACD_BACKTEST = f"""
+SELECT symbol, count(*) AS trades, count(*) FILTER (gain > 0.2) AS wins,
+    avg(gain) AS mean_return_pct, min(gain) AS worst_return_pct, avg(held) AS mean_held_seconds
+FROM (
+    SELECT symbol, (close - lag(close) OVER series) / lag(close) OVER series * 100 AS gain,
+        (epoch_us(ts) - lag(epoch_us(ts)) OVER series) / 1e6 AS held
+    FROM ({_crossings(POSITIVE_CLOSES)}) WINDOW series AS ({_SERIES})
+    QUALIFY direction = 'bearish' AND gain IS NOT NULL)
+GROUP BY symbol"""
+
 BOLLINGER_BREAKOUTS = f"""
 SELECT seq, symbol, ts, close, {_SIDE} AS side, bb_mid, bb_high, bb_low FROM {with_frames(CLOSES)}
 QUALIFY side != coalesce(lag(side) OVER ({_SERIES}), 'inside')"""
@@ -52,7 +67,8 @@ SELECT symbol, n AS window_size, count(*) AS ticks,
         sum({ema_input("n")} * pow(1 - 2 / (n + 1), length - tick_number))) AS last_ema
 FROM (
     SELECT symbol, n, close, tick_number, count(*) OVER (PARTITION BY symbol, n) AS length,
-        sum(gain) OVER frame AS gains, 100 * gains / (gains + nullif(sum(loss) OVER frame, 0)) AS rsi,
+        sum(gain) OVER frame AS gains,
+        100 * gains / (gains + nullif(sum(loss) OVER frame, 0)) AS rsi,
         avg(close) OVER frame + 2 * stddev_samp(close) OVER frame AS bb_high,
         avg(close) OVER frame - 2 * stddev_samp(close) OVER frame AS bb_low
     FROM (SELECT *, unnest([9, 14, 20, 50, 200]) AS n FROM {with_frames(CLOSES)})
@@ -61,7 +77,9 @@ GROUP BY symbol, n"""
 
 INDICATOR_SCREENER = f"""
 SELECT symbol, listing.symbol IS NOT NULL AS listed, display_name, ts, close, rsi, {ZONE} AS zone,
-    bb_high, bb_low, macd, macd_hist, (max(epoch_us(ts)) OVER () - epoch_us(ts)) / 1e6 AS age_seconds
+    bb_high, bb_low, macd, macd_hist,
+    (max(epoch_us(ts)) OVER () - epoch_us(ts)) / 1e6 AS age_seconds
 FROM (
-    FROM {with_indicators(CLOSES)} QUALIFY tick_number = max(tick_number) OVER (PARTITION BY symbol))
+    FROM {with_indicators(CLOSES)}
+    QUALIFY tick_number = max(tick_number) OVER (PARTITION BY symbol))
 FULL JOIN market_symbols listing USING (symbol)"""

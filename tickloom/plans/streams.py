@@ -40,8 +40,8 @@ def ticker_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "publisher")
     topic = FolderTopic(f"{folder}/topic")
     Publisher(spark, folder, topic).drain(Inputs(spark, data_dir).stream("ticker_responses"))
-    fields = parse_document("msg_value", f"struct<{typed(FEED_FIELDS, 'string')}, timestamp double>")
-    published = topic.read(spark).withColumn("fields", fields)
+    as_sent = f"struct<{typed(FEED_FIELDS, 'string')}, timestamp double>"
+    published = topic.read(spark).withColumn("fields", parse_document("msg_value", as_sent))
     return published.selectExpr("msg_offset AS request_id", "string(msg_key) msg_key", "fields.*")
 
 

@@ -120,7 +120,8 @@ SELECT {day()} AS day, symbol, count(*) - count(predicted_price) AS indicator_re
 FROM {RECORDS} GROUP BY ALL"""
 
 STREAM_ERROR_TREND = f"""
-SELECT symbol, make_timestamptz(epoch_us({floored("'minute'")}) - back * 60000000) AS interval_start,
+SELECT symbol,
+    make_timestamptz(epoch_us({floored("'minute'")}) - back * 60000000) AS interval_start,
     count(*) AS predictions, avg(error_pct) AS mean_error_pct, max(error_pct) AS max_error_pct
 FROM (SELECT *, unnest(range(5)) AS back FROM {POSTED_PREDICTIONS} WHERE price != 0) GROUP BY ALL"""
 

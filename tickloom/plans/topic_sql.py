@@ -47,6 +47,7 @@ SELECT symbol, ts, seq, {QUOTE_COLUMNS},
     CASE WHEN NOT sent THEN 'kept' WHEN bool_and(sent) OVER instant THEN 'inserted'
         ELSE 'updated' END AS action
 FROM (
-    SELECT *, false AS sent FROM {CLOSES} UNION ALL BY NAME SELECT *, true AS sent FROM {TOPIC_TICKS})
+    SELECT *, false AS sent FROM {CLOSES}
+    UNION ALL BY NAME SELECT *, true AS sent FROM {TOPIC_TICKS})
 WINDOW instant AS (PARTITION BY symbol, ts)
 QUALIFY row_number() OVER (instant ORDER BY sent DESC, seq DESC) = 1"""

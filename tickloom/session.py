@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 
 def session_builder(app_name: str = "tickloom") -> SparkSession.Builder:
-    """Begin a session with settings that suit the jobs. Any other session gives the same results."""
+    """Begin a session with settings that suit the jobs. Any other gives the same results."""
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
@@ -71,7 +71,8 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Give every core a share of freshly read rows; input that is split enough is not shuffled.
 
-    A stream cannot be asked how it is split, so it is judged by ``like``, a batch read of its files.
+    A stream cannot be asked how it is split, so it is judged by ``like``, a batch read of its
+    files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if like is None else like).rdd.getNumPartitions()

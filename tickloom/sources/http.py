@@ -2,13 +2,13 @@
 
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import cached_property
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-import requests
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,8 +46,10 @@ class HttpTransport:
     timeout_seconds: float = 10
 
     @cached_property
-    def session(self) -> requests.Session:
-        """The connection pool, opened on first use."""
+    def session(self):
+        """The connection pool, opened on first use. Only this needs the ``requests`` package."""
+        import requests
+
         return requests.Session()
 
     def __call__(self, request: Request) -> Response:
@@ -65,10 +67,11 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class Endpoint:
-    """An address and the way to reach it."""
+    """An address, the way to reach it, and how many requests each task may have under way."""
 
     url: str
     transport: Transport = HttpTransport()
+    requests_at_once: int = 1
 
 
 # Accepts every record without sending it anywhere.
@@ -120,10 +123,12 @@ def _send(rows: DataFrame, endpoint: Endpoint, keep: Sequence[str]) -> DataFrame
             return Response(None)
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            answers = pa.array(map(attempt, batch.to_pylist()), answer_type)
-            columns = [batch[name] for name in keep] + answers.flatten()
-            yield pa.record_batch(columns, names=[*keep, *Response._fields])
+        with ThreadPoolExecutor(endpoint.requests_at_once) as pool:
+            each = map if endpoint.requests_at_once == 1 else pool.map
+            for batch in batches:
+                answers = pa.array(each(attempt, batch.to_pylist()), answer_type)
+                columns = [batch[name] for name in keep] + answers.flatten()
+                yield pa.record_batch(columns, names=[*keep, *Response._fields])
 
     answer = StructType.fromDDL("status int, body string, fetched_at timestamp")
     return rows.mapInArrow(send_all, StructType([*(rows.schema[name] for name in keep), *answer]))

@@ -40,4 +40,5 @@ class Inputs:
 
     def stream(self, name: str) -> DataFrame:
         """Read a table of JSON payloads as a stream, shared out likewise."""
-        return spread(stream_files(self.spark, self.path(name), TABLE_SCHEMAS[name]), self.table(name))
+        rows = stream_files(self.spark, self.path(name), TABLE_SCHEMAS[name])
+        return spread(rows, like=self.table(name))

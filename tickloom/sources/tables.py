@@ -23,16 +23,29 @@ from tickloom.functions.times import utc_day
 from tickloom.session import no_rows, pin
 from tickloom.sources.files import Folder, read_files
 
+_COMMITS = "_commits/*.json"
+
 
 @dataclasses.dataclass(frozen=True)
 class _Commit:
     schema: str
     day_of: str | None
     number: int = 0
+    rewrites: int = 0
     folders: Sequence[str] = ()
     batch_id: int = -1
     batch_folders: Sequence[str] = ()
 
+    def followed_by(
+        self, written: list[str], replaced: set[str] | None, batch_id: int | None
+    ) -> "_Commit":
+        kept = [folder for folder in self.folders if folder not in (replaced or ())]
+        batch = {} if batch_id is None else {"batch_id": batch_id, "batch_folders": written}
+        rewrites = self.rewrites + (replaced is not None)
+        return dataclasses.replace(
+            self, number=self.number + 1, rewrites=rewrites, folders=kept + written, **batch
+        )
+
 
 class Table:
     """A table as it was when it was opened, plus the writes made through this object.
@@ -41,7 +54,8 @@ class Table:
     ``day``. Without a ``schema``, an existing table is opened as it was last written.
 
     A write that is given a stream's ``batch_id`` is applied once, however often the stream repeats
-    that batch. A table has one writer at a time; one that was overtaken fails.
+    that batch. Appends never conflict, so a table can be repaired or compacted while a stream adds
+    to it. Of two jobs that rewrite a table at the same time, the slower one fails.
     """
 
     def __init__(
@@ -49,14 +63,11 @@ class Table:
     ):
         self.spark, self.path = spark, path.rstrip("/")
         self._files = Folder(spark, self.path)
-        last = self._files.last("_commits/*.json")
-        if last is None and schema is None:
-            raise FileNotFoundError(f"there is no table at {path}")
-        stored = json.loads(self._files.read_text(last)) if last else {}
-        declared = {"schema": schema, "day_of": day_of} if schema else {}
-        self._commit = _Commit(**stored | declared)
+        self._declared = {"schema": schema, "day_of": day_of} if schema else {}
+        self._commit = self._last_commit()
         self.day_of = self._commit.day_of
-        self.schema = StructType.fromDDL(self._commit.schema + (", day date" if self.day_of else ""))
+        day_column = ", day date" if self.day_of else ""
+        self.schema = StructType.fromDDL(self._commit.schema + day_column)
 
     @property
     def exists(self) -> bool:
@@ -83,20 +94,13 @@ class Table:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows, and return them as they were stored."""
-        return self.replace(rows, (), batch_id)
+        return self._store(rows, None, batch_id)
 
     def replace(
         self, rows: DataFrame, days: Collection[date] | None = None, batch_id: int | None = None
     ) -> DataFrame:
         """Put rows in the place of the table, or of some days, and return them as stored."""
-        last = self._commit
-        if self.holds_batch(batch_id):
-            return self._read(last.batch_folders)
-        written, replaced = self._write(rows), set(self._folders(days))
-        folders = [folder for folder in last.folders if folder not in replaced] + written
-        batch = {} if batch_id is None else {"batch_id": batch_id, "batch_folders": written}
-        self._publish(dataclasses.replace(last, number=last.number + 1, folders=folders, **batch))
-        return self._read(written)
+        return self._store(rows, set(self._folders(days)), batch_id)
 
     def fold(
         self,
@@ -111,7 +115,7 @@ class Table:
             self.replace(merge(stored.unionByName(changes)), days, batch_id)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the rows that have the keys and the day of a change, and add the other changes."""
+        """Store the changes in the place of any rows that have their keys and their day."""
         changes, days = self._with_days(changes)
         kept = self.read(days).select(*changes.columns).join(changes, list(keys), "anti")
         self.replace(kept.unionByName(changes), days)
@@ -144,6 +148,18 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop("write")
 
+    def _store(self, rows: DataFrame, replaced: set[str] | None, batch_id: int | None) -> DataFrame:
+        if self.holds_batch(batch_id):
+            return self._read(self._commit.batch_folders)
+        written, last = self._write(rows), self._commit
+        while not self._publish(commit := last.followed_by(written, replaced, batch_id)):
+            tried, last = last, self._last_commit()
+            rewritten = replaced is not None and last.rewrites > tried.rewrites
+            if rewritten or last.batch_id == batch_id or last == tried:
+                raise RuntimeError(f"another job has written to {self.path} since it was opened")
+        self._commit = commit
+        return self._read(written)
+
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"write=w{uuid.uuid4().hex}"
         if self.day_of:
@@ -156,11 +172,16 @@ class Table:
     def _list(self, writes: str) -> list[str]:
         return self._files.matching(f"{writes}/day=*" if self.day_of else writes)
 
-    def _publish(self, commit: _Commit) -> None:
+    def _last_commit(self) -> _Commit:
+        last = self._files.last(_COMMITS)
+        if last is None and not self._declared:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        stored = json.loads(self._files.read_text(last)) if last else {}
+        return _Commit(**stored | self._declared)
+
+    def _publish(self, commit: _Commit) -> bool:
         text = json.dumps(dataclasses.asdict(commit))
-        if not self._files.create_text(f"_commits/{commit.number:012}.json", text):
-            raise RuntimeError(f"another job has written to {self.path} since it was opened")
-        self._commit = commit
+        return self._files.create_text(_COMMITS.replace("*", f"{commit.number:012}"), text)
 
 
 def read_any(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -59,8 +59,10 @@ class KafkaTopic:
         return from_kafka(spark.read.load(format="kafka", **self._options(subscribe=self.name)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """Read the topic as a stream, by default from its earliest message."""
-        options = self._options(subscribe=self.name, startingOffsets="earliest")
+        """Read the topic as a stream; by default from its start, and a backlog in parts."""
+        options = self._options(
+            subscribe=self.name, startingOffsets="earliest", maxOffsetsPerTrigger="100000000"
+        )
         return from_kafka(spark.readStream.load(format="kafka", **options))
 
     def publish(self, messages: DataFrame) -> None:

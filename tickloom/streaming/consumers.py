@@ -47,8 +47,8 @@ class IndicatorJob(TableJob):
     """Keeps RSI, Bollinger Bands and MACD current for each symbol on the topic.
 
     Each usable message gives one row in ``records``, which is also posted to ``store``. The others
-    go to ``quarantine``. ``tails`` is written last, and so marks a batch as done: the tables get each
-    row exactly once, and ``store`` at least once.
+    go to ``quarantine``. ``tails`` is written last, and so marks a batch as done: the tables get
+    each row exactly once, and ``store`` at least once.
     """
 
     def __init__(

@@ -63,9 +63,9 @@ class StreamJob(ABC):
 class TableJob(StreamJob):
     """A job that applies each micro-batch to its tables with batch operators.
 
-    Its state is in those tables rather than in Spark's state store, which gives each key to a single
-    task and forgets by watermark. A busy symbol is thus spread like in any batch job, and a row is
-    handled the same however late it comes.
+    Its state is in those tables rather than in Spark's state store, which gives each key to a
+    single task and forgets by watermark. A busy symbol is thus spread like in any batch job, and a
+    row is handled the same however late it comes.
     """
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -57,8 +57,8 @@ class ResultsStore(TableJob):
 class ErrorTrend(TableJob):
     """Keeps each symbol's prediction error over intervals that start every minute.
 
-    ``trend`` holds sums, so a record corrects its intervals however late it comes. Records are summed
-    by minute before they are spread over the intervals.
+    ``trend`` holds sums, so a record corrects its intervals however late it comes. Records are
+    summed by minute before they are spread over the intervals.
     """
 
     def __init__(self, spark: SparkSession, folder: str, minutes: int = 5):
@@ -66,7 +66,8 @@ class ErrorTrend(TableJob):
         self.minutes = minutes
         self.trend = self.table(
             "trend",
-            "symbol string, interval_start timestamp, predictions bigint, total double, worst double",
+            "symbol string, interval_start timestamp, "
+            "predictions bigint, total double, worst double",
             day_of="interval_start",
         )
 

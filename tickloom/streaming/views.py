@@ -41,7 +41,7 @@ class LiveMetrics(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         def publish(metrics: DataFrame, batch_id: int) -> None:
-            # Pinning runs the aggregation, and so saves its state, also for a batch that is repeated.
+            # Pinning runs the aggregation, and so saves its state, even for a repeated batch.
             self.metrics.replace(pin(metrics).hint("rebalance"), batch_id=batch_id)
 
         ticks = decode_messages(stream, ["price", "volume"])
