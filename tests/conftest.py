@@ -3,8 +3,8 @@
 import pytest
 
 from tests.made_up import make_tables, write_tables
-from tests.support import AS_IF_LARGE, settings
-from tickloom.session import session_builder
+from tests.support import AS_IF_LARGE
+from tickloom.session import session_builder, settings
 
 
 @pytest.fixture(scope="session")

@@ -35,7 +35,7 @@ _NEAR_ZERO = ("_pct", "_rmse", "correlation", "intercept", "weight_1", "weight_2
 
 
 def data_folder(scale: str) -> str:
-    """Return the folder of the supplied tables at one scale."""
+    """Return the folder of the sample tables at one scale."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -61,7 +61,7 @@ def rows_of(result: DataFrame, *order: str) -> list[dict]:
     return sorted(result.toArrow().to_pylist(), key=lambda row: [row[name] for name in order])
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     """Return the statement that lies beside a named query, if there is one."""
     statements = importlib.import_module(f"{named_queries()[name].__module__}_sql")
     return getattr(statements, name.upper(), None)
@@ -75,22 +75,6 @@ def run_sql(statement: str, folder: str) -> list[dict]:
         return database.sql(statement).to_arrow_table().to_pylist()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def failing_commit(table_name: str) -> Iterator[None]:
     """Stop a job after it has written a table's files, but before it commits them."""

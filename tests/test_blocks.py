@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 from tickloom.operators.blocks import MAX_SERIES_ROWS, split
 from tickloom.operators.cuts import BLOCK
 from tickloom.operators.skew import lookup, top_rows
+from tickloom.session import settings
 
 
 def uncut():

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, data_folder, frame, reference_sql, run_sql, series
+from tests.support import assert_same_rows, data_folder, frame, expected_sql, run_sql, series
 from tickloom.operators.comovement import partner_groups, return_correlation
 from tickloom.operators.ticks import positive_ticks
 from tickloom.sources.inputs import Inputs
@@ -11,7 +11,7 @@ from tickloom.sources.inputs import Inputs
 def test_small_tiles_give_the_same_correlations(spark):
     folder = data_folder("sf0.01")
     ticks = positive_ticks(Inputs(spark, folder).table("ticks"))
-    expected = run_sql(reference_sql("return_correlation"), folder)
+    expected = run_sql(expected_sql("return_correlation"), folder)
     assert_same_rows(return_correlation(ticks, symbols_per_tile=40), expected)
 
 

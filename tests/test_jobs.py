@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_same_rows, failing_commit, reference_sql, rows_of, run_sql
+from tests.support import assert_same_rows, failing_commit, expected_sql, rows_of, run_sql
 from tickloom.functions.times import utc_day
 from tickloom.jobs.archive import TickArchive, load_dump, load_report, screen_topic
 from tickloom.jobs.backfills import backfill_indicators, backfill_predictions
@@ -23,7 +23,7 @@ def inputs(spark, odd_folder):
 
 @pytest.fixture
 def expected(odd_folder):
-    return lambda query: run_sql(reference_sql(query), odd_folder)
+    return lambda query: run_sql(expected_sql(query), odd_folder)
 
 
 @pytest.fixture

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_folder, reference_sql, rows_of, run_sql, series
+from tests.support import assert_same_rows, data_folder, expected_sql, rows_of, run_sql, series
 from tickloom.functions.lstm import Lstm, output, run_layer
 from tickloom.learning import direction, lstm_fit, next_close, regimes
 from tickloom.operators.models import valid_models
@@ -55,7 +55,7 @@ def test_lstm_beats_the_last_close_on_held_out_examples(spark):
 def test_only_models_that_beat_both_rivals_are_promoted(spark):
     folder = data_folder("sf0.01")
     trained = pd.DataFrame(rows_of(learning.lstm_training(spark, folder))).set_index("seq")
-    current = pd.DataFrame(run_sql(reference_sql("next_tick_forecast"), folder)).set_index("seq")
+    current = pd.DataFrame(run_sql(expected_sql("next_tick_forecast"), folder)).set_index("seq")
     table = trained.assign(current=current.predicted_close)
     guesses = {"new_loss": "predicted_close", "current_loss": "current", "naive_loss": "close"}
     expected = pd.DataFrame({name: losses(table, guess) for name, guess in guesses.items()})

@@ -1,4 +1,4 @@
-"""Every named query against its reference SQL."""
+"""Every named query against the same result stated in SQL."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -9,16 +9,16 @@ from tests.support import (
     AS_IF_LARGE,
     assert_same_rows,
     data_folder,
-    reference_sql,
+    expected_sql,
     rows_of,
     run_sql,
-    settings,
 )
 from tickloom.plans.catalog import named_queries
+from tickloom.session import settings
 from tickloom.sources.inputs import TABLE_SCHEMAS
 
 QUERIES = named_queries()
-STATED = [name for name in QUERIES if reference_sql(name)]
+STATED = [name for name in QUERIES if expected_sql(name)]
 
 
 @pytest.fixture(scope="class")
@@ -35,7 +35,7 @@ def results(request, spark, folder):
         pool.shutdown(cancel_futures=True)
 
 
-class TestSuppliedTables:
+class TestSampleTables:
     SETTINGS = {}
 
     @pytest.fixture(scope="class")
@@ -45,7 +45,7 @@ class TestSuppliedTables:
 
     @pytest.mark.parametrize("name", STATED)
     def test_matches_sql(self, results, folder, name):
-        assert_same_rows(results[name].result(), run_sql(reference_sql(name), folder))
+        assert_same_rows(results[name].result(), run_sql(expected_sql(name), folder))
 
 
 class TestOddRowsAsIfLarge:
@@ -58,7 +58,7 @@ class TestOddRowsAsIfLarge:
 
     @pytest.mark.parametrize("name", STATED)
     def test_matches_sql(self, results, folder, name):
-        expected = run_sql(reference_sql(name), folder)
+        expected = run_sql(expected_sql(name), folder)
         assert expected
         assert_same_rows(results[name].result(), expected)
 

@@ -14,13 +14,19 @@ from tests.support import (
     at,
     failing_commit,
     frame,
-    reference_sql,
+    expected_sql,
     rows_of,
     run_sql,
 )
 from tickloom.jobs.repair import repair_late_ticks
 from tickloom.operators.models import PriceModels
-from tickloom.plans.shared_sql import TOPIC_TICKS
+from tickloom.plans.shared_sql import (
+    CLOSES,
+    DECODED,
+    INDICATOR_COLUMNS,
+    TOPIC_TICKS,
+    with_indicators,
+)
 from tickloom.schemas import INDICATOR_RECORD_FIELDS, PREDICTION_RECORD_FIELDS
 from tickloom.sources.files import stream_files
 from tickloom.sources.http import Endpoint, Response
@@ -56,7 +62,7 @@ class Replay:
         return job
 
     def check(self, result, query):
-        expected = run_sql(reference_sql(query), self.folder)
+        expected = run_sql(expected_sql(query), self.folder)
         assert_same_rows(result.select(*expected[0]), expected)
 
     def count(self, statement):
@@ -96,10 +102,10 @@ def test_publisher(spark, replay, tmp_path):
     job = Publisher(spark, replay.output, topic, key="ticks")
     for stream in replay.arrivals("ticker_responses"):
         job.drain(stream)
-    expected = run_sql(reference_sql("ticker_publish_stream"), replay.folder)
+    expected = run_sql(expected_sql("ticker_publish_stream"), replay.folder)
     published = topic.read(spark).select("msg_offset", "msg_key").collect()
     assert sorted(published) == sorted((row["request_id"], b"ticks") for row in expected)
-    health = run_sql(reference_sql("fetch_health"), replay.folder)
+    health = run_sql(expected_sql("fetch_health"), replay.folder)
     outcomes = ("good", "refused", "unanswered", "unreadable")
     assert job.counts == {name: sum(row[name] for row in health) for name in outcomes}
 
@@ -141,6 +147,23 @@ def test_repairs_between_runs_of_the_indicator_job(spark, replay):
     replay.check(records.read().withColumnRenamed("late", "was_late"), "indicator_late_repair")
 
 
+def test_repairs_of_a_warm_started_job_reach_back_into_the_archive(spark, replay):
+    archive = Inputs(spark, replay.folder).table("ticks")
+    for stream in replay.arrivals("tick_messages", shares=[0.5]):
+        job = IndicatorJob(spark, replay.output)
+        job.warm_up(archive)
+        with pytest.raises(ValueError, match="continue an archive"):
+            repair_late_ticks(job.drain(stream).records)
+        repair_late_ticks(job.records, archive=archive)
+    both = f"""(
+        SELECT *, 0 AS sent FROM {CLOSES}
+        UNION ALL BY NAME SELECT *, 1 AS sent FROM {TOPIC_TICKS})"""
+    whole = with_indicators(both, "PARTITION BY symbol ORDER BY ts, sent, seq")
+    columns = f"seq, close, tick_number, {INDICATOR_COLUMNS}"
+    expected = run_sql(f"SELECT {columns} FROM {whole} WHERE sent = 1", replay.folder)
+    assert_same_rows(job.records.read().select(*expected[0]), expected)
+
+
 def test_prediction_job(replay, models, store):
     job = replay.run("tick_messages", PredictionJob, models, store, fail_at="records")
     replay.check(job.records.read(), "prediction_stream")
@@ -151,7 +174,9 @@ def test_prediction_job_counts_what_it_drops(spark, replay, models):
     (stream,) = replay.arrivals("tick_messages", shares=())
     job = PredictionJob(spark, replay.output, models).drain(stream)
     stored = job.records.read().count()
-    assert job.counts == {"unsupported": len(replay.tables["tick_messages"]) - stored}
+    without_symbol = replay.count(f"FROM {DECODED} WHERE symbol IS NULL")
+    unsupported = len(replay.tables["tick_messages"]) - stored - without_symbol
+    assert job.counts == {"unsupported": unsupported, "without_symbol": without_symbol}
 
 
 def test_whole_system(replay, models):

@@ -178,10 +178,11 @@ def extend_history(spark: SparkSession, args: Namespace) -> None:
     IndicatorHistory(spark, args.output, _windows(args)).advance_to(args.day, _ticks(spark, args))
 
 
-@_command("table", _WINDOWS)
+@_command("table", {"--ticks": {"help": "the archive that the job continued"}}, _WINDOWS)
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Put the late ticks in the indicator job's records table in their proper place."""
-    repair_late_ticks(Table(spark, args.table), _windows(args))
+    continued = _ticks(spark, args) if args.ticks else None
+    repair_late_ticks(Table(spark, args.table), _windows(args), continued)
 
 
 @_command("output", _TOPIC)

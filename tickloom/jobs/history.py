@@ -18,7 +18,7 @@ class IndicatorHistory:
     def __init__(self, spark: SparkSession, folder: str, windows: Windows = DEFAULT_WINDOWS):
         self.windows = windows
         columns = f"{TAILS}, {typed(INDICATOR_FIELDS, 'double')}"
-        self.indicators = Table(spark, f"{folder}/indicators", columns, day_of="ts")
+        self.indicators = Table(spark, f"{folder}/indicators", columns, day_of="ts", in_series=True)
         self.tails = Table(spark, f"{folder}/tails", f"{TAILS}, run timestamp", day_of="run")
 
     def advance_to(self, day: date, ticks: DataFrame) -> None:

@@ -1,33 +1,78 @@
 """Correcting the live indicators by putting late ticks in their proper place."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.blocks import BY_SYMBOL
 from tickloom.operators.indicators import DEFAULT_WINDOWS, Windows
 from tickloom.operators.live import COMPUTED_FIELDS, continue_indicators, series_tails
 from tickloom.operators.skew import lookup
+from tickloom.operators.ticks import series_ticks
 from tickloom.session import pin
 from tickloom.sources.tables import Table
 
+_IS_RIGHT = "(struct(ts, seq) < first_wrong) IS TRUE"
 
-def repair_late_ticks(live: Table, windows: Windows = DEFAULT_WINDOWS) -> None:
+
+def repair_late_ticks(
+    live: Table, windows: Windows = DEFAULT_WINDOWS, archive: DataFrame | None = None
+) -> None:
     """Recompute each series of a ``LIVE_INDICATORS`` table from its first wrong row on.
 
-    That is its earliest late tick that was not repaired yet. Rows that the live job added after a
-    repair are wrong as well, since that job never saw the late ticks. Earlier rows keep their
-    values and serve as the tail to continue from. ``live_rsi`` keeps what the live job had
-    computed.
+    Earlier rows keep their values and serve as the tail to continue from. ``live_rsi`` keeps what
+    the live job had computed. If that job was warmed up, pass the same ``archive`` here.
     """
     rows = live.read().drop("day")
+    damage = pin(_find_damage(rows))
+    damaged, warmed_up = damage.agg(F.count("*"), F.count_if("warmed_up")).first()
+    if not damaged:
+        return
+    history = None
+    if warmed_up:
+        if archive is None:
+            raise ValueError("these series continue an archive, which is needed to repair them")
+        damage = pin(_start_over_near_archive(rows, damage, windows))
+        from_start = damage.where("first_wrong IS NULL").select("symbol")
+        history = lookup(series_ticks(archive), from_start, BY_SYMBOL)
+
+    affected = lookup(rows, damage.drop("warmed_up"), BY_SYMBOL)
+    tails = pin(series_tails(affected.where(_IS_RIGHT), windows))
+    ticks = affected.where(f"NOT {_IS_RIGHT}").drop("first_wrong", *COMPUTED_FIELDS)
+    ticks = ticks.withColumn("repaired", F.lit(True))
+    if history is not None:
+        ticks = ticks.unionByName(history, allowMissingColumns=True)
+    # Archived ticks have a null ``repaired``, which puts them first among ticks of the same time.
+    corrected = continue_indicators(ticks, tails, windows, order=("ts", "repaired", "seq"))
+    live.upsert(corrected.where("repaired"), keys=("symbol", "seq"))
+
+
+def _find_damage(rows: DataFrame) -> DataFrame:
+    """Find each symbol's first wrong row, and whether its series began before the table does.
+
+    That is its earliest late tick that was not repaired yet. Rows that the live job added after a
+    repair are wrong as well, since that job never took the late ticks in.
+    """
     place = F.struct("ts", "seq")
     first_late = F.min(F.when(F.expr("late AND NOT repaired"), place))
     last_repaired = F.max(F.when(F.col("repaired"), place))
-    start = F.least(first_late, F.when(F.max(place) > last_repaired, last_repaired))
-    starts = pin(rows.groupBy("symbol").agg(start.alias("start")).where("start IS NOT NULL"))
-    if starts.isEmpty():
-        return
-    affected = lookup(rows, starts, BY_SYMBOL)
-    tails = pin(series_tails(affected.where(place < F.col("start")), windows))
-    wrong = affected.where(place >= F.col("start")).drop("start", *COMPUTED_FIELDS)
-    corrected = continue_indicators(wrong, tails, windows).withColumn("repaired", F.lit(True))
-    live.upsert(corrected, keys=("symbol", "seq"))
+    first_wrong = F.least(first_late, F.when(F.max(place) > last_repaired, last_repaired))
+    on_time = ~F.col("late")
+    newest = F.max_by(F.struct("tick_number", "repaired"), F.when(on_time, place))
+    counted_here = F.when(newest.repaired, F.count("tick_number")).otherwise(F.count_if(on_time))
+    warmed_up = ~newest.tick_number.eqNullSafe(counted_here)
+    return (
+        rows.groupBy("symbol")
+        .agg(first_wrong.alias("first_wrong"), warmed_up.alias("warmed_up"))
+        .where("first_wrong IS NOT NULL")
+    )
+
+
+def _start_over_near_archive(rows: DataFrame, damage: DataFrame, windows: Windows) -> DataFrame:
+    """Clear ``first_wrong`` where the rows before it make no full tail of a warmed-up series."""
+    has_tail = f"NOT warmed_up OR count_if({_IS_RIGHT} AND NOT late) >= {windows.lookback}"
+    return (
+        lookup(rows, damage, BY_SYMBOL)
+        .groupBy(*damage.columns)
+        .agg(F.expr(has_tail).alias("has_tail"))
+        .selectExpr("symbol", "if(has_tail, first_wrong, NULL) AS first_wrong")
+    )

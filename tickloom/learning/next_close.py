@@ -72,7 +72,7 @@ def held_out_loss(guess: str) -> Column:
 
 
 def compare_models(scored: DataFrame, current: PriceModels) -> DataFrame:
-    """Judge each newly trained model against the one in use, and against guessing the last close.
+    """Compare each newly trained model with the one in use, and with guessing the last close.
 
     ``scored`` comes from ``evaluate_price_models``. ``promote`` marks the new models that beat
     both.

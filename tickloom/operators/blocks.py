@@ -31,7 +31,6 @@ MAX_SERIES_ROWS = "spark.tickloom.maxSeriesRows"
 _ONE_SERIES = "_series"
 # Cutting a short series costs more than it saves. A long one is cut however few cores there are.
 _SHORT_SERIES, _LONG_SERIES = 2**17, 2**22
-_MIN_TASK_ROWS = 2**13
 _MAX_TASKS = 2**17
 
 _COMBINE = {
@@ -195,8 +194,9 @@ def split(
     if longest > limit:
         cuts = cut_series(rows, keys, order, before, after, total, math.ceil(limit / 4))
         blocks = replace(blocks, rows=cuts.rows, cuts=cuts)
-    task_rows = max(min(fair_share, limit // 2), _MIN_TASK_ROWS)
-    return replace(blocks, tasks=min(max(round(total / task_rows), 2), _MAX_TASKS))
+    # With two tasks for each block, hashing seldom puts several large blocks into one.
+    task_rows = max(min(fair_share, _SHORT_SERIES // 2), limit // 8)
+    return replace(blocks, tasks=min(max(total // max(task_rows, 1), 2), _MAX_TASKS))
 
 
 def _keyed(

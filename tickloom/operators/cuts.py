@@ -90,7 +90,7 @@ def cut_series(
 
 
 def broadcast_lookup(rows: DataFrame, per_cut: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join a table of at most one row per block of the cut series, on keys that may be null."""
+    """Left-join a table of at most one row per cut block, on keys that may be null."""
     renamed = {name: f"_lookup_{name}" for name in on}
     matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     joined = rows.join(F.broadcast(per_cut.withColumnsRenamed(renamed)), matches, "left")

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.aggregates import TIME_ORDER
 from tickloom.functions.times import to_readable_time
 from tickloom.operators.blocks import BY_SYMBOL, Blocks, split
 from tickloom.operators.indicators import DEFAULT_WINDOWS, Windows, add_indicators, add_macd
@@ -49,10 +50,13 @@ def archive_tails(ticks: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataF
 
 
 def continue_indicators(
-    ticks: DataFrame, tails: DataFrame, windows: Windows = DEFAULT_WINDOWS
+    ticks: DataFrame,
+    tails: DataFrame,
+    windows: Windows = DEFAULT_WINDOWS,
+    order: Sequence[str] = TIME_ORDER,
 ) -> DataFrame:
     """Add the indicators to ticks that follow the tails in time."""
-    blocks = _behind_tails(ticks, tails, ("ts", "seq"), windows.lookback)
+    blocks = _behind_tails(ticks, tails, order, windows.lookback)
     return _new_rows(add_indicators(blocks, windows, resumed=True))
 
 

@@ -113,7 +113,7 @@ def error_by_rsi_zone(ticks: DataFrame, models: PriceModels) -> DataFrame:
 
 
 def forecast_skill(ticks: DataFrame, models: PriceModels) -> DataFrame:
-    """Judge predictions against the next close, beside the guess that nothing will change."""
+    """Compare predictions with the next close, beside the guess that nothing will change."""
     rows = neighbours(models.supported(ticks)).own_rows()
     cases = rows.select("seq", "symbol", "ts", "next_close", *model_inputs()).dropna()
     scored = predict_prices(cases, models)

@@ -1,4 +1,4 @@
-"""Reference statements for ``plans.dashboard``."""
+"""The results of ``plans.dashboard`` in DuckDB SQL."""
 
 from tickloom.plans.shared_sql import (
     AXIS,

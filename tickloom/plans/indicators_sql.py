@@ -1,4 +1,4 @@
-"""Reference statements for ``plans.indicators``."""
+"""The results of ``plans.indicators`` in DuckDB SQL."""
 
 from tickloom.plans.shared_sql import (
     CLOSES,

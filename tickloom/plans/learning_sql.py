@@ -1,4 +1,4 @@
-"""Reference statements for ``plans.learning``, as far as its results can be stated exactly."""
+"""The results of ``plans.learning`` in DuckDB SQL, as far as they can be stated exactly."""
 
 from tickloom.plans.shared_sql import CLOSES, POSITIVE_CLOSES, floored, with_frames
 

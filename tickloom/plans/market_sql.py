@@ -1,4 +1,4 @@
-"""Reference statements for ``plans.market``."""
+"""The results of ``plans.market`` in DuckDB SQL."""
 
 from tickloom.plans.shared_sql import (
     CLOSES,

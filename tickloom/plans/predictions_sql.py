@@ -1,4 +1,4 @@
-"""Reference statements for ``plans.predictions``."""
+"""The results of ``plans.predictions`` in DuckDB SQL."""
 
 from tickloom.plans.shared_sql import (
     CLOSES,

@@ -1,4 +1,4 @@
-"""Reference statements for ``plans.results``."""
+"""The results of ``plans.results`` in DuckDB SQL."""
 
 from tickloom.plans.shared_sql import (
     AXIS,

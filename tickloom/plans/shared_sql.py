@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments that the reference statements of several queries are built from.
+"""DuckDB SQL fragments that the statements of several queries are built from.
 
 The statements use plain windows over whole series. They share no logic with the Spark code.
 """

@@ -1,4 +1,4 @@
-"""Reference statements for ``plans.signals``."""
+"""The results of ``plans.signals`` in DuckDB SQL."""
 
 from tickloom.plans.shared_sql import (
     CLOSES,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.documents import parse_document
 from tickloom.jobs.repair import repair_late_ticks
-from tickloom.operators.live import LIVE_INDICATORS, TAILS, live_indicators
+from tickloom.operators.live import TAILS, live_indicators
 from tickloom.operators.messages import topic_ticks
 from tickloom.operators.models import PriceModels
 from tickloom.schemas import (
@@ -17,7 +17,6 @@ from tickloom.schemas import (
 from tickloom.session import new_folder, no_rows, pin
 from tickloom.sources.http import DRY_RUN
 from tickloom.sources.inputs import Inputs
-from tickloom.sources.tables import Table
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import posts, views
 from tickloom.streaming.consumers import IndicatorJob, PredictionJob, RsiAlerts
@@ -63,7 +62,7 @@ def stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live indicator table after its late ticks have been put in their proper place."""
     ticks = pin(topic_ticks(Inputs(spark, data_dir).payloads("tick_messages")).drop("msg_time"))
-    live = Table(spark, new_folder(spark, "live-indicators"), LIVE_INDICATORS, day_of="ts")
+    live = IndicatorJob(spark, new_folder(spark, "indicator-job")).records
     live.replace(live_indicators(ticks, no_rows(spark, TAILS)))
     repair_late_ticks(live)
     return live.read().selectExpr(*_TICK, "late AS was_late", "live_rsi", *INDICATOR_FIELDS)

@@ -1,4 +1,4 @@
-"""Reference statements for ``plans.streams``: each stream's final result as one batch query."""
+"""The results of ``plans.streams`` in DuckDB SQL, each stream as one batch query."""
 
 from tickloom.plans.shared_sql import (
     CLOSES,

@@ -1,4 +1,4 @@
-"""Reference statements for ``plans.topic``."""
+"""The results of ``plans.topic`` in DuckDB SQL."""
 
 from tickloom.plans.shared_sql import (
     CLOSES,

@@ -19,9 +19,9 @@ def stream_files(
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if path.endswith(".parquet"):
+    if Folder(spark, path).is_file():
         # The file source refuses the path of a single file, but takes a pattern that matches it.
-        path = path.removesuffix("t") + "[t]"
+        path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
 
 
@@ -33,6 +33,10 @@ class Folder:
         self._path_of = lambda name: hadoop_path(f"{path}/{name}")
         self._storage = hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_file(self) -> bool:
+        """Tell whether the path leads to a single file instead."""
+        return self._storage.isFile(self._path_of("."))
+
     def matching(self, pattern: str) -> list[str]:
         """List the names that match a glob pattern, in order."""
         return [_name(entry, pattern) for entry in self._glob(pattern)]

@@ -51,7 +51,9 @@ class Table:
     """A table as it was when it was opened, plus the writes made through this object.
 
     ``day_of`` names a timestamp column; the table is then kept by its UTC date, in a further column
-    ``day``. Without a ``schema``, an existing table is opened as it was last written.
+    ``day``. Rows are shuffled by day before they are written, unless they come ``in_series``, so
+    that each task holds few days anyway. Without a ``schema``, a table is opened as it was last
+    written.
 
     A write that is given a stream's ``batch_id`` is applied once, however often the stream repeats
     that batch. Appends never conflict, so a table can be repaired or compacted while a stream adds
@@ -59,9 +61,14 @@ class Table:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | None = None, day_of: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        day_of: str | None = None,
+        in_series: bool = False,
     ):
-        self.spark, self.path = spark, path.rstrip("/")
+        self.spark, self.path, self.in_series = spark, path.rstrip("/"), in_series
         self._files = Folder(spark, self.path)
         self._declared = {"schema": schema, "day_of": day_of} if schema else {}
         self._commit = self._last_commit()
@@ -122,8 +129,7 @@ class Table:
 
     def compact(self, days: Collection[date] | None = None) -> None:
         """Rewrite the small files that many appends leave into a few large ones."""
-        rows = self.read(days)
-        self.replace(rows if self.day_of else rows.hint("rebalance"), days)
+        self.replace(self.read(days).hint("rebalance", *(["day"] if self.day_of else [])), days)
 
     def unused_folders(self) -> list[str]:
         """List the folders that were replaced, or whose write has not been committed."""
@@ -164,7 +170,8 @@ class Table:
         name = f"write=w{uuid.uuid4().hex}"
         if self.day_of:
             rows = rows.withColumn("day", utc_day(self.day_of)).to(self.schema)
-            rows.hint("rebalance", "day").write.parquet(f"{self.path}/{name}", partitionBy="day")
+            rows = rows if self.in_series else rows.hint("rebalance", "day")
+            rows.write.parquet(f"{self.path}/{name}", partitionBy="day")
         else:
             rows.to(self.schema).write.parquet(f"{self.path}/{name}")
         return self._list(name)

@@ -31,16 +31,19 @@ from tickloom.operators.signals import IN_EXTREME_ZONE, add_zones
 from tickloom.operators.skew import top_rows
 from tickloom.operators.ticks import series_ticks
 from tickloom.schemas import INDICATOR_RECORD_FIELDS, PREDICTION_RECORD_FIELDS, TICK_FIELDS, TICKS
-from tickloom.session import cached, together
+from tickloom.session import cached, spread, together
 from tickloom.sources.http import Endpoint, post_records
 from tickloom.streaming.job import TableJob
 
+_DROPPED = ("count(symbol) AS unsupported", "count_if(symbol IS NULL) AS without_symbol")
+
 
 def _post(records: DataFrame, fields: Sequence[str], store: Endpoint | None) -> dict[str, int]:
     """Post the records if there is somewhere to post them, and return how that went."""
     if store is None:
         return {}
-    return post_records(records.select(to_document(*fields).alias("body")), store).first().asDict()
+    bodies = spread(records).select(to_document(*fields).alias("body"))
+    return post_records(bodies, store).first().asDict()
 
 
 class IndicatorJob(TableJob):
@@ -60,7 +63,7 @@ class IndicatorJob(TableJob):
     ):
         super().__init__(spark, folder)
         self.windows, self.store = windows, store
-        self.records = self.table("records", LIVE_INDICATORS, day_of="ts")
+        self.records = self.table("records", LIVE_INDICATORS, day_of="ts", in_series=True)
         self.quarantine = self.table("quarantine", REJECTED_MESSAGES)
         self.tails = self.table("tails", TAILS)
 
@@ -104,11 +107,11 @@ class PredictionJob(TableJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(decode_messages(batch).select(*TICK_FIELDS)) as ticks:
-            dropped = self.models.unsupported(ticks).count()
+            dropped = self.models.unsupported(ticks).selectExpr(*_DROPPED).first().asDict()
             scored = predict_prices(self.models.supported(ticks), self.models, self.sequence_length)
             timed = scored.withColumn("timestamp", to_readable_time("ts"))
             records = self.records.append(timed, batch_id)
-        self.count(unsupported=dropped, **_post(records, PREDICTION_RECORD_FIELDS, self.store))
+        self.count(**dropped, **_post(records, PREDICTION_RECORD_FIELDS, self.store))
 
 
 class RsiAlerts(TableJob):

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.session import spread
+from tickloom.session import settings, spread
 from tickloom.sources.tables import Table
 
 _log = logging.getLogger(__name__)
@@ -27,6 +27,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self.counts: Counter[str] = Counter()
+        self.stream_settings: dict[str, object] = {}
 
     def start(self, stream: DataFrame, interval_seconds: float | None = None) -> StreamingQuery:
         """Process the stream at an interval until the returned query is stopped."""
@@ -46,9 +47,9 @@ class StreamJob(ABC):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Say what is done with the stream, up to the trigger and the checkpoint."""
 
-    def table(self, name: str, schema: str, day_of: str | None = None) -> Table:
+    def table(self, name: str, schema: str, **layout: str | bool) -> Table:
         """Open one of the job's tables."""
-        return Table(self.spark, f"{self.folder}/{name}", schema, day_of)
+        return Table(self.spark, f"{self.folder}/{name}", schema, **layout)
 
     def count(self, **amounts: int) -> None:
         """Add to ``counts`` and log the amounts."""
@@ -57,7 +58,9 @@ class StreamJob(ABC):
 
     def _start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         writer = self.writer(stream).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+        # A query takes its own copy of the session's settings when it starts.
+        with settings(stream.sparkSession, self.stream_settings):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
 
 class TableJob(StreamJob):

@@ -11,6 +11,7 @@ from tickloom.operators.blocks import split
 from tickloom.operators.candles import CANDLE_PARTS, candle_prices, merged_parts, minute_parts
 from tickloom.operators.market import summary_metrics
 from tickloom.operators.messages import decode_messages, topic_ticks
+from tickloom.operators.skew import lookup
 from tickloom.schemas import QUOTE_FIELDS, TICKS, typed
 from tickloom.session import cached, pin, together
 from tickloom.streaming.job import StreamJob, TableJob
@@ -19,20 +20,22 @@ ALLOWED_LAG_SECONDS = 10 * MINUTE
 
 
 def _in_time(allowed_lag_seconds: float) -> Column:
-    """Judge lateness by the broker's clock. Unlike a watermark, that does not depend on batches."""
+    """Measure lateness by the broker's clock. Unlike a watermark, it is blind to batches."""
     return seconds_between("ts", "msg_time") <= allowed_lag_seconds
 
 
 class LiveMetrics(StreamJob):
     """Publishes every symbol's metrics over the whole stream to ``metrics`` at each refresh.
 
-    This is a streaming aggregation with one row of state per symbol.
+    This is a streaming aggregation. Ticks are combined on the map side and the state is one row per
+    symbol, so it is kept in few partitions, however many the session uses for its shuffles.
     """
 
     interval_seconds = 60
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int = 4):
         super().__init__(spark, folder)
+        self.stream_settings["spark.sql.shuffle.partitions"] = state_partitions
         self.metrics = self.table(
             "metrics",
             "symbol string, ticks bigint, last_ts timestamp, price_change_pct double, "
@@ -42,7 +45,7 @@ class LiveMetrics(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         def publish(metrics: DataFrame, batch_id: int) -> None:
             # Pinning runs the aggregation, and so saves its state, even for a repeated batch.
-            self.metrics.replace(pin(metrics).hint("rebalance"), batch_id=batch_id)
+            self.metrics.replace(pin(metrics), batch_id=batch_id)
 
         ticks = decode_messages(stream, ["price", "volume"])
         metrics = summary_metrics(ticks.dropna(subset=["symbol", "ts", "price"]))
@@ -68,8 +71,8 @@ class LatestQuotes(TableJob):
 class DistinctTicks(TableJob):
     """Appends each tick to ``ticks`` once, under its lowest offset, however late it is sent again.
 
-    No watermark could bound that, so the table itself is the memory. A batch is compared only with
-    the stored ticks of its own days and, within each day, of its own span of time.
+    No watermark could bound that, so the table itself is the memory. Only the batch's own days and
+    spans of time are read from it, and only ticks of the batch's instants are compared.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -94,7 +97,8 @@ class DistinctTicks(TableJob):
             for day, first, last in spans
             if day in stored_days
         }
-        return self.ticks.read(within).where(" OR ".join(["false", *within.values()]))
+        stored = self.ticks.read(within).where(" OR ".join(["false", *within.values()]))
+        return lookup(stored, fresh.select("symbol", "ts").distinct(), ("symbol", "ts"))
 
 
 class MinuteCandles(TableJob):
