@@ -9,10 +9,13 @@ from tickloom.session import session_builder, settings
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone other than UTC, so that any reliance on its time zone shows."""
+    """A session in a zone other than UTC, so that any reliance on its time zone shows.
+
+    Like on a cluster, a task that fails is tried again.
+    """
     session = (
         session_builder("tickloom-tests")
-        .master("local[6]")
+        .master("local[6,2]")
         .config("spark.default.parallelism", "2")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.shuffle.partitions", "2")

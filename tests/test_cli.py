@@ -25,6 +25,7 @@ def table(spark, tmp_path):
 @pytest.mark.parametrize(
     "line, written",
     [
+        (f"follow-topic quotes {TOPIC} --once --files-per-batch 1 --output", "quotes"),
         (f"follow-posts trend {POSTS} --once --output", "trend"),
         (f"system {RESPONSES} {MODELS} --once --output", "store/predictions/records"),
         ("dashboard --snapshots {data}/store_snapshots.parquet --output", ""),

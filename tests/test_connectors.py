@@ -1,5 +1,6 @@
 """HTTP and Kafka as far as they can be tested without a network. All addresses are made up."""
 
+import json
 import threading
 import time
 from unittest import mock
@@ -8,9 +9,18 @@ import pytest
 
 from tests.support import at, frame, rows_of
 from tickloom.operators.messages import decode_messages
-from tickloom.schemas import TICK_MESSAGES
+from tickloom.operators.records import record_bodies
+from tickloom.plans.results import result_union
+from tickloom.schemas import INDICATOR_RECORD_FIELDS, PREDICTION_RECORD_FIELDS, TICK_MESSAGES
 from tickloom.session import no_rows, shared_folder
-from tickloom.sources.http import Endpoint, HttpTransport, Request, Response, fetch_quotes
+from tickloom.sources.http import (
+    Endpoint,
+    HttpTransport,
+    Request,
+    Response,
+    fetch_quotes,
+    post_records,
+)
 from tickloom.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
 from tickloom.streaming.producer import Poller
 
@@ -55,6 +65,22 @@ def test_each_symbol_is_asked_for_once_and_failures_harm_no_other(symbols, feed,
     assert "2 requests" in caplog.text
 
 
+def test_each_record_is_posted_once_with_the_fields_of_its_kind(spark, odd_folder, calls):
+    shapes = {"indicator": INDICATOR_RECORD_FIELDS, "prediction": PREDICTION_RECORD_FIELDS}
+
+    def strict(request):
+        calls.add(1)
+        fits = tuple(json.loads(request.body)) == shapes[request.context["kind"]]
+        return Response(200 if fits else 400)
+
+    records = result_union(spark, odd_folder)
+    counts = post_records(record_bodies(records), Endpoint(URL, strict), by=["kind"])
+    expected = dict(records.groupBy("kind").count().collect())
+    for name in ("attempted", "delivered"):
+        assert dict(counts.select("kind", name).collect()) == expected
+    assert calls.value == sum(expected.values())
+
+
 def test_the_poller_publishes_until_it_is_stopped(spark, symbols, feed, tmp_path):
     topic = FolderTopic(str(tmp_path))
     poller = Poller(symbols, feed, topic, pause_seconds=0.05)

@@ -33,6 +33,24 @@ def test_a_series_worked_out_by_hand(spark):
         assert [row[name] for row in rows] == pytest.approx(expected, abs=1e-6)
 
 
+def test_default_windows_on_either_side_of_each_warm_up(spark):
+    ticks = series(spark, {"A": [100 + 7 * number % 11 for number in range(1, 41)]})
+    expected = {
+        12: (50, 111.595767, 0, 0),
+        13: (46.666667, 111.271629, 3.384615, 0.338462),
+        15: (49.295775, 111.760593, 0.796086, 0.112153),
+        16: (46.666667, 111.563235, 4.058226, 0.517976),
+        21: (46.666667, 111.464001, 1.570559, 0.786193),
+        22: (46.666667, 111.474534, 4.71355, 1.257548),
+        26: (53.846154, 111.632409, -0.375999, 0.238824),
+        27: (46.666667, 111.185072, -0.637242, 0.424019),
+    }
+    rows = rows_of(technical_indicators(ticks), "seq")
+    for number, figures in expected.items():
+        actual = [rows[number - 1][name] for name in ("rsi", "bb_high", "macd", "macd_signal")]
+        assert actual == pytest.approx(figures, abs=1e-6)
+
+
 def test_each_indicator_takes_keys_value_and_window(spark):
     ticks = series(spark, {"A": CLOSES}).toDF("seq", "pair", "ts", "bid")
     chosen = {"value": "bid", "keys": ["pair"]}

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support import assert_same_rows, failing_commit, expected_sql, rows_of, run_sql
 from tickloom.functions.times import utc_day
@@ -10,8 +11,10 @@ from tickloom.jobs.archive import TickArchive, load_dump, load_report, screen_to
 from tickloom.jobs.backfills import backfill_indicators, backfill_predictions
 from tickloom.jobs.charts import ChartTable
 from tickloom.jobs.history import IndicatorHistory
+from tickloom.operators.indicators import technical_indicators
 from tickloom.operators.models import PriceModels
 from tickloom.operators.records import result_records
+from tickloom.operators.ticks import series_ticks
 from tickloom.sources.inputs import Inputs
 from tickloom.sources.tables import Table
 
@@ -39,6 +42,19 @@ def test_indicator_backfill_twice(inputs, expected, distinct_ticks, tmp_path):
     assert 0 < backfill.left_out == distinct_ticks - stored.count()
 
 
+def test_tasks_that_die_while_writing_leave_no_trace(spark, inputs, expected, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor was lost")
+
+    rows = technical_indicators(series_ticks(inputs.table("ticks")))
+    table = Table(spark, str(tmp_path), rows.schema.toDDL(), day_of="ts", in_series=True)
+    table.replace(rows.mapInArrow(die_once, rows.schema))
+    wanted = expected("technical_indicators")
+    assert_same_rows(table.read().select(*wanted[0]), wanted)
+
+
 def test_prediction_backfill_twice(inputs, expected, distinct_ticks, tmp_path):
     models = PriceModels(inputs.table("price_models"))
     for _ in range(2):

@@ -18,14 +18,14 @@ from tickloom.learning.next_close import evaluate_price_models, held_out_loss
 from tickloom.operators.indicators import Windows
 from tickloom.operators.messages import MESSAGE_KEY
 from tickloom.operators.models import PriceModels
-from tickloom.operators.records import result_records
+from tickloom.operators.records import record_bodies, result_records
 from tickloom.operators.ticks import series_ticks
 from tickloom.plans.catalog import named_queries
 from tickloom.session import session_builder, spread
 from tickloom.sources.files import stream_files
-from tickloom.sources.http import Endpoint
+from tickloom.sources.http import Endpoint, post_records
 from tickloom.sources.tables import Table, read_any
-from tickloom.sources.topics import open_topic
+from tickloom.sources.topics import FolderTopic, open_topic
 from tickloom.streaming import posts, views
 from tickloom.streaming.consumers import IndicatorJob, PredictionJob, RsiAlerts
 from tickloom.streaming.job import StreamJob
@@ -53,6 +53,7 @@ _WINDOWS = {
 _PACE = {
     "--interval": {"type": float, "help": "seconds between micro-batches"},
     "--once": {"action": "store_true", "help": "process what is there now, then stop"},
+    "--files-per-batch": {"type": int, "help": "for a folder whose files were written in order"},
 }
 _KEY = {
     "--key": {"default": MESSAGE_KEY, "help": "the message key (default: %(default)s)"},
@@ -92,12 +93,21 @@ def _models(spark: SparkSession, args: Namespace) -> PriceModels:
     return PriceModels(read_any(spark, args.models, schemas.PRICE_MODELS))
 
 
-def _follow(job: StreamJob | MarketSystem, stream: DataFrame, args: Namespace) -> None:
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    if isinstance(args.topic, FolderTopic):
+        return dataclasses.replace(args.topic, files_per_batch=args.files_per_batch).stream(spark)
+    return args.topic.stream(spark)
+
+
+def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
+    return stream_files(spark, args.responses, schemas.TICKER_RESPONSES, args.files_per_batch)
+
+
+def _follow(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
     if args.once:
         job.drain(stream)
     else:
-        job.start(stream, args.interval)
-        job.spark.streams.awaitAnyTermination()
+        job.watch(job.start(stream, args.interval))
 
 
 @_command("symbols", _FEED, _TOPIC, _KEY)
@@ -110,8 +120,7 @@ def poll(spark: SparkSession, args: Namespace) -> None:
 @_command("responses checkpoint", _TOPIC, _KEY, _PACE)
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish a stream of recorded feed responses as tick messages."""
-    responses = stream_files(spark, args.responses, schemas.TICKER_RESPONSES)
-    _follow(Publisher(spark, args.checkpoint, args.topic, args.key), responses, args)
+    _follow(Publisher(spark, args.checkpoint, args.topic, args.key), _responses(spark, args), args)
 
 
 @_command(
@@ -122,26 +131,26 @@ def indicators(spark: SparkSession, args: Namespace) -> None:
     job = IndicatorJob(spark, args.output, _windows(args), args.post_to)
     if args.ticks:
         job.warm_up(_ticks(spark, args))
-    _follow(job, args.topic.stream(spark), args)
+    _follow(job, _messages(spark, args), args)
 
 
 @_command("models output", _TOPIC, _POST_TO, _PACE)
 def predictions(spark: SparkSession, args: Namespace) -> None:
     """Score the ticks on the topic with the saved models."""
     job = PredictionJob(spark, args.output, _models(spark, args), args.post_to)
-    _follow(job, args.topic.stream(spark), args)
+    _follow(job, _messages(spark, args), args)
 
 
 @_command("output", {"view": {"choices": _TOPIC_VIEWS}}, _TOPIC, _PACE)
 def follow_topic(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of metrics, quotes, distinct ticks, candles, sessions or alerts current."""
-    _follow(_TOPIC_VIEWS[args.view](spark, args.output), args.topic.stream(spark), args)
+    _follow(_TOPIC_VIEWS[args.view](spark, args.output), _messages(spark, args), args)
 
 
 @_command("posts output", {"view": {"choices": _POST_VIEWS}}, _PACE)
 def follow_posts(spark: SparkSession, args: Namespace) -> None:
     """Keep the results store, the error trend or the paired records current."""
-    stream = stream_files(spark, args.posts, schemas.RESULT_POSTS)
+    stream = stream_files(spark, args.posts, schemas.RESULT_POSTS, args.files_per_batch)
     _follow(_POST_VIEWS[args.view](spark, args.output), stream, args)
 
 
@@ -149,8 +158,11 @@ def follow_posts(spark: SparkSession, args: Namespace) -> None:
 def system(spark: SparkSession, args: Namespace) -> None:
     """Run all stages from feed responses to the store; with --once, show the figures afterwards."""
     stages = MarketSystem(spark, args.output, _models(spark, args), _windows(args))
-    _follow(stages, stream_files(spark, args.responses, schemas.TICKER_RESPONSES), args)
-    stages.dashboard().orderBy("ticks", ascending=False).show()
+    if args.once:
+        stages.drain(_responses(spark, args)).dashboard().orderBy("ticks", ascending=False).show()
+    else:
+        stages.start(_responses(spark, args), args.interval)
+        spark.streams.awaitAnyTermination()
 
 
 @_command("snapshots output")
@@ -219,6 +231,13 @@ def upsert_charts(spark: SparkSession, args: Namespace) -> None:
     charts.ChartTable(spark, args.table).load(records)
 
 
+@_command("posts", {"--post-to": {**_POST_TO["--post-to"], "required": True}})
+def deliver(spark: SparkSession, args: Namespace) -> None:
+    """Post stored records to an endpoint again, and show how they fared."""
+    records = result_records(spread(read_any(spark, args.posts, schemas.RESULT_POSTS)))
+    post_records(record_bodies(records), args.post_to, by=["kind"]).show()
+
+
 @_command("ticks output")
 def train_models(spark: SparkSession, args: Namespace) -> None:
     """Train and save a next-close model per symbol, and show the loss on held-out ticks."""

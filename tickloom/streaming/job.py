@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickloom.session import settings, spread
 from tickloom.sources.tables import Table
 
+_WATCH_SECONDS = 5
+
 _log = logging.getLogger(__name__)
 
 
@@ -18,8 +20,7 @@ class StreamJob(ABC):
     """A streaming job that keeps its checkpoint and its tables in ``folder``.
 
     A job that is made again on the same folder resumes where the last one stopped. ``counts`` holds
-    what this one has counted since it was made. What a job only observes on its stream shows in the
-    query's progress reports, and ``drain`` adds that to ``counts`` as well.
+    what this one has counted since it was made.
     """
 
     interval_seconds: float = 10
@@ -36,13 +37,20 @@ class StreamJob(ABC):
 
     def drain(self, stream: DataFrame) -> Self:
         """Process what the stream holds now, then stop."""
-        query = self._start(stream, availableNow=True)
-        query.awaitTermination()
-        for progress in query.recentProgress:
-            for observed in progress.observedMetrics.values():
-                self.count(**observed.asDict())
+        self.watch(self._start(stream, availableNow=True))
         return self
 
+    def watch(self, query: StreamingQuery) -> None:
+        """Wait until the job's query ends, and meanwhile count what it observes on its stream."""
+        counted, ended = -1, False
+        while not ended:
+            ended = query.awaitTermination(_WATCH_SECONDS)
+            for progress in query.recentProgress:
+                if progress.batchId > counted and progress.observedMetrics:
+                    counted = progress.batchId
+                    for observed in progress.observedMetrics.values():
+                        self.count(**observed.asDict())
+
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Say what is done with the stream, up to the trigger and the checkpoint."""
