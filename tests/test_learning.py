@@ -128,3 +128,10 @@ def test_hours_that_are_all_alike_form_one_regime(spark, tmp_path):
     ticks = series(spark, {"A": [5] * 12, "B": [7] * 12, "THIN": [1, 2]})
     labelled = regimes.market_regimes(ticks, str(tmp_path / "model"))
     assert sorted(labelled.select("symbol", "regime").collect()) == [("A", 0), ("B", 0)]
+
+
+def test_an_absurd_quote_gets_a_regime_of_its_own(spark, tmp_path):
+    closes = {"A": [5] * 12, "B": [7] * 12, "WILD": [1e-300] + [1e300] * 11}
+    labelled = regimes.market_regimes(series(spark, closes), str(tmp_path / "model"))
+    a, b, wild = (row["regime"] for row in rows_of(labelled, "symbol"))
+    assert a == b != wild

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.cards import CARDS
-from tickloom.functions.times import utc_day
+from tickloom.functions.times import DAY, interval_number
 from tickloom.operators.dashboard import refresh_cards, shown_records
 from tickloom.schemas import INDICATOR_FIELDS, typed
 from tickloom.session import cached
@@ -54,7 +54,7 @@ class ChartTable:
 
     def load_daily(self, records: DataFrame) -> None:
         """Merge records in one load per UTC day on which they were posted."""
-        with cached(records.withColumn("posted_on", utc_day("posted_at"))) as dated:
+        with cached(records.withColumn("posted_on", interval_number("posted_at", DAY))) as dated:
             for (day,) in sorted(dated.select("posted_on").distinct().collect()):
                 self.load(dated.where(F.col("posted_on") == day))
 

@@ -64,4 +64,6 @@ def market_regimes(ticks: DataFrame, model_path: str, regimes: int = 4) -> DataF
 
 
 def _with_traits(hours: DataFrame) -> DataFrame:
-    return hours.withColumn("traits", array_to_vector(F.array(*TRAITS)))
+    """Bound the traits, so that one absurd quote cannot overflow their variance."""
+    bounded = (F.expr(f"greatest(least({name}, 1e100), -1e100)") for name in TRAITS)
+    return hours.withColumn("traits", array_to_vector(F.array(*bounded)))

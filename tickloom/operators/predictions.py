@@ -25,10 +25,15 @@ SEQUENCE_LENGTH = 3
 RECENT_CLOSES = ("close_2", "close_1", "close")
 
 
-def model_inputs(sequence_length: int = SEQUENCE_LENGTH) -> Sequence[str]:
-    """Name the columns of a tick that a model is given."""
+def check_sequence_length(sequence_length: int) -> None:
+    """Refuse a length that one tick's prices cannot fill."""
     if sequence_length not in range(1, len(PRICE_SEQUENCE) + 1):
         raise ValueError(f"the sequence length must be from 1 to 5, not {sequence_length!r}")
+
+
+def model_inputs(sequence_length: int = SEQUENCE_LENGTH) -> Sequence[str]:
+    """Name the columns of a tick that a model is given."""
+    check_sequence_length(sequence_length)
     return PRICE_SEQUENCE[-sequence_length:]
 
 

@@ -26,7 +26,7 @@ from tickloom.operators.messages import (
     validate_messages,
 )
 from tickloom.operators.models import PriceModels
-from tickloom.operators.predictions import SEQUENCE_LENGTH, predict_prices
+from tickloom.operators.predictions import SEQUENCE_LENGTH, check_sequence_length, predict_prices
 from tickloom.operators.signals import IN_EXTREME_ZONE, add_zones
 from tickloom.operators.skew import top_rows
 from tickloom.operators.ticks import series_ticks
@@ -102,6 +102,7 @@ class PredictionJob(TableJob):
         sequence_length: int = SEQUENCE_LENGTH,
     ):
         super().__init__(spark, folder)
+        check_sequence_length(sequence_length)
         self.models, self.store, self.sequence_length = models, store, sequence_length
         self.records = self.table("records", f"{TICKS}, timestamp string, predicted_price double")
 
