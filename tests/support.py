@@ -76,16 +76,9 @@ def run_sql(statement: str, folder: str) -> list[dict]:
 
 
 @contextmanager
-def failing_commit(table_name: str) -> Iterator[None]:
+def failing_commit(table: Table) -> Iterator[None]:
     """Stop a job after it has written a table's files, but before it commits them."""
-    publish = Table._publish
-
-    def publish_or_fail(table, commit):
-        if table.path.endswith(table_name):
-            raise OSError("stopped halfway")
-        return publish(table, commit)
-
-    with mock.patch.object(Table, "_publish", publish_or_fail):
+    with mock.patch.object(table, "_publish", side_effect=OSError("stopped halfway")):
         with pytest.raises(Exception, match="stopped halfway"):
             yield
 

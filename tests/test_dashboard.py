@@ -34,7 +34,7 @@ def test_each_chart_can_be_had_on_its_own(spark, odd_folder):
     lines = {
         dashboard.price_chart: ["price", "predicted_price"],
         dashboard.rsi_chart: ["rsi", "overbought", "oversold"],
-        dashboard.macd_chart: ["macd", "macd_signal", "macd_hist"],
+        dashboard.macd_chart: ["close", "macd", "macd_signal", "macd_hist"],
         dashboard.error_chart: ["error_pct"],
         dashboard.bands_chart: ["price", "bb_high", "bb_low"],
     }

@@ -74,8 +74,9 @@ def test_the_history_grows_from_each_days_ticks_alone(spark, inputs, expected, t
 
     history().advance_to(first, ticks)
     files = history().indicators.read().inputFiles()
-    with failing_commit("tails"):
-        history().advance_to(second, only_second.where("seq % 2 = 0"))
+    interrupted = history()
+    with failing_commit(interrupted.tails):
+        interrupted.advance_to(second, only_second.where("seq % 2 = 0"))
     for _ in range(2):
         history().advance_to(second, only_second)
     assert history().indicators.read([first]).inputFiles() == files
@@ -86,8 +87,9 @@ def test_the_history_grows_from_each_days_ticks_alone(spark, inputs, expected, t
 def test_archive_merge_repeated_and_interrupted(spark, inputs, expected, tmp_path):
     path, messages = str(tmp_path / "archive"), inputs.table("tick_messages")
     TickArchive(spark, path).merge_ticks(inputs.table("ticks"))
-    with failing_commit("archive"):
-        TickArchive(spark, path).merge_messages(messages)
+    interrupted = TickArchive(spark, path)
+    with failing_commit(interrupted.table):
+        interrupted.merge_messages(messages)
     for _ in range(2):
         TickArchive(spark, path).merge_messages(messages)
     wanted = expected("tick_archive_merge")
@@ -99,8 +101,9 @@ def test_chart_loads_in_any_order_repeated_and_interrupted(spark, inputs, expect
     path, records = str(tmp_path / "charts"), result_records(inputs.table("result_posts"))
     early, late = records.where("post_id < 3000"), records.where("post_id >= 3000")
     ChartTable(spark, path).load(late)
-    with failing_commit("charts"):
-        ChartTable(spark, path).load(early)
+    interrupted = ChartTable(spark, path)
+    with failing_commit(interrupted.table):
+        interrupted.load(early)
     for load in (early, early):
         ChartTable(spark, path).load(load)
     assert_same_rows(ChartTable(spark, path).read(), expected("results_upsert"))

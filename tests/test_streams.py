@@ -3,6 +3,9 @@
 import itertools
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from operator import attrgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -52,13 +55,14 @@ class Replay:
             pq.write_table(arrow_table(rows[start:end], schema), self.inbox / f"{start}.parquet")
             yield stream_files(self.spark, str(self.inbox), schema)
 
-    def run(self, table, job_class, *arguments, fail_at=None, **options):
+    def run(self, table, make_job, fail_at):
         """Return the last job. The second part first fails at the commit of table ``fail_at``."""
         for number, stream in enumerate(self.arrivals(table)):
-            if fail_at and number == 1:
-                with failing_commit(fail_at):
-                    job_class(self.spark, self.output, *arguments, **options).drain(stream)
-            job = job_class(self.spark, self.output, *arguments, **options).drain(stream)
+            if number == 1:
+                interrupted = make_job(self.spark, self.output)
+                with failing_commit(attrgetter(fail_at)(interrupted)):
+                    interrupted.drain(stream)
+            job = make_job(self.spark, self.output).drain(stream)
         return job
 
     def check(self, result, query):
@@ -74,11 +78,37 @@ def replay(spark, odd_tables, odd_folder, tmp_path):
     return Replay(spark, odd_tables, odd_folder, tmp_path)
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def models(spark, odd_folder):
     return PriceModels(Inputs(spark, odd_folder).table("price_models"))
 
 
+@pytest.fixture(scope="module")
+def resumed(spark, odd_tables, odd_folder, models, tmp_path_factory):
+    """Each job after a replay with stops and a failure. Replays mostly wait, so they overlap."""
+    plans = {
+        "indicators, records": ("tick_messages", IndicatorJob, "records"),
+        "indicators, tails": ("tick_messages", IndicatorJob, "tails"),
+        "system": ("ticker_responses", partial(MarketSystem, models=models), "indicators.tails"),
+        "alerts": ("tick_messages", RsiAlerts, "tails"),
+        "metrics": ("tick_messages", views.LiveMetrics, "metrics"),
+        "quotes": ("tick_messages", views.LatestQuotes, "quotes"),
+        "distinct": ("tick_messages", views.DistinctTicks, "ticks"),
+        "candles": ("tick_messages", views.MinuteCandles, "too_late"),
+        "sessions": ("tick_messages", views.FeedSessions, "sessions"),
+        "store": ("result_posts", posts.ResultsStore, "quarantine"),
+        "trend": ("result_posts", posts.ErrorTrend, "trend"),
+        "join": ("result_posts", posts.ResultJoin, "waiting"),
+    }
+    with ThreadPoolExecutor(5) as pool:
+        running = {}
+        for name, plan in plans.items():
+            replay = Replay(spark, odd_tables, odd_folder, tmp_path_factory.mktemp("replay"))
+            running[name] = pool.submit(replay.run, *plan)
+        yield lambda name: running[name].result()
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def store(tmp_path):
     """An endpoint that keeps what it is sent in a folder, but fails for two symbols."""
@@ -111,8 +141,8 @@ def test_publisher(spark, replay, tmp_path):
 
 
 @pytest.mark.parametrize("fail_at", ["records", "tails"])
-def test_indicator_job(replay, fail_at):
-    job = replay.run("tick_messages", IndicatorJob, fail_at=fail_at)
+def test_indicator_job(replay, resumed, fail_at):
+    job = resumed(f"indicators, {fail_at}")
     replay.check(job.records.read(), "indicator_stream")
     raw = {row["msg_offset"]: row["msg_value"] for row in replay.tables["tick_messages"]}
     quarantined = rows_of(job.quarantine.read())
@@ -165,7 +195,7 @@ def test_repairs_of_a_warm_started_job_reach_back_into_the_archive(spark, replay
 
 
 def test_prediction_job(replay, models, store):
-    job = replay.run("tick_messages", PredictionJob, models, store, fail_at="records")
+    job = replay.run("tick_messages", partial(PredictionJob, models=models, store=store), "records")
     replay.check(job.records.read(), "prediction_stream")
     assert_same_rows(received(store), job.records.read().select(*PREDICTION_RECORD_FIELDS))
 
@@ -179,8 +209,8 @@ def test_prediction_job_counts_what_it_drops(spark, replay, models):
     assert job.counts == {"unsupported": unsupported, "without_symbol": without_symbol}
 
 
-def test_whole_system(replay, models):
-    system = replay.run("ticker_responses", MarketSystem, models, fail_at="tails")
+def test_whole_system(replay, resumed):
+    system = resumed("system")
     replay.check(system.dashboard(), "feed_to_dashboard")
     assert dict(system.records().groupBy("kind").count().collect()) == {
         "indicator": system.indicators.records.read().count(),
@@ -202,36 +232,36 @@ def test_whole_system_running_without_stops(spark, replay, models):
     replay.check(system.dashboard(), "feed_to_dashboard")
 
 
-def test_rsi_alerts(replay):
-    job = replay.run("tick_messages", RsiAlerts, fail_at="tails")
+def test_rsi_alerts(replay, resumed):
+    job = resumed("alerts")
     replay.check(job.alerts.read(), "stream_rsi_alerts")
 
 
-def test_live_metrics(replay):
-    job = replay.run("tick_messages", views.LiveMetrics, fail_at="metrics")
+def test_live_metrics(replay, resumed):
+    job = resumed("metrics")
     replay.check(job.metrics.read(), "stream_metrics_refresh")
 
 
-def test_latest_quotes(spark, replay):
-    job = replay.run("tick_messages", views.LatestQuotes, fail_at="quotes")
+def test_latest_quotes(spark, replay, resumed):
+    job = resumed("quotes")
     job.process(Inputs(spark, replay.folder).table("tick_messages"), batch_id=99)
     replay.check(job.quotes.read(), "stream_latest_quote")
 
 
-def test_distinct_ticks(replay):
-    job = replay.run("tick_messages", views.DistinctTicks, fail_at="ticks")
+def test_distinct_ticks(replay, resumed):
+    job = resumed("distinct")
     replay.check(job.ticks.read(), "stream_tick_dedup")
 
 
-def test_minute_candles(replay):
-    job = replay.run("tick_messages", views.MinuteCandles, fail_at="too_late")
+def test_minute_candles(replay, resumed):
+    job = resumed("candles")
     replay.check(job.read(), "stream_minute_candles")
     too_late = replay.count(f"FROM {TOPIC_TICKS} WHERE lag_seconds > 600")
     assert job.too_late.read().count() == too_late > 0
 
 
-def test_feed_sessions(replay):
-    job = replay.run("tick_messages", views.FeedSessions, fail_at="sessions")
+def test_feed_sessions(replay, resumed):
+    job = resumed("sessions")
     replay.check(job.read(), "stream_feed_sessions")
 
 
@@ -245,8 +275,8 @@ def test_a_tick_out_of_order_joins_two_sessions_across_midnight(spark, tmp_path)
     assert job.read().select("ticks", "first_close", "last_close").collect() == [(3, 550, 670)]
 
 
-def test_results_store(replay):
-    job = replay.run("result_posts", posts.ResultsStore, fail_at="quarantine")
+def test_results_store(replay, resumed):
+    job = resumed("store")
     replay.check(job.records.read(), "result_union")
     replay.check(job.inventory(), "results_store_stream")
     stored = {row["post_id"] for row in rows_of(job.records.read())}
@@ -254,12 +284,12 @@ def test_results_store(replay):
     assert_same_rows(job.quarantine.read(), others)
 
 
-def test_error_trend(replay):
-    job = replay.run("result_posts", posts.ErrorTrend, fail_at="trend")
+def test_error_trend(replay, resumed):
+    job = resumed("trend")
     replay.check(job.read(), "stream_error_trend")
 
 
-def test_result_join(replay):
-    job = replay.run("result_posts", posts.ResultJoin, fail_at="waiting")
+def test_result_join(replay, resumed):
+    job = resumed("join")
     replay.check(job.read(), "stream_result_join")
     assert 0 < job.waiting.read().count() < len(replay.tables["result_posts"]) / 5

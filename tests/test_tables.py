@@ -52,7 +52,7 @@ def test_a_day_can_be_replaced_by_nothing(table, rows):
 
 
 def test_a_write_that_stops_halfway_changes_nothing(table, rows):
-    with failing_commit("my table"):
+    with failing_commit(table):
         table.replace(rows(("z", 0, 9)))
     assert stored(table) == [("a", 1), ("b", 2), ("c", 3)]
 
