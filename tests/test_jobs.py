@@ -11,12 +11,13 @@ from tickloom.jobs.archive import TickArchive, load_dump, load_report, screen_to
 from tickloom.jobs.backfills import backfill_indicators, backfill_predictions
 from tickloom.jobs.charts import ChartTable
 from tickloom.jobs.history import IndicatorHistory
-from tickloom.operators.indicators import technical_indicators
+from tickloom.operators.indicators import Windows, technical_indicators
 from tickloom.operators.models import PriceModels
 from tickloom.operators.records import result_records
 from tickloom.operators.ticks import series_ticks
 from tickloom.sources.inputs import Inputs
 from tickloom.sources.tables import Table
+from tickloom.streaming.consumers import IndicatorJob
 
 
 @pytest.fixture
@@ -84,6 +85,14 @@ def test_the_history_grows_from_each_days_ticks_alone(spark, inputs, expected, t
     assert_same_rows(history().indicators.read().select(*wanted[0]), wanted)
 
 
+@pytest.mark.parametrize("job", [IndicatorHistory, IndicatorJob])
+def test_series_cannot_be_continued_with_other_window_sizes(spark, tmp_path, job):
+    for _ in range(2):
+        job(spark, str(tmp_path), Windows(rsi=9))
+    with pytest.raises(ValueError, match="other window sizes.*rsi=9"):
+        job(spark, str(tmp_path))
+
+
 def test_archive_merge_repeated_and_interrupted(spark, inputs, expected, tmp_path):
     path, messages = str(tmp_path / "archive"), inputs.table("tick_messages")
     TickArchive(spark, path).merge_ticks(inputs.table("ticks"))

@@ -9,6 +9,7 @@ from tickloom.operators.indicators import DEFAULT_WINDOWS, Windows
 from tickloom.operators.live import TAILS, continue_indicators, series_tails
 from tickloom.operators.ticks import series_ticks
 from tickloom.schemas import INDICATOR_FIELDS, typed
+from tickloom.sources.files import keep_windows
 from tickloom.sources.tables import Table
 
 
@@ -16,6 +17,7 @@ class IndicatorHistory:
     """The table ``indicators``, by day, and ``tails``: where each series stood after each run."""
 
     def __init__(self, spark: SparkSession, folder: str, windows: Windows = DEFAULT_WINDOWS):
+        keep_windows(spark, folder, windows)
         self.windows = windows
         columns = f"{TAILS}, {typed(INDICATOR_FIELDS, 'double')}"
         self.indicators = Table(spark, f"{folder}/indicators", columns, day_of="ts", in_series=True)

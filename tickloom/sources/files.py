@@ -62,6 +62,15 @@ class Folder:
         return self._storage.globStatus(self._path_of(pattern)) or ()
 
 
+def keep_windows(spark: SparkSession, folder: str, windows: object) -> None:
+    """Note the window sizes that a folder's state is built with, and refuse others from then on."""
+    files, name = Folder(spark, folder), "windows.txt"
+    if not files.matching(name):
+        files.create_text(name, repr(windows))
+    if (noted := files.read_text(name)) != repr(windows):
+        raise ValueError(f"the series in {folder} were begun with other window sizes: {noted}")
+
+
 def _name(entry, pattern: str) -> str:
     depth = pattern.count("/") + 1
     return "/".join(entry.getPath().toString().split("/")[-depth:])

@@ -32,6 +32,7 @@ from tickloom.operators.skew import top_rows
 from tickloom.operators.ticks import series_ticks
 from tickloom.schemas import INDICATOR_RECORD_FIELDS, PREDICTION_RECORD_FIELDS, TICK_FIELDS, TICKS
 from tickloom.session import cached, spread, together
+from tickloom.sources.files import keep_windows
 from tickloom.sources.http import Endpoint, post_records
 from tickloom.streaming.job import TableJob
 
@@ -62,6 +63,7 @@ class IndicatorJob(TableJob):
         store: Endpoint | None = None,
     ):
         super().__init__(spark, folder)
+        keep_windows(spark, folder, windows)
         self.windows, self.store = windows, store
         self.records = self.table("records", LIVE_INDICATORS, day_of="ts", in_series=True)
         self.quarantine = self.table("quarantine", REJECTED_MESSAGES)
@@ -121,6 +123,7 @@ class RsiAlerts(TableJob):
     def __init__(self, spark: SparkSession, folder: str, window: int = Windows.rsi):
         super().__init__(spark, folder)
         check_windows(window)
+        keep_windows(spark, folder, window)
         self.window = window
         tick = "seq bigint, symbol string, ts timestamp, close double"
         self.alerts = self.table("alerts", f"{tick}, rsi double, zone string")
