@@ -72,6 +72,14 @@ def test_no_block_is_large(spark, seq, seconds):
     assert total < 90_000 * 1.1
 
 
+def test_the_blocks_of_a_series_are_shared_evenly_among_the_tasks(spark):
+    ticks = spark.range(400_000).selectExpr("id AS seq", "timestamp_seconds(id) AS ts")
+    placed = split(ticks, keys=()).with_columns({"task": F.spark_partition_id()}).rows
+    shares = [blocks for _, blocks in placed.groupBy("task").agg(F.count_distinct(BLOCK)).collect()]
+    assert len(shares) > 2
+    assert max(shares) - min(shares) <= 1
+
+
 def test_blocks_grow_rather_than_the_broadcast(rows, as_if_large, monkeypatch):
     monkeypatch.setattr("tickloom.operators.cuts._MAX_BOUNDARIES", 60)
     blocks = split(rows, before=2)

@@ -100,7 +100,7 @@ def test_large_blocks_need_no_carry_and_give_the_same_averages(spark, capsys):
         for numbered in (False, True)
     )
     quick.explain()
-    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert capsys.readouterr().out.count(" Exchange ") == 1
     both = quick.join(carried.selectExpr("seq", "ema AS wanted", "tick_number"), "seq")
     assert both.where("abs(ema - wanted) < 1e-12 AND tick_number = seq + 1").count() == 400_000
 

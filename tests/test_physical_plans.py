@@ -25,8 +25,8 @@ def test_indicators_share_one_shuffle_and_one_sort(plan, query):
 
 def test_cutting_series_adds_no_shuffle_of_the_ticks(plan, as_if_large):
     text = plan(indicators.rsi)
-    (shuffle,) = re.findall(r"Exchange hashpartitioning\(.*", text)
-    assert "_block" in shuffle
+    (shuffle,) = re.findall(" Exchange .*", text)
+    assert "_task" in shuffle
     assert "Arrow" not in text
 
 

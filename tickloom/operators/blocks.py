@@ -28,7 +28,7 @@ BY_SYMBOL = ("symbol",)
 # The session setting for the longest series that may stay in one task.
 MAX_SERIES_ROWS = "spark.tickloom.maxSeriesRows"
 
-_ONE_SERIES = "_series"
+_ONE_SERIES, _TASK = "_series", "_task"
 # Cutting a short series costs more than it saves. A long one is cut however few cores there are.
 _SHORT_SERIES, _LONG_SERIES = 2**17, 2**22
 _MAX_TASKS = 2**17
@@ -56,8 +56,8 @@ class Blocks:
 
     @property
     def partition(self) -> tuple[str, ...]:
-        """The columns that identify a block."""
-        return (*self.keys, BLOCK) if self.cuts else self.keys
+        """The columns that all rows of a block share."""
+        return (*self.keys, BLOCK, _TASK) if self.cuts else self.keys
 
     @cached_property
     def window(self) -> WindowSpec:
@@ -70,8 +70,7 @@ class Blocks:
 
     def with_columns(self, columns: Mapping[str, Column]) -> "Blocks":
         """Add or replace columns, on borrowed rows too."""
-        rows = self.rows.repartition(self.tasks, *self.partition) if self.tasks else self.rows
-        return replace(self, rows=rows.withColumns(dict(columns)), tasks=None)
+        return replace(self, rows=self._in_tasks().withColumns(dict(columns)), tasks=None)
 
     def drop(self, *columns: str) -> "Blocks":
         """Remove columns."""
@@ -93,7 +92,8 @@ class Blocks:
 
     def where(self, condition: Column | str, *columns: str) -> "Blocks":
         """Thin the series to the own rows that meet a condition, and to the named columns."""
-        kept = self.rows.where(condition).select(*self.keys, *self.order, *columns, BLOCK, OWN)
+        needed = (*self.partition, *self.order, *columns, BLOCK, OWN)
+        kept = self.rows.where(condition).select(*dict.fromkeys(needed))
         return replace(self, rows=kept).without_overlap()
 
     def without_overlap(self) -> "Blocks":
@@ -148,11 +148,12 @@ class Blocks:
 
     def attach(self, per_block: DataFrame) -> "Blocks":
         """Join one row per block of the cut series; ``split`` has checked that these are few."""
-        return replace(self, rows=broadcast_lookup(self.rows, per_block, self.partition))
+        rows = broadcast_lookup(self.rows, per_block.drop(_TASK), (*self.keys, BLOCK))
+        return replace(self, rows=rows)
 
     def own_rows(self) -> DataFrame:
         """Return every row once, without the bookkeeping columns."""
-        return self.rows.where(OWN).drop(BLOCK, OWN, COUNTED, _ONE_SERIES)
+        return self.rows.where(OWN).drop(BLOCK, OWN, COUNTED, _ONE_SERIES, _TASK)
 
     def regroup(self, rows: DataFrame, keys: Sequence[str], before: int = 0) -> "Blocks":
         """Split ``rows`` taken from these series; parts of short series need no new check."""
@@ -160,6 +161,13 @@ class Blocks:
             return split(pin(rows), keys, self.order, before)
         return whole(rows, keys, self.order)
 
+    def _in_tasks(self) -> DataFrame:
+        if self.tasks is None:
+            return self.rows
+        if self.cuts:
+            return self.rows.repartitionById(self.tasks, _TASK)
+        return self.rows.repartition(self.tasks, *self.keys)
+
 
 def whole(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
     """Make one block of each series, for series that are known to be short."""
@@ -191,12 +199,14 @@ def split(
     fair_share = total // spark.sparkContext.defaultParallelism
     allowed = int(spark.conf.get(MAX_SERIES_ROWS, str(_LONG_SERIES)))
     limit = min(max(fair_share, _SHORT_SERIES), allowed)
-    if longest > limit:
-        cuts = cut_series(rows, keys, order, before, after, total, math.ceil(limit / 4))
-        blocks = replace(blocks, rows=cuts.rows, cuts=cuts)
-    # With two tasks for each block, hashing seldom puts several large blocks into one.
-    task_rows = max(min(fair_share, _SHORT_SERIES // 2), limit // 8)
-    return replace(blocks, tasks=min(max(total // max(task_rows, 1), 2), _MAX_TASKS))
+    task_rows = max(min(fair_share, _SHORT_SERIES // 2), limit // 8, 1)
+    tasks = min(max(total // task_rows, 2), _MAX_TASKS)
+    if longest <= limit:
+        return replace(blocks, tasks=tasks)
+    cuts = cut_series(rows, keys, order, before, after, total, math.ceil(limit / 4))
+    # A series' blocks are dealt out to the tasks in turn; hashing would pile some of them up.
+    task = F.pmod(F.hash(*keys) + F.col(BLOCK), tasks).cast("int")
+    return replace(blocks, rows=cuts.rows.withColumn(_TASK, task), cuts=cuts, tasks=tasks)
 
 
 def _keyed(
