@@ -28,7 +28,9 @@ WINDOW = 4096
 # Ids are kept as little-endian unsigned 32-bit integers in a binary column.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 2**20
+# So many rows with one id may share a shard before they are told apart.
+_REPEATS_TOGETHER = 16
+_REMEMBERED_WORDS = 2**21
 _WORDS_PER_CALL = 4096
 _PROBE = "One  two,\nthree's\t4 5é "
 
@@ -46,18 +48,24 @@ def token_pieces(
 ) -> DataFrame:
     """Tokenize each text, add ``end_id``, and cut the ids into full windows and one remainder.
 
-    A piece has ``doc_id``, ``start`` and ``length`` within the document's ``doc_tokens``, and ``ids``.
-    A null or blank text gives ``end_id`` alone. Every row is a document, even with a null or repeated
-    id. The tokenizer's file need only exist where the job is submitted.
+    A piece has ``doc_id``, ``start`` and ``length`` within the document's ``doc_tokens``, ``ids``,
+    and a ``salt`` that is 0 unless its id is very frequent. A null or blank text gives ``end_id``
+    alone. Every row is a document, even with a null or repeated id. The tokenizer's file need only
+    exist where the job is submitted.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps a broadcast from task to task, and with it the words that it has encoded.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder, done = encoder or _Encoder(definition), 0
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = _Encoder(shared.value["definition"])
+            places, firsts = (pc.rank(batch["doc_id"], tiebreaker=way) for way in ("first", "min"))
+            salts = pc.subtract(places, firsts).to_numpy().astype(np.int64) // _REPEATS_TOGETHER
+            done = 0
             for texts in slices(batch["text"], 2**22):
-                ids, counts = encoder.encode(texts)
+                ids, counts = shared.value["encoder"].encode(texts)
                 ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
                 pieces = -(-counts // window)
                 rows, starts = owners(pieces), ranges(0, pieces) * window
@@ -69,12 +77,14 @@ def token_pieces(
                         "length": lengths,
                         "doc_tokens": counts[rows],
                         "ids": binary_rows(ids, offsets_of(lengths)),
+                        "salt": salts[done + rows],
                     }
                 )
                 done += len(texts)
 
     rows = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "make_valid_utf8(text) AS text")
-    return rows.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    schema = "doc_id long, start long, length long, doc_tokens long, ids binary, salt long"
+    return rows.mapInArrow(cut, schema)
 
 
 def shard_count(docs: DataFrame, shard_bytes: int = 2**23) -> int:
@@ -84,14 +94,13 @@ def shard_count(docs: DataFrame, shard_bytes: int = 2**23) -> int:
 
 
 def place_pieces(pieces: DataFrame, shards: int, window: int = WINDOW) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``start`` and ``length``.
+    """Give pieces with a ``length`` their ``sequence_id`` and ``offset``, in place of any ``salt``.
 
-    Pieces are dealt to shards by a hash of their content, which gives each the same blend of lengths,
-    and each shard is packed on its own. Sequence ids are unique but may have gaps. Pieces of equal
-    length are placed in the order of their hash, so reruns agree. Copies of a piece that follow one
-    another are dealt to different shards.
+    Pieces are dealt to shards by a hash of all their columns, which gives each shard the same blend
+    of lengths, and each is packed on its own. Pieces of equal length are placed in the order of
+    that hash, so reruns agree. Sequence ids are unique but may have gaps.
     """
-    pieces = pieces.drop("sequence_id", "offset")
+    salted, pieces = pieces, pieces.drop("sequence_id", "offset", "salt")
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
 
     def pack(shard: pa.Table) -> pa.Table:
@@ -102,8 +111,9 @@ def place_pieces(pieces: DataFrame, shards: int, window: int = WINDOW) -> DataFr
         numbered = own.append_column("sequence_id", [sequences * shards + shard["shard"][0].as_py()])
         return numbered.append_column("offset", [offsets])
 
-    dealt = pieces.select(F.struct("*").alias("piece")).withColumn("draw", F.xxhash64("piece"))
-    return dealt.withColumn("shard", F.pmod("draw", shards)).groupBy("shard").applyInArrow(pack, schema)
+    dealt = salted.select(F.struct(*pieces.columns).alias("piece"), F.xxhash64("*").alias("draw"))
+    sharded = dealt.withColumn("shard", F.pmod("draw", shards)).groupBy("shard")
+    return sharded.applyInArrow(pack, schema)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
@@ -194,7 +204,8 @@ class _Encoder:
     def _look_up(self, words: pa.Array) -> pa.Array:
         if len(self._words) > _REMEMBERED_WORDS:
             self._words, self._word_ids = self._words[:0], self._word_ids[:0]
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        wanted_at, places = pc.index_in(self._words, words), np.full(len(words), -1)
+        places[wanted_at.drop_null().to_numpy()] = pc.indices_nonzero(wanted_at.is_valid())
         unseen = words.filter(places < 0).cast(pa.string())
         places[places < 0] = len(self._words) + np.arange(len(unseen))
         encoded = [

@@ -85,7 +85,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of it."""
     docs = read_table(spark, data_dir, "documents")
     pieces = packing.token_pieces(docs, tokenizer_file(), END_OF_DOCUMENT)
-    summed = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    summed = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
     return packing.place_pieces(summed, packing.shard_count(docs))
 
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import Words, annotate, hash_strings, row_sums, slices
+from tickloom.llm.batches import Words, annotate, changes, hash_strings, row_sums, slices
 from tickloom.llm.datasets import stored
 from tickloom.llm.logistic import Calibration, calibrate
 
@@ -22,6 +22,10 @@ _WORD_BITS = 22
 _TEXT_START = 2**_WORD_BITS
 _PUNCTUATION = string.punctuation + "¡¿«»“”‘’„…"
 _DISCOUNT = 0.75
+# The G statistics that chance reaches 1 time in 20 and 1 in 1,000. Pairs are far more numerous.
+_WORD_EVIDENCE, _PAIR_EVIDENCE = 3.84, 10.83
+# Differences per word beyond this many nats count logarithmically, as only tiny texts have them.
+_USUAL_DIFFERENCE = 0.02
 
 
 @dataclass(frozen=True)
@@ -58,15 +62,15 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    examples: DataFrame, min_evidence: float = 10.83, max_pairs: int = 2**18
+    examples: DataFrame, min_ratio: float = 4.0, max_pairs: int = 2**18
 ) -> ToxicityModel:
     """Count the word pairs of all rows of ``text`` and ``label`` (1 for toxic, else ordinary).
 
-    A model keeps the discounted counts of the pairs and words that its class uses at a rate of its
-    own: those whose G statistic reaches ``min_evidence``, by default that of 1 in 1,000. Of pairs it
-    holds the ``max_pairs`` clearest. No other count is lost: that of a pair goes to its context's
-    backoff weight, and that of a word to a distribution which both models share. So an expression
-    that is too rare to judge is about as likely under both, and does not sway the score.
+    The models keep the discounted counts of the pairs and words that one class demonstrably uses
+    over ``min_ratio`` times as often as the other; of pairs, the ``max_pairs`` clearest. No other
+    count is lost: that of a pair goes to its context's backoff weight, and that of a word to a
+    distribution which both models share. So an expression that is too rare to judge is about as
+    likely under both, and does not sway the score.
 
     Words have Kneser-Ney continuation counts: each distinct pair counts once for its second word,
     divided between the classes by their use of it. Rows without a label are skipped; copies count.
@@ -83,8 +87,11 @@ def fit_toxicity_model(
             F.sum(F.col("toxic") / uses).alias("toxic"),
         )
     )
-    words = words.withColumn("own", _evidence(words) >= min_evidence)
-    telling = pairs.withColumn("evidence", _evidence(pairs)).where(F.col("evidence") >= min_evidence)
+    words = words.withColumn("own", _evidence(words, min_ratio) >= _WORD_EVIDENCE)
+    # Signs drawn from the word before a pair cancel, unless its uses are copies of one passage.
+    independent = uses / F.greatest(F.pow("signs", 2), uses)
+    telling = pairs.withColumn("evidence", _evidence(pairs, min_ratio) * independent)
+    telling = telling.where(F.col("evidence") >= _PAIR_EVIDENCE)
     telling = telling.orderBy(F.desc("evidence"), "context", "word").limit(max_pairs)
     contexts = pairs.groupBy("context").agg(
         F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")
@@ -105,7 +112,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(texts: pa.Array) -> tuple:
         ordinary, toxic = model.log_likelihoods(texts).T
-        return model.calibration(toxic - ordinary) * (ordinary < 0), ordinary, toxic
+        difference = np.arcsinh((toxic - ordinary) / _USUAL_DIFFERENCE)
+        return model.calibration(difference) * (ordinary < 0), ordinary, toxic
 
     return annotate(docs, "score double, ordinary_likelihood double, toxic_likelihood double", score)
 
@@ -125,36 +133,47 @@ def _pair_counts(examples: DataFrame) -> DataFrame:
         for batch in batches:
             for toxic in (False, True):
                 for texts in slices(batch["text"].filter(pc.equal(batch["label"], toxic)), 2**23):
-                    codes, before, after, _ = _bigrams(texts)
-                    keys, uses = np.unique(codes[before] << 32 | codes[after], return_counts=True)
-                    yield pa.record_batch({"pair": keys, "uses": uses, "toxic": uses * toxic})
+                    yield _count_pairs(texts, toxic)
 
     valid = examples.withColumn("text", F.make_valid_utf8("text"))
-    counts = valid.mapInArrow(count, "pair long, uses long, toxic long")
+    counts = valid.mapInArrow(count, "pair long, uses long, toxic long, signs long")
     return (
         counts.groupBy("pair")
-        .agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
+        .agg(*(F.sum(name).alias(name) for name in ("uses", "toxic", "signs")))
         .selectExpr(
             "int(shiftright(pair, 32)) AS context",
             f"int(pair & {2**32 - 1}) AS word",
             "uses - toxic AS ordinary",
             "toxic",
+            "signs",
         )
     )
 
 
-def _evidence(counts: DataFrame) -> Column:
-    """Return the G statistic of a row's split between the classes against that of all rows."""
-    totals = counts.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).first()
-    if not all(totals):
-        return F.lit(0.0)
-    uses = F.col("ordinary") + F.col("toxic")
-    return 2 * sum(
-        F.coalesce(F.col(name) * F.log(F.col(name) / uses * (sum(totals) / total)), F.lit(0.0))
-        for name, total in totals.asDict().items()
+def _count_pairs(texts: pa.Array, toxic: bool) -> pa.RecordBatch:
+    codes, before, after, _ = _bigrams(texts)
+    signed = np.sort((codes[before] << 32 | codes[after]) << 1 | np.roll(codes[before], 1) & 1)
+    firsts = np.flatnonzero(changes(signed >> 1))
+    uses = np.diff(firsts, append=len(signed))
+    signs = 2 * row_sums(signed & 1, uses) - uses
+    return pa.record_batch(
+        {"pair": signed[firsts] >> 1, "uses": uses, "toxic": uses * toxic, "signs": signs}
     )
 
 
+def _evidence(counts: DataFrame, min_ratio: float) -> Column:
+    """Return the G statistic against a row's two rates being within ``min_ratio`` of each other."""
+    all_ordinary, all_toxic = counts.agg(F.sum("ordinary"), F.sum("toxic")).first()
+    if not (all_ordinary and all_toxic):
+        return F.lit(0.0)
+    ordinary, toxic, usual = F.col("ordinary"), F.col("toxic"), all_toxic / all_ordinary
+    odds = F.least(F.try_divide(toxic, ordinary), F.lit(usual * min_ratio))
+    odds = F.greatest(odds, F.lit(usual / min_ratio))
+    expected = (ordinary + toxic) / (1 + odds)
+    terms = ordinary * F.log(ordinary / expected), toxic * F.log(toxic / (expected * odds))
+    return 2 * sum(map(F.zeroifnull, terms))
+
+
 def _by_class(counts: pa.Table) -> np.ndarray:
     return np.column_stack([counts["ordinary"].to_numpy(), counts["toxic"].to_numpy()])
 
@@ -188,7 +207,8 @@ def _pair_tables(pairs: pa.Table, contexts: pa.Table) -> tuple[_SparseTable, _Sp
 
 def _calibration(examples: DataFrame, model: ToxicityModel) -> Calibration:
     """Fit the calibration to a histogram of all examples' differences in likelihood."""
-    difference = F.round(F.col("toxic_likelihood") - F.col("ordinary_likelihood"), 3)
+    difference = F.col("toxic_likelihood") - F.col("ordinary_likelihood")
+    difference = F.round(F.asinh(difference / _USUAL_DIFFERENCE), 2)
     scored = score_toxicity(examples, model).where("ordinary_likelihood < 0")
     bins = scored.groupBy("label", difference.alias("difference")).count().toArrow()
     bins = bins.sort_by([("label", "ascending"), ("difference", "ascending")])
