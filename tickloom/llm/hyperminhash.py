@@ -102,7 +102,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         rows = lookup(docs, repeated, ["doc_id"], "left_semi").groupBy("doc_id")
         firsts = rows.agg(F.min_by(F.struct("*"), F.struct("text")).alias("row"))
         single = single.unionByName(firsts.select("row.*"))
-    return single.to(docs.schema)
+    return single.select(*(F.col(f"`{name}`") for name in docs.columns))
 
 
 def _candidates(sketches: DataFrame, similarity: Similarity) -> DataFrame:
