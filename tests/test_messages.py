@@ -6,7 +6,12 @@ from datetime import datetime, timezone
 
 from tests.support import assert_same_rows, at, frame, rows_of, run_sql
 from tickloom.functions.times import from_readable_time, to_readable_time, utc_day
-from tickloom.operators.messages import decode_messages, encode_ticks, validate_messages
+from tickloom.operators.messages import (
+    decode_messages,
+    encode_ticks,
+    read_responses,
+    validate_messages,
+)
 from tickloom.plans.shared_sql import FINITE_TICKS
 from tickloom.plans.topic import tick_republish
 from tickloom.schemas import QUOTE_FIELDS, TICK_FIELDS, TICKS
@@ -40,6 +45,11 @@ def test_each_flaw_gets_its_reason(spark):
         GOOD + GOOD: "not_an_object",
         f"{GOOD},{GOOD}": "not_an_object",
         GOOD + ",null]}": "not_an_object",
+        GOOD + ',null],"closed":true} junk': "not_an_object",
+        GOOD + ',null],"x":[1': "not_an_object",
+        GOOD.replace(": 1}", ': {"a": 1, "a": 2}}'): "bad_timestamp",
+        GOOD.replace(": 1}", ': [{"x": {"a": 1, "a": 2}}], "low": 1}'): "bad_timestamp",
+        GOOD.replace("{", '{"timestamp": {"a": 1, "a": 2}, '): None,
         GOOD.replace('"', "'"): "not_an_object",
         GOOD.encode().replace(b"A", b"\xc3"): "not_an_object",
         r'{"close": "1", "symbol": "A\x}': "not_an_object",
@@ -53,6 +63,15 @@ def test_each_flaw_gets_its_reason(spark):
     assert dict(zip(reasons, (row["reason"] for row in judged))) == reasons
 
 
+def test_bare_numbers_of_the_feed_keep_their_spelling(spark):
+    numbers = ["1.50", "0.00001234", "123456789012.12345678", "-0", "1E+2"]
+    around = '{"note": "a \\" 1, ", "x": [-Infinity, 2], "symbol": "7", "lastPrice": %s }'
+    bodies = [(200, around % number) for number in (*numbers, "01", "1.")]
+    read = read_responses(frame(spark, bodies, "status int, body string"))
+    expected = [("7", number) for number in numbers] + [(None, None)] * 2
+    assert read.select("quote.symbol", "quote.lastPrice").collect() == expected
+
+
 def test_only_decimal_numbers_are_read(spark):
     numbers = {"1.50": 1.5, '" 2 "': 2, '"-3E+2"': -300, '"+.5"': 0.5, '"7."': 7, "1e-3": 0.001}
     others = ['""', '"1,204.50"', '"1.5d"', '"0x1p3"', '"NaN"', '"-Infinity"', '"1e999"', "true"]

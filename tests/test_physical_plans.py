@@ -42,12 +42,16 @@ def test_scans_are_pruned_and_filtered(plan):
     assert "In(symbol" in pushed and "IsNotNull(ts)" in pushed
 
 
-@pytest.mark.parametrize(
-    "query", [topic.tick_decode, results.worst_predictions, dashboard.dashboard_chart_series]
-)
+@pytest.mark.parametrize("query", [results.worst_predictions, dashboard.dashboard_chart_series])
 def test_payloads_are_parsed_once(plan, query):
     assert plan(query).count("from_json") == 1
 
 
+def test_only_damaged_messages_are_parsed_again(plan):
+    text = plan(topic.tick_decode)
+    assert text.count("from_json") == 2
+    assert re.search(r"from_json.*WHEN isnull\(lambda \S+\.damage\) THEN .* ELSE .*from_json", text)
+
+
 def test_rankings_are_limited_before_the_shuffle(plan):
     assert re.search("WindowGroupLimit.*Partial", plan(results.worst_predictions))

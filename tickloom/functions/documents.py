@@ -1,38 +1,69 @@
 """Strict reading and writing of JSON documents."""
 
+import re
+import secrets
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import column
 
 _READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage"}
+# No sender can know this, so no text can open or close the envelope itself.
+_SEAL = f"s{secrets.token_hex(8)}"
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:[^"\d-]++|-I|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,}\]])"
+)
 
 
 def parse_document(text: Column | str, json_type: str) -> Column:
     """Parse text that is exactly one complete UTF-8 JSON value of ``json_type``; otherwise null.
 
-    ``from_json`` alone stops after the first value and salvages what it can of a broken one. The
-    text is therefore parsed inside an envelope that only a single, whole value leaves intact.
+    The type is a struct, or an array of structs, whose first field is a string. ``from_json`` alone
+    stops after the first value and salvages what it can of a broken one. The text is therefore
+    parsed inside a sealed envelope that only a single, whole value leaves intact.
 
     The result is a generator of one row, so it has to be selected under a name of its own. That
     keeps the optimizer from pasting the parse into every later filter on its fields.
     """
-    envelope = F.from_json(
-        F.concat(
-            F.lit('{"items":['),
-            F.try_validate_utf8(column(text).cast("string")),
-            F.lit(',null],"closed":true}'),
-        ),
-        f"items array<{json_type}>, closed boolean, damage string",
-        _READ_OPTIONS,
-    )
-    return F.explode(F.transform(F.array(envelope), _content))
-
-
-def _content(envelope: Column) -> Column:
-    items = envelope["items"]
-    single = (F.size(items) == 2) & F.get(items, 1).isNull()
-    return F.when(single & envelope["closed"] & envelope["damage"].isNull(), F.get(items, 0))
+    in_array, field = re.match(r"(array<)?struct<(\w+) string", json_type).groups()
+    closer = ('[{"%s":"%s"}]' if in_array else '{"%s":"%s"}') % (field, _SEAL)
+    valid = F.try_validate_utf8(column(text).cast("string"))
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), valid, F.lit(f",{closer}]}}"))
+
+    def opened(item_type: str) -> Column:
+        schema = f"{_SEAL} array<{item_type}>, damage string"
+        return F.array(F.from_json(sealed, schema, _READ_OPTIONS))
+
+    def sole_item(envelope: Column) -> Column:
+        items = envelope[_SEAL]
+        seal = F.get(items, 1)[field]
+        intact = (F.get(seal, 0) if in_array else seal) == _SEAL
+        return F.when(intact, F.get(items, 0))
+
+    def if_undamaged(envelope: Column) -> Column:
+        return F.when(envelope["damage"].isNull(), sole_item(envelope))
+
+    def content(envelope: Column) -> Column:
+        if "variant" not in json_type:
+            return if_undamaged(envelope)
+        # A variant cannot hold an object with a repeated key, though that is valid JSON.
+        plain = F.transform(opened(json_type.replace("variant", "string")), if_undamaged)
+        mended = F.transform(
+            F.array_compact(plain), lambda item: F.nvl(sole_item(envelope), item.cast(json_type))
+        )
+        return if_undamaged(envelope).otherwise(F.get(mended, 0))
+
+    return F.explode(F.transform(opened(json_type), content))
+
+
+def quote_numbers(text: Column, fields: Iterable[str]) -> Column:
+    """Put a JSON text's numbers in quotes if one of ``fields`` has a bare one, to keep its digits."""
+    bare = text.rlike(rf'"(?:{"|".join(fields)})"\s*+:\s*+[-\d]')
+    return F.when(bare, F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
 
 
 def settled(*names: str) -> Column:

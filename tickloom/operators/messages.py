@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.documents import parse_document, settled, to_document
+from tickloom.functions.documents import parse_document, quote_numbers, settled, to_document
 from tickloom.functions.numbers import finite, parse_number
 from tickloom.functions.times import from_epoch_seconds, to_epoch_seconds
 from tickloom.schemas import FEED_FIELDS, FEED_JSON, QUOTE_FIELDS, tick_json
@@ -25,7 +25,8 @@ def read_responses(responses: DataFrame) -> DataFrame:
         "CASE WHEN status IS NULL THEN 'unanswered' WHEN status != 200 THEN 'refused' "
         "WHEN quote IS NULL THEN 'unreadable' ELSE 'good' END"
     )
-    quote = parse_document(F.expr("if(status = 200, body, NULL)"), FEED_JSON)
+    body = quote_numbers(F.try_validate_utf8("body"), dict.fromkeys(FEED_FIELDS.values()))
+    quote = parse_document(F.when(F.col("status") == 200, body), FEED_JSON)
     return responses.withColumn("quote", quote).withColumn("outcome", outcome)
 
 
