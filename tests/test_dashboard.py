@@ -1,7 +1,12 @@
 """The dashboard's cards and charts."""
 
+import math
+import random
+
+from pyspark.sql import functions as F
+
 from tests.support import frame, rows_of
-from tickloom.functions.cards import CARDS, metric_cards
+from tickloom.functions.cards import CARDS, fixed_point, metric_cards
 from tickloom.functions.market import rsi_zone
 from tickloom.operators import dashboard
 from tickloom.plans.dashboard import results_scan
@@ -10,13 +15,23 @@ from tickloom.schemas import typed
 
 def test_cards_round_the_exact_value_with_ties_to_even(spark):
     figures = [(-0.001, 0.125, 2.675, 812.5), (1.5, 1204.3, None, 1e23)]
-    metrics = frame(spark, figures, typed((figure for figure, _ in CARDS.values()), "double"))
+    metrics = frame(spark, figures, typed((figure for figure, *_ in CARDS.values()), "double"))
     assert metrics.select(*metric_cards().values()).collect() == [
         ("Change: -0.00%", "Lowest Price: $0.12", "Highest Price: $2.67", "Volume: $812"),
         ("Change: 1.50%", "Lowest Price: $1204.30", None, "Volume: $99999999999999991611392"),
     ]
 
 
+def test_numbers_of_every_size_are_written_as_python_writes_them(spark):
+    chance = random.Random(0)
+    values = [n / 1000 for n in range(-3000, 3000, 5)] + [-0.0, 5e-324, math.inf, -math.inf]
+    values += [2.0**53 - 1, 2.0**53, 1e15 + 0.125, 2.0**52 - 0.5, 1.7976931348623157e308]
+    values += [chance.uniform(-1, 1) * 10.0**power for power in [*range(-5, 25)] * 20 + [99, 308]]
+    written = [fixed_point(F.col("x"), decimals) for decimals in (0, 2)]
+    found = frame(spark, zip(values), "x double").select(*written).collect()
+    assert found == [(f"{value:.0f}", f"{value:.2f}") for value in values]
+
+
 def test_zones_are_judged_at_six_decimals(spark):
     zones = {
         29.9999994: "oversold",

@@ -1,30 +1,59 @@
 """The texts of the dashboard's metric cards."""
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-# Each card, the figure that it shows and its wording.
+from tickloom.functions.numbers import is_finite
+
+# Each card, the figure that it shows, its wording and its decimals.
 CARDS = {
-    "change_card": ("price_change_pct", "Change: {:.2f}%"),
-    "lowest_card": ("lowest_price", "Lowest Price: ${:.2f}"),
-    "highest_card": ("highest_price", "Highest Price: ${:.2f}"),
-    "volume_card": ("volume", "Volume: ${:.0f}"),
+    "change_card": ("price_change_pct", "Change: {}%", 2),
+    "lowest_card": ("lowest_price", "Lowest Price: ${}", 2),
+    "highest_card": ("highest_price", "Highest Price: ${}", 2),
+    "volume_card": ("volume", "Volume: ${}", 0),
 }
 
+# The largest double fits into this many groups of this many digits.
+_GROUPS = _GROUP_DIGITS = 18
+
 
 def metric_cards() -> dict[str, Column]:
     """Return the four cards of a row of metrics; a null figure gives a null card."""
-    return {card: _worded(figure, wording) for card, (figure, wording) in CARDS.items()}
-
-
-def _worded(figure: str, wording: str) -> Column:
-    """Format in Python, which rounds a double's exact value: the JVM shows 2.675 as 2.68."""
-
-    @F.arrow_udf(StringType())
-    def word(values: pa.Array) -> pa.Array:
-        texts = [None if value is None else wording.format(value) for value in values.to_pylist()]
-        return pa.array(texts, pa.string())
-
-    return word(figure)
+    return {
+        card: F.replace(F.lit(wording), F.lit("{}"), fixed_point(F.col(figure), decimals))
+        for card, (figure, wording, decimals) in CARDS.items()
+    }
+
+
+def fixed_point(value: Column, decimals: int) -> Column:
+    """Write a double's exact value with up to two decimals, ties to even: 2.675 gives 2.67.
+
+    Spark's own formatting starts from the shortest spelling instead. Here the fraction is taken as
+    a whole number of 2^-60, which is exact for all values that do not round to zero anyway.
+    """
+    size, unit = F.abs(value), 10**decimals
+    scaled = (size % 1 * 2.0**60).cast("long").cast("decimal(19,0)") * unit
+    units, rest = size.cast("long") * unit + F.call_function("div", scaled, F.lit(2**60)), scaled % 2**60
+    rounded = units + (rest + units % 2 > 2**59).cast("long")
+    digits = (
+        F.when(size < 2.0**53, (rounded.cast("decimal(19,0)") / unit).cast(f"decimal(19,{decimals})").cast("string"))
+        .when(is_finite(size), F.concat(_whole_digits(size), F.lit(f"{0:.{decimals}f}"[1:])))
+        .otherwise(F.lower(F.substring(size.cast("string"), 1, 3)))
+    )
+    return F.concat(F.when(value.cast("string").startswith("-"), "-").otherwise(""), digits)
+
+
+def _whole_digits(size: Column) -> Column:
+    """Spell out a huge double, by doubling its leading bits in groups of decimal digits."""
+    base = 10**_GROUP_DIGITS
+    doublings = F.floor(F.log2(size)) - 54
+
+    def double(groups: Column, _: Column) -> Column:
+        carries = F.transform(F.slice(groups, 2, _GROUPS), lambda low: (2 * low >= base).cast("long"))
+        return F.zip_with(groups, carries, lambda own, carry: 2 * own % base + F.zeroifnull(carry))
+
+    leading = (size / F.pow(2, F.greatest(doublings, F.lit(0)))).cast("long")
+    start = F.array_append(F.array_repeat(F.lit(0).cast("long"), _GROUPS - 1), leading)
+    groups = F.aggregate(F.array_repeat(F.lit(0), doublings.cast("int")), start, double)
+    padded = F.transform(groups, lambda group: F.lpad(group.cast("string"), _GROUP_DIGITS, "0"))
+    return F.ltrim(F.array_join(padded, ""), F.lit("0"))
