@@ -62,7 +62,29 @@ def test_only_models_that_beat_both_rivals_are_promoted(spark):
     expected = expected.groupby(table.symbol).mean()
     actual = pd.DataFrame(rows_of(learning.model_promotion(spark, folder), "symbol"))
     pd.testing.assert_frame_equal(actual.set_index("symbol")[list(guesses)], expected)
-    assert list(actual.promote) == list(expected.idxmin(axis=1) == "new_loss")
+    assert list(actual.promote_for_forecasts) == list(expected.idxmin(axis=1) == "new_loss")
+
+    in_jobs = pd.DataFrame(run_sql(expected_sql("prediction_backfill"), folder)).set_index("seq")
+    cases = table[table.next_close > 0].assign(guess=in_jobs.predicted_price)
+    errors = (abs(cases.guess / cases.next_close - 1) * 100).groupby(cases.symbol).mean()
+    assert list(actual.current_error_pct) == pytest.approx(list(errors), nan_ok=True)
+    loses_in_jobs = actual.new_error_pct >= actual.current_error_pct
+    assert (loses_in_jobs & actual.promote_for_forecasts).any()
+    assert not (loses_in_jobs & actual.promote_for_jobs).any()
+
+
+def test_the_fit_sees_small_differences_and_not_the_size_of_blocks(spark, monkeypatch):
+    def weights(nudge):
+        middle = f"(id % 31 + 1) / 32 + {nudge} AS close_1"
+        examples = spark.range(400).selectExpr("'A' AS symbol", "0D AS close_2", middle, "id")
+        rest = "1D AS close", "1D AS span", "(id % 31) / 16 + id % 7 / 8 AS next_close"
+        return next_close.train_price_models(examples.selectExpr("*", *rest)).first().kernel
+
+    on_grid = weights(0)
+    assert weights(1 / 200) != pytest.approx(on_grid, abs=1e-6)
+    monkeypatch.setattr(next_close, "_BLOCK_EXAMPLES", 20)
+    monkeypatch.setattr(next_close, "_SUMS_AT_ONCE", 4)
+    assert weights(0) == pytest.approx(on_grid, abs=1e-9)
 
 
 def test_lstm_weights_do_not_depend_on_partitioning(spark, odd_folder, request, tmp_path):

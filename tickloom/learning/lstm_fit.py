@@ -1,38 +1,77 @@
-"""Fitting one small LSTM to a weighted table of sequences, by Levenberg-Marquardt."""
+"""Fitting one small LSTM by Levenberg-Marquardt, from sums that blocks of examples add up to."""
+
+from typing import NamedTuple
 
 import numpy as np
 
 from tickloom.functions.lstm import Lstm, Step, output, run_layer
 
-_ITERATIONS = 15
 # The pull of the weights towards 0, which keeps a symbol with few examples from fitting its noise.
-_PENALTY = 0.1
-
-
-def fit_lstm(sequences: np.ndarray, targets: np.ndarray, counts: np.ndarray, units: int) -> Lstm:
-    """Minimize the squared error, with each sequence (a column) counted ``counts`` times."""
-    ends = np.cumsum([4 * units, 4 * units**2, 4 * units, units, 1])
-
-    def assess(weights: np.ndarray) -> tuple[float, Lstm, list[Step], np.ndarray]:
-        model = Lstm(*np.split(weights, ends[:-1]))
-        steps = run_layer(model, sequences)
-        errors = output(model, steps) - targets
-        return counts @ errors**2 + _PENALTY * weights @ weights, model, steps, errors
-
-    weights = np.random.default_rng(0).normal(0, 0.4, ends[-1])
-    loss, model, steps, errors = assess(weights)
-    damping = 0.01 * counts.sum()
-    for _ in range(_ITERATIONS):
-        slopes = output_slopes(model, sequences, steps)
-        curvature = (slopes * counts) @ slopes.T + (_PENALTY + damping) * np.eye(len(weights))
-        gradient = slopes @ (counts * errors) + _PENALTY * weights
-        tried = weights - np.linalg.solve(curvature, gradient)
-        outcome = assess(tried)
-        if outcome[0] < loss:
-            weights, (loss, model, steps, errors), damping = tried, outcome, damping / 3
-        else:
-            damping *= 4
-    return model
+_PENALTY = 1.0
+# The loss has settled when a step gains less than this share of it, or none can gain the second.
+_SETTLED, _HOPELESS = 1e-3, 1e-9
+_EXAMPLES_AT_ONCE = 2048
+
+
+class Search(NamedTuple):
+    """The best ``weights`` so far with their ``sums``, and the ``trial`` whose sums are wanted."""
+
+    weights: np.ndarray
+    sums: np.ndarray
+    trial: np.ndarray
+    damping: float
+    settled: bool
+
+    @classmethod
+    def starting(cls, weights: np.ndarray, damping: float) -> "Search":
+        """Begin a search by trying ``weights`` themselves."""
+        return cls(weights, np.array([np.inf]), weights, damping, False)
+
+    def after(self, trial_sums: np.ndarray) -> "Search":
+        """Keep the trial if it is better, else damp more strongly, and choose the next one."""
+        loss = self.sums[-1] + _PENALTY * self.weights @ self.weights
+        tried = trial_sums[-1] + _PENALTY * self.trial @ self.trial
+        weights, sums, damping = self.weights, self.sums, self.damping * 8
+        if tried < loss:
+            weights, sums, damping = self.trial, trial_sums, self.damping / 3
+        products = sums.reshape(len(weights) + 1, -1)
+        gradient = products[-1, :-1] + _PENALTY * weights
+        curvature = products[:-1, :-1] + (_PENALTY + damping) * np.eye(len(weights))
+        step = np.linalg.solve(curvature, gradient)
+        promising = gradient @ step > _HOPELESS * min(loss, tried)
+        settled = 0 < loss - tried < _SETTLED * tried or not promising
+        return Search(weights, sums, weights - step, damping, bool(settled))
+
+
+def as_model(weights: np.ndarray, units: int) -> Lstm:
+    """Cut a flat list of weights into the model's parts."""
+    return Lstm(*np.split(weights, np.cumsum([4 * units, 4 * units**2, 4 * units, units])))
+
+
+def error_sums(
+    model: Lstm, sequences: np.ndarray, targets: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """Sum all products of slopes and errors, with each sequence (a column) counted ``counts`` times.
+
+    The flattened matrix holds the curvature, in its last row the gradient, and at the end the loss.
+    """
+    sums = 0.0
+    for first in range(0, len(targets), _EXAMPLES_AT_ONCE):
+        part = slice(first, first + _EXAMPLES_AT_ONCE)
+        steps = run_layer(model, sequences[:, part])
+        slopes = output_slopes(model, sequences[:, part], steps)
+        terms = np.vstack([slopes, output(model, steps) - targets[part]])
+        sums += (terms * counts[part]) @ terms.T
+    return sums.ravel()
+
+
+def fit_table(sequences: np.ndarray, targets: np.ndarray, counts: np.ndarray, units: int) -> Search:
+    """Search from random weights until the loss on one small table settles."""
+    weights = np.random.default_rng(0).normal(0, 0.4, 4 * units**2 + 9 * units + 1)
+    search = Search.starting(weights, 0.01 * counts.sum())
+    while not search.settled:
+        search = search.after(error_sums(as_model(search.trial, units), sequences, targets, counts))
+    return search
 
 
 def output_slopes(model: Lstm, sequences: np.ndarray, steps: list[Step]) -> np.ndarray:

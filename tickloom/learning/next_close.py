@@ -1,9 +1,9 @@
 """Training one next-close LSTM per symbol, in the form that ``PriceModels`` loads.
 
-Scaled to their own range, three closes always hold a 0, a 1 and one value in between. Rounded to a
-grid, a symbol's examples therefore fall into at most ``6 * _GRID`` patterns, however many there
-are. Under squared error, a pattern's count and mean target say all that its examples do. Spark sums
-up every training example in this way, and each model is fitted to its symbol's small table.
+Every model is fitted to all of its symbol's exact examples. They lie in blocks of bounded size; in
+each pass the executors sum loss, gradient and curvature per block, and one step is solved per symbol
+from the totals. Passes go on for the symbols whose loss has not settled. Everything is summed in a
+fixed order, so the weights do not depend on how the data is partitioned.
 """
 
 import numpy as np
@@ -11,77 +11,181 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.market import error_pct
+from tickloom.functions.numbers import is_finite
 from tickloom.learning.holdout import hold_out
-from tickloom.learning.lstm_fit import fit_lstm
+from tickloom.learning.lstm_fit import Search, as_model, error_sums, fit_table
+from tickloom.operators.blocks import BY_SYMBOL
 from tickloom.operators.models import Forecast, PriceModels
-from tickloom.operators.predictions import RECENT_CLOSES, neighbours
+from tickloom.operators.predictions import RECENT_CLOSES, SEQUENCE_LENGTH, model_inputs, neighbours
+from tickloom.operators.skew import lookup
 from tickloom.schemas import PRICE_MODELS
+from tickloom.session import pin, stored
 from tickloom.sources.tables import Table
 
-_GRID = 32
-# Targets are summed as whole numbers, so that the order of summing cannot change a model.
-_TARGET_STEPS = 2**12
 # A move counts as at most this many spans, so that spikes do not steer the fit.
 _LARGEST_MOVE = 2
+_BLOCK_EXAMPLES = 2**16
+# The sums of at most this many blocks meet in one group.
+_SUMS_AT_ONCE = 256
+# The starting point is fitted to inputs and targets in so many steps per span.
+_GRID, _TARGET_STEPS = 32, 2**12
+
+_SEARCHES = (
+    "symbol string, weights array<double>, sums array<double>, trial array<double>, "
+    "damping double, settled boolean"
+)
 
 
 def next_close_examples(ticks: DataFrame, min_examples: int = 200) -> DataFrame:
     """Make an example of every three closes that are not all equal, and the close after them."""
-    low = F.least(*RECENT_CLOSES)
-    ranged = neighbours(ticks).with_columns({"low": low, "span": F.greatest(*RECENT_CLOSES) - low})
-    complete = "close_2 IS NOT NULL AND next_close IS NOT NULL AND span > 0"
-    examples = ranged.where(complete, *RECENT_CLOSES, "next_close", "low", "span")
-    return hold_out(examples, min_examples)
+    span = F.greatest(*RECENT_CLOSES) - F.least(*RECENT_CLOSES)
+    complete = F.expr("close_2 IS NOT NULL AND next_close IS NOT NULL AND span > 0")
+    columns = *ticks.columns, *RECENT_CLOSES, "next_close", "span"
+    ranged = neighbours(ticks).with_columns({"span": span})
+    return hold_out(ranged.where(complete & is_finite("span"), *columns), min_examples)
 
 
 def train_price_models(examples: DataFrame, units: int = 4) -> DataFrame:
     """Return a ``PRICE_MODELS`` row for each symbol among the examples."""
-    move = f"greatest(least((next_close - close) / span, {_LARGEST_MOVE}), -{_LARGEST_MOVE})"
-    cells = [F.expr(f"int(rint(({name} - low) / span * {_GRID})) {name}") for name in RECENT_CLOSES]
-    patterns = examples.groupBy("symbol", *cells).agg(
-        F.count("*").alias("examples"),
-        F.expr(f"sum(bigint(rint({move} * {_TARGET_STEPS})))").alias("moves"),
+    low, span = F.least(*RECENT_CLOSES), F.col("span")
+    move = F.expr(f"greatest(least((next_close - close) / span, {_LARGEST_MOVE}), -{_LARGEST_MOVE})")
+    inputs = [((F.col(name) - low) / span).alias(name) for name in RECENT_CLOSES]
+    scaled = examples.groupBy("symbol", *inputs, ((F.col("close") - low) / span + move).alias("target"))
+    scaled = pin(scaled.count())
+    blocks, searches = pin(_blocks(scaled)), pin(_starting_points(scaled, units))
+    most_blocks = (blocks.agg(F.max("block")).first()[0] or 0) + 1
+    while not (unsettled := searches.where("NOT settled")).isEmpty():
+        trials = lookup(blocks, unsettled.select("symbol", "trial"), BY_SYMBOL)
+        advanced = _advance(unsettled.join(_trial_sums(trials, most_blocks, units), "symbol"))
+        searches = stored(advanced.unionByName(searches.where("settled")))
+    places = as_model(np.arange(1, 4 * units**2 + 9 * units + 2), units)._asdict()
+    parts = {name: F.slice("weights", int(at[0]), len(at)) for name, at in places.items()}
+    parts |= {"units": F.lit(units), "dense_bias": parts["dense_bias"][0]}
+    return searches.withColumns(parts).select("symbol", "units", *places)
+
+
+def _blocks(scaled: DataFrame) -> DataFrame:
+    """Gather each symbol's distinct examples, with their counts, into rows of bounded size."""
+    example = F.array(*RECENT_CLOSES, "target", F.col("count").cast("double"))
+    sizes = scaled.groupBy("symbol").agg(F.ceil(F.count("*") / _BLOCK_EXAMPLES).alias("blocks"))
+    return (
+        lookup(scaled, sizes, BY_SYMBOL)
+        .groupBy("symbol", F.pmod(F.xxhash64(example), "blocks").alias("block"))
+        .agg(F.flatten(F.sort_array(F.collect_list(example))).alias("examples"))
+    )
+
+
+def _starting_points(scaled: DataFrame, units: int) -> DataFrame:
+    """Fit each symbol to a coarse summary of its examples first, which saves most of the passes.
+
+    Scaled closes always hold a 0 and a 1, so on a grid they fall into at most ``6 * _GRID`` cells.
+    """
+    cells = [F.expr(f"int(rint({name} * {_GRID})) AS {name}") for name in RECENT_CLOSES]
+    summary = scaled.groupBy("symbol", *cells).agg(
+        F.sum("count").alias("count"),
+        F.expr(f"sum(count * bigint(rint(target * {_TARGET_STEPS})))").alias("targets"),
     )
 
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by([(name, "ascending") for name in RECENT_CLOSES])
         sequences = np.array([table[name].to_numpy() for name in RECENT_CLOSES]) / _GRID
-        counts = table["examples"].to_numpy()
-        targets = sequences[-1] + table["moves"].to_numpy() / counts / _TARGET_STEPS
-        model = fit_lstm(sequences, targets, counts, units)
-        weights = {name: [values] for name, values in model._asdict().items()}
-        shape = {"symbol": table["symbol"][:1], "units": pa.array([units], pa.int32())}
-        return pa.table({**shape, **weights, "dense_bias": model.dense_bias})
+        counts = table["count"].to_numpy()
+        rough = fit_table(sequences, table["targets"].to_numpy() / counts / _TARGET_STEPS, counts, units)
+        search = Search.starting(rough.weights, 0.01 * counts.sum())
+        return pa.table(_search_row(table["symbol"][0], search))
+
+    cores = scaled.sparkSession.sparkContext.defaultParallelism
+    return summary.repartition(cores, "symbol").groupBy("symbol").applyInArrow(fit, _SEARCHES)
+
+
+def _trial_sums(trials: DataFrame, most_blocks: int, units: int) -> DataFrame:
+    """Return each symbol's ``trial_sums``, added up over its blocks in a tree."""
 
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    return patterns.repartition(cores, "symbol").groupBy("symbol").applyInArrow(fit, PRICE_MODELS)
+    def per_block(batches):
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            *inputs, targets, counts = row["examples"].values.to_numpy().reshape(-1, 5).T
+            model = as_model(row["trial"].values.to_numpy(), units)
+            sums = error_sums(model, np.array(inputs), targets, counts)
+            yield pa.record_batch({"symbol": [row["symbol"]], "block": [row["block"]], "trial_sums": [sums]})
 
+    sums = trials.mapInArrow(per_block, "symbol string, block bigint, trial_sums array<double>")
+    while most_blocks > 1:
+        most_blocks = -(-most_blocks // _SUMS_AT_ONCE)
+        groups = sums.groupBy("symbol", F.expr(f"block DIV {_SUMS_AT_ONCE} AS group")).agg(
+            F.expr("sort_array(collect_list(struct(block, trial_sums))).trial_sums AS parts")
+        )
+        total = "aggregate(slice(parts, 2, size(parts)), parts[0], (a, b) -> zip_with(a, b, (x, y) -> x + y))"
+        sums = groups.selectExpr("symbol", "group AS block", f"{total} AS trial_sums")
+    return sums.drop("block")
 
-def evaluate_price_models(ticks: DataFrame, models_path: str, units: int = 4) -> DataFrame:
+
+def _advance(searches: DataFrame) -> DataFrame:
+    def step(batches):
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            arrays = (row[name].values.to_numpy() for name in ("weights", "sums", "trial"))
+            search = Search(*arrays, row["damping"].as_py(), settled=False)
+            yield _search_row(row["symbol"], search.after(row["trial_sums"].values.to_numpy()))
+
+    return searches.mapInArrow(step, _SEARCHES)
+
+
+def _search_row(symbol: pa.Scalar, search: Search) -> pa.RecordBatch:
+    return pa.record_batch([[value] for value in (symbol, *search)], ["symbol", *Search._fields])
+
+
+def evaluate_price_models(
+    ticks: DataFrame, models_path: str, units: int = 4, *also: Forecast
+) -> DataFrame:
     """Train on each symbol's earlier examples, save the models, and score its later examples."""
     examples = next_close_examples(ticks)
     table = Table(ticks.sparkSession, models_path, PRICE_MODELS)
     saved = PriceModels(table.replace(train_price_models(examples.where("training"), units)))
     forecast = Forecast(RECENT_CLOSES, ["predicted_close"])
-    return saved.forecast(examples.where("NOT training"), forecast)
+    return saved.forecast(examples.where("NOT training"), forecast, *also)
 
 
 def held_out_loss(guess: str) -> Column:
-    """Return the mean squared error of a guess at the next close, in spans and capped."""
-    return F.expr(f"avg(pow(least(abs({guess} - next_close) / span, {_LARGEST_MOVE}), 2))")
-
+    """Return the mean squared error of the guesses at the next close, in spans and capped."""
+    error = F.abs(F.col(guess) - F.col("next_close")) / F.col("span")
+    return F.avg(F.when(error > _LARGEST_MOVE, _LARGEST_MOVE).otherwise(error) ** 2)
+
+
+def compare_models(
+    ticks: DataFrame,
+    current: PriceModels,
+    models_path: str,
+    units: int = 4,
+    sequence_length: int = SEQUENCE_LENGTH,
+) -> DataFrame:
+    """Train new models, and say for each of their two uses whether to put them in place.
+
+    A forecast gives a model the last three closes, as it was trained; the ``_loss`` columns judge
+    that. The prediction jobs give it the prices of a single tick; the ``_error_pct`` columns judge
+    that, on the ticks that have them. Both are measured against the next close on held-out ticks. A
+    model is promoted for a use only if it beats the current one and the last close in that use.
+    """
+    prices = model_inputs(sequence_length)
+    scored = current.forecast(
+        evaluate_price_models(ticks, models_path, units, Forecast(prices, ["new_price"])),
+        Forecast(RECENT_CLOSES, ["current_close"]),
+        Forecast(prices, ["current_price"]),
+    )
 
-def compare_models(scored: DataFrame, current: PriceModels) -> DataFrame:
-    """Compare each newly trained model with the one in use, and with guessing the last close.
+    def job_error(guess: str) -> Column:
+        judged = F.expr("new_price IS NOT NULL AND next_close > 0")
+        return F.avg(F.when(judged, error_pct("next_close", guess)))
 
-    ``scored`` comes from ``evaluate_price_models``. ``promote`` marks the new models that beat
-    both.
-    """
-    rows = current.forecast(scored, Forecast(RECENT_CLOSES, ["current_close"]))
-    losses = rows.groupBy("symbol").agg(
+    return scored.groupBy("symbol").agg(
         F.count("*").alias("examples"),
         held_out_loss("predicted_close").alias("new_loss"),
-        F.when(F.count("current_close") > 0, held_out_loss("current_close")).alias("current_loss"),
+        held_out_loss("current_close").alias("current_loss"),
         held_out_loss("close").alias("naive_loss"),
+        job_error("new_price").alias("new_error_pct"),
+        job_error("current_price").alias("current_error_pct"),
+        job_error("close").alias("naive_error_pct"),
+    ).selectExpr(
+        "*",
+        "new_loss < least(current_loss, naive_loss) AS promote_for_forecasts",
+        "(new_error_pct < least(current_error_pct, naive_error_pct)) IS TRUE AS promote_for_jobs",
     )
-    return losses.withColumn("promote", F.expr("new_loss < least(current_loss, naive_loss)"))

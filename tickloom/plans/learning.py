@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.learning import direction, linear, next_close, regimes
 from tickloom.operators.models import PriceModels
+from tickloom.operators.predictions import model_inputs
 from tickloom.operators.ticks import positive_ticks, series_ticks
 from tickloom.session import new_folder
 from tickloom.sources.inputs import Inputs
@@ -17,11 +18,11 @@ def lstm_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which newly trained models beat the saved ones and the last close on held-out ticks."""
+    """Which newly trained models to use for forecasts, and which for the prediction jobs."""
     inputs = Inputs(spark, data_dir)
-    ticks = series_ticks(inputs.table("ticks"))
-    scored = next_close.evaluate_price_models(ticks, new_folder(spark, "price-models"))
-    return next_close.compare_models(scored, PriceModels(inputs.table("price_models")))
+    ticks = series_ticks(inputs.table("ticks"), "close", *model_inputs())
+    current = PriceModels(inputs.table("price_models"))
+    return next_close.compare_models(ticks, current, new_folder(spark, "price-models"))
 
 
 def linear_forecast_fit(spark: SparkSession, data_dir: str) -> DataFrame:

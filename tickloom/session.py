@@ -67,6 +67,17 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``pin``, but as a compressed table whose readers skip the columns they do not need.
+
+    It also starts afresh with its true size, where the estimates of joins would grow from pass to
+    pass of a loop until planning stalls.
+    """
+    path = new_folder(rows.sparkSession, "stored")
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for several actions. Lost partitions are recomputed from their lineage."""
