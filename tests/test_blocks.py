@@ -66,12 +66,21 @@ def test_borrowed_rows_are_numbered_once(rows, as_if_large):
 def test_no_block_is_large(spark, seq, seconds):
     ticks = spark.range(90_000).selectExpr(f"{seq} AS seq", f"timestamp_seconds({seconds}) AS ts")
     with settings(spark, {MAX_SERIES_ROWS: 10_000}):
-        sizes = split(ticks, keys=(), before=26).rows.groupBy(BLOCK).count()
+        sizes = split(ticks, keys=(), before=26).distinct().rows.groupBy(BLOCK).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
     assert largest < 4_000
     assert total < 90_000 * 1.1
 
 
+@pytest.mark.parametrize("longest", [1_000, 100_000])
+def test_copies_stay_until_they_are_dropped_at_every_size(spark, longest):
+    ticks = spark.range(9_000).selectExpr("if(id % 3 = 0, 5, id) AS seq", "timestamp(seq) AS ts")
+    with settings(spark, {MAX_SERIES_ROWS: longest}):
+        blocks = split(ticks, keys=(), before=2)
+    assert (blocks.own_rows().count(), blocks.distinct().own_rows().count()) == (9_000, 6_000)
+    assert not blocks.cuts or blocks.cuts.thinned.count() < 7_000
+
+
 def test_the_blocks_of_a_series_are_shared_evenly_among_the_tasks(spark):
     ticks = spark.range(400_000).selectExpr("id AS seq", "timestamp_seconds(id) AS ts")
     placed = split(ticks, keys=()).with_columns({"task": F.spark_partition_id()}).rows

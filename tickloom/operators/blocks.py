@@ -76,10 +76,17 @@ class Blocks:
         """Remove columns."""
         return replace(self, rows=self.rows.drop(*columns))
 
-    def distinct(self) -> "Blocks":
-        """Keep one of each set of copies. They lie side by side, so this needs no extra shuffle."""
+    def distinct(self, columns: Mapping[str, Column] | None = None) -> "Blocks":
+        """Keep the first of each set of copies, and add ``columns`` to it in the same pass.
+
+        Copies lie side by side, so this needs no extra shuffle. Call it straight after ``split``:
+        copies that are numerous enough to overfill a block are then dropped on the way there.
+        """
+        blocks = self
+        if self.cuts and self.rows is self.cuts.rows:
+            blocks = replace(self, rows=self.cuts.thinned)
         first_copy = F.rank().over(self.window) == F.row_number().over(self.window)
-        marked = self.with_columns({"_first_copy": first_copy})
+        marked = blocks.with_columns({**(columns or {}), "_first_copy": first_copy})
         return replace(marked, rows=marked.rows.where("_first_copy").drop("_first_copy"))
 
     def wanting(self, condition: Column) -> "Blocks":
@@ -187,7 +194,7 @@ def split(
 
     Each row sees at least ``before`` earlier and ``after`` later distinct rows of its series, and
     a series' first ``before`` rows lie in its first block only. ``keys`` may be empty. Rows that
-    tie in keys and order must be copies, for ``Blocks.distinct`` to drop.
+    tie in keys and order must be copies. All of them stay until ``Blocks.distinct`` drops them.
 
     The key and order columns are scanned ahead of the main pass, so pin input that is expensive.
     """
@@ -206,7 +213,8 @@ def split(
     cuts = cut_series(rows, keys, order, before, after, total, math.ceil(limit / 4))
     # A series' blocks are dealt out to the tasks in turn; hashing would pile some of them up.
     task = F.pmod(F.hash(*keys) + F.col(BLOCK), tasks).cast("int")
-    return replace(blocks, rows=cuts.rows.withColumn(_TASK, task), cuts=cuts, tasks=tasks)
+    rows, thinned = (some.withColumn(_TASK, task) for some in (cuts.rows, cuts.thinned))
+    return replace(blocks, rows=rows, cuts=replace(cuts, rows=rows, thinned=thinned), tasks=tasks)
 
 
 def _keyed(

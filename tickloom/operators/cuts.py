@@ -39,9 +39,13 @@ class _Spacing:
 
 @dataclass(frozen=True)
 class Cuts:
-    """Rows that have their ``BLOCK``, ``OWN`` and ``COUNTED``, and are not shuffled yet."""
+    """Rows that have their ``BLOCK``, ``OWN`` and ``COUNTED``, and are not shuffled yet.
+
+    ``rows`` has every copy of a row. ``thinned`` may lack some, and serves only to drop them all.
+    """
 
     rows: DataFrame
+    thinned: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     usual_overlap: int
@@ -83,10 +87,14 @@ def cut_series(
         spacing = replace(spacing, stride=2 * spacing.stride)
 
     boundaries = found.where(sizes > 0).drop("_crowded")
-    joined = broadcast_lookup(rows.distinct() if crowded else rows, boundaries, keys)
-    placed = _place(_count_passed(joined, order, in_one_series), before > 0, after > 0)
-    placed = placed.select(*rows.columns, BLOCK, OWN, COUNTED)
-    return Cuts(placed, keys, order, usual_overlap=before * spacing.stride)
+
+    def placed(some: DataFrame) -> DataFrame:
+        counted = _count_passed(broadcast_lookup(some, boundaries, keys), order, in_one_series)
+        return _place(counted, before > 0, after > 0).select(*rows.columns, BLOCK, OWN, COUNTED)
+
+    every_row = placed(rows)
+    thinned = placed(rows.distinct()) if crowded else every_row
+    return Cuts(every_row, thinned, keys, order, usual_overlap=before * spacing.stride)
 
 
 def broadcast_lookup(rows: DataFrame, per_cut: DataFrame, on: Sequence[str]) -> DataFrame:

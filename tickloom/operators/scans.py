@@ -65,13 +65,13 @@ def scan(
     With ``resumed``, a series may begin with rows of an earlier run. These bring their
     ``tick_number`` and averages, which are null on the new rows and are continued there.
     """
-    blocks = blocks.with_columns(
+    blocks = blocks.distinct(
         {
             ROW: F.dense_rank().over(blocks.window),
             "_change": F.col(value) - F.lag(value).over(blocks.window),
             "_first_number": F.first("tick_number").over(blocks.window) if resumed else F.lit(1),
         }
-    ).distinct()
+    )
     blocks = _with_impulses(blocks, value, averages, resumed)
     if blocks.cuts and (numbered or resumed or _needs_carry(blocks, averages, frames)):
         blocks = _with_carries(blocks, averages)
