@@ -36,6 +36,8 @@ _NEAR_ZERO = ("_pct", "_rmse", "correlation", "intercept", "weight_1", "weight_2
 
 def data_folder(scale: str) -> str:
     """Return the folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample tables", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -66,7 +66,7 @@ def topic_audit(messages: DataFrame) -> DataFrame:
 
 def feed_gaps(ticks: DataFrame, longer_than: float = MINUTE) -> DataFrame:
     """List the pauses of more than ``longer_than`` seconds, with the closes on either side."""
-    blocks = split(ticks, before=1)
+    blocks = split(ticks, before=1).distinct()
     previous = {
         "gap_start": F.lag("ts").over(blocks.window),
         "close_before": F.lag("close").over(blocks.window),
@@ -99,3 +99,34 @@ def archive_quality(ticks: DataFrame) -> DataFrame:
         F.expr("sum(count - 1)").alias("copies"),
         *(F.count_if(name).alias(name) for name in checks),
     )
+
+
+def price_spikes(
+    ticks: DataFrame, min_jump: float = 0.003, drifts: float = 4, within_seconds: float = MINUTE
+) -> DataFrame:
+    """Find single ticks that jump away from both their neighbours, which lie close in time.
+
+    The jump is the distance to the nearer neighbour. It must exceed ``min_jump`` as a share of the
+    close before, and ``drifts`` times the distance between the neighbours, by more than rounding
+    could explain. A lasting step, or a close that is held for two ticks, is thus no spike.
+    """
+    blocks = split(ticks, before=1, after=1).distinct()
+    neighbours = {
+        f"{name}_{side}": neighbour(name).over(blocks.window)
+        for name in ("close", "ts")
+        for side, neighbour in (("before", F.lag), ("after", F.lead))
+    }
+    close, before, after = F.col("close"), F.col("close_before"), F.col("close_after")
+    pause = F.greatest(seconds_between("ts_before", "ts"), seconds_between("ts", "ts_after"))
+    jump = F.least(F.abs(close - before), F.abs(close - after))
+    allowed = F.greatest(min_jump * before, drifts * F.abs(after - before))
+    judged = blocks.with_columns(neighbours).own_rows()
+    return judged.where(
+        (pause <= within_seconds) & (before > 0) & (after > 0) & (jump - allowed > 1e-9 * before)
+    ).select(
+        *ticks.columns,
+        before,
+        after,
+        (jump / before * 100).alias("jump_pct"),
+        F.when(close > before, "up").otherwise("down").alias("direction"),
+    )

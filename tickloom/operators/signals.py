@@ -84,15 +84,19 @@ def macd_crossovers(ticks: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> Dat
 def crossover_trades(crossings: DataFrame, fee_pct: float = 0.1) -> DataFrame:
     """Sum up per symbol the trades that buy at a bullish crossing and sell at the next crossing.
 
-    ``wins`` counts the trades that still gain after ``fee_pct`` is paid on both buying and selling.
+    Trades fill at the crossing's close, which must be positive, and one that is still open does not
+    count. Every return is net of ``fee_pct`` on both buying and selling. ``total_return_pct`` is what
+    a stake gains that goes into each trade in turn.
     """
     blocks = split(pin(crossings.select("seq", "symbol", "ts", "close", "direction")), after=1)
     sale = {f"sale_{name}": F.lead(name).over(blocks.window) for name in ("close", "ts")}
     trades = blocks.with_columns(sale).own_rows().where("direction = 'bullish'").dropna()
-    gain_pct = percent_change("close", "sale_close")
+    growth = F.col("sale_close") / F.col("close") * (1 - fee_pct / 100) ** 2
+    gain_pct = (growth - 1) * 100
     return trades.groupBy("symbol").agg(
         F.count("*").alias("trades"),
-        F.count_if(gain_pct > 2 * fee_pct).alias("wins"),
+        F.count_if(gain_pct > 0).alias("wins"),
+        (F.expm1(F.sum(F.log(growth))) * 100).alias("total_return_pct"),
         F.avg(gain_pct).alias("mean_return_pct"),
         F.min(gain_pct).alias("worst_return_pct"),
         F.avg(seconds_between("ts", "sale_ts")).alias("mean_held_seconds"),

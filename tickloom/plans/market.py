@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import candles, comovement, market, quality
+from tickloom.operators import candles, comovement, market, quality, risk
 from tickloom.operators.ticks import positive_ticks, series_ticks
 from tickloom.sources.inputs import Inputs
 
@@ -66,3 +66,13 @@ def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups that form when each symbol is linked to its most correlated partner."""
     return comovement.comovement_groups(positive_ticks(_ticks(spark, data_dir)))
+
+
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single ticks that jump away and straight back, and so distort the indicators after them."""
+    return quality.price_spikes(series_ticks(_ticks(spark, data_dir)))
+
+
+def daily_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each symbol's price swung on each day, and its deepest fall from an earlier peak."""
+    return risk.daily_volatility(positive_ticks(_ticks(spark, data_dir)))

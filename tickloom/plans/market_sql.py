@@ -110,3 +110,30 @@ reach AS (
     UNION SELECT symbol, there FROM reach JOIN links ON here = member)
 SELECT symbol, partner, min(member) AS group_symbol, count(*) AS group_size
 FROM reach LEFT JOIN partners USING (symbol) GROUP BY ALL"""
+
+PRICE_SPIKES = f"""
+SELECT seq, symbol, ts, close, close_before, close_after, jump / close_before * 100 AS jump_pct,
+    if(close > close_before, 'up', 'down') AS direction
+FROM (
+    SELECT *, lag(close) OVER series AS close_before, lead(close) OVER series AS close_after,
+        least(abs(close - close_before), abs(close - close_after)) AS jump
+    FROM {CLOSES} WINDOW series AS (PARTITION BY symbol ORDER BY ts, seq)
+    QUALIFY epoch_us(ts) - lag(epoch_us(ts)) OVER series <= 60000000
+        AND lead(epoch_us(ts)) OVER series - epoch_us(ts) <= 60000000)
+WHERE close_before > 0 AND close_after > 0 AND jump - 0.003 * close_before > 1e-9 * close_before
+    AND jump - 4 * abs(close_after - close_before) > 1e-9 * close_before"""
+
+DAILY_VOLATILITY = f"""
+WITH minutes AS (
+    SELECT symbol, day, epoch_us({floored("'minute'")}) AS minute,
+        last(close ORDER BY ts, seq) AS close, max((peak - close) / peak * 100) AS drawdown
+    FROM (
+        SELECT *, max(close) OVER (PARTITION BY symbol, day ORDER BY ts, seq) AS peak
+        FROM (SELECT *, {day()} AS day FROM {POSITIVE_CLOSES}))
+    GROUP BY ALL)
+SELECT now.symbol, now.day, count(past.close) AS minutes,
+    stddev_samp(100 * ln(now.close / past.close)) AS volatility_pct,
+    max(now.drawdown) AS max_drawdown_pct
+FROM minutes now LEFT JOIN minutes past
+    ON past.symbol = now.symbol AND past.day = now.day AND past.minute = now.minute - 60000000
+GROUP BY ALL"""

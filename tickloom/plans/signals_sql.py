@@ -34,10 +34,11 @@ QUALIFY direction != lag(direction) OVER ({_SERIES})"""
 MACD_CROSSOVERS = _crossings(CLOSES)
 
 MACD_BACKTEST = f"""
-SELECT symbol, count(*) AS trades, count(*) FILTER (gain > 0.2) AS wins,
+SELECT symbol, count(*) AS trades, count(*) FILTER (gain > 0) AS wins,
+    (product(1 + gain / 100) - 1) * 100 AS total_return_pct,
     avg(gain) AS mean_return_pct, min(gain) AS worst_return_pct, avg(held) AS mean_held_seconds
 FROM (
-    SELECT symbol, (close - lag(close) OVER series) / lag(close) OVER series * 100 AS gain,
+    SELECT symbol, (0.999 * close / (lag(close) OVER series / 0.999) - 1) * 100 AS gain,
         (epoch_us(ts) - lag(epoch_us(ts)) OVER series) / 1e6 AS held
     FROM ({_crossings(POSITIVE_CLOSES)}) WINDOW series AS ({_SERIES})
     QUALIFY direction = 'bearish' AND gain IS NOT NULL)
