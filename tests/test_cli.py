@@ -27,7 +27,8 @@ def table(spark, tmp_path):
     [
         (f"follow-topic quotes {TOPIC} --once --files-per-batch 1 --output", "quotes"),
         (f"follow-posts trend {POSTS} --once --output", "trend"),
-        (f"system {RESPONSES} {MODELS} --once --output", "store/predictions/records"),
+        (f"system {RESPONSES} {MODELS} --once --output", "store/charts"),
+        (f"rekey {TOPIC} --to {{out}}/topic --partitions 3 --once --checkpoint", "sent"),
         ("dashboard --snapshots {data}/store_snapshots.parquet --output", ""),
         (f"backfill-predictions {TICKS} {MODELS} --output", ""),
         (f"extend-history {TICKS} --day 2024-03-09 --output", "indicators"),
@@ -47,10 +48,22 @@ def test_window_sizes_reach_the_indicators(run, table):
     assert table("indicators").select("macd").distinct().collect() == [(0,)]
 
 
+def test_the_sequence_length_reaches_the_backfill(run, table):
+    run(f"backfill-predictions {TICKS} {MODELS} --output {{out}} --sequence-length 5")
+    assert table("").where("open IS NULL AND predicted_price IS NOT NULL").isEmpty()
+
+
+def test_the_live_dashboard_is_shown_for_a_symbol(run, capsys):
+    run(f"live-dashboard {POSTS} --output {{out}} --once")
+    run("show-dashboard --store {out} --symbol ETHUSDT")
+    shown = capsys.readouterr().out
+    assert "Lowest Price: $" in shown and "BTCUSDT" not in shown
+
+
 def test_from_responses_to_repaired_indicators(run, table, capsys):
     run(f"publish {RESPONSES} --topic {{out}}/topic --checkpoint {{out}}/publisher --once")
     run("indicators --topic {out}/topic --output {out}/live --once")
-    run("repair --table {out}/live/records")
+    run("repair --output {out}/live")
     run("compact --table {out}/live/records")
     assert table("live/records").where("late AND bb_mid IS NOT NULL").count() > 0
     assert "/live/records/write=" in capsys.readouterr().out

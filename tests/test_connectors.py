@@ -3,12 +3,16 @@
 import json
 import threading
 import time
+from collections import defaultdict
+from functools import partial
 from unittest import mock
 
 import pytest
 
-from tests.support import at, frame, rows_of
+from tests.support import at, failing_commit, frame, rows_of
+from tickloom.jobs.archive import republish
 from tickloom.operators.messages import decode_messages
+from tickloom.operators.quality import fetch_health
 from tickloom.operators.records import record_bodies
 from tickloom.plans.results import result_union
 from tickloom.schemas import INDICATOR_RECORD_FIELDS, PREDICTION_RECORD_FIELDS, TICK_MESSAGES
@@ -21,7 +25,16 @@ from tickloom.sources.http import (
     fetch_quotes,
     post_records,
 )
-from tickloom.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
+from tickloom.sources.inputs import Inputs
+from tickloom.sources.topics import (
+    FolderTopic,
+    KafkaTopic,
+    from_kafka,
+    in_sending_order,
+    open_topic,
+    to_kafka,
+)
+from tickloom.streaming.consumers import IndicatorJob
 from tickloom.streaming.producer import Poller
 
 URL = "https://feed.invalid/quote"
@@ -82,8 +95,8 @@ def test_each_record_is_posted_once_with_the_fields_of_its_kind(spark, odd_folde
 
 
 def test_the_poller_publishes_until_it_is_stopped(spark, symbols, feed, tmp_path):
-    topic = FolderTopic(str(tmp_path))
-    poller = Poller(symbols, feed, topic, pause_seconds=0.05)
+    topic = FolderTopic(f"{tmp_path}/topic")
+    poller = Poller(symbols, feed, topic, f"{tmp_path}/log", pause_seconds=0.05)
     polling = threading.Thread(target=poller.run)
     polling.start()
     while polling.is_alive() and poller.counts["polls"] < 2:
@@ -97,6 +110,46 @@ def test_the_poller_publishes_until_it_is_stopped(spark, symbols, feed, tmp_path
     assert counted == [("A", 2.5, polls), ("₮ ", 2.5, polls)]
 
 
+def test_polled_messages_have_rising_offsets_across_stops(spark, symbols, tmp_path):
+    topic, now = FolderTopic(f"{tmp_path}/topic"), at(0)
+
+    def one_symbol_and_clock(request):
+        return Response(200, json.dumps({"symbol": "A", "lastPrice": request.context["place"]}), now)
+
+    def poller():
+        feed = Endpoint(URL, one_symbol_and_clock)
+        return Poller(symbols, feed, topic, f"{tmp_path}/log", pause_seconds=0)
+
+    interrupted = poller()
+    with failing_commit(interrupted.log):
+        interrupted.poll()
+    with mock.patch.object(FolderTopic, "publish_batch", side_effect=OSError), pytest.raises(OSError):
+        interrupted.poll()
+    poller().run(1)
+    poller().run(1)
+    job = IndicatorJob(spark, f"{tmp_path}/job").drain(topic.stream(spark))
+    records = rows_of(job.records.read(), "seq")
+    assert [row["close"] for row in records] == [1, 2, 3, 4] * 3
+    assert len({row["seq"] for row in records}) == 12
+    assert fetch_health(poller().log.read()).select("good").collect() == [(3,)] * 4
+
+
+@pytest.mark.parametrize("key", ["crypto", None])
+def test_a_broker_gets_the_archive_in_order_of_arrival(spark, odd_folder, monkeypatch, key):
+    ticks, arrived, sends = Inputs(spark, odd_folder).table("ticks"), defaultdict(list), []
+
+    def receive(messages):
+        sends.append(messages.selectExpr("msg_key", "seq", "spark_partition_id() AS task").collect())
+        for message in sorted(sends[-1], key=lambda message: -message.task):
+            arrived[message.msg_key].append(message.seq)
+
+    in_ranges = partial(in_sending_order, range_messages=300)
+    monkeypatch.setattr("tickloom.jobs.archive.in_sending_order", in_ranges)
+    republish(ticks, mock.Mock(publish=receive), key)
+    assert all(numbers == sorted(set(numbers)) for numbers in arrived.values())
+    assert sum(map(len, sends)) == ticks.distinct().count() > 2 * max(map(len, sends))
+
+
 def test_the_network_transport_gets_and_posts_over_one_session():
     with mock.patch("requests.Session") as sessions:
         session, transport = sessions.return_value, HttpTransport(timeout_seconds=3)

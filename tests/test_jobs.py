@@ -15,6 +15,7 @@ from tickloom.operators.indicators import Windows, technical_indicators
 from tickloom.operators.models import PriceModels
 from tickloom.operators.records import result_records
 from tickloom.operators.ticks import series_ticks
+from tickloom.plans.indicators import indicator_daily_increment
 from tickloom.sources.inputs import Inputs
 from tickloom.sources.tables import Table
 from tickloom.streaming.consumers import IndicatorJob
@@ -39,7 +40,7 @@ def test_indicator_backfill_twice(inputs, expected, distinct_ticks, tmp_path):
     for _ in range(2):
         backfill = backfill_indicators(inputs.table("ticks"), str(tmp_path))
     stored = Table(inputs.spark, f"{tmp_path}/indicators").read()
-    assert_same_rows(stored, expected("indicator_backfill"))
+    assert_same_rows(stored.drop("day"), expected("indicator_backfill"))
     assert 0 < backfill.left_out == distinct_ticks - stored.count()
 
 
@@ -61,7 +62,7 @@ def test_prediction_backfill_twice(inputs, expected, distinct_ticks, tmp_path):
     for _ in range(2):
         backfill = backfill_predictions(inputs.table("ticks"), models, str(tmp_path))
     stored = Table(inputs.spark, str(tmp_path)).read()
-    assert_same_rows(stored, expected("prediction_backfill"))
+    assert_same_rows(stored.drop("day"), expected("prediction_backfill"))
     assert 0 < backfill.left_out == distinct_ticks - stored.count()
 
 
@@ -139,3 +140,20 @@ def test_a_dump_is_loaded_and_its_bad_lines_are_kept(spark, tmp_path):
     loaded = sorted(load_report(ticks).select("day", "ticks", "incomplete").collect())
     assert loaded == [(date(1970, 1, 1), 2, 2), (date(1970, 1, 2), 1, 1)]
     assert [row["line"] for row in rows_of(quarantine.read(), "line")] == sorted(bad)
+
+
+def test_a_dump_replaces_only_the_rows_of_its_own_files(spark, tmp_path):
+    line = '{"symbol": "A", "close": %d, "timestamp": %d}\nbroken %d'
+    for name, close, seconds in [("a", 1, 0), ("b", 2, 0), ("c", 3, 200_000), ("a", 4, 100_000)]:
+        (tmp_path / name).write_text(line % (close, seconds, close))
+        ticks, quarantine = load_dump(spark, str(tmp_path / name), str(tmp_path / "tables"))
+    assert [row["close"] for row in rows_of(ticks.read(), "close")] == [2, 3, 4]
+    assert [row["line"][-1:] for row in rows_of(quarantine.read(), "line")] == [b"2", b"3", b"4"]
+
+
+def test_the_new_day_may_lie_in_the_year_56157(spark, tmp_path):
+    ts = "timestamp_seconds(1710000000 * if(id = 2, 1000L, 1L)) AS ts"
+    ticks = spark.range(3).selectExpr("id AS seq", "'A' AS symbol", ts, "double(id) AS close")
+    ticks.write.parquet(f"{tmp_path}/ticks.parquet")
+    added = indicator_daily_increment(spark, str(tmp_path))
+    assert added.select("seq", "tick_number", "bb_mid").collect() == [(2, 3, 1)]

@@ -3,6 +3,8 @@
 import itertools
 import json
 import uuid
+import zlib
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from operator import attrgetter
@@ -21,8 +23,8 @@ from tests.support import (
     rows_of,
     run_sql,
 )
-from tickloom.jobs.repair import repair_late_ticks
 from tickloom.operators.models import PriceModels
+from tickloom.operators.records import enriched_results, reconcile
 from tickloom.plans.shared_sql import (
     CLOSES,
     DECODED,
@@ -37,7 +39,8 @@ from tickloom.sources.inputs import TABLE_SCHEMAS, Inputs
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import posts, views
 from tickloom.streaming.consumers import IndicatorJob, PredictionJob, RsiAlerts
-from tickloom.streaming.producer import Publisher
+from tickloom.streaming.dashboard import LiveDashboard
+from tickloom.streaming.producer import Poller, Publisher, Rekeyer
 from tickloom.streaming.system import MarketSystem
 
 
@@ -90,6 +93,8 @@ def resumed(spark, odd_tables, odd_folder, models, tmp_path_factory):
         "indicators, records": ("tick_messages", IndicatorJob, "records"),
         "indicators, tails": ("tick_messages", IndicatorJob, "tails"),
         "system": ("ticker_responses", partial(MarketSystem, models=models), "indicators.tails"),
+        "dashboard": ("result_posts", LiveDashboard, "cards"),
+        "rekeyer": ("tick_messages", lambda _, at: Rekeyer(spark, at, FolderTopic(f"{at}/to")), "sent"),
         "alerts": ("tick_messages", RsiAlerts, "tails"),
         "metrics": ("tick_messages", views.LiveMetrics, "metrics"),
         "quotes": ("tick_messages", views.LatestQuotes, "quotes"),
@@ -169,12 +174,17 @@ def test_warm_start_applies_the_archive_once(spark, replay):
 
 def test_repairs_between_runs_of_the_indicator_job(spark, replay):
     for stream in replay.arrivals("tick_messages", shares=[0.5]):
-        records = IndicatorJob(spark, replay.output).drain(stream).records
-        repair_late_ticks(records)
-    files = records.read().inputFiles()
-    repair_late_ticks(records)
-    assert records.read().inputFiles() == files
-    replay.check(records.read().withColumnRenamed("late", "was_late"), "indicator_late_repair")
+        job = IndicatorJob(spark, replay.output).drain(stream)
+        live_rsi = job.records.read().selectExpr("seq", "if(repaired, live_rsi, rsi) AS live_rsi")
+        job.repair()
+    files = job.records.read().inputFiles()
+    job.repair()
+    assert job.records.read().inputFiles() == files
+    assert_same_rows(job.records.read().select("seq", "live_rsi"), live_rsi)
+    statement = f"SELECT * EXCLUDE (live_rsi) FROM ({expected_sql('indicator_late_repair')})"
+    expected = run_sql(statement, replay.folder)
+    repaired = job.records.read().withColumnRenamed("late", "was_late")
+    assert_same_rows(repaired.select(*expected[0]), expected)
 
 
 def test_repairs_of_a_warm_started_job_reach_back_into_the_archive(spark, replay):
@@ -183,8 +193,8 @@ def test_repairs_of_a_warm_started_job_reach_back_into_the_archive(spark, replay
         job = IndicatorJob(spark, replay.output)
         job.warm_up(archive)
         with pytest.raises(ValueError, match="continue an archive"):
-            repair_late_ticks(job.drain(stream).records)
-        repair_late_ticks(job.records, archive=archive)
+            job.drain(stream).repair()
+        job.repair(archive)
     both = f"""(
         SELECT *, 0 AS sent FROM {CLOSES}
         UNION ALL BY NAME SELECT *, 1 AS sent FROM {TOPIC_TICKS})"""
@@ -212,12 +222,60 @@ def test_prediction_job_counts_what_it_drops(spark, replay, models):
 def test_whole_system(replay, resumed):
     system = resumed("system")
     replay.check(system.dashboard(), "feed_to_dashboard")
-    assert dict(system.records().groupBy("kind").count().collect()) == {
+    assert dict(system.store.records.read().groupBy("job").count().collect()) == {
         "indicator": system.indicators.records.read().count(),
         "prediction": system.predictions.records.read().count(),
     }
 
 
+def test_the_reports_run_on_the_systems_store(resumed, models):
+    records = resumed("system").store.records.read()
+    assert enriched_results(records).where("predicted_price IS NOT NULL").count() > 0
+    seconds = reconcile(records, models.table).selectExpr("sum(both_seconds)", "sum(prediction_only_seconds)")
+    both, prediction_only = seconds.first()
+    assert both > 0 == prediction_only
+
+
+def test_the_system_behind_a_poller_refreshes_the_dashboard(spark, models, tmp_path):
+    start = at(0)
+
+    def feed(request):
+        price = str(10 + request.context["poll_round"])
+        quote = {"symbol": request.context["symbol"], "lastPrice": price, "lowPrice": "9"}
+        return Response(200, json.dumps(quote), start)
+
+    system = MarketSystem(spark, str(tmp_path), models, with_charts=True)
+    timetable = frame(spark, [("BTCUSDT", 1), ("BTCUSDT", 2), ("X", 2)], "symbol string, poll_round int")
+    poller = Poller(timetable, Endpoint("", feed), system.topic, f"{tmp_path}/log", pause_seconds=0)
+    view = system.run(poller, interval_seconds=0.1).store.view()
+    assert view.cards.select("symbol", "change_card").collect() == [("BTCUSDT", "Change: 9.09%")]
+    traced = system.trace(poller.log.read()).orderBy("seq")
+    assert traced.selectExpr("symbol", "bb_mid", "predicted_price IS NOT NULL").collect() == [
+        ("BTCUSDT", 11, True),
+        ("BTCUSDT", 11.5, True),
+        ("X", 12, False),
+    ]
+
+
+def test_live_dashboard(replay, resumed):
+    job = resumed("dashboard")
+    cards, charts = job.view("NOSUCHUSDT")
+    replay.check(charts.join(cards, "symbol", "left"), "live_dashboard")
+    assert_same_rows(job.view().charts, charts.where("symbol = 'BTCUSDT'"))
+
+
+def test_rekeyer(spark, replay, resumed):
+    sent, expected = Counter(), []
+    for row in run_sql(f"SELECT seq, symbol, msg_value FROM {DECODED} ORDER BY seq", replay.folder):
+        key = None if row["symbol"] is None else row["symbol"].encode()
+        partition = zlib.crc32(key or b"") % 8
+        expected.append((row["seq"], partition, sent[partition], key, row["msg_value"]))
+        sent[partition] += 1
+    messages = resumed("rekeyer").topic.read_as_sent(spark).orderBy("seq")
+    columns = "seq", "msg_partition", "msg_offset", "msg_key", "msg_value"
+    assert messages.select(*columns).collect() == expected
+
+
 def test_whole_system_running_without_stops(spark, replay, models):
     system = MarketSystem(spark, replay.output, models)
     responses = stream_files(spark, str(replay.inbox), TABLE_SCHEMAS["ticker_responses"])

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import at, failing_commit, frame
-from tickloom.functions.times import DAY
+from tickloom.functions.times import DAY, day_number
 from tickloom.sources.tables import Table, read_any
 
 SCHEMA = "key string, ts timestamp, amount bigint"
@@ -48,7 +48,7 @@ def test_an_upsert_rewrites_only_the_days_that_change(table, rows):
 
 def test_a_day_can_be_replaced_by_nothing(table, rows):
     table.replace(rows(), [date(2024, 3, 10)])
-    assert (stored(table), table.days()) == ([("a", 1)], [date(2024, 3, 9)])
+    assert (stored(table), table.days()) == ([("a", 1)], [day_number(date(2024, 3, 9))])
 
 
 def test_a_write_that_stops_halfway_changes_nothing(table, rows):
@@ -67,6 +67,14 @@ def test_a_repeated_batch_is_stored_once(table, rows):
         table.append(rows(), batch_id=0)
 
 
+def test_many_appends_leave_few_folders_and_empty_ones_none(spark, rows, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA)
+    for batch_id in range(20):
+        table.append(rows(("a", 0, batch_id)).where("amount % 2 = 0"), batch_id)
+    assert stored(table) == [("a", amount) for amount in range(0, 20, 2)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+
+
 def test_a_rewrite_that_was_overtaken_by_another_fails(table, rows):
     Table(table.spark, table.path).replace(rows(("d", 0, 4)))
     with pytest.raises(RuntimeError, match="another job"):

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom import schemas
 from tickloom.jobs import archive, backfills, charts
 from tickloom.jobs.history import IndicatorHistory
-from tickloom.jobs.repair import repair_late_ticks
 from tickloom.learning.next_close import evaluate_price_models, held_out_loss
 from tickloom.operators.indicators import Windows
 from tickloom.operators.messages import MESSAGE_KEY
 from tickloom.operators.models import PriceModels
+from tickloom.operators.predictions import SEQUENCE_LENGTH
 from tickloom.operators.records import record_bodies, result_records
 from tickloom.operators.ticks import series_ticks
 from tickloom.plans.catalog import named_queries
@@ -25,11 +25,12 @@ from tickloom.session import session_builder, spread
 from tickloom.sources.files import stream_files
 from tickloom.sources.http import Endpoint, post_records
 from tickloom.sources.tables import Table, read_any
-from tickloom.sources.topics import FolderTopic, open_topic
+from tickloom.sources.topics import FolderTopic, Topic, open_topic
 from tickloom.streaming import posts, views
 from tickloom.streaming.consumers import IndicatorJob, PredictionJob, RsiAlerts
+from tickloom.streaming.dashboard import DEFAULT_SYMBOL, LiveDashboard
 from tickloom.streaming.job import StreamJob
-from tickloom.streaming.producer import Poller, Publisher
+from tickloom.streaming.producer import Poller, Publisher, Rekeyer
 from tickloom.streaming.system import MarketSystem
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -64,6 +65,10 @@ _TOPIC = {
 }
 _FEED = {"--feed": {"required": True, "type": _endpoint, "help": "the address of the price feed"}}
 _POST_TO = {"--post-to": {"type": _endpoint, "help": "an address to post every record to"}}
+_LENGTH = {
+    "--sequence-length": {"type": int, "default": SEQUENCE_LENGTH, "help": "default: %(default)s"}
+}
+_PAUSE = {"--pause": {"type": float, "default": 1, "help": "seconds between polls (default: 1)"}}
 
 _commands: dict[str, tuple[Command, dict[str, dict]]] = {}
 
@@ -93,10 +98,28 @@ def _models(spark: SparkSession, args: Namespace) -> PriceModels:
     return PriceModels(read_any(spark, args.models, schemas.PRICE_MODELS))
 
 
-def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+def _source(args: Namespace) -> Topic:
     if isinstance(args.topic, FolderTopic):
-        return dataclasses.replace(args.topic, files_per_batch=args.files_per_batch).stream(spark)
-    return args.topic.stream(spark)
+        return dataclasses.replace(args.topic, files_per_batch=args.files_per_batch)
+    return args.topic
+
+
+def _system(spark: SparkSession, args: Namespace, topic: Topic | None = None) -> MarketSystem:
+    stages = _models(spark, args), _windows(args), topic, args.sequence_length
+    return MarketSystem(spark, args.output, *stages, with_charts=True)
+
+
+def _poller(spark: SparkSession, args: Namespace, topic: Topic, log: str) -> Poller:
+    symbols = read_any(spark, args.symbols, "symbol string")
+    return Poller(symbols, args.feed, topic, log, args.key, args.pause)
+
+
+def _posts(spark: SparkSession, args: Namespace, any_order: bool) -> DataFrame:
+    return stream_files(spark, args.posts, schemas.RESULT_POSTS, args.files_per_batch, any_order)
+
+
+def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _source(args).stream(spark)
 
 
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -110,11 +133,29 @@ def _follow(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
         job.watch(job.start(stream, args.interval))
 
 
-@_command("symbols", _FEED, _TOPIC, _KEY)
+def _run_stages(stages: MarketSystem, responses: DataFrame | None, args: Namespace) -> None:
+    if args.once:
+        stages.drain(responses).dashboard().orderBy("ticks", ascending=False).show()
+    else:
+        stages.start(responses, args.interval)
+        stages.spark.streams.awaitAnyTermination()
+
+
+@_command("symbols log", _FEED, _TOPIC, _KEY, _PAUSE)
 def poll(spark: SparkSession, args: Namespace) -> None:
-    """Poll the feed for every listed symbol and publish the ticks, until interrupted."""
-    symbols = read_any(spark, args.symbols, "symbol string")
-    Poller(symbols, args.feed, args.topic, args.key).run()
+    """Poll the feed for every listed symbol, log the responses and publish them, until interrupted."""
+    _poller(spark, args, args.topic, args.log).run()
+
+
+@_command(
+    "checkpoint",
+    _TOPIC,
+    {"--to": _TOPIC["--topic"], "--partitions": {"type": int, "default": 8}},
+    _PACE,
+)
+def rekey(spark: SparkSession, args: Namespace) -> None:
+    """Pass the topic on to one of several partitions, keyed by symbol."""
+    _follow(Rekeyer(spark, args.checkpoint, args.to, args.partitions), _messages(spark, args), args)
 
 
 @_command("responses checkpoint", _TOPIC, _KEY, _PACE)
@@ -134,10 +175,10 @@ def indicators(spark: SparkSession, args: Namespace) -> None:
     _follow(job, _messages(spark, args), args)
 
 
-@_command("models output", _TOPIC, _POST_TO, _PACE)
+@_command("models output", _TOPIC, _POST_TO, _LENGTH, _PACE)
 def predictions(spark: SparkSession, args: Namespace) -> None:
     """Score the ticks on the topic with the saved models."""
-    job = PredictionJob(spark, args.output, _models(spark, args), args.post_to)
+    job = PredictionJob(spark, args.output, _models(spark, args), args.post_to, args.sequence_length)
     _follow(job, _messages(spark, args), args)
 
 
@@ -150,19 +191,42 @@ def follow_topic(spark: SparkSession, args: Namespace) -> None:
 @_command("posts output", {"view": {"choices": _POST_VIEWS}}, _PACE)
 def follow_posts(spark: SparkSession, args: Namespace) -> None:
     """Keep the results store, the error trend or the paired records current."""
-    stream = stream_files(spark, args.posts, schemas.RESULT_POSTS, args.files_per_batch)
+    stream = _posts(spark, args, any_order=args.view != "pairs")
     _follow(_POST_VIEWS[args.view](spark, args.output), stream, args)
 
 
-@_command("responses models output", _WINDOWS, _PACE)
+@_command("posts output", _WINDOWS, _PACE)
+def live_dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Keep posts in the results store, and refresh the dashboard from it every 60 seconds."""
+    job = LiveDashboard(spark, args.output, windows=_windows(args))
+    _follow(job, _posts(spark, args, any_order=True), args)
+
+
+@_command("store", {"--symbol": {"default": DEFAULT_SYMBOL}}, _WINDOWS)
+def show_dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Show a symbol's cards and latest chart points as the last refresh wrote them."""
+    view = LiveDashboard(spark, args.store, windows=_windows(args)).view(args.symbol)
+    view.cards.show(truncate=False)
+    view.charts.orderBy("ts", "post_id", ascending=False).show()
+
+
+@_command("models output", _TOPIC, _WINDOWS, _LENGTH, _PACE)
+def consume(spark: SparkSession, args: Namespace) -> None:
+    """Run both jobs over a topic, with one store and the dashboard behind them."""
+    _run_stages(_system(spark, args, _source(args)), None, args)
+
+
+@_command("responses models output", _WINDOWS, _LENGTH, _PACE)
 def system(spark: SparkSession, args: Namespace) -> None:
-    """Run all stages from feed responses to the store; with --once, show the figures afterwards."""
-    stages = MarketSystem(spark, args.output, _models(spark, args), _windows(args))
-    if args.once:
-        stages.drain(_responses(spark, args)).dashboard().orderBy("ticks", ascending=False).show()
-    else:
-        stages.start(_responses(spark, args), args.interval)
-        spark.streams.awaitAnyTermination()
+    """Run all stages from recorded responses to the dashboard; with --once, show its figures."""
+    _run_stages(_system(spark, args), _responses(spark, args), args)
+
+
+@_command("symbols models output", _FEED, _KEY, _PAUSE, _WINDOWS, _LENGTH)
+def live_system(spark: SparkSession, args: Namespace) -> None:
+    """Run all stages from polling the feed to the dashboard, until interrupted."""
+    stages = _system(spark, args)
+    stages.run(_poller(spark, args, stages.topic, f"{args.output}/log"))
 
 
 @_command("snapshots output")
@@ -178,10 +242,11 @@ def backfill_indicators(spark: SparkSession, args: Namespace) -> None:
     backfills.backfill_indicators(_ticks(spark, args), args.output, _windows(args))
 
 
-@_command("ticks models output")
+@_command("ticks models output", _LENGTH)
 def backfill_predictions(spark: SparkSession, args: Namespace) -> None:
     """Write a prediction for every archived tick that has a model."""
-    backfills.backfill_predictions(_ticks(spark, args), _models(spark, args), args.output)
+    ticks, models = _ticks(spark, args), _models(spark, args)
+    backfills.backfill_predictions(ticks, models, args.output, args.sequence_length)
 
 
 @_command("ticks output", {"--day": {"required": True, "type": date.fromisoformat}}, _WINDOWS)
@@ -190,11 +255,11 @@ def extend_history(spark: SparkSession, args: Namespace) -> None:
     IndicatorHistory(spark, args.output, _windows(args)).advance_to(args.day, _ticks(spark, args))
 
 
-@_command("table", {"--ticks": {"help": "the archive that the job continued"}}, _WINDOWS)
+@_command("output", {"--ticks": {"help": "the archive that the job continued"}}, _WINDOWS)
 def repair(spark: SparkSession, args: Namespace) -> None:
-    """Put the late ticks in the indicator job's records table in their proper place."""
+    """Put the late ticks of a stopped indicator job in their proper place."""
     continued = _ticks(spark, args) if args.ticks else None
-    repair_late_ticks(Table(spark, args.table), _windows(args), continued)
+    IndicatorJob(spark, args.output, _windows(args)).repair(continued)
 
 
 @_command("output", _TOPIC)

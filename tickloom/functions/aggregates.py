@@ -10,6 +10,9 @@ from tickloom.functions.numbers import column
 
 TIME_ORDER = ("ts", "seq")
 
+_POINT = "struct<ts timestamp, seq bigint, value double>"
+PRICE_PARTS = f"first {_POINT}, last {_POINT}, reported {_POINT}, low double, high double"
+
 
 def earliest(value: Column | str, order: Sequence[str] = TIME_ORDER) -> Column:
     """Return the value on the group's first row."""
@@ -41,6 +44,31 @@ def price_metrics(order: Sequence[str] = TIME_ORDER) -> list[Column]:
     ]
 
 
+def price_parts() -> list[Column]:
+    """Return the ``PRICE_PARTS`` of some ticks, from which ``merged_metrics`` gives the figures."""
+    point = F.struct(*TIME_ORDER, F.col("price").alias("value"))
+    reported = F.when(F.isnotnull("volume"), F.struct(*TIME_ORDER, F.col("volume").alias("value")))
+    return [
+        F.min(point).alias("first"),
+        F.max(point).alias("last"),
+        F.max(reported).alias("reported"),
+        F.min("price").alias("low"),
+        F.max("price").alias("high"),
+    ]
+
+
+def merged_metrics() -> list[Column]:
+    """Return the figures of ``price_metrics`` over all the ticks behind rows of ``PRICE_PARTS``."""
+    change = percent_change(F.min("first")["value"], F.max("last")["value"])
+    return [
+        change.alias("price_change_pct"),
+        change_direction(change).alias("direction"),
+        F.min("low").alias("lowest_price"),
+        F.max("high").alias("highest_price"),
+        F.max("reported")["value"].alias("volume"),
+    ]
+
+
 def price_axis() -> list[Column]:
     """Return the ends of an axis that shows both ``price`` and ``predicted_price``."""
     return [

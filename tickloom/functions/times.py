@@ -1,5 +1,8 @@
 """UTC time arithmetic on epoch microseconds."""
 
+from datetime import date
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +31,11 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(interval_number(ts, DAY).cast("int"))
 
 
+def day_number(day: date | str | int) -> int:
+    """Count the days from the epoch to a date. Unlike Python's dates, this covers any timestamp."""
+    return int(np.datetime64(day, "D").astype(np.int64))
+
+
 def add_seconds(ts: Column | str, seconds: int) -> Column:
     """Move ``ts`` by a number of seconds."""
     return F.timestamp_micros(F.unix_micros(ts) + seconds * MICROS_PER_SECOND)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import DAY, interval_start
 from tickloom.operators.messages import (
     MESSAGE_KEY,
     REJECTED_MESSAGES,
@@ -17,13 +18,14 @@ from tickloom.operators.messages import (
 from tickloom.operators.ticks import series_ticks
 from tickloom.schemas import QUOTE_FIELDS, TICK_FIELDS, TICKS, typed
 from tickloom.session import cached, spread, together
-from tickloom.sources.tables import Table
-from tickloom.sources.topics import Topic
+from tickloom.sources.tables import Days, Table
+from tickloom.sources.topics import Topic, in_sending_order
 
 
 def republish(ticks: DataFrame, topic: Topic, key: str | None = MESSAGE_KEY) -> None:
-    """Publish every archived tick once, so that consumers can replay history."""
-    topic.publish(encode_ticks(ticks.distinct(), key))
+    """Publish every archived tick once, in order of arrival, so that consumers can replay history."""
+    for messages in in_sending_order(encode_ticks(ticks.distinct(), key)):
+        topic.publish(messages)
 
 
 def screen_topic(messages: DataFrame, folder: str) -> tuple[Table, Table]:
@@ -41,24 +43,30 @@ def screen_topic(messages: DataFrame, folder: str) -> tuple[Table, Table]:
 
 
 def load_dump(spark: SparkSession, dump: str, folder: str) -> tuple[Table, Table]:
-    """Build the tables ``ticks``, by day, and ``quarantine`` from JSON-lines dumps of the topic."""
-    columns = f"symbol string, ts timestamp, {typed(QUOTE_FIELDS, 'double')}"
+    """Add JSON-lines dumps of the topic to the tables ``ticks``, by day, and ``quarantine``.
+
+    Each row keeps its file, and loading a file again replaces just its rows. The days that a file
+    has rows in are noted beforehand, so that only those are rewritten then.
+    """
+    columns = f"symbol string, ts timestamp, {typed(QUOTE_FIELDS, 'double')}, file string"
     ticks = Table(spark, f"{folder}/ticks", columns, day_of="ts")
     quarantine = Table(spark, f"{folder}/quarantine", "file string, line binary")
+    loads = Table(spark, f"{folder}/loads", "file string, ts timestamp")
     lines = spread(spark.read.text(dump).selectExpr("value", "_metadata.file_path AS file"))
     decoded = decode_values(lines.where(F.col("value").rlike(r"\S")), "value").selectExpr(
-        "symbol",
-        "ts",
-        *QUOTE_FIELDS,
-        f"if({USABLE}, NULL, struct(file, binary(value) AS line)) AS rejected",
+        "symbol", "ts", *QUOTE_FIELDS, "file", f"if({USABLE}, NULL, binary(value)) AS line"
     )
     with cached(decoded) as rows:
-        rejected = rows.where("rejected IS NOT NULL").select("rejected.*").hint("rebalance")
-        together(
-            spark,
-            lambda: ticks.replace(rows.where("rejected IS NULL")),
-            lambda: quarantine.replace(rejected),
-        )
+        files, usable = rows.select("file").distinct(), rows.where("line IS NULL").drop("line")
+        days = ticks.days_of(loads.read().join(files, "file", "semi"))
+        loads.append(usable.select("file", interval_start("ts", DAY).alias("ts")).distinct())
+
+        def load(table: Table, new: DataFrame, days: Days | None = None) -> None:
+            others = table.read(days).drop("day").join(files, "file", "anti")
+            table.replace(others.unionByName(new), days)
+
+        rejected = rows.where("line IS NOT NULL").select("file", "line").hint("rebalance")
+        together(spark, lambda: load(ticks, usable, days), lambda: load(quarantine, rejected))
     return ticks, quarantine
 
 

@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.indicators import DEFAULT_WINDOWS, Windows, technical_indicators
 from tickloom.operators.models import PriceModels
-from tickloom.operators.predictions import model_inputs, predict_prices
+from tickloom.operators.predictions import SEQUENCE_LENGTH, model_inputs, predict_prices
 from tickloom.operators.ticks import finite_ticks, is_usable, series_ticks
 from tickloom.schemas import INDICATOR_FIELDS, TICKS, typed
 from tickloom.session import together
 from tickloom.sources.tables import Table
 
 INDICATORS = f"{TICKS}, {typed(INDICATOR_FIELDS, 'double')}"
-PREDICTIONS = "seq bigint, symbol string, ts timestamp, " + typed(
-    (*model_inputs(), "predicted_price", "error_pct"), "double"
-)
 
 _log = logging.getLogger(__name__)
 
@@ -32,13 +29,14 @@ class Backfill(NamedTuple):
 def backfill_indicators(
     ticks: DataFrame, folder: str, windows: Windows = DEFAULT_WINDOWS
 ) -> Backfill:
-    """Write the table ``indicators``, and set the ticks that it lacks aside in ``unusable``."""
+    """Write ``indicators``, by day, and set the ticks that it lacks aside in ``unusable``."""
     spark = ticks.sparkSession
 
     def store_indicators() -> DataFrame:
         usable = series_ticks(ticks, "close", "open", "high", "low", "volume")
         rows = technical_indicators(usable, windows).withColumn("price", F.col("close"))
-        return Table(spark, f"{folder}/indicators", INDICATORS).replace(rows)
+        table = Table(spark, f"{folder}/indicators", INDICATORS, day_of="ts", in_series=True)
+        return table.replace(rows).drop("day")
 
     def set_aside() -> int:
         unusable = ticks.where(~is_usable()).distinct()
@@ -49,13 +47,17 @@ def backfill_indicators(
     return backfill
 
 
-def backfill_predictions(ticks: DataFrame, models: PriceModels, path: str) -> Backfill:
-    """Write a prediction and its error for every tick whose symbol has a model."""
-    spark = ticks.sparkSession
+def backfill_predictions(
+    ticks: DataFrame, models: PriceModels, path: str, sequence_length: int = SEQUENCE_LENGTH
+) -> Backfill:
+    """Write a prediction and its error, by day, for every tick whose symbol has a model."""
+    spark, inputs = ticks.sparkSession, model_inputs(sequence_length)
+    numbers = typed((*inputs, "predicted_price", "error_pct"), "double")
 
     def store_predictions() -> DataFrame:
-        supported = finite_ticks(models.supported(ticks), *model_inputs()).distinct()
-        return Table(spark, path, PREDICTIONS).replace(predict_prices(supported, models))
+        supported = finite_ticks(models.supported(ticks), *inputs).distinct()
+        table = Table(spark, path, f"seq bigint, symbol string, ts timestamp, {numbers}", day_of="ts")
+        return table.replace(predict_prices(supported, models, sequence_length)).drop("day")
 
     dropped = models.unsupported(ticks).select("seq").distinct()
     backfill = Backfill(*together(spark, store_predictions, dropped.count))

@@ -1,10 +1,11 @@
 """An indicator history that grows by days, without the earlier days being computed again."""
 
-from datetime import date, datetime, time, timezone
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import DAY, MICROS_PER_SECOND, day_number
 from tickloom.operators.indicators import DEFAULT_WINDOWS, Windows
 from tickloom.operators.live import TAILS, continue_indicators, series_tails
 from tickloom.operators.ticks import series_ticks
@@ -23,12 +24,13 @@ class IndicatorHistory:
         self.indicators = Table(spark, f"{folder}/indicators", columns, day_of="ts", in_series=True)
         self.tails = Table(spark, f"{folder}/tails", f"{TAILS}, run timestamp", day_of="run")
 
-    def advance_to(self, day: date, ticks: DataFrame) -> None:
+    def advance_to(self, day: date | int, ticks: DataFrame) -> None:
         """Add the days after the last run before ``day``, up to and including ``day``.
 
         Only those days' ticks are read, and only those days are replaced. After running an old day
         again, run the later ones again too, since they continue from it.
         """
+        day = day_number(day)
         last_run = [run for run in self.tails.days() if run < day][-1:]
         fresh = series_ticks(ticks).where(F.col("ts") <= _end_of(day))
         covered = [stored for stored in self.indicators.days() if stored <= day]
@@ -39,8 +41,10 @@ class IndicatorHistory:
 
         rows = self.indicators.replace(continue_indicators(fresh, tails, self.windows), covered)
         new_tails = series_tails(rows, self.windows, tails)
-        self.tails.replace(new_tails.withColumn("run", F.lit(_end_of(day))), [day])
+        self.tails.replace(new_tails.withColumn("run", _end_of(day)), [day])
 
 
-def _end_of(day: date) -> datetime:
-    return datetime.combine(day, time.max, timezone.utc)
+def _end_of(day: int) -> Column:
+    """The first and the last day that a timestamp can have are incomplete."""
+    micros = (day + 1) * DAY * MICROS_PER_SECOND - 1
+    return F.timestamp_micros(F.lit(max(-(2**63), min(micros, 2**63 - 1))))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import DAY, interval_number
 from tickloom.operators.blocks import BY_SYMBOL
 from tickloom.operators.indicators import DEFAULT_WINDOWS, Windows
 from tickloom.operators.live import COMPUTED_FIELDS, continue_indicators, series_tails
@@ -14,65 +15,49 @@ from tickloom.sources.tables import Table
 _IS_RIGHT = "(struct(ts, seq) < first_wrong) IS TRUE"
 
 
-def repair_late_ticks(
-    live: Table, windows: Windows = DEFAULT_WINDOWS, archive: DataFrame | None = None
-) -> None:
-    """Recompute each series of a ``LIVE_INDICATORS`` table from its first wrong row on.
+def repair_series(
+    live: Table, late: DataFrame, windows: Windows = DEFAULT_WINDOWS, archive: DataFrame | None = None
+) -> DataFrame:
+    """Recompute the series of a ``LIVE_INDICATORS`` table from their earliest ``late`` tick on.
 
     Earlier rows keep their values and serve as the tail to continue from. ``live_rsi`` keeps what
-    the live job had computed. If that job was warmed up, pass the same ``archive`` here.
+    the live job had computed. ``archive`` is the one that the series continue, if they do. Returns
+    the new tails of the repaired series.
     """
-    rows = live.read().drop("day")
-    damage = pin(_find_damage(rows))
-    damaged, warmed_up = damage.agg(F.count("*"), F.count_if("warmed_up")).first()
-    if not damaged:
-        return
-    history = None
-    if warmed_up:
-        if archive is None:
-            raise ValueError("these series continue an archive, which is needed to repair them")
-        damage = pin(_start_over_near_archive(rows, damage, windows))
-        from_start = damage.where("first_wrong IS NULL").select("symbol")
-        history = lookup(series_ticks(archive), from_start, BY_SYMBOL)
-
-    affected = lookup(rows, damage.drop("warmed_up"), BY_SYMBOL)
+    damage = pin(late.groupBy("symbol").agg(F.min(F.struct("ts", "seq")).alias("first_wrong")))
+    rows, lacking = _back_to_tails(live, damage, windows, warmed_up=archive is not None)
+    if archive is not None:
+        anew = lacking.withColumn("first_wrong", F.lit(None))
+        damage = damage.join(lacking, "symbol", "anti").unionByName(anew)
+    affected = lookup(rows, damage, BY_SYMBOL)
     tails = pin(series_tails(affected.where(_IS_RIGHT), windows))
     ticks = affected.where(f"NOT {_IS_RIGHT}").drop("first_wrong", *COMPUTED_FIELDS)
     ticks = ticks.withColumn("repaired", F.lit(True))
-    if history is not None:
+    if archive is not None:
+        history = lookup(series_ticks(archive), lacking, BY_SYMBOL)
         ticks = ticks.unionByName(history, allowMissingColumns=True)
     # Archived ticks have a null ``repaired``, which puts them first among ticks of the same time.
-    corrected = continue_indicators(ticks, tails, windows, order=("ts", "repaired", "seq"))
+    corrected = pin(continue_indicators(ticks, tails, windows, order=("ts", "repaired", "seq")))
     live.upsert(corrected.where("repaired"), keys=("symbol", "seq"))
+    return series_tails(corrected, windows, tails)
 
 
-def _find_damage(rows: DataFrame) -> DataFrame:
-    """Find each symbol's first wrong row, and whether its series began before the table does.
+def _back_to_tails(
+    live: Table, damage: DataFrame, windows: Windows, warmed_up: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Read from the first damaged day on, and further back only until each series has its tail.
 
-    That is its earliest late tick that was not repaired yet. Rows that the live job added after a
-    repair are wrong as well, since that job never took the late ticks in.
+    Also return the symbols whose tail is not in the table, because it lies in an archive.
     """
-    place = F.struct("ts", "seq")
-    first_late = F.min(F.when(F.expr("late AND NOT repaired"), place))
-    last_repaired = F.max(F.when(F.col("repaired"), place))
-    first_wrong = F.least(first_late, F.when(F.max(place) > last_repaired, last_repaired))
-    on_time = ~F.col("late")
-    newest = F.max_by(F.struct("tick_number", "repaired"), F.when(on_time, place))
-    counted_here = F.when(newest.repaired, F.count("tick_number")).otherwise(F.count_if(on_time))
-    warmed_up = ~newest.tick_number.eqNullSafe(counted_here)
-    return (
-        rows.groupBy("symbol")
-        .agg(first_wrong.alias("first_wrong"), warmed_up.alias("warmed_up"))
-        .where("first_wrong IS NOT NULL")
-    )
-
-
-def _start_over_near_archive(rows: DataFrame, damage: DataFrame, windows: Windows) -> DataFrame:
-    """Clear ``first_wrong`` where the rows before it make no full tail of a warmed-up series."""
-    has_tail = f"NOT warmed_up OR count_if({_IS_RIGHT} AND NOT late) >= {windows.lookback}"
-    return (
-        lookup(rows, damage, BY_SYMBOL)
-        .groupBy(*damage.columns)
-        .agg(F.expr(has_tail).alias("has_tail"))
-        .selectExpr("symbol", "if(has_tail, first_wrong, NULL) AS first_wrong")
-    )
+    days, reach = live.days(), 1
+    first = days.index(damage.agg(F.min(interval_number("first_wrong.ts", DAY))).first()[0])
+    suffices = f"count_if({_IS_RIGHT} AND NOT late) >= {windows.lookback}"
+    if not warmed_up:
+        suffices += " OR any(tick_number <=> 1)"
+    while True:
+        rows = live.read(days[first:]).drop("day")
+        series = lookup(rows, damage, BY_SYMBOL).groupBy("symbol")
+        lacking = series.agg(F.expr(suffices).alias("suffices")).where("NOT suffices").select("symbol")
+        if first == 0 or lacking.isEmpty():
+            return rows, lacking
+        first, reach = max(first - reach, 0), 2 * reach

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.aggregates import latest, price_axis, price_metrics
+from tickloom.functions.aggregates import price_axis, price_metrics
 from tickloom.functions.cards import metric_cards
 from tickloom.functions.documents import parse_document, settled
 from tickloom.functions.market import OVERBOUGHT, OVERSOLD, error_pct, rsi_zone
@@ -70,16 +70,6 @@ def refresh_cards(shown: DataFrame) -> DataFrame:
     )
 
 
-def symbol_figures(matched: DataFrame) -> DataFrame:
-    """Sum stored ticks up per symbol: the metrics, the last indicators and the mean error."""
-    return matched.groupBy("symbol").agg(
-        F.count("*").alias("ticks"),
-        *price_metrics(),
-        *(latest(name).alias(name) for name in ("rsi", "bb_mid", "macd")),
-        F.avg(error_pct("price", "predicted_price")).alias("mean_error_pct"),
-    )
-
-
 def chart_series(shown: DataFrame, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:
     """Compute the data of all five charts in one pass, afresh from each refresh's closes."""
     return _points(

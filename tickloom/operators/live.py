@@ -7,12 +7,12 @@ same operators as a backfill, so a busy symbol is spread over many tasks here as
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.aggregates import TIME_ORDER
 from tickloom.functions.times import to_readable_time
-from tickloom.operators.blocks import BY_SYMBOL, Blocks, split
+from tickloom.operators.blocks import BY_SYMBOL, Blocks, split, whole
 from tickloom.operators.indicators import DEFAULT_WINDOWS, Windows, add_indicators, add_macd
 from tickloom.operators.skew import top_rows
 from tickloom.schemas import INDICATOR_FIELDS, TICKS, typed
@@ -32,13 +32,15 @@ _PLACE = "_place"
 _NEW = 2**63 - 1
 
 
-def series_tails(rows: DataFrame, windows: Windows, *earlier: DataFrame) -> DataFrame:
+def series_tails(
+    rows: DataFrame, windows: Windows, *earlier: DataFrame, per: Sequence[Column | str] = BY_SYMBOL
+) -> DataFrame:
     """Return each symbol's tail from numbered rows and the tails that they continued."""
     candidates = rows.where("tick_number IS NOT NULL")
     candidates = candidates.select("seq", "symbol", "ts", "close", *_CARRIED)
     for tails in earlier:
         candidates = candidates.unionByName(tails)
-    last = top_rows(candidates, BY_SYMBOL, [F.desc("tick_number")], windows.lookback)
+    last = top_rows(candidates, per, [F.desc("tick_number")], windows.lookback)
     return last.drop("place")
 
 
@@ -56,7 +58,7 @@ def continue_indicators(
     order: Sequence[str] = TIME_ORDER,
 ) -> DataFrame:
     """Add the indicators to ticks that follow the tails in time."""
-    blocks = _behind_tails(ticks, tails, order, windows.lookback)
+    blocks = split(_behind(tails, ticks), BY_SYMBOL, (_PLACE, *order), windows.lookback)
     return _new_rows(add_indicators(blocks, windows, resumed=True))
 
 
@@ -67,14 +69,15 @@ def mark_late(blocks: Blocks) -> Blocks:
 
 
 def live_indicators(
-    ticks: DataFrame, tails: DataFrame, windows: Windows = DEFAULT_WINDOWS
+    ticks: DataFrame, tails: DataFrame, windows: Windows = DEFAULT_WINDOWS, few: bool = False
 ) -> DataFrame:
     """Make the ``LIVE_INDICATORS`` rows of ticks that continue the tails in order of ``seq``.
 
     A live series cannot go back in time, so late ticks get nulls and affect no other row. They go
-    through the scan as a series of their own, which spares them a second pass over the input.
+    through the scan as a series of their own, which spares them a second pass over the input. If the
+    ticks are known to be ``few``, no series is checked for its length.
     """
-    marked = mark_late(_behind_tails(ticks, tails, ("seq",)))
+    marked = mark_late((whole if few else split)(_behind(tails, ticks), BY_SYMBOL, (_PLACE, "seq")))
     blocks = marked.regroup(marked.own_rows(), (*BY_SYMBOL, "late"), windows.lookback)
     rows = _new_rows(add_indicators(blocks, windows, resumed=True))
     on_time = {name: F.expr(f"if(late, NULL, {name})") for name in COMPUTED_FIELDS}
@@ -89,12 +92,9 @@ def live_indicators(
     )
 
 
-def _behind_tails(
-    ticks: DataFrame, tails: DataFrame, order: Sequence[str], before: int = 0
-) -> Blocks:
+def _behind(tails: DataFrame, ticks: DataFrame) -> DataFrame:
     rows = ticks.unionByName(tails, allowMissingColumns=True)
-    rows = rows.withColumn(_PLACE, F.nvl("tick_number", F.lit(_NEW)))
-    return split(rows, BY_SYMBOL, (_PLACE, *order), before)
+    return rows.withColumn(_PLACE, F.nvl("tick_number", F.lit(_NEW)))
 
 
 def _new_rows(blocks: Blocks) -> DataFrame:

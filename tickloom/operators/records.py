@@ -23,6 +23,7 @@ from tickloom.session import pin
 IS_RECORD = "symbol IS NOT NULL AND ts IS NOT NULL"
 # Records carry no tick id. Two are taken to be of one tick if they agree in these columns.
 SAME_TICK = ("symbol", "ts", "close")
+ENRICHED_FIGURES = ("rsi", "bb_high", "bb_low", "macd")
 
 
 def record_columns(record: str, numbers: Sequence[str]) -> dict[str, Column]:
@@ -59,10 +60,11 @@ def record_bodies(records: DataFrame) -> DataFrame:
     return timed.select("post_id", "symbol", "kind", body.alias("body"))
 
 
-def enriched_results(posts: DataFrame) -> DataFrame:
-    """Give each indicator record the last prediction that was posted for the same tick."""
-    figures = ("rsi", "bb_high", "bb_low", "macd")
-    records = pin(result_records(posts, ("close", *figures)).drop("posted_at"))
+def enriched_results(records: DataFrame) -> DataFrame:
+    """Give each indicator record the last prediction that was posted for the same tick.
+
+    The records are read twice, so pin them unless they come from the store.
+    """
     predictions = (
         records.where("kind = 'prediction' AND close IS NOT NULL")
         .groupBy(*SAME_TICK)
@@ -71,7 +73,7 @@ def enriched_results(posts: DataFrame) -> DataFrame:
             F.max_by("predicted_price", "post_id").alias("predicted_price"),
         )
     )
-    indicators = records.where("kind = 'indicator'").select("post_id", *SAME_TICK, *figures)
+    indicators = records.where("kind = 'indicator'").select("post_id", *SAME_TICK, *ENRICHED_FIGURES)
     return lookup(indicators, predictions, SAME_TICK, "left").selectExpr(
         *indicators.columns,
         "prediction_post_id",
@@ -81,17 +83,14 @@ def enriched_results(posts: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(posts: DataFrame, models: DataFrame) -> DataFrame:
+def reconcile(records: DataFrame, models: DataFrame) -> DataFrame:
     """Count per symbol and day the seconds for which one job's post is missing, and the repeats.
 
-    Bodies are compared by their SHA-256 digest, which keeps the texts out of the shuffle.
+    Records that still have their ``body`` are compared by its SHA-256 digest, which keeps the texts
+    out of the shuffle. Those from the store are compared by their numbers.
     """
-    bodies = (
-        read_posts(posts, numbers=())
-        .where(IS_RECORD)
-        .groupBy("symbol", "ts", "kind", F.unhex(F.sha2("body", 256)))
-        .count()
-    )
+    content = [F.unhex(F.sha2("body", 256))] if "body" in records.columns else RECORD_NUMBERS
+    bodies = records.groupBy("symbol", "ts", "kind", *content).count()
     seconds = bodies.groupBy("symbol", "ts").agg(
         F.expr("any(kind = 'indicator') AS indicator"),
         F.expr("any(kind = 'prediction') AS prediction"),

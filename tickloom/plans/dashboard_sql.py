@@ -2,6 +2,7 @@
 
 from tickloom.plans.shared_sql import (
     AXIS,
+    CARD_TEXTS,
     ERROR_PCT,
     PLACED,
     RECORD_FIELDS,
@@ -28,10 +29,7 @@ QUALIFY bool_and(json_type(record) IS NOT DISTINCT FROM 'OBJECT') OVER refresh
     AND (fallback OR symbol = chosen_symbol)"""
 
 DASHBOARD_REFRESH = f"""
-SELECT *, printf('Change: %.2f%%', price_change_pct) AS change_card,
-    printf('Lowest Price: $%.2f', lowest_price) AS lowest_card,
-    printf('Highest Price: $%.2f', highest_price) AS highest_card,
-    printf('Volume: $%.0f', volume) AS volume_card
+SELECT *, {CARD_TEXTS}
 FROM (
     SELECT refresh_id, symbol, count(*) AS records, {metrics("ts, position")}, {AXIS}
     FROM ({RESULTS_SCAN}) WHERE {PLACED} AND price IS NOT NULL GROUP BY refresh_id, symbol)"""

@@ -1,11 +1,9 @@
 """Indicators of the archived ticks."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import utc_day
+from tickloom.functions.times import DAY, interval_number
 from tickloom.jobs.backfills import backfill_indicators
 from tickloom.jobs.history import IndicatorHistory
 from tickloom.operators import indicators
@@ -84,8 +82,8 @@ def indicator_daily_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's last day, added to a history that an earlier run built from the days before."""
     ticks = Inputs(spark, data_dir).table("ticks")
     history = IndicatorHistory(spark, new_folder(spark, "indicator-history"))
-    new_day = series_ticks(ticks).agg(utc_day(F.max("ts"))).first()[0]
-    runs = [new_day - timedelta(days=1), new_day] if new_day else []
+    new_day = series_ticks(ticks).agg(interval_number(F.max("ts"), DAY)).first()[0]
+    runs = [] if new_day is None else [new_day - 1, new_day]
     for day in runs:
         history.advance_to(day, ticks)
     return history.indicators.read(runs[-1:]).select(*_TICK, "tick_number", *INDICATOR_FIELDS)

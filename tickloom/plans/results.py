@@ -23,7 +23,8 @@ def result_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indicator record with the prediction for the same tick."""
-    return records.enriched_results(_posts(spark, data_dir))
+    numbers = "close", *records.ENRICHED_FIGURES
+    return records.enriched_results(pin(records.result_records(_posts(spark, data_dir), numbers)))
 
 
 def results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,8 @@ def results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts of either job were lost or repeated, per symbol and day."""
     models = valid_models(Inputs(spark, data_dir).table("price_models"))
-    return records.reconcile(_posts(spark, data_dir), models)
+    posted = records.read_posts(_posts(spark, data_dir), numbers=()).where(records.IS_RECORD)
+    return records.reconcile(posted, models)
 
 
 def store_symbol_view(

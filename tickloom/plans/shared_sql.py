@@ -12,6 +12,10 @@ ZONE = """CASE WHEN round(rsi, 6) > 70 THEN 'overbought' WHEN round(rsi, 6) < 30
 ERROR_PCT = "abs(price - predicted_price) / nullif(price, 0) * 100"
 AXIS = """least(min(price), min(predicted_price)) - 10 AS axis_low,
     greatest(max(price), max(predicted_price)) + 10 AS axis_high"""
+CARD_TEXTS = """printf('Change: %.2f%%', price_change_pct) AS change_card,
+    printf('Lowest Price: $%.2f', lowest_price) AS lowest_card,
+    printf('Highest Price: $%.2f', highest_price) AS highest_card,
+    printf('Volume: $%.0f', volume) AS volume_card"""
 
 
 def finite(value: str) -> str:

@@ -3,35 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.documents import parse_document
-from tickloom.jobs.repair import repair_late_ticks
-from tickloom.operators.live import TAILS, live_indicators
-from tickloom.operators.messages import topic_ticks
 from tickloom.operators.models import PriceModels
+from tickloom.operators.skew import lookup
 from tickloom.schemas import (
     FEED_FIELDS,
     INDICATOR_FIELDS,
     PREDICTION_RECORD_FIELDS,
+    RECORD_NUMBERS,
     TICK_FIELDS,
     typed,
 )
-from tickloom.session import new_folder, no_rows, pin
+from tickloom.session import new_folder
+from tickloom.sources.files import Folder
 from tickloom.sources.http import DRY_RUN
 from tickloom.sources.inputs import Inputs
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import posts, views
 from tickloom.streaming.consumers import IndicatorJob, PredictionJob, RsiAlerts
-from tickloom.streaming.producer import Publisher
+from tickloom.streaming.dashboard import LiveDashboard
+from tickloom.streaming.producer import Publisher, Rekeyer
 from tickloom.streaming.system import MarketSystem
 
 _TICK = ("seq", "symbol", "ts", "close")
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).stream("tick_messages")
+def _messages(spark: SparkSession, data_dir: str, any_order: bool = False) -> DataFrame:
+    return Inputs(spark, data_dir).stream("tick_messages", any_order)
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).stream("result_posts")
+    return Inputs(spark, data_dir).stream("result_posts", any_order=True)
 
 
 def ticker_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,18 +62,16 @@ def stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live indicator table after its late ticks have been put in their proper place."""
-    ticks = pin(topic_ticks(Inputs(spark, data_dir).payloads("tick_messages")).drop("msg_time"))
-    live = IndicatorJob(spark, new_folder(spark, "indicator-job")).records
-    live.replace(live_indicators(ticks, no_rows(spark, TAILS)))
-    repair_late_ticks(live)
-    return live.read().selectExpr(*_TICK, "late AS was_late", "live_rsi", *INDICATOR_FIELDS)
+    job = IndicatorJob(spark, new_folder(spark, "indicator-job"))
+    job.drain(_messages(spark, data_dir)).repair()
+    return job.records.read().selectExpr(*_TICK, "late AS was_late", "live_rsi", *INDICATOR_FIELDS)
 
 
 def prediction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the live prediction job stores for the topic's ticks."""
     models = PriceModels(Inputs(spark, data_dir).table("price_models"))
     job = PredictionJob(spark, new_folder(spark, "prediction-job"), models, store=DRY_RUN)
-    records = job.drain(_messages(spark, data_dir)).records.read()
+    records = job.drain(_messages(spark, data_dir, any_order=True)).records.read()
     return records.select(*dict.fromkeys(("seq", "symbol", "ts", *PREDICTION_RECORD_FIELDS)))
 
 
@@ -93,13 +92,13 @@ def stream_rsi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's metrics as the last refresh published them."""
     job = views.LiveMetrics(spark, new_folder(spark, "live-metrics"))
-    return job.drain(_messages(spark, data_dir)).metrics.read()
+    return job.drain(_messages(spark, data_dir, any_order=True)).metrics.read()
 
 
 def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest quote on the topic."""
     job = views.LatestQuotes(spark, new_folder(spark, "latest-quotes"))
-    return job.drain(_messages(spark, data_dir)).quotes.read()
+    return job.drain(_messages(spark, data_dir, any_order=True)).quotes.read()
 
 
 def stream_tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +110,7 @@ def stream_tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_minute_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-minute candles of the ticks that reached the topic within ten minutes."""
     job = views.MinuteCandles(spark, new_folder(spark, "minute-candles"))
-    return job.drain(_messages(spark, data_dir)).read()
+    return job.drain(_messages(spark, data_dir, any_order=True)).read()
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +135,35 @@ def stream_result_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indicator record with the predictions for its tick that were posted within a minute."""
     job = posts.ResultJoin(spark, new_folder(spark, "result-join"))
     return job.drain(_posts(spark, data_dir)).read()
+
+
+def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point of the live dashboard's charts, beside its symbol's cards and price axis."""
+    job = LiveDashboard(spark, new_folder(spark, "live-dashboard"))
+    cards, charts = job.drain(_posts(spark, data_dir)).view(None)
+    return lookup(charts, cards, ["symbol"], "left").select(*charts.columns, *cards.columns[1:])
+
+
+def shared_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the one store holds once both jobs have posted their records for the topic's ticks."""
+    inputs = Inputs(spark, data_dir)
+    models, topic = PriceModels(inputs.table("price_models")), FolderTopic(inputs.path("tick_messages"))
+    system = MarketSystem(spark, new_folder(spark, "system"), models, topic=topic).drain()
+    return system.store.records.read().select(
+        "job", "seq", "post_id", "kind", "symbol", "ts", *RECORD_NUMBERS
+    )
+
+
+def topic_rekey_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each message lies once the topic is spread over eight partitions by symbol."""
+    folder = new_folder(spark, "rekeyer")
+    topic = FolderTopic(f"{folder}/topic")
+    Folder(spark, topic.path).create()
+    Rekeyer(spark, folder, topic).drain(_messages(spark, data_dir))
+    return topic.read_as_sent(spark).selectExpr(
+        "msg_partition",
+        "msg_offset",
+        "seq AS source_offset",
+        "string(msg_key) AS msg_key",
+        "sha2(msg_value, 256) AS value_sha256",
+    )

@@ -1,6 +1,8 @@
 """The results of ``plans.streams`` in DuckDB SQL, each stream as one batch query."""
 
 from tickloom.plans.shared_sql import (
+    AXIS,
+    CARD_TEXTS,
     CLOSES,
     DECODED,
     ERROR_PCT,
@@ -133,3 +135,24 @@ FROM records i LEFT JOIN records p ON p.kind = 'prediction'
     AND p.symbol = i.symbol AND p.ts = i.ts AND p.close = i.close
     AND abs(epoch_us(p.posted_at) - epoch_us(i.posted_at)) <= 60000000
 WHERE i.kind = 'indicator'"""
+
+_CHARTED = f"(SELECT post_id, symbol, ts, close, price, predicted_price FROM {RECORDS} WHERE close IS NOT NULL)"
+
+LIVE_DASHBOARD = f"""
+SELECT post_id, symbol, ts, price, predicted_price, {ERROR_PCT} AS error_pct, rsi, {ZONE} AS zone,
+    bb_high, bb_low, macd, macd_signal, macd_hist, cards.* EXCLUDE (symbol)
+FROM {with_indicators(_CHARTED, "PARTITION BY symbol ORDER BY ts, post_id")}
+LEFT JOIN (
+    SELECT symbol, direction, axis_low, axis_high, {CARD_TEXTS}
+    FROM (
+        SELECT symbol, {metrics("ts, post_id")}, {AXIS}
+        FROM {RECORDS} WHERE price IS NOT NULL GROUP BY symbol)) cards USING (symbol)"""
+
+SHARED_STORE_STREAM = f"""
+SELECT job, seq, 2 * seq + (job = 'prediction')::INT AS post_id,
+    if(predicted_price IS NULL, 'indicator', 'prediction') AS kind, symbol,
+    {floored("'second'")} AS ts, {QUOTE_COLUMNS}, {INDICATOR_COLUMNS}, predicted_price
+FROM (
+    SELECT 'indicator' AS job, * FROM ({INDICATOR_STREAM})
+    UNION ALL BY NAME SELECT 'prediction' AS job, * FROM ({PREDICTION_STREAM}))
+WHERE {PLACED}"""

@@ -6,6 +6,8 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+_BATCH_BYTES = 16 * 2**30
+
 
 def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet file or folder."""
@@ -13,18 +15,37 @@ def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    any_order: bool = False,
 ) -> DataFrame:
-    """Read a Parquet file or folder as a stream, oldest files first."""
-    reader = spark.readStream.schema(schema)
+    """Read a Parquet file or folder as a stream, oldest files first.
+
+    Files need not hold their rows in order, so a backlog is one batch, unless the job takes rows in
+    ``any_order``. Then it comes in parts, and a failure loses only the part under way.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif any_order:
+        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES)
     if Folder(spark, path).is_file():
         # The file source refuses the path of a single file, but takes a pattern that matches it.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
 
 
+def add_files_once(rows: DataFrame, path: str, name: str) -> None:
+    """Make rows appear in a folder that streams read, all at once, unless ``name`` is there already."""
+    folder, draft = Folder(rows.sparkSession, path), f"_draft-{uuid.uuid4().hex}"
+    if not folder.matching(name):
+        rows.write.parquet(f"{path}/{draft}")
+        if not folder.rename(draft, name):
+            raise OSError(f"could not add {name} to {path}")
+
+
 class Folder:
     """Listing a folder and keeping small text files in it. Names are relative to the folder."""
 
@@ -53,10 +74,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> bool:
         """Make a file appear with all its content at once. Return False if the name is taken."""
-        draft, final = self._path_of(f"{name}.{uuid.uuid4().hex}.draft"), self._path_of(name)
-        with closing(self._storage.create(draft, False)) as stream:
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        with closing(self._storage.create(self._path_of(draft), False)) as stream:
             stream.write(text.encode())
-        return not self._storage.exists(final) and self._storage.rename(draft, final)
+        return self.rename(draft, name)
+
+    def rename(self, draft: str, name: str) -> bool:
+        """Give a finished file or folder its name. Return False if the name is taken."""
+        final = self._path_of(name)
+        return not self._storage.exists(final) and self._storage.rename(self._path_of(draft), final)
+
+    def create(self) -> None:
+        """Make the folder if it is missing, so that a stream can wait on it."""
+        self._storage.mkdirs(self._path_of("."))
 
     def _glob(self, pattern: str) -> Sequence:
         return self._storage.globStatus(self._path_of(pattern)) or ()

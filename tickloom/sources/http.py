@@ -78,15 +78,15 @@ class Endpoint:
 DRY_RUN = Endpoint("dry-run:", lambda request: Response(OK))
 
 
-def fetch_quotes(symbols: DataFrame, feed: Endpoint) -> DataFrame:
-    """Ask the feed once for each symbol's quote and return one outcome per symbol.
+def fetch_quotes(symbols: DataFrame, feed: Endpoint, keep: Sequence[str] = ()) -> DataFrame:
+    """Ask the feed once for each row's symbol; return the outcomes with the columns to ``keep``.
 
     ``ok`` is true for status 200. Where the transport raised, ``status``, ``body`` and
     ``fetched_at`` are null. The outcomes are pinned, so reading them again makes no new request.
     """
     asking = symbols.withColumn("url", F.concat(F.lit(f"{feed.url}?symbol="), "symbol"))
     asking = asking.repartition(symbols.sparkSession.sparkContext.defaultParallelism)
-    outcomes = _send(asking, feed, keep=("symbol", "url"))
+    outcomes = _send(asking, feed, keep=(*keep, "symbol", "url"))
     outcomes = pin(outcomes.withColumn("ok", F.col("status").eqNullSafe(OK)))
     if failed := outcomes.where(~F.col("ok")).count():
         _log.warning("%d requests to %s failed", failed, feed.url)
@@ -99,13 +99,21 @@ def post_records(bodies: DataFrame, store: Endpoint, by: Sequence[str] = ()) ->
     Failures are not retried and stop no other record. A task that Spark runs again posts again, so
     the receiver must bear repeats. The counts are pinned; reading them again posts nothing.
     """
-    counts = _send(bodies, store, keep=by).groupBy(*by).agg(
+    return pin(_answer_counts(bodies, store, by))
+
+
+def post_all(bodies: DataFrame, store: Endpoint) -> dict[str, int]:
+    """Post like ``post_records``, and return the counts over all rows."""
+    return _answer_counts(bodies, store, ()).collect()[0].asDict()
+
+
+def _answer_counts(bodies: DataFrame, store: Endpoint, by: Sequence[str]) -> DataFrame:
+    return _send(bodies, store, keep=by).groupBy(*by).agg(
         F.count("*").alias("attempted"),
         F.count_if(F.col("status") == OK).alias("delivered"),
         F.count_if(F.col("status") != OK).alias("refused"),
         F.count_if(F.col("status").isNull()).alias("raised"),
     )
-    return pin(counts)
 
 
 def _send(rows: DataFrame, endpoint: Endpoint, keep: Sequence[str]) -> DataFrame:

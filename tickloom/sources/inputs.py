@@ -38,7 +38,7 @@ class Inputs:
         """Read a table of JSON payloads so that every core shares in parsing them."""
         return spread(self.table(name))
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, any_order: bool = False) -> DataFrame:
         """Read a table of JSON payloads as a stream, shared out likewise."""
-        rows = stream_files(self.spark, self.path(name), TABLE_SCHEMAS[name])
+        rows = stream_files(self.spark, self.path(name), TABLE_SCHEMAS[name], any_order=any_order)
         return spread(rows, like=self.table(name))

@@ -4,26 +4,39 @@ Overwriting Parquet in place loses data when a job stops halfway. Here every wri
 folder, and then a small commit file lists the folders that make up the table::
 
     <table>/write=w3f2a.../day=2024-03-16/part-....parquet
-    <table>/_commits/000000000007.json
+    <table>/_commits/000000000/007.json
 
 Nothing is overwritten or deleted, so a job can read the table that it is rewriting.
 ``unused_folders`` tells a retention job what it may remove.
+
+A table has one writer at a time, and any number of readers. Stop a stream before another job repairs
+or compacts its tables. The storage must rename a file in one step, as HDFS and local disks do.
 """
 
 import dataclasses
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.times import utc_day
+from tickloom.functions.times import DAY, day_number, interval_number, utc_day
 from tickloom.session import no_rows, pin
 from tickloom.sources.files import Folder, read_files
 
-_COMMITS = "_commits/*.json"
+# Days are counted from the epoch; None is that of the rows without a time. Dates are accepted too.
+Day = int | None
+Days = Collection[Day | date]
+Merge = Callable[[DataFrame], DataFrame]
+
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_FOLDERS_PER_GATHERING = 8
+# A compacted day counts as gathered so often that later appends leave it alone.
+_COMPACTED = 9
 
 
 @dataclasses.dataclass(frozen=True)
@@ -55,9 +68,12 @@ class Table:
     that each task holds few days anyway. Without a ``schema``, a table is opened as it was last
     written.
 
+    With ``merge``, the table holds parts that this function combines, such as partial sums. They are
+    appended as they come and merged when they are read, gathered or compacted.
+
     A write that is given a stream's ``batch_id`` is applied once, however often the stream repeats
-    that batch. Appends never conflict, so a table can be repaired or compacted while a stream adds
-    to it. Of two jobs that rewrite a table at the same time, the slower one fails.
+    that batch. Appends made by another object in the meantime are kept; a rewrite fails if another
+    has overtaken it.
     """
 
     def __init__(
@@ -67,7 +83,9 @@ class Table:
         schema: str | None = None,
         day_of: str | None = None,
         in_series: bool = False,
+        merge: Merge | None = None,
     ):
+        self._merge = merge
         self.spark, self.path, self.in_series = spark, path.rstrip("/"), in_series
         self._files = Folder(spark, self.path)
         self._declared = {"schema": schema, "day_of": day_of} if schema else {}
@@ -81,13 +99,30 @@ class Table:
         """Whether anything was ever written, be it zero rows."""
         return self._commit.number > 0
 
-    def days(self) -> list[date]:
-        """List the days that hold rows, oldest first."""
-        return sorted({date.fromisoformat(_day_name(folder)) for folder in self._commit.folders})
+    @property
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._commit.number
+
+    @property
+    def last_batch(self) -> int:
+        """The id of the last batch that was applied, or -1."""
+        return self._commit.batch_id
+
+    def days(self) -> list[int]:
+        """List the days that hold rows with a time, oldest first."""
+        return sorted(set(map(_day, self._commit.folders)) - {None})
 
-    def days_of(self, rows: DataFrame) -> list[date]:
+    def days_of(self, rows: DataFrame) -> list[Day]:
         """List the days under which ``rows`` would be kept."""
-        return [day for (day,) in rows.select(utc_day(self.day_of)).distinct().collect()]
+        return [day for (day,) in rows.select(interval_number(self.day_of, DAY)).distinct().collect()]
+
+    def days_changed_since(self, version: int) -> list[int]:
+        """List the days written to since a version, oldest first; all if that is not on record."""
+        name, before = _commit_name(version), ()
+        if version > 0 and self._files.matching(name):
+            before = json.loads(self._files.read_text(name))["folders"]
+        return sorted(set(map(_day, {*before} ^ {*self._commit.folders})) - {None})
 
     def holds_batch(self, batch_id: int | None) -> bool:
         """Tell whether a stream's batch has been applied already."""
@@ -95,26 +130,27 @@ class Table:
             raise RuntimeError(f"{self.path} is ahead of the stream, whose checkpoint was lost")
         return batch_id == self._commit.batch_id
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, days: Days | None = None) -> DataFrame:
         """Read the table, or only some of its days. One that was never written is empty."""
         return self._read(self._folders(days))
 
+    def read_last_batch(self) -> DataFrame:
+        """Read the rows that the last batch wrote."""
+        return self._read(self._commit.batch_folders)
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows, and return them as they were stored."""
-        return self._store(rows, None, batch_id)
+        added = self._store(self._merge(rows) if self._merge else rows, None, batch_id)
+        self.gather()
+        return added
 
     def replace(
-        self, rows: DataFrame, days: Collection[date] | None = None, batch_id: int | None = None
+        self, rows: DataFrame, days: Days | None = None, batch_id: int | None = None
     ) -> DataFrame:
         """Put rows in the place of the table, or of some days, and return them as stored."""
         return self._store(rows, set(self._folders(days)), batch_id)
 
-    def fold(
-        self,
-        changes: DataFrame,
-        merge: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
+    def fold(self, changes: DataFrame, merge: Merge, batch_id: int | None = None) -> None:
         """Rewrite the days that change, as ``merge`` of their stored rows and the changes."""
         if not self.holds_batch(batch_id):
             changes, days = self._with_days(changes)
@@ -127,37 +163,66 @@ class Table:
         kept = self.read(days).select(*changes.columns).join(changes, list(keys), "anti")
         self.replace(kept.unionByName(changes), days)
 
-    def compact(self, days: Collection[date] | None = None) -> None:
-        """Rewrite the small files that many appends leave into a few large ones."""
-        self.replace(self.read(days).hint("rebalance", *(["day"] if self.day_of else [])), days)
+    def gather(self) -> None:
+        """Turn each eight folders of a day that were gathered equally often into one.
+
+        The number of folders, and of times that a row is written, thus grow only with the logarithm
+        of the number of appends.
+        """
+        alike = defaultdict(list)
+        for folder in self._commit.folders:
+            alike[_day(folder), folder.count("g")].append(folder)
+        for (_, gathered), folders in alike.items():
+            if len(folders) >= _FOLDERS_PER_GATHERING:
+                self._rewrite(folders, gathered + 1)
+
+    def compact(self, days: Days | None = None) -> None:
+        """Rewrite each day that lies in several folders into one."""
+        by_day = defaultdict(list)
+        for folder in self._folders(days):
+            by_day[_day(folder)].append(folder)
+        if scattered := [folder for own in by_day.values() if len(own) > 1 for folder in own]:
+            self._rewrite(scattered, _COMPACTED)
 
     def unused_folders(self) -> list[str]:
         """List the folders that were replaced, or whose write has not been committed."""
         used = {*self._commit.folders, *self._commit.batch_folders}
         return [f"{self.path}/{folder}" for folder in self._list("write=*") if folder not in used]
 
-    def _with_days(self, changes: DataFrame) -> tuple[DataFrame, list[date] | None]:
+    def _rewrite(self, folders: Sequence[str], gathered: int) -> None:
+        rows = self._read(folders).hint("rebalance", *(["day"] if self.day_of else []))
+        self._store(rows, set(folders), None, gathered)
+
+    def _with_days(self, changes: DataFrame) -> tuple[DataFrame, list[Day] | None]:
         if not (self.day_of and self._commit.folders):
             return changes, None
         changes = pin(changes)
         return changes, self.days_of(changes)
 
-    def _folders(self, days: Collection[date] | None) -> Sequence[str]:
+    def _folders(self, days: Days | None) -> Sequence[str]:
         if days is None:
             return self._commit.folders
-        wanted = {day.isoformat() for day in days}
-        return [folder for folder in self._commit.folders if _day_name(folder) in wanted]
+        wanted = {None if day is None else day_number(day) for day in days}
+        return [folder for folder in self._commit.folders if _day(folder) in wanted]
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop("write")
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop("write")
+        if self._merge and len(folders) > len(set(map(_day, folders))):
+            return self._shaped(self._merge(rows))
+        return rows
+
+    def _shaped(self, rows: DataFrame) -> DataFrame:
+        return (rows.withColumn("day", utc_day(self.day_of)) if self.day_of else rows).to(self.schema)
 
-    def _store(self, rows: DataFrame, replaced: set[str] | None, batch_id: int | None) -> DataFrame:
+    def _store(
+        self, rows: DataFrame, replaced: set[str] | None, batch_id: int | None, gathered: int = 0
+    ) -> DataFrame:
         if self.holds_batch(batch_id):
-            return self._read(self._commit.batch_folders)
-        written, last = self._write(rows), self._commit
+            return self.read_last_batch()
+        written, last = self._write(self._shaped(rows), gathered), self._commit
         while not self._publish(commit := last.followed_by(written, replaced, batch_id)):
             tried, last = last, self._last_commit()
             rewritten = replaced is not None and last.rewrites > tried.rewrites
@@ -166,21 +231,23 @@ class Table:
         self._commit = commit
         return self._read(written)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"write=w{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, gathered: int) -> list[str]:
+        """Return the new folders that hold rows. Their names have a "g" for each gathering."""
+        name = f"write=w{'g' * gathered}{uuid.uuid4().hex}"
         if self.day_of:
-            rows = rows.withColumn("day", utc_day(self.day_of)).to(self.schema)
             rows = rows if self.in_series else rows.hint("rebalance", "day")
             rows.write.parquet(f"{self.path}/{name}", partitionBy="day")
-        else:
-            rows.to(self.schema).write.parquet(f"{self.path}/{name}")
-        return self._list(name)
+            return self._list(name)
+        written = Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self.path}/{name}")
+        return [name] if written.get["rows"] else []
 
     def _list(self, writes: str) -> list[str]:
         return self._files.matching(f"{writes}/day=*" if self.day_of else writes)
 
     def _last_commit(self) -> _Commit:
-        last = self._files.last(_COMMITS)
+        thousands = reversed(self._files.matching("_commits/*"))
+        last = next(filter(None, (self._files.last(f"{folder}/*.json") for folder in thousands)), None)
         if last is None and not self._declared:
             raise FileNotFoundError(f"there is no table at {self.path}")
         stored = json.loads(self._files.read_text(last)) if last else {}
@@ -188,7 +255,7 @@ class Table:
 
     def _publish(self, commit: _Commit) -> bool:
         text = json.dumps(dataclasses.asdict(commit))
-        return self._files.create_text(_COMMITS.replace("*", f"{commit.number:012}"), text)
+        return self._files.create_text(_commit_name(commit.number), text)
 
 
 def read_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -199,5 +266,10 @@ def read_any(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return read_files(spark, path, schema)
 
 
-def _day_name(folder: str) -> str:
-    return folder.rpartition("day=")[2]
+def _commit_name(number: int) -> str:
+    return f"_commits/{number // 1000:09}/{number % 1000:03}.json"
+
+
+def _day(folder: str) -> Day:
+    name = folder.partition("/day=")[2]
+    return None if name in ("", _NO_DAY) else day_number(name)

@@ -1,10 +1,11 @@
 """The tick topic: in Kafka, or in a folder of Parquet files that stands in for it.
 
 Both are read with the columns of ``schemas.TICK_MESSAGES``. Both take messages as rows of
-``msg_key``, ``msg_value`` and ``seq``, the sender's number for the message.
+``msg_key``, ``msg_value`` and ``seq``, the sender's number for the message. A sender that chooses
+the ``msg_partition`` also gives the ``msg_offset`` that the message is to have there.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.schemas import TICK_MESSAGES
-from tickloom.session import spread
-from tickloom.sources.files import read_files, stream_files
+from tickloom.session import new_folder, pin, spread
+from tickloom.sources.files import Folder, add_files_once, stream_files
 
 _KAFKA_COLUMNS = {
     "offset": "msg_offset",
@@ -26,6 +27,7 @@ _KAFKA_COLUMNS = {
     "timestampType": "msg_time_type",
 }
 _APPEND_TIME = 1
+_RANGE_MESSAGES = 2**21
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -39,9 +41,29 @@ def to_kafka(messages: DataFrame) -> DataFrame:
         "binary(msg_key) AS key",
         "binary(msg_value) AS value",
         "array(struct('seq' AS key, binary(string(seq)) AS value)) AS headers",
+        *(["msg_partition AS partition"] if "msg_partition" in messages.columns else []),
     )
 
 
+def in_sending_order(messages: DataFrame, range_messages: int = _RANGE_MESSAGES) -> Iterator[DataFrame]:
+    """Yield successive ranges of ``seq``, in each of which one task has a key's messages in order.
+
+    A broker numbers messages as they arrive, so those of one key, or of one chosen partition, cannot
+    be sent side by side. They are prepared in parallel, though, and no task gets more than a range.
+    """
+    spark, folder = messages.sparkSession, new_folder(messages.sparkSession, "outgoing")
+    lane = "msg_partition" if "msg_partition" in messages.columns else "msg_key"
+    ranges, parts = -(-messages.count() // range_messages), [messages]
+    if ranges > 1:
+        ranged = messages.repartitionByRange(ranges, "seq")
+        ranged = ranged.withColumn("range", F.format_string("%09d", F.spark_partition_id()))
+        ranged.write.parquet(folder, partitionBy="range")
+        names = Folder(spark, folder).matching("range=*")
+        parts = (spark.read.schema(messages.schema).parquet(f"{folder}/{name}") for name in names)
+    for part in parts:
+        yield part.repartition(lane).sortWithinPartitions("seq")
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic, which needs the ``spark-sql-kafka-0-10`` package on the cluster.
@@ -66,13 +88,19 @@ class KafkaTopic:
         return from_kafka(spark.readStream.load(format="kafka", **options))
 
     def publish(self, messages: DataFrame) -> None:
-        """Append a batch of messages."""
+        """Append messages in the order in which the tasks have them."""
         to_kafka(messages).write.save(format="kafka", **self._options(topic=self.name))
 
+    def publish_batch(self, messages: DataFrame, batch_id: int) -> None:
+        """Append a numbered batch with each key's messages in order, at least once."""
+        for part in in_sending_order(messages):
+            self.publish(part)
+
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
-        """Prepare to append a stream of messages, each at least once."""
-        options = self._options(topic=self.name)
-        return to_kafka(messages).writeStream.format("kafka").options(**options)
+        """Prepare to append a stream of messages in the same way."""
+        return messages.writeStream.foreachBatch(
+            lambda batch, batch_id: self.publish_batch(pin(batch), batch_id)
+        )
 
     def _options(self, **defaults: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
@@ -82,7 +110,7 @@ class KafkaTopic:
 class FolderTopic:
     """A folder in place of a topic, where the sender's number serves as the offset.
 
-    Fill it either by ``publish`` or by one ``publisher``: Spark ignores other files in a folder
+    Fill it either by batches or by one ``publisher``: Spark ignores other files in a folder
     that a stream writes. Set ``files_per_batch`` only if newer files hold higher offsets.
     """
 
@@ -92,7 +120,12 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Read the messages that the topic holds now."""
-        return spread(read_files(spark, self.path, TICK_MESSAGES))
+        return self.read_as_sent(spark).drop("seq")
+
+    def read_as_sent(self, spark: SparkSession) -> DataFrame:
+        """Read them together with the sender's numbers."""
+        reader = spark.read.schema(f"{TICK_MESSAGES}, seq bigint")
+        return spread(reader.parquet(self.path, recursiveFileLookup=True))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Read the topic as a stream, from its earliest message."""
@@ -102,17 +135,24 @@ class FolderTopic:
         """Append a batch of messages."""
         self._stamped(messages).write.parquet(self.path, mode="append")
 
+    def publish_batch(self, messages: DataFrame, batch_id: int) -> None:
+        """Append a numbered batch exactly once; consumers get all of it together."""
+        add_files_once(self._stamped(messages), self.path, f"batch-{batch_id:012}")
+
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         """Prepare to append a stream of messages, each exactly once."""
         return self._stamped(messages).writeStream.format("parquet").option("path", self.path)
 
     def _stamped(self, messages: DataFrame) -> DataFrame:
+        if "msg_partition" not in messages.columns:
+            messages = messages.withColumns({"msg_partition": F.lit(0), "msg_offset": F.col("seq")})
         return messages.withColumn("topic", F.lit(self.name)).selectExpr(
-            "seq AS msg_offset",
+            "seq",
+            "msg_offset",
             "binary(msg_key) AS msg_key",
             "binary(msg_value) AS msg_value",
             "topic",
-            "0 AS msg_partition",
+            "msg_partition",
             "current_timestamp() AS msg_time",
             f"{_APPEND_TIME} AS msg_time_type",
         )

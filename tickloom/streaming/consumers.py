@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.documents import to_document
 from tickloom.functions.times import to_readable_time
+from tickloom.jobs.repair import repair_series
 from tickloom.operators.blocks import BY_SYMBOL, split
 from tickloom.operators.indicators import DEFAULT_WINDOWS, Windows, check_windows
 from tickloom.operators.live import (
@@ -31,47 +32,64 @@ from tickloom.operators.signals import IN_EXTREME_ZONE, add_zones
 from tickloom.operators.skew import top_rows
 from tickloom.operators.ticks import series_ticks
 from tickloom.schemas import INDICATOR_RECORD_FIELDS, PREDICTION_RECORD_FIELDS, TICK_FIELDS, TICKS
-from tickloom.session import cached, spread, together
-from tickloom.sources.files import keep_windows
-from tickloom.sources.http import Endpoint, post_records
+from tickloom.session import cached
+from tickloom.sources.files import Folder, keep_windows
+from tickloom.sources.http import Endpoint, post_all
 from tickloom.streaming.job import TableJob
+from tickloom.streaming.posts import Inbox
 
+_WARMED_UP = "warmed-up"
 _DROPPED = ("count(symbol) AS unsupported", "count_if(symbol IS NULL) AS without_symbol")
 
 
-def _post(records: DataFrame, fields: Sequence[str], store: Endpoint | None) -> dict[str, int]:
-    """Post the records if there is somewhere to post them, and return how that went."""
-    if store is None:
-        return {}
-    bodies = spread(records).select(to_document(*fields).alias("body"))
-    return post_records(bodies, store).first().asDict()
+class _PostingJob(TableJob):
+    """A job that posts its records as JSON, to an HTTP endpoint or to the results store's inbox."""
 
+    sender: str
+    record_fields: Sequence[str]
+    store: Endpoint | Inbox | None
 
-class IndicatorJob(TableJob):
+    def post(self, records: DataFrame, batch_id: int) -> None:
+        """Post a batch's records if there is somewhere to post them, and count how that went."""
+        if self.store is None:
+            return
+        posts = self.share_out(records).withColumn("body", to_document(*self.record_fields))
+        if isinstance(self.store, Inbox):
+            self.store.deliver(posts, self.sender, batch_id)
+        else:
+            self.count(**post_all(posts.select("body"), self.store))
+
+
+class IndicatorJob(_PostingJob):
     """Keeps RSI, Bollinger Bands and MACD current for each symbol on the topic.
 
     Each usable message gives one row in ``records``, which is also posted to ``store``. The others
-    go to ``quarantine``. ``tails`` is written last, and so marks a batch as done: the tables get
-    each row exactly once, and ``store`` at least once.
+    go to ``quarantine``, and ``unrepaired`` notes where late ticks belong. ``tails`` is written last,
+    and so marks a batch as done: tables and an inbox get each row exactly once, and an HTTP endpoint
+    at least once.
     """
 
+    sender, record_fields = "indicator", INDICATOR_RECORD_FIELDS
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         windows: Windows = DEFAULT_WINDOWS,
-        store: Endpoint | None = None,
+        store: Endpoint | Inbox | None = None,
     ):
         super().__init__(spark, folder)
         keep_windows(spark, folder, windows)
         self.windows, self.store = windows, store
         self.records = self.table("records", LIVE_INDICATORS, day_of="ts", in_series=True)
         self.quarantine = self.table("quarantine", REJECTED_MESSAGES)
+        self.unrepaired = self.table("unrepaired", "symbol string, ts timestamp, seq bigint")
         self.tails = self.table("tails", TAILS)
 
     def warm_up(self, archive: DataFrame) -> None:
         """Let the series continue those of the archive. A job that has begun ignores this."""
         if not (self.tails.exists or self.records.exists):
+            Folder(self.spark, self.folder).create_text(_WARMED_UP, "")
             self.tails.replace(archive_tails(series_ticks(archive), self.windows))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -79,34 +97,67 @@ class IndicatorJob(TableJob):
             return
         tails = self.tails.read()
         with cached(validate_messages(batch)) as validated:
-            rows = live_indicators(accepted_ticks(validated), tails, self.windows)
-            records, quarantined = together(
-                self.spark,
-                lambda: self.records.append(rows, batch_id),
-                lambda: self.quarantine.append(rejected_messages(validated), batch_id).count(),
-            )
-        self.count(quarantined=quarantined, **_post(records, INDICATOR_RECORD_FIELDS, self.store))
+            rows = live_indicators(accepted_ticks(validated), tails, self.windows, self.small_batch)
+            records = self.records.append(rows, batch_id)
+            flags = records.select("late"), validated.select("reason")
+            late, rejected = self._count_flags(*flags)
+            if rejected or not self.quarantine.exists:
+                self.quarantine.append(rejected_messages(validated), batch_id)
+        if late:
+            self.unrepaired.append(records.where("late").hint("rebalance"), batch_id)
+        self.count(quarantined=rejected)
+        self.post(records, batch_id)
         self.tails.replace(series_tails(records, self.windows, tails), batch_id=batch_id)
 
-
-class PredictionJob(TableJob):
+    def repair(self, archive: DataFrame | None = None) -> None:
+        """Put the late ticks in their places, and let the series go on from the corrected rows.
+
+        Call this while the stream is stopped, with the ``archive`` that warmed the job up, if any.
+        A repair that stops halfway is completed by the next.
+        """
+        if self.records.last_batch != self.tails.last_batch:
+            raise RuntimeError("the job stopped within a batch, and must finish that first")
+        late = self.unrepaired.read()
+        if not late.isEmpty():
+            mended = repair_series(self.records, late, self.windows, self._continued(archive))
+            others = self.tails.read().join(late, "symbol", "anti")
+            self.tails.replace(mended.unionByName(others))
+            self.unrepaired.replace(late.limit(0))
+
+    def _continued(self, archive: DataFrame | None) -> DataFrame | None:
+        if not Folder(self.spark, self.folder).matching(_WARMED_UP):
+            return None
+        if archive is None:
+            raise ValueError("these series continue an archive, which is needed to repair them")
+        return archive
+
+    def _count_flags(self, late: DataFrame, reasons: DataFrame) -> tuple[int, int]:
+        flags = late.unionByName(reasons, allowMissingColumns=True)
+        flags = flags.coalesce(1) if self.small_batch else flags
+        return flags.selectExpr("count_if(late)", "count(reason)").first()
+
+
+class PredictionJob(_PostingJob):
     """Scores each tick on the topic with its symbol's model, and counts those that have none.
 
-    ``records`` gets each prediction exactly once, and ``store`` at least once.
+    ``records`` and an inbox get each prediction exactly once, and an HTTP endpoint at least once.
     """
 
+    sender, record_fields = "prediction", PREDICTION_RECORD_FIELDS
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         models: PriceModels,
-        store: Endpoint | None = None,
+        store: Endpoint | Inbox | None = None,
         sequence_length: int = SEQUENCE_LENGTH,
     ):
         super().__init__(spark, folder)
         check_sequence_length(sequence_length)
         self.models, self.store, self.sequence_length = models, store, sequence_length
-        self.records = self.table("records", f"{TICKS}, timestamp string, predicted_price double")
+        columns = f"{TICKS}, timestamp string, predicted_price double"
+        self.records = self.table("records", columns, day_of="ts", in_series=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(decode_messages(batch).select(*TICK_FIELDS)) as ticks:
@@ -114,7 +165,8 @@ class PredictionJob(TableJob):
             scored = predict_prices(self.models.supported(ticks), self.models, self.sequence_length)
             timed = scored.withColumn("timestamp", to_readable_time("ts"))
             records = self.records.append(timed, batch_id)
-        self.count(**dropped, **_post(records, PREDICTION_RECORD_FIELDS, self.store))
+        self.count(**dropped)
+        self.post(records, batch_id)
 
 
 class RsiAlerts(TableJob):

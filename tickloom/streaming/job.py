@@ -12,6 +12,8 @@ from tickloom.session import settings, spread
 from tickloom.sources.tables import Table
 
 _WATCH_SECONDS = 5
+# Shuffling a batch of at most this many rows takes longer than working through it in one task.
+_SMALL_BATCH = 4096
 
 _log = logging.getLogger(__name__)
 
@@ -55,7 +57,7 @@ class StreamJob(ABC):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Say what is done with the stream, up to the trigger and the checkpoint."""
 
-    def table(self, name: str, schema: str, **layout: str | bool) -> Table:
+    def table(self, name: str, schema: str, **layout: object) -> Table:
         """Open one of the job's tables."""
         return Table(self.spark, f"{self.folder}/{name}", schema, **layout)
 
@@ -79,10 +81,20 @@ class TableJob(StreamJob):
     row is handled the same however late it comes.
     """
 
+    # Whether the batch under way is small. This changes plans, never results.
+    small_batch = False
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(
-            lambda batch, batch_id: self.process(spread(batch), batch_id)
-        )
+        return stream.writeStream.foreachBatch(self.apply)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Share a micro-batch out according to its size, and process it."""
+        self.small_batch = batch.coalesce(1).limit(_SMALL_BATCH + 1).count() <= _SMALL_BATCH
+        self.process(self.share_out(batch), batch_id)
+
+    def share_out(self, rows: DataFrame) -> DataFrame:
+        """Spread rows that are as many as the batch under way over all cores, or keep a few in one."""
+        return rows.coalesce(1) if self.small_batch else spread(rows)
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:

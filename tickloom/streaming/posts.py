@@ -1,7 +1,11 @@
 """The jobs that follow the posts which reach the results store."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions.times import (
     MICROS_PER_SECOND,
@@ -20,18 +24,49 @@ from tickloom.operators.records import (
 )
 from tickloom.schemas import RESULT_POSTS, RESULT_RECORDS
 from tickloom.session import cached, together
+from tickloom.sources.files import Folder, add_files_once, stream_files
 from tickloom.streaming.job import TableJob
 
 _OF_POST = ("post_id", "posted_at", "new")
+_SENDERS = ("indicator", "prediction")
+# What a record's JSON lacks, and travels beside it through an inbox.
+BESIDE_POSTS = "job string, seq bigint, tick_ts timestamp, late boolean"
+
+
+@dataclass(frozen=True)
+class Inbox:
+    """A folder through which the two jobs, in any processes, post to one store without a network."""
+
+    path: str
+
+    def deliver(self, records: DataFrame, job: str, batch_id: int) -> None:
+        """Post a job's batch of records with their ``body``, exactly once."""
+        about = {
+            "post_id": F.shiftleft("seq", 1) + _SENDERS.index(job),
+            "posted_at": F.current_timestamp(),
+            "job": F.lit(job),
+            "tick_ts": F.col("ts"),
+        }
+        posts = records.withColumns(about).to(StructType.fromDDL(f"{RESULT_POSTS}, {BESIDE_POSTS}"))
+        add_files_once(posts, self.path, f"{job}-{batch_id:012}")
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """Read the posts as a stream."""
+        Folder(spark, self.path).create()
+        return stream_files(spark, self.path, f"{RESULT_POSTS}, {BESIDE_POSTS}", any_order=True)
 
 
 class ResultsStore(TableJob):
-    """Keeps every posted record in ``records``, by day, and the other posts in ``quarantine``."""
+    """Keeps every posted record in ``records``, by day, and the other posts in ``quarantine``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``beside`` declares further columns of the posts to keep, such as ``BESIDE_POSTS``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, beside: str = ""):
         super().__init__(spark, folder)
-        self.records = self.table("records", RESULT_RECORDS, day_of="ts")
-        self.quarantine = self.table("quarantine", RESULT_POSTS)
+        more = f", {beside}" if beside else ""
+        self.records = self.table("records", RESULT_RECORDS + more, day_of="ts")
+        self.quarantine = self.table("quarantine", RESULT_POSTS + more)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         raw_if_rejected = F.expr(f"if({IS_RECORD}, NULL, body)")
@@ -57,8 +92,9 @@ class ResultsStore(TableJob):
 class ErrorTrend(TableJob):
     """Keeps each symbol's prediction error over intervals that start every minute.
 
-    ``trend`` holds sums, so a record corrects its intervals however late it comes. Records are
-    summed by minute before they are spread over the intervals.
+    Each batch appends its sums to ``trend`` and readers get their totals, so a record corrects its
+    intervals however late it comes. Draining stores the totals. Records are summed by minute before
+    they are spread over the intervals.
     """
 
     def __init__(self, spark: SparkSession, folder: str, minutes: int = 5):
@@ -69,16 +105,10 @@ class ErrorTrend(TableJob):
             "symbol string, interval_start timestamp, "
             "predictions bigint, total double, worst double",
             day_of="interval_start",
+            merge=_total_errors,
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def merge(sums: DataFrame) -> DataFrame:
-            return sums.groupBy("symbol", "interval_start").agg(
-                F.sum("predictions").alias("predictions"),
-                F.sum("total").alias("total"),
-                F.max("worst").alias("worst"),
-            )
-
         errors = posted_predictions(batch).where("price != 0").select(
             "symbol",
             interval_start("ts", MINUTE).alias("interval_start"),
@@ -87,8 +117,12 @@ class ErrorTrend(TableJob):
             F.col("error_pct").alias("worst"),
         )
         starts = [add_seconds("interval_start", -back * MINUTE) for back in range(self.minutes)]
-        sums = merge(errors).withColumn("interval_start", F.explode(F.array(*starts)))
-        self.trend.fold(sums, merge, batch_id)
+        sums = _total_errors(errors).withColumn("interval_start", F.explode(F.array(*starts)))
+        self.trend.append(sums, batch_id)
+
+    def drain(self, stream: DataFrame) -> Self:
+        super().drain(stream).trend.compact()
+        return self
 
     def read(self) -> DataFrame:
         """Return the intervals with their mean and largest error."""
@@ -101,6 +135,14 @@ class ErrorTrend(TableJob):
         )
 
 
+def _total_errors(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("symbol", "interval_start").agg(
+        F.sum("predictions").alias("predictions"),
+        F.sum("total").alias("total"),
+        F.max("worst").alias("worst"),
+    )
+
+
 class ResultJoin(TableJob):
     """Pairs indicator and prediction records of one tick that are posted close together in time.
 

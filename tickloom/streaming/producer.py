@@ -1,18 +1,31 @@
-"""From the price feed to the topic."""
+"""From the price feed to the topic, and from there to a topic of several partitions."""
 
 import itertools
+import math
 import threading
-import time
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.operators.messages import MESSAGE_KEY, encode_quotes, outcome_counts, read_responses
+from tickloom.operators.blocks import split
+from tickloom.operators.messages import (
+    MESSAGE_KEY,
+    decode_messages,
+    encode_quotes,
+    outcome_counts,
+    read_responses,
+)
+from tickloom.schemas import TICKER_RESPONSES
+from tickloom.session import cached, pin
 from tickloom.sources.http import Endpoint, fetch_quotes
+from tickloom.sources.tables import Table
 from tickloom.sources.topics import Topic
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.job import StreamJob, TableJob
+
+# A request's id is its round times this, plus its symbol's place in the list.
+_IDS_PER_ROUND = 2**24
 
 
 class Publisher(StreamJob):
@@ -34,8 +47,13 @@ class Publisher(StreamJob):
 class Poller:
     """Asks the feed for every symbol's quote, publishes the ticks, pauses, and starts over.
 
-    Each poll is a Spark job whose requests are spread over the executors. There is no checkpoint:
-    quotes that were missed are gone, so a poller that is started again simply goes on polling.
+    Each poll is a Spark job whose requests are spread over the executors. Every response goes to the
+    table ``log`` before it is published. Its ``request_id``, which rises by round and then by symbol,
+    numbers the message. A poller that is made again on the same log publishes what the last one may
+    not have, and goes on with the next round.
+
+    If ``symbols`` has a column ``poll_round``, it is a timetable: each row is asked for in its round
+    only, and polling ends after the last. ``rounds_per_poll`` rounds are made without a pause.
     """
 
     def __init__(
@@ -43,29 +61,90 @@ class Poller:
         symbols: DataFrame,
         feed: Endpoint,
         topic: Topic,
+        log: str,
         key: str | None = MESSAGE_KEY,
         pause_seconds: float = 1,
+        rounds_per_poll: int = 1,
     ):
-        self.symbols, self.feed, self.topic = symbols, feed, topic
-        self.key, self.pause_seconds = key, pause_seconds
+        self.feed, self.topic, self.key = feed, topic, key
+        self.pause_seconds, self.rounds_per_poll = pause_seconds, rounds_per_poll
+        self.log = Table(symbols.sparkSession, log, f"{TICKER_RESPONSES}, poll_round bigint")
         self.counts: Counter[str] = Counter()
         self._stopped = threading.Event()
+        listed = pin(symbols.select("symbol").dropna().distinct())
+        places = split(listed, keys=(), order=("symbol",)).numbered("place").own_rows()
+        self._symbols = pin(symbols.join(places, "symbol"))
+        self._final_round = math.inf
+        if "poll_round" in symbols.columns:
+            self._final_round = self._symbols.agg(F.max("poll_round")).first()[0] or 0
+
+    @property
+    def rounds_done(self) -> int:
+        """The number of the last round in the log."""
+        return max(self.log.last_batch, 0)
+
+    def resume(self) -> None:
+        """Publish the last logged poll again, in case a stop came between logging and publishing."""
+        self._publish(read_responses(self.log.read_last_batch()))
 
     def run(self, polls: int | None = None) -> None:
-        """Poll until ``stop`` is called, or the given number of times."""
-        for done in itertools.count(1):
-            self.poll()
-            if done == polls or self._stopped.wait(self.pause_seconds):
+        """Poll until ``stop`` is called or the timetable ends, or the given number of times."""
+        self.resume()
+        for done in itertools.count():
+            if done == polls or self.rounds_done >= self._final_round:
+                return
+            if self._stopped.wait(self.pause_seconds if done else 0):
                 return
+            self.poll()
 
     def stop(self) -> None:
         """Make ``run`` return once the poll under way has been published."""
         self._stopped.set()
 
     def poll(self) -> None:
-        """Poll once. The messages are numbered by the poll's start, in epoch microseconds."""
-        started = F.lit(time.time_ns() // 1000)
-        outcomes = fetch_quotes(self.symbols, self.feed).withColumn("request_id", started)
-        responses = read_responses(outcomes)
-        self.topic.publish(encode_quotes(responses, self.key).hint("rebalance"))
+        """Make the next poll, log its responses and publish the good ones."""
+        first, last = self.rounds_done + 1, min(self.rounds_done + self.rounds_per_poll, self._final_round)
+        if "poll_round" in self._symbols.columns:
+            due = self._symbols.where(F.col("poll_round").between(first, last))
+        else:
+            due = self._symbols.withColumn("poll_round", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        request_id = F.col("poll_round").cast("bigint") * _IDS_PER_ROUND + F.col("place")
+        requests = due.withColumn("request_id", request_id)
+        outcomes = fetch_quotes(requests, self.feed, keep=("request_id", "poll_round"))
+        responses = read_responses(self.log.append(outcomes, batch_id=last))
+        self._publish(responses)
         self.counts.update(responses.agg(*outcome_counts()).first().asDict(), polls=1)
+
+    def _publish(self, responses: DataFrame) -> None:
+        self.topic.publish_batch(encode_quotes(responses, self.key).hint("rebalance"), self.rounds_done)
+
+
+class Rekeyer(TableJob):
+    """Passes every message of an ordered topic on to one of several partitions, keyed by symbol.
+
+    Consumers can then scale out while each symbol keeps its order. Values stay as they are, broken
+    ones too. The partition is the key's CRC-32 modulo ``partitions``, or 0 without a symbol. ``sent``
+    counts each partition's messages, which lets their offsets go on without gaps.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, topic: Topic, partitions: int = 8):
+        super().__init__(spark, folder)
+        if partitions < 1:
+            raise ValueError(f"a topic needs at least one partition, not {partitions}")
+        self.topic, self.partitions = topic, partitions
+        self.sent = self.table("sent", "msg_partition int, messages bigint")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        def totals(counts: DataFrame) -> DataFrame:
+            return counts.groupBy("msg_partition").agg(F.sum("messages").alias("messages"))
+
+        if self.sent.holds_batch(batch_id):
+            return
+        partition = f"int(nvl(crc32(symbol) % {self.partitions}, 0)) AS msg_partition"
+        keyed = decode_messages(batch, ()).selectExpr("seq", "symbol AS msg_key", "msg_value", partition)
+        with cached(keyed) as messages:
+            placed = split(messages, ("msg_partition",), ("seq",)).numbered("place").own_rows()
+            placed = placed.join(F.broadcast(self.sent.read()), "msg_partition", "left")
+            offset = F.expr("nvl(messages, 0) + place - 1").alias("msg_offset")
+            self.topic.publish_batch(placed.select(*messages.columns, offset), batch_id)
+            self.sent.fold(messages.selectExpr("msg_partition", "1L AS messages"), totals, batch_id)

@@ -1,4 +1,4 @@
-"""The whole system in one folder: feed responses, topic, both jobs, results store and dashboard."""
+"""The whole system in one folder: feed, topic, both jobs, results store and dashboard."""
 
 from typing import Self
 
@@ -6,18 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.dashboard import symbol_figures
+from tickloom.functions.aggregates import PRICE_PARTS, latest, merged_metrics, price_parts
+from tickloom.functions.market import error_pct
 from tickloom.operators.indicators import DEFAULT_WINDOWS, Windows
+from tickloom.operators.messages import decode_messages, read_responses
 from tickloom.operators.models import PriceModels
-from tickloom.schemas import INDICATOR_RECORD_FIELDS, PREDICTION_RECORD_FIELDS
+from tickloom.operators.predictions import SEQUENCE_LENGTH
+from tickloom.schemas import typed
 from tickloom.session import together
 from tickloom.sources.topics import FolderTopic, Topic
 from tickloom.streaming.consumers import IndicatorJob, PredictionJob
-from tickloom.streaming.producer import Publisher
+from tickloom.streaming.dashboard import LiveDashboard
+from tickloom.streaming.posts import BESIDE_POSTS, Inbox, ResultsStore
+from tickloom.streaming.producer import Poller, Publisher
+
+_LAST_INDICATORS = ("rsi", "bb_mid", "macd")
+_WATCH_SECONDS = 1
 
 
 class MarketSystem:
-    """Runs every stage as a stream with a checkpoint of its own, so that each resumes by itself."""
+    """Runs every stage as a stream with a checkpoint of its own, so that each resumes by itself.
+
+    Both jobs read ``topic`` and post to one ``store``. ``with_charts``, that is a ``LiveDashboard``.
+    The topic is filled by a poller, from a stream of recorded responses, or from elsewhere.
+    """
 
     def __init__(
         self,
@@ -26,45 +38,111 @@ class MarketSystem:
         models: PriceModels,
         windows: Windows = DEFAULT_WINDOWS,
         topic: Topic | None = None,
+        sequence_length: int = SEQUENCE_LENGTH,
+        with_charts: bool = False,
     ):
-        self.spark = spark
+        self.spark, self.inbox = spark, Inbox(f"{folder}/inbox")
         self.topic = topic or FolderTopic(f"{folder}/topic")
         self.publisher = Publisher(spark, f"{folder}/publisher", self.topic)
-        self.indicators = IndicatorJob(spark, f"{folder}/store/indicators", windows)
-        self.predictions = PredictionJob(spark, f"{folder}/store/predictions", models)
+        self.indicators = IndicatorJob(spark, f"{folder}/indicators", windows, self.inbox)
+        self.predictions = PredictionJob(
+            spark, f"{folder}/predictions", models, self.inbox, sequence_length
+        )
+        if with_charts:
+            self.store = LiveDashboard(spark, f"{folder}/store", BESIDE_POSTS, windows)
+        else:
+            self.store = ResultsStore(spark, f"{folder}/store", BESIDE_POSTS)
+        sums = f"ticks bigint, scored bigint, {typed(('errors', *_LAST_INDICATORS), 'double')}"
+        self._daily = self.store.table("daily", f"symbol string, {PRICE_PARTS}, {sums}", day_of="first.ts")
 
     def start(
-        self, responses: DataFrame, interval_seconds: float | None = None
+        self, responses: DataFrame | None = None, interval_seconds: float | None = None
     ) -> list[StreamingQuery]:
         """Start all stages; they run until their queries are stopped."""
-        queries = [self.publisher.start(responses, interval_seconds)]
+        queries = [] if responses is None else [self.publisher.start(responses, interval_seconds)]
         for job in (self.indicators, self.predictions):
             queries.append(job.start(self.topic.stream(self.spark), interval_seconds))
-        return queries
+        return [*queries, self.store.start(self.inbox.stream(self.spark), interval_seconds)]
 
-    def drain(self, responses: DataFrame) -> Self:
-        """Take the responses that there are now through all stages, then stop."""
-        self.publisher.drain(responses)
+    def drain(self, responses: DataFrame | None = None) -> Self:
+        """Take what there is now through all stages, then stop."""
+        if responses is not None:
+            self.publisher.drain(responses)
         together(
             self.spark,
             lambda: self.indicators.drain(self.topic.stream(self.spark)),
             lambda: self.predictions.drain(self.topic.stream(self.spark)),
         )
+        self.store.drain(self.inbox.stream(self.spark))
         return self
 
-    def records(self) -> DataFrame:
-        """Read both jobs' stored records as one table; ``kind`` tells them apart."""
-        indicators = self.indicators.records.read().select("seq", "ts", *INDICATOR_RECORD_FIELDS)
-        predictions = self.predictions.records.read().select("seq", "ts", *PREDICTION_RECORD_FIELDS)
-        return indicators.withColumn("kind", F.lit("indicator")).unionByName(
-            predictions.withColumn("kind", F.lit("prediction")), allowMissingColumns=True
-        )
+    def run(self, poller: Poller, interval_seconds: float | None = None) -> Self:
+        """Run all stages behind a poller of ``topic``, until it ends or is stopped, or one fails.
 
-    def matched_ticks(self) -> DataFrame:
-        """Give each stored indicator record the prediction that was made from the same message."""
-        predictions = self.predictions.records.read().select("symbol", "seq", "predicted_price")
-        return self.indicators.records.read().join(predictions, ["symbol", "seq"], "left")
+        What was polled by then still reaches the store.
+        """
+        poller.resume()
+        queries = self.start(interval_seconds=interval_seconds)
+
+        def poll() -> None:
+            try:
+                poller.run()
+                for query in queries:
+                    query.processAllAvailable()
+            finally:
+                for query in queries:
+                    query.stop()
+
+        def watch() -> None:
+            try:
+                while not any(query.awaitTermination(_WATCH_SECONDS) for query in queries):
+                    continue
+            finally:
+                poller.stop()
+
+        together(self.spark, poll, watch)
+        return self
+
+    def trace(self, log: DataFrame) -> DataFrame:
+        """Follow each request in a poller's log to its message and its stored results.
+
+        This needs a topic whose offsets are the requests' ids, as those of a folder are.
+        """
+        requests = read_responses(log).selectExpr(
+            "symbol AS asked_symbol", "poll_round", "status", "fetched_at", "outcome", "request_id"
+        )
+        messages = decode_messages(self.topic.read(self.spark), ()).select("seq", "symbol")
+        indicators, predictions = self._by_job(self.store.records.read())
+        results = messages.join(indicators.select("seq", "late", *_LAST_INDICATORS), "seq", "left")
+        results = results.join(predictions, "seq", "left")
+        return requests.join(results, F.expr("request_id = seq"), "left").drop("request_id")
 
     def dashboard(self) -> DataFrame:
-        """Return each symbol's dashboard figures from the store."""
-        return symbol_figures(self.matched_ticks())
+        """Return each symbol's metrics, last indicators and mean error from the store.
+
+        Both jobs' records are matched tick by tick, but only for the days that have changed.
+        """
+        records = self.store.records
+        days = records.days_changed_since(self._daily.last_batch)
+        indicators, predictions = self._by_job(records.read(days))
+        matched = indicators.withColumn("ts", F.col("tick_ts")).join(predictions, "seq", "left")
+        error = error_pct("price", "predicted_price")
+        daily = matched.groupBy("symbol", "day").agg(
+            *price_parts(),
+            F.count("*").alias("ticks"),
+            F.count(error).alias("scored"),
+            F.sum(error).alias("errors"),
+            *(latest(name).alias(name) for name in _LAST_INDICATORS),
+        )
+        self._daily.replace(daily, days, batch_id=records.version)
+        return self._daily.read().groupBy("symbol").agg(
+            F.sum("ticks").alias("ticks"),
+            *merged_metrics(),
+            *(F.max_by(name, "last").alias(name) for name in _LAST_INDICATORS),
+            F.try_divide(F.sum("errors"), F.sum("scored")).alias("mean_error_pct"),
+        )
+
+    @staticmethod
+    def _by_job(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+        indicators = records.where("job = 'indicator'").drop("predicted_price")
+        return indicators, records.where("job = 'prediction'").select("seq", "predicted_price")

@@ -1,12 +1,12 @@
 """Tables that are kept current from the tick topic."""
 
-from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.functions.times import MINUTE, seconds_between, utc_day
+from tickloom.functions.times import DAY, MICROS_PER_SECOND, MINUTE, interval_number, seconds_between
 from tickloom.operators.blocks import split
 from tickloom.operators.candles import CANDLE_PARTS, candle_prices, merged_parts, minute_parts
 from tickloom.operators.market import summary_metrics
@@ -90,7 +90,7 @@ class DistinctTicks(TableJob):
 
     def _stored_around(self, fresh: DataFrame) -> DataFrame:
         micros = F.unix_micros("ts")
-        spans = fresh.groupBy(utc_day("ts")).agg(F.min(micros), F.max(micros)).collect()
+        spans = fresh.groupBy(interval_number("ts", DAY)).agg(F.min(micros), F.max(micros)).collect()
         stored_days = set(self.ticks.days())
         within = {
             day: f"ts >= timestamp_micros({first}) AND ts <= timestamp_micros({last})"
@@ -102,7 +102,10 @@ class DistinctTicks(TableJob):
 
 
 class MinuteCandles(TableJob):
-    """Keeps one-minute ``candles``, the unfinished ones too, and sets ``too_late`` ticks aside."""
+    """Keeps one-minute ``candles``, the unfinished ones too, and sets ``too_late`` ticks aside.
+
+    Each batch appends its parts of candles, which readers get merged. Draining stores them merged.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, allowed_lag_seconds: float = ALLOWED_LAG_SECONDS
@@ -110,31 +113,38 @@ class MinuteCandles(TableJob):
         super().__init__(spark, folder)
         self.allowed_lag_seconds = allowed_lag_seconds
         columns = f"symbol string, minute_start timestamp, {CANDLE_PARTS}"
-        self.candles = self.table("candles", columns, day_of="minute_start")
+        self.candles = self.table("candles", columns, day_of="minute_start", merge=_whole_candles)
         self.too_late = self.table("too_late", f"{TICKS}, msg_time timestamp")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def merge(parts: DataFrame) -> DataFrame:
-            return parts.groupBy("symbol", "minute_start").agg(*merged_parts())
-
         in_time = _in_time(self.allowed_lag_seconds)
         with cached(topic_ticks(batch)) as ticks:
             together(
                 self.spark,
-                lambda: self.candles.fold(minute_parts(ticks.where(in_time)), merge, batch_id),
+                lambda: self.candles.append(minute_parts(ticks.where(in_time)), batch_id),
                 lambda: self.too_late.append(ticks.where(~in_time).hint("rebalance"), batch_id),
             )
 
+    def drain(self, stream: DataFrame) -> Self:
+        super().drain(stream).candles.compact()
+        return self
+
     def read(self) -> DataFrame:
         """Return the candles."""
         return self.candles.read().select("symbol", "minute_start", *candle_prices(), "ticks")
 
 
+def _whole_candles(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("symbol", "minute_start").agg(*merged_parts())
+
+
 class FeedSessions(TableJob):
     """Keeps the ``sessions`` in which each symbol's ticks were at most a minute apart.
 
     The ticks of one minute always share a session, so a batch is first summed up by minute. These
-    pieces are merged with the sessions that end late enough to touch them, which may join two.
+    pieces are merged with the open sessions, which may join two. A session is closed, and filed under
+    its last day, once the broker's clock says that no tick can reach it in time any more. Only if that
+    clock jumps back are closed days read again.
     """
 
     def __init__(
@@ -142,16 +152,21 @@ class FeedSessions(TableJob):
     ):
         super().__init__(spark, folder)
         self.allowed_lag_seconds = allowed_lag_seconds
-        self.sessions = self.table("sessions", f"symbol string, {CANDLE_PARTS}", day_of="last.ts")
+        columns = f"symbol string, {CANDLE_PARTS}, closed timestamp, horizon bigint"
+        self.sessions = self.table("sessions", columns, day_of="closed")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         ticks = topic_ticks(batch, ["close"]).where(_in_time(self.allowed_lag_seconds))
-        pieces = pin(minute_parts(ticks).drop("minute_start"))
-        first_day = pieces.agg(F.min(utc_day("first.ts"))).first()[0]
-        if first_day is None:
+        pieces = pin(minute_parts(ticks, F.min(F.unix_micros("msg_time")).alias("clock")))
+        clock = pieces.agg(F.min("clock")).first()[0]
+        if clock is None:
             return
-        days = [day for day in self.sessions.days() if day >= first_day - timedelta(days=1)]
-        pieces = pieces.unionByName(self.sessions.read(days).drop("day"))
+        horizon = clock - round((self.allowed_lag_seconds + MINUTE) * MICROS_PER_SECOND)
+        days = [None]
+        if not self.sessions.read(days).where(F.col("horizon") > horizon).isEmpty():
+            days += [day for day in self.sessions.days() if day >= horizon // MICROS_PER_SECOND // DAY]
+        pieces = pieces.drop("minute_start", "clock")
+        pieces = pieces.unionByName(self.sessions.read(days).select(*pieces.columns))
 
         blocks = split(pieces, order=("first",), before=1)
         pause = seconds_between(F.lag("reach").over(blocks.window), "first.ts")
@@ -164,7 +179,10 @@ class FeedSessions(TableJob):
             .groupBy("symbol", "session")
             .agg(*merged_parts())
         )
-        self.sessions.replace(sessions, days, batch_id)
+        closed = F.when(F.unix_micros("last.ts") < horizon, F.col("last.ts"))
+        marked = sessions.withColumns({"closed": closed, "horizon": F.lit(horizon)})
+        self.sessions.replace(marked, days, batch_id)
+        self.sessions.gather()
 
     def read(self) -> DataFrame:
         """Return the sessions, open ones included."""
