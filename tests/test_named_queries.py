@@ -1,5 +1,6 @@
 """Every named query against the same result stated in SQL."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -48,6 +49,15 @@ class TestSampleTables:
         assert_same_rows(results[name].result(), run_sql(expected_sql(name), folder))
 
 
+class TestOddSampleTables(TestSampleTables):
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder():
+        if not os.path.isdir(data_folder("odd")):
+            pytest.skip("the sample tables come without their odd variant")
+        return data_folder("odd")
+
+
 class TestOddRowsAsIfLarge:
     SETTINGS = AS_IF_LARGE
 

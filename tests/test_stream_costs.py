@@ -3,7 +3,7 @@
 import json
 from unittest import mock
 
-import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import at, frame
@@ -49,7 +49,7 @@ def test_thirty_batches_write_few_more_rows_than_they_keep(spark, tmp_path, make
     for number in range(30):
         ticks = [(symbol, 1200 * (number + 1), 5) for symbol in "ABCD"]
         job.apply(batch_of(spark, ticks, 4 * number), number)
-    (written,) = duckdb.sql(f"SELECT sum(num_rows) FROM parquet_file_metadata('{tmp_path}/**/*.parquet')").fetchone()
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
     kept = job.read()
     assert 120 <= kept.count() <= written <= 3 * kept.count()
     assert len(kept.inputFiles()) <= 10

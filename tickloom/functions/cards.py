@@ -33,10 +33,11 @@ def fixed_point(value: Column, decimals: int) -> Column:
     """
     size, unit = F.abs(value), 10**decimals
     scaled = (size % 1 * 2.0**60).cast("long").cast("decimal(19,0)") * unit
-    units, rest = size.cast("long") * unit + F.call_function("div", scaled, F.lit(2**60)), scaled % 2**60
-    rounded = units + (rest + units % 2 > 2**59).cast("long")
+    units = size.cast("long") * unit + F.call_function("div", scaled, F.lit(2**60))
+    rounded = units + (scaled % 2**60 + units % 2 > 2**59).cast("long")
+    exact = (rounded.cast("decimal(19,0)") / unit).cast(f"decimal(19,{decimals})")
     digits = (
-        F.when(size < 2.0**53, (rounded.cast("decimal(19,0)") / unit).cast(f"decimal(19,{decimals})").cast("string"))
+        F.when(size < 2.0**53, exact.cast("string"))
         .when(is_finite(size), F.concat(_whole_digits(size), F.lit(f"{0:.{decimals}f}"[1:])))
         .otherwise(F.lower(F.substring(size.cast("string"), 1, 3)))
     )

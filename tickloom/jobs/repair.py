@@ -57,7 +57,8 @@ def _back_to_tails(
     while True:
         rows = live.read(days[first:]).drop("day")
         series = lookup(rows, damage, BY_SYMBOL).groupBy("symbol")
-        lacking = series.agg(F.expr(suffices).alias("suffices")).where("NOT suffices").select("symbol")
+        judged = series.agg(F.expr(suffices).alias("suffices"))
+        lacking = judged.where("NOT suffices").select("symbol")
         if first == 0 or lacking.isEmpty():
             return rows, lacking
         first, reach = max(first - reach, 0), 2 * reach

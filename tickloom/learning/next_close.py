@@ -51,8 +51,8 @@ def train_price_models(examples: DataFrame, units: int = 4) -> DataFrame:
     low, span = F.least(*RECENT_CLOSES), F.col("span")
     move = F.expr(f"greatest(least((next_close - close) / span, {_LARGEST_MOVE}), -{_LARGEST_MOVE})")
     inputs = [((F.col(name) - low) / span).alias(name) for name in RECENT_CLOSES]
-    scaled = examples.groupBy("symbol", *inputs, ((F.col("close") - low) / span + move).alias("target"))
-    scaled = pin(scaled.count())
+    target = ((F.col("close") - low) / span + move).alias("target")
+    scaled = pin(examples.groupBy("symbol", *inputs, target).count())
     blocks, searches = pin(_blocks(scaled)), pin(_starting_points(scaled, units))
     most_blocks = (blocks.agg(F.max("block")).first()[0] or 0) + 1
     while not (unsettled := searches.where("NOT settled")).isEmpty():
@@ -115,8 +115,9 @@ def _trial_sums(trials: DataFrame, most_blocks: int, units: int) -> DataFrame:
         groups = sums.groupBy("symbol", F.expr(f"block DIV {_SUMS_AT_ONCE} AS group")).agg(
             F.expr("sort_array(collect_list(struct(block, trial_sums))).trial_sums AS parts")
         )
-        total = "aggregate(slice(parts, 2, size(parts)), parts[0], (a, b) -> zip_with(a, b, (x, y) -> x + y))"
-        sums = groups.selectExpr("symbol", "group AS block", f"{total} AS trial_sums")
+        add = "(total, part) -> zip_with(total, part, (x, y) -> x + y)"
+        total = f"aggregate(slice(parts, 2, size(parts)), parts[0], {add}) AS trial_sums"
+        sums = groups.selectExpr("symbol", "group AS block", total)
     return sums.drop("block")
 
 

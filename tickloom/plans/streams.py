@@ -147,7 +147,8 @@ def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the one store holds once both jobs have posted their records for the topic's ticks."""
     inputs = Inputs(spark, data_dir)
-    models, topic = PriceModels(inputs.table("price_models")), FolderTopic(inputs.path("tick_messages"))
+    models = PriceModels(inputs.table("price_models"))
+    topic = FolderTopic(inputs.path("tick_messages"))
     system = MarketSystem(spark, new_folder(spark, "system"), models, topic=topic).drain()
     return system.store.records.read().select(
         "job", "seq", "post_id", "kind", "symbol", "ts", *RECORD_NUMBERS

@@ -136,7 +136,9 @@ FROM records i LEFT JOIN records p ON p.kind = 'prediction'
     AND abs(epoch_us(p.posted_at) - epoch_us(i.posted_at)) <= 60000000
 WHERE i.kind = 'indicator'"""
 
-_CHARTED = f"(SELECT post_id, symbol, ts, close, price, predicted_price FROM {RECORDS} WHERE close IS NOT NULL)"
+_CHARTED = f"""(
+    SELECT post_id, symbol, ts, close, price, predicted_price
+    FROM {RECORDS} WHERE close IS NOT NULL)"""
 
 LIVE_DASHBOARD = f"""
 SELECT post_id, symbol, ts, price, predicted_price, {ERROR_PCT} AS error_pct, rsi, {ZONE} AS zone,

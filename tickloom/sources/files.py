@@ -53,6 +53,7 @@ class Folder:
         hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path_of = lambda name: hadoop_path(f"{path}/{name}")
         self._storage = hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
 
     def is_file(self) -> bool:
         """Tell whether the path leads to a single file instead."""
@@ -67,6 +68,15 @@ class Folder:
         entries = self._glob(pattern)
         return _name(entries[-1], pattern) if entries else None
 
+    def holds_rows(self, name: str) -> bool:
+        """Tell whether a Parquet write had rows. One that had none leaves a single, empty file."""
+        files = self._glob(f"{name}/*.parquet")
+        if len(files) != 1:
+            return len(files) > 1
+        parquet = self._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        with closing(parquet.open(self._storage.getConf(), files[0].getPath())) as reader:
+            return reader.getRecordCount() > 0
+
     def read_text(self, name: str) -> str:
         """Return the content of a file."""
         with closing(self._storage.open(self._path_of(name))) as stream:

@@ -20,8 +20,7 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom.functions.times import DAY, day_number, interval_number, utc_day
@@ -215,7 +214,8 @@ class Table:
         return rows
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
-        return (rows.withColumn("day", utc_day(self.day_of)) if self.day_of else rows).to(self.schema)
+        dated = rows.withColumn("day", utc_day(self.day_of)) if self.day_of else rows
+        return dated.to(self.schema)
 
     def _store(
         self, rows: DataFrame, replaced: set[str] | None, batch_id: int | None, gathered: int = 0
@@ -238,16 +238,16 @@ class Table:
             rows = rows if self.in_series else rows.hint("rebalance", "day")
             rows.write.parquet(f"{self.path}/{name}", partitionBy="day")
             return self._list(name)
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self.path}/{name}")
-        return [name] if written.get["rows"] else []
+        rows.write.parquet(f"{self.path}/{name}")
+        return [name] if self._files.holds_rows(name) else []
 
     def _list(self, writes: str) -> list[str]:
         return self._files.matching(f"{writes}/day=*" if self.day_of else writes)
 
     def _last_commit(self) -> _Commit:
         thousands = reversed(self._files.matching("_commits/*"))
-        last = next(filter(None, (self._files.last(f"{folder}/*.json") for folder in thousands)), None)
+        newest = (self._files.last(f"{folder}/*.json") for folder in thousands)
+        last = next(filter(None, newest), None)
         if last is None and not self._declared:
             raise FileNotFoundError(f"there is no table at {self.path}")
         stored = json.loads(self._files.read_text(last)) if last else {}

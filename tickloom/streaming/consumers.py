@@ -99,8 +99,7 @@ class IndicatorJob(_PostingJob):
         with cached(validate_messages(batch)) as validated:
             rows = live_indicators(accepted_ticks(validated), tails, self.windows, self.small_batch)
             records = self.records.append(rows, batch_id)
-            flags = records.select("late"), validated.select("reason")
-            late, rejected = self._count_flags(*flags)
+            late, rejected = self._count_late_and_rejected(records, validated)
             if rejected or not self.quarantine.exists:
                 self.quarantine.append(rejected_messages(validated), batch_id)
         if late:
@@ -131,8 +130,8 @@ class IndicatorJob(_PostingJob):
             raise ValueError("these series continue an archive, which is needed to repair them")
         return archive
 
-    def _count_flags(self, late: DataFrame, reasons: DataFrame) -> tuple[int, int]:
-        flags = late.unionByName(reasons, allowMissingColumns=True)
+    def _count_late_and_rejected(self, records: DataFrame, validated: DataFrame) -> tuple[int, int]:
+        flags = records.select("late").unionByName(validated, allowMissingColumns=True)
         flags = flags.coalesce(1) if self.small_batch else flags
         return flags.selectExpr("count_if(late)", "count(reason)").first()
 

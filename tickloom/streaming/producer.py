@@ -103,7 +103,8 @@ class Poller:
 
     def poll(self) -> None:
         """Make the next poll, log its responses and publish the good ones."""
-        first, last = self.rounds_done + 1, min(self.rounds_done + self.rounds_per_poll, self._final_round)
+        first = self.rounds_done + 1
+        last = min(self.rounds_done + self.rounds_per_poll, self._final_round)
         if "poll_round" in self._symbols.columns:
             due = self._symbols.where(F.col("poll_round").between(first, last))
         else:

@@ -1,5 +1,6 @@
 """The whole system in one folder: feed, topic, both jobs, results store and dashboard."""
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,15 +85,6 @@ class MarketSystem:
         poller.resume()
         queries = self.start(interval_seconds=interval_seconds)
 
-        def poll() -> None:
-            try:
-                poller.run()
-                for query in queries:
-                    query.processAllAvailable()
-            finally:
-                for query in queries:
-                    query.stop()
-
         def watch() -> None:
             try:
                 while not any(query.awaitTermination(_WATCH_SECONDS) for query in queries):
@@ -100,7 +92,15 @@ class MarketSystem:
             finally:
                 poller.stop()
 
-        together(self.spark, poll, watch)
+        with ThreadPoolExecutor(1) as watcher:
+            watcher.submit(watch)
+            try:
+                poller.run()
+                for query in queries:
+                    query.processAllAvailable()
+            finally:
+                for query in queries:
+                    query.stop()
         return self
 
     def trace(self, log: DataFrame) -> DataFrame:
