@@ -57,7 +57,8 @@ def test_components_are_those_of_all_pairs(spark, similarity):
 def test_the_sample_corpus(spark):
     folder = data_folder("sf0.01")
     rows = queries.read_table(spark, folder, "documents").select("doc_id", "text").collect()
-    assert sorted(queries.near_duplicate_documents(spark, folder).collect()) == by_all_pairs(rows, 4)
+    found = queries.near_duplicate_documents(spark, folder).collect()
+    assert sorted(found) == by_all_pairs(rows, 4)
 
 
 def test_one_row_of_each_group_stays_also_with_repeated_and_null_ids(spark):

@@ -60,7 +60,9 @@ def test_blocks_are_full_and_every_stretch_has_the_weights(spark, rows):
     assert sum(words != 16 for words in filled.values()) <= 2
     schedule = list(source_of.values())
     assert set(schedule) == {"a", None}
-    assert all(abs(schedule[at : at + 40].count(None) - 10) <= 3 for at in range(len(schedule) - 40))
+    assert all(
+        abs(schedule[at : at + 40].count(None) - 10) <= 3 for at in range(len(schedule) - 40)
+    )
 
 
 def test_the_mixed_documents_hold_the_words_that_are_taken(spark, rows):

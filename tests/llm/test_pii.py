@@ -38,7 +38,9 @@ def by_format(text):
 
 def test_formats_agree_with_plain_regular_expressions(spark):
     chance = random.Random(0)
-    parts = [*"a@..+- (_\n😀é٣", "1", "25", "255.", "256.", "0.", "007.", "b.c", "4111 1111 1111 1111"]
+    parts = [
+        *"a@..+- (_\n😀é٣", "1", "25", "255.", "256.", "0.", "007.", "b.c", "4111 1111 1111 1111"
+    ]
     texts = ["".join(chance.choices(parts, k=60)) for _ in range(600)]
     texts += [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "9" * 30 + ".1.1.1", "+1 (555) 010-0199"]
     texts += ["1 " * 30_000, "a@b" + ".c" * 30_000, "é x@y.zz 10.0.0.1 " * 3000]

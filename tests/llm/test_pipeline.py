@@ -5,7 +5,7 @@ from collections import Counter
 
 import corpus_pipeline
 from tests.llm.corpora import documents, edited, prose
-from tickloom.llm.datasets import stored
+from tickloom.session import stored
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 

@@ -1,4 +1,4 @@
-"""Quality counts against plain Python, and the classifier on held-out texts. The junk is made up."""
+"""Quality counts against plain Python, and the classifier on held-out texts. Junk is made up."""
 
 import random
 import re
@@ -23,7 +23,9 @@ def counts_by_hand(text):
     lines = [line for line in text.split("\n") if re.search(r"\S", line, re.ASCII)]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     uses = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if uses[window] > 1 for n in range(8)})
+    repeats = len(
+        {at + n for at, window in enumerate(windows) if uses[window] > 1 for n in range(8)}
+    )
     failed = len(words) < 20 or 100 * repeats > 30 * len(words)
     symbols = len(re.findall("[#*$%&|<>]", text))
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed

@@ -56,7 +56,8 @@ def test_false_positives_are_told_by_words_path_and_neighbours(spark, forest, di
     rows = [(n, case[1] + case[0] + case[2], case[3]) for n, case in enumerate(cases)]
     scan = scan_secrets(documents(spark, rows, FILES), forest, dictionary)
     found = scan.orderBy("doc_id").collect()
-    assert [rows[row.doc_id][1][row.start : row.end] for row in found] == [case[0] for case in cases]
+    values = [rows[row.doc_id][1][row.start : row.end] for row in found]
+    assert values == [case[0] for case in cases]
     assert sum(row.is_secret == case[4] for row, case in zip(found, cases)) >= 118
     assert not re.search("Python|Arrow|Pandas|UDF", scan._jdf.queryExecution().toString())
 

@@ -42,7 +42,9 @@ def test_words_and_phrases_count_but_not_what_only_copies_share(spark, model):
         remark(305, "tulip", "unheard"): False,
     }
     rows = [*enumerate(verdicts), (None, None), (None, ""), (None, "")]
-    scores = [row.score for row in score_toxicity(documents(spark, rows), model).sort("doc_id").collect()]
+    scores = [
+        row.score for row in score_toxicity(documents(spark, rows), model).sort("doc_id").collect()
+    ]
     assert scores[:3] == [0, 0, 0] and max(scores) <= 1
     assert [score >= 0.5 for score in scores[3:]] == list(verdicts.values())
 
@@ -57,7 +59,9 @@ def test_held_out_precision_and_recall_on_the_sample_corpus(spark):
     assert caught >= 0.9 * toxic > 0 and caught >= 0.9 * flagged
 
 
-@pytest.mark.parametrize("rows, toxic", [([], False), ([("kind", 0)], False), ([("dolt", 1)], True)])
+@pytest.mark.parametrize(
+    "rows, toxic", [([], False), ([("kind", 0)], False), ([("dolt", 1)], True)]
+)
 def test_models_that_lack_a_class(spark, rows, toxic):
     model = fit_toxicity_model(documents(spark, rows, EXAMPLES))
     assert (score_toxicity(documents(spark, [(1, "word")]), model).first().score >= 0.5) == toxic

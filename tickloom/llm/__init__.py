@@ -1,6 +1,6 @@
 """Preparing text corpora for training language models: filtering, deduplication, mixing, packing.
 
-Operators take a DataFrame of documents with ``doc_id`` (an integer) and ``text``. All of them accept
-empty tables and texts of any length. Other columns never disturb them, whatever their names: an
-operator that adds columns to its input replaces those that have the same name.
+Operators take a DataFrame of documents with ``doc_id`` (an integer) and ``text``. All of them
+accept empty tables and texts of any length. Other columns never disturb them, whatever their names:
+an operator that adds columns to its input replaces those that have the same name.
 """

@@ -32,7 +32,7 @@ def annotate(docs: DataFrame, schema: str, describe: Callable[[pa.Array], Sequen
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Yield runs of whole texts of at most ``max_bytes``, or one longer text. Null becomes empty."""
+    """Yield runs of whole texts of at most ``max_bytes``, or one longer text. Null is empty."""
     texts = texts.fill_null("")
     _, offsets = flat_bytes(texts)
     first = 0
@@ -77,7 +77,7 @@ def binary_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Return where stretches of these lengths start when laid end to end, and where the last ends."""
+    """Return where consecutive stretches of these lengths start, and where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
@@ -145,7 +145,7 @@ class Words:
 
 
 def ngrams(hashes: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash each ``n`` consecutive elements of a text. Return the hashes and their number per text."""
+    """Hash each ``n`` consecutive elements of a text. Also return how many each text has."""
     found = np.maximum(counts - n + 1, 0)
     total = max(len(hashes) - n + 1, 0)
     joined = hashes[:total].astype(np.uint64)

@@ -1,4 +1,4 @@
-"""Intermediate tables, and the bounded samples that classifiers are fitted on."""
+"""Labelled texts, and the bounded samples of them that classifiers are fitted on."""
 
 from dataclasses import dataclass
 
@@ -7,21 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.skew import lookup, top_rows
-from tickloom.session import new_folder
-
-
-def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, so that they outlive any executor.
-
-    Unlike a checkpoint, the table is compressed and its readers skip the columns they do not need.
-    """
-    path = new_folder(rows.sparkSession, "corpus")
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+from tickloom.session import stored
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
-    """Return ``text`` and ``label`` of the documents for which ``labels`` has a value in ``column``."""
+    """Return ``text`` and ``label`` of the documents that have a value in ``labels[column]``."""
     known = labels.select("doc_id", F.col(column).alias("label")).dropna().distinct()
     return lookup(docs.select("doc_id", "text"), known, ["doc_id"]).select("text", "label")
 

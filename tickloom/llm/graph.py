@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import changes, whole_groups
-from tickloom.llm.datasets import stored
+from tickloom.session import stored
 
 # Given a batch of items, return a test that tells which pairs of its rows are linked.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -21,8 +21,9 @@ _ENVOYS = 8
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn links between ``id`` and ``root`` into each node's link to the smallest it can reach.
 
-    The smallest node of a component has no row. Each pass merges the roots that a node points to and
-    then lets nodes skip to their root's root, so passes grow with the logarithm of a chain's length.
+    The smallest node of a component has no row. Each pass merges the roots that a node points to
+    and then lets nodes skip to their root's root, so passes grow with the logarithm of a chain's
+    length.
     """
     while True:
         forest = stored(by_groups(links.select("id", "root"), "id", _stars, "id long, root long"))
@@ -55,8 +56,8 @@ def spanning_links(
 ) -> DataFrame:
     """Return links (``id``, ``root``) that connect what testing all pairs of each group would.
 
-    ``members`` has ``group``, ``id`` and the item's size as ``bytes``. ``items`` has ``id`` and what
-    ``matcher`` reads. A pair is only tested while it is not yet connected.
+    ``members`` has ``group``, ``id`` and the item's size as ``bytes``. ``items`` has ``id`` and
+    what ``matcher`` reads. A pair is only tested while it is not yet connected.
 
     A group over ``block_bytes`` is split into blocks, which a few of its members all visit. In a
     group of near copies that connects nearly everything to one core. Whatever is left outside it
@@ -69,7 +70,9 @@ def spanning_links(
     draw, blocks = F.xxhash64("id", "group"), F.col("blocks")
     envoys = F.least(F.lit(_ENVOYS), F.col("members") / blocks)
     envoy = (blocks > 1) & (F.pmod(F.xxhash64(draw), "members") < envoys)
-    visited = F.when(envoy, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(draw, blocks)))
+    visited = F.when(envoy, F.sequence(F.lit(0), blocks - 1)).otherwise(
+        F.array(F.pmod(draw, blocks))
+    )
     placed = (
         shared.join(items, "id")
         .withColumn("block", F.explode(visited))
@@ -140,8 +143,8 @@ def _flags(batch: pa.RecordBatch, name: str) -> np.ndarray:
 def _tile_roots(batch: pa.RecordBatch, matcher: Matcher, core: np.ndarray) -> pa.Array:
     """Return for each row the id of the first row of its tile that it is connected to.
 
-    All tiles advance together. At each step a tile's next row is tested against those after it
-    that are not connected to it yet. Rows marked ``leads`` come first; ``core`` rows start connected.
+    All tiles advance together. At each step a tile's next row is tested against those after it that
+    are not connected to it yet. Rows marked ``leads`` come first; ``core`` rows start connected.
     """
     is_linked = matcher(batch)
     ids, tiles = batch["id"].to_numpy(), batch["tile"].to_numpy()
@@ -166,7 +169,7 @@ def _tile_roots(batch: pa.RecordBatch, matcher: Matcher, core: np.ndarray) -> pa
 
 
 def _stars(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Replace some links by one from each of their nodes to the smallest that they connect it to."""
+    """Replace some links by one from each of their nodes to the smallest that it can reach."""
     ends = np.concatenate([batch["id"].to_numpy(), batch["root"].to_numpy()])
     nodes, places = np.unique(ends, return_inverse=True)
     parent = np.arange(len(nodes))
@@ -176,7 +179,7 @@ def _stars(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _merge(parent: np.ndarray, left: np.ndarray, right: np.ndarray, nodes: np.ndarray) -> None:
-    """Unite the sets of pairs of ``nodes``, which point straight at their roots before and after."""
+    """Unite the sets of pairs of ``nodes``, which point at their roots before and after."""
     while (apart := parent[left] != parent[right]).any():
         left, right = left[apart], right[apart]
         roots = parent[left], parent[right]

@@ -1,6 +1,7 @@
 """A bidirectional gated recurrent network that labels every byte of a window.
 
-Arrays of symbols have one row per position and one column per window. ``PAD`` fills up short windows.
+Arrays of symbols have one row per position and one column per window. ``PAD`` fills up short
+windows.
 """
 
 from collections.abc import Iterable
@@ -21,11 +22,13 @@ def initial_weights(units: int, classes: int, random: np.random.Generator) -> We
     inputs[:, :, PAD] = 0
     recurrent = random.normal(0, units**-0.5, (2, 3, units, units))
     readout = random.normal(0, units**-0.5, (2, classes, units))
-    return tuple(part.astype(np.float32) for part in (inputs, recurrent, readout, np.zeros(classes)))
+    return tuple(
+        part.astype(np.float32) for part in (inputs, recurrent, readout, np.zeros(classes))
+    )
 
 
 def probabilities(weights: Weights, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:
-    """Return the chances by position, class and window; 0 at padding. Note each step on ``tape``."""
+    """Return the chances by position, class and window; 0 at padding. Note steps on ``tape``."""
     inputs, recurrent, readout, bias = weights
     positions, windows = symbols.shape
     logits = np.zeros((positions, len(bias), windows), bias.dtype) + bias[:, None]

@@ -23,9 +23,9 @@ from tickloom.llm.batches import (
     row_sums,
     scramble,
 )
-from tickloom.llm.datasets import stored
 from tickloom.llm.graph import PairTest, connected_components, spanning_links, with_roots
 from tickloom.operators.skew import lookup
+from tickloom.session import stored
 
 # A register is 16 bits: the place of the first 1 in a bucket's least hash, and the bits after it.
 _MANTISSA_BITS = 10
@@ -122,8 +122,11 @@ def _candidates(sketches: DataFrame, similarity: Similarity) -> DataFrame:
             most = np.minimum(sizes[left], sizes[right])
             likely = _reaches(most, sizes[left] + sizes[right], similarity.percent)
             left, right = left[likely], right[likely]
-            estimate, used = _jaccard(registers[left], registers[right], chances[left], chances[right])
-            likely[likely] = estimate >= share - _TOLERANCE * np.sqrt(max(share - share**2, 0.01) / used)
+            estimate, used = _jaccard(
+                registers[left], registers[right], chances[left], chances[right]
+            )
+            error = np.sqrt(max(share - share**2, 0.01) / used)
+            likely[likely] = estimate >= share - _TOLERANCE * error
             return likely
 
         return is_likely

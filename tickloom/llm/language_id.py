@@ -68,7 +68,7 @@ def fit_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its ``score`` from 0 to 1 to every row, judging by the whole text alone.
+    """Add ``lang_pred`` and its ``score`` from 0 to 1 to every row, from its whole text alone.
 
     A text that is null or has no letter gets ``und`` and 0, as do all if the model saw no example.
     Of languages that tie, the first in order of code points wins.
@@ -80,7 +80,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     """Keep the rows whose language is clear enough, with ``lang`` set to it."""
     judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
     clear = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
-    return clear.select(F.col("row").withField("lang", F.col("lang_pred")).alias("row")).select("row.*")
+    relabelled = F.col("row").withField("lang", F.col("lang_pred"))
+    return clear.select(relabelled.alias("row")).select("row.*")
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import changes, offsets_of, ranges, row_sums, scramble
-from tickloom.llm.datasets import stored
 from tickloom.llm.graph import (
     PairTest,
     by_groups,
@@ -20,6 +19,7 @@ from tickloom.llm.graph import (
     with_roots,
 )
 from tickloom.llm.spans import let
+from tickloom.session import stored
 
 _ROWS_AT_ONCE = 512
 
@@ -29,11 +29,11 @@ class LatticeIndex:
     """How vectors are hashed.
 
     Each of the ``tables`` projects a unit vector to ``lattices`` times 8 random coordinates of
-    deviation ``scale``, and rounds every 8 to the nearest point of E8. The vector is entered in that
-    cell and in the ``probes`` nearest neighbouring ones. The defaults find about 99% of isolated pairs
-    at a cosine of 0.93, and nearly all from 0.95 on. Lower thresholds need a smaller scale; very many
-    vectors per label need more lattices, and more tables to make up for them. ``block_bytes`` of
-    vectors are compared at a time, which does not change the result.
+    deviation ``scale``, and rounds every 8 to the nearest point of E8. The vector is entered in
+    that cell and in the ``probes`` nearest neighbouring ones. The defaults find about 99% of
+    isolated pairs at a cosine of 0.93, and nearly all from 0.95 on. Lower thresholds need a smaller
+    scale; very many vectors per label need more lattices, and more tables to make up for them.
+    ``block_bytes`` of vectors are compared at a time, which does not change the result.
     """
 
     tables: int = 16
@@ -63,7 +63,8 @@ class LatticeIndex:
                 best = pulls.argmax(axis=2)
                 keys[rows, :, probe] += steps[np.arange(self.tables), best]
                 np.put_along_axis(pulls, best[..., None], -np.inf, axis=2)
-        return (scramble(keys) + np.arange(self.tables, dtype=np.uint64)[:, None]).reshape(len(keys), -1)
+        tables = np.arange(self.tables, dtype=np.uint64)[:, None]
+        return (scramble(keys) + tables).reshape(len(keys), -1)
 
 
 def shortest_vectors() -> np.ndarray:
@@ -79,7 +80,7 @@ def shortest_vectors() -> np.ndarray:
 
 
 def nearest_points(points: np.ndarray) -> np.ndarray:
-    """Round the last axis to E8: all integers or all halves, with an even sum (Conway and Sloane)."""
+    """Round the last axis to a point of E8: all integers or all halves, with an even sum."""
     options = []
     for shift in (0.0, 0.5):
         rounded = np.rint(points - shift)
@@ -102,13 +103,15 @@ def similar_vectors(
     smallest id reachable, and that row is the one kept. Copies of a vector are indexed once.
 
     A row is linked with nothing if its id or label is null, or its vector is null, empty or zero or
-    holds a null or non-finite number. Vectors of different lengths are never linked. Rows that share
-    an id count as one, with the least of their labels and vectors, and each is returned.
+    holds a null or non-finite number. Vectors of different lengths are never linked. Rows that
+    share an id count as one, with the least of their labels and vectors, and each is returned.
     """
     ids = embeddings.select(F.col("vec_id").cast("long").alias("id"))
     rows = stored(_unit_vectors(embeddings))
     originals = stored(
-        rows.groupBy("digest", "scope", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        rows.groupBy("digest", "scope", "vector").agg(
+            F.min("id").alias("id"), F.count("*").alias("copies")
+        )
     )
     components = with_roots(connected_components(_cell_links(originals, min_cosine, index)))
     neighbours = _neighbour_counts(originals.join(components, "id"), min_cosine, index.block_bytes)
@@ -125,7 +128,7 @@ def similar_vectors(
 
 
 def _unit_vectors(embeddings: DataFrame) -> DataFrame:
-    """Return the usable rows' ``id``, unit ``vector``, label as ``scope``, and a ``digest`` of both."""
+    """Return the usable rows' ``id``, unit ``vector``, label as ``scope``, and ``digest``."""
     rows = embeddings.selectExpr(
         "CAST(vec_id AS long) AS id", "label AS scope", "CAST(embedding AS array<double>) AS vector"
     ).where(
@@ -184,7 +187,9 @@ def _cell_links(vectors: DataFrame, min_cosine: float, index: LatticeIndex) -> D
 
     salted = vectors.select("id", "vector", F.xxhash64("scope", F.size("vector")).alias("salt"))
     members = stored(salted.mapInArrow(enter, "group long, id long, bytes long"))
-    return spanning_links(members, vectors.select("id", "scope", "vector"), verifier, index.block_bytes)
+    return spanning_links(
+        members, vectors.select("id", "scope", "vector"), verifier, index.block_bytes
+    )
 
 
 def _neighbour_counts(vectors: DataFrame, min_cosine: float, block_bytes: int) -> DataFrame:
@@ -193,8 +198,11 @@ def _neighbour_counts(vectors: DataFrame, min_cosine: float, block_bytes: int) -
     Vectors within half the allowed angle of their component's mean direction are all linked with
     each other, so this core is only counted. The others are compared in tiles.
     """
-    sums = vectors.select("root", F.posexplode("vector")).groupBy("root", "pos").agg(F.sum("col").alias("x"))
-    centres = sums.groupBy("root").agg(F.sort_array(F.collect_list(F.struct("pos", "x"))).alias("sum"))
+    coordinates = vectors.select("root", F.posexplode("vector"))
+    sums = coordinates.groupBy("root", "pos").agg(F.sum("col").alias("x"))
+    centres = sums.groupBy("root").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "x"))).alias("sum")
+    )
     centres = centres.select("root", _unit(F.col("sum.x")).alias("centre"))
     is_core = _dot(F.col("vector"), F.col("centre")) > ((1 + min_cosine) / 2) ** 0.5 + 1e-9
     members = stored(
@@ -224,7 +232,8 @@ def _count(batch: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch:
     reached = np.zeros(len(batch), np.int64)
     for first, stop in itertools.pairwise([*np.flatnonzero(changes(tiles)), len(batch)]):
         vectors = values[offsets[first] : offsets[stop]].reshape(stop - first, -1)
-        lefts, right = np.flatnonzero(sides[first:stop] <= 0), np.flatnonzero(sides[first:stop] >= 0)
+        own_sides = sides[first:stop]
+        lefts, right = np.flatnonzero(own_sides <= 0), np.flatnonzero(own_sides >= 0)
         for left in np.array_split(lefts, len(lefts) // _ROWS_AT_ONCE + 1):
             close = (vectors[left] @ vectors[right].T >= min_cosine) | (left[:, None] == right)
             reached[first + left] += close @ copies[first + right]

@@ -21,7 +21,7 @@ def log_losses(margins: np.ndarray, targets: np.ndarray) -> np.ndarray:
 
 
 def minimize(objective: Objective, size: int, tolerance: float = 1e-9) -> np.ndarray:
-    """Minimize a convex function by L-BFGS from zero, until a step gains under ``tolerance`` of it."""
+    """Minimize a convex function by L-BFGS, until a step gains under ``tolerance`` of it."""
     point, history = np.zeros(size), deque(maxlen=6)
     loss, slope = objective(point)
     while slope.any():
@@ -65,7 +65,8 @@ class Calibration:
 def calibrate(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Calibration:
     """Fit a calibration to scores of both classes, each standing for ``weights`` examples.
 
-    Labels are softened by one imagined example of either kind, so separable scores get a finite slope.
+    Labels are softened by one imagined example of either kind, so separable scores get a finite
+    slope.
     """
     positives, negatives = weights[labels].sum(), weights[~labels].sum()
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.datasets import stored
 from tickloom.operators.skew import lookup
+from tickloom.session import stored
 
 # Running totals are taken in chunks of about this many rows, and in at least so many chunks.
 _CHUNK_ROWS = 2**18
@@ -63,17 +63,19 @@ def mix_sources(
 ) -> Mix:
     """Plan a mix of ``share`` of the corpus's words, divided among its sources by weight.
 
-    ``weights`` has ``source`` and ``weight``, or is a pattern that repeats over the sources in order
-    of code points, null last. No source is passed over more than ``max_epochs`` times; what it cannot
-    give goes to the others by weight. Each source gives its target to the nearest word.
+    ``weights`` has ``source`` and ``weight``, or is a pattern that repeats over the sources in
+    order of code points, null last. No source is passed over more than ``max_epochs`` times; what
+    it cannot give goes to the others by weight. Each source gives its target to the nearest word.
 
-    A source's documents are shuffled anew for each pass, laid end to end and cut into blocks. Slot i
-    of the mix goes to the source in whose stretch of the cumulative weights the i-th van der Corput
-    point falls, and a source's k-th slot takes its k-th block. Any stretch of the mix therefore has
-    nearly the weights of the whole. The result depends on ``seed``, not on the order of rows.
+    A source's documents are shuffled anew for each pass, laid end to end and cut into blocks. Slot
+    i of the mix goes to the source in whose stretch of the cumulative weights the i-th van der
+    Corput point falls, and a source's k-th slot takes its k-th block. Any stretch of the mix
+    therefore has nearly the weights of the whole. The result depends on ``seed``, not on the order
+    of rows.
 
-    A null source is a source, and a null id an id, like any other. A null or blank text has no words,
-    and a source without a positive weight gives none. Rows equal in id, source and text count once.
+    A null source is a source, and a null id an id, like any other. A null or blank text has no
+    words, and a source without a positive weight gives none. Rows equal in id, source and text
+    count once.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
     sizes = stored(docs.select(_document(), words.alias("size")).distinct())
@@ -111,8 +113,9 @@ def _weighted(sources: DataFrame, weights: DataFrame | Sequence[float]) -> DataF
 def _allot(sources: DataFrame, share: float, max_epochs: int, block_words: int) -> DataFrame:
     """Give each source its ``target`` and its stretch of the blocks. There is one row per source.
 
-    Sources reach their limit in order of limit over weight. Assuming for each that just those before
-    it do gives a number of words per unit of weight, and the largest of these is the true one.
+    Sources reach their limit in order of limit over weight. Assuming for each that just those
+    before it do gives a number of words per unit of weight, and the largest of these is the true
+    one.
     """
     limit = F.when(F.col("weight") > 0, F.col("source_size") * max_epochs).otherwise(0)
     order = F.try_divide(limit, "weight"), F.col("source")
@@ -146,7 +149,9 @@ def _schedule(targets: DataFrame, blocks: int) -> DataFrame:
     stretches = targets.where("blocks > 0").selectExpr(
         "first_block", "blocks", f"explode(sequence({cells})) AS cell"
     )
-    slots = lookup(points, stretches, ["cell"]).where("point - first_block BETWEEN 0 AND blocks - 1")
+    slots = lookup(points, stretches, ["cell"]).where(
+        "point - first_block BETWEEN 0 AND blocks - 1"
+    )
     chunk = F.floor(F.col("slot") / 2**bits * _chunks(blocks))
     slots = slots.select("first_block", "slot", chunk.alias("chunk"))
     ranked = _sum_before(slots, ["first_block"], ["slot"], F.lit(1))
@@ -187,7 +192,7 @@ def _chunks(rows: int) -> int:
 
 
 def _sum_before(rows: DataFrame, keys: list[str], order: list[str], value: Column) -> DataFrame:
-    """Add as ``before`` the sum over a key's earlier rows, with no task seeing over one ``chunk``."""
+    """Add as ``before`` the sum over a key's earlier rows; windows span one ``chunk`` each."""
     totals = rows.groupBy(*keys, "chunk").agg(F.sum(value).alias("total"))
     carried = F.sum("total").over(Window.partitionBy(*keys).orderBy("chunk")) - F.col("total")
     carries = totals.select(*keys, "chunk", carried.alias("carried"))

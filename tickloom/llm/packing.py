@@ -38,7 +38,7 @@ _PROBE = "One  two,\nthree's\t4 5é "
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, end_id: int, window: int = WINDOW
 ) -> DataFrame:
-    """Tokenize, cut and place all documents: the rows of ``token_pieces`` after ``place_pieces``."""
+    """Tokenize, cut and place all documents; see ``token_pieces`` and ``place_pieces``."""
     pieces = token_pieces(docs, tokenizer_file, end_id, window)
     return place_pieces(pieces, shard_count(docs), window)
 
@@ -108,7 +108,9 @@ def place_pieces(pieces: DataFrame, shards: int, window: int = WINDOW) -> DataFr
         order = np.lexsort((shard["draw"].to_numpy(), -own["length"].to_numpy()))
         sequences, offsets = np.empty((2, len(order)), np.int64)
         sequences[order], offsets[order] = best_fit(own["length"].take(order).to_pylist(), window)
-        numbered = own.append_column("sequence_id", [sequences * shards + shard["shard"][0].as_py()])
+        numbered = own.append_column(
+            "sequence_id", [sequences * shards + shard["shard"][0].as_py()]
+        )
         return numbered.append_column("offset", [offsets])
 
     dealt = salted.select(F.struct(*pieces.columns).alias("piece"), F.xxhash64("*").alias("draw"))
@@ -122,7 +124,9 @@ def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) ->
     The ids are padded to the window, unless their number is already a power of two.
     """
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    sequences = placed.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("length"))
+    sequences = placed.groupBy("sequence_id").agg(
+        parts.alias("parts"), F.sum("length").alias("length")
+    )
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     padded = F.when(F.bit_count("length") == 1, F.col("length")).otherwise(window).cast("int")
     filled = F.rpad(ids, padded * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
@@ -132,7 +136,7 @@ def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) ->
 
 
 def best_fit(lengths: list[int], window: int) -> tuple[list[int], list[int]]:
-    """Put each piece in turn in the fullest sequence that takes it. Return sequences and offsets."""
+    """Put each piece in the fullest sequence that takes it. Return sequences and offsets."""
     open_sequences, begun = _OpenSequences(window), 0
     sequences, offsets = [], []
     for length in lengths:
@@ -180,7 +184,7 @@ class _OpenSequences:
 
 
 class _Encoder:
-    """A tokenizer for batches. If it ignores white space, each distinct word is encoded only once."""
+    """A tokenizer for batches. If it ignores white space, each distinct word is encoded once."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)

@@ -8,13 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.datasets import stored
 from tickloom.llm.spans import fields, let, matches, redact, with_context
 from tickloom.operators.skew import fits_broadcast, lookup
+from tickloom.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
 
-# The formats. Look-behinds and possessive repeats keep long runs from costing quadratic time or stack.
+# The formats. Look-behinds and possessive repeats keep long runs linear and off the stack.
 _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _IP = r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"
 _IP_IN_RANGE = r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})?(?:\.|$)){4}$"
@@ -43,13 +43,13 @@ class Bootstrap:
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
-    """Add to every row ``base_spans``, found by format, and ``spans``, with the discovered ones too.
+    """Add to every row ``base_spans``, found by format, and ``spans``, with discovered ones too.
 
     Both list ``kind``, ``start`` and ``end``, ordered by kind as in ``KINDS``, then by start. The
     formats are e-mail addresses, IPv4 addresses, card numbers of 16 to 19 digits that pass the Luhn
     check, and phone numbers of a plus and 8 to 15 digits. Each is matched leftmost without overlap,
-    and a match that fails its check is dropped. They seed ``trusted_identifiers``, and every mention
-    of what that discovers is added, unless it touches a base span.
+    and a match that fails its check is dropped. They seed ``trusted_identifiers``, and every
+    mention of what that discovers is added, unless it touches a base span.
 
     A null or empty text has no spans. Repeated rows get the same spans, and a null id is an id like
     any other.
@@ -64,15 +64,19 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
         .agg(F.collect_list(F.struct("kind", "start", "end")).alias("discovered"))
     )
     rows = docs.drop("base_spans", "spans").select(_document(), F.struct("*").alias("row"))
-    base = F.transform(_formatted(F.col("row.text")), lambda span: fields(span, "kind", "start", "end"))
+    base = F.transform(
+        _formatted(F.col("row.text")), lambda span: fields(span, "kind", "start", "end")
+    )
     found = lookup(rows, discovered, ["document"], "left").withColumn("base_spans", base)
     spans = _in_order(F.concat("base_spans", F.coalesce("discovered", F.array())))
     return found.select("row.*", "base_spans", spans.alias("spans"))
 
 
 def redact_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
-    """Return all rows with the personal data in ``text`` replaced by its kind, as in ``[EMAIL]``."""
-    found = find_personal_data(docs.select("doc_id", "text", F.struct("*").alias("whole")), bootstrap)
+    """Return all rows with personal data in ``text`` replaced by its kind, as in ``[EMAIL]``."""
+    found = find_personal_data(
+        docs.select("doc_id", "text", F.struct("*").alias("whole")), bootstrap
+    )
     redacted = F.col("whole").withField("text", redact(F.col("text"), F.col("spans")))
     return found.select(redacted.alias("whole")).select("whole.*")
 
@@ -81,19 +85,23 @@ def trusted_identifiers(mentions: DataFrame, docs: DataFrame, bootstrap: Bootstr
     """Spread ``trust`` and ``kind`` from the seeds over the graph of patterns and identifiers.
 
     A pattern is the word or the two words before a mention, or the two after it. Its confidence is
-    the mean trust of its distinct identifiers, times the share of its occurrences in all of ``docs``
-    that stand next to an identifier at all. The latter rules out words that are common anywhere. An
-    identifier's trust is the confidence of its best accepted pattern, so what one pass discovers
-    vouches for more patterns in the next, but ever more weakly.
+    the mean trust of its distinct identifiers, times the share of its occurrences in all of
+    ``docs`` that stand next to an identifier at all. The latter rules out words that are common
+    anywhere. An identifier's trust is the confidence of its best accepted pattern, so what one pass
+    discovers vouches for more patterns in the next, but ever more weakly.
     """
-    seeds = mentions.where("kind IS NOT NULL").groupBy("identifier").agg(F.min("kind").alias("kind"))
+    seeds = mentions.where("kind IS NOT NULL").groupBy("identifier").agg(
+        F.min("kind").alias("kind")
+    )
     trusted = seeds = stored(seeds.withColumn("trust", F.lit(1.0)))
     edges = stored(
         mentions.select("identifier", "copies", F.explode("patterns").alias("pattern"))
         .groupBy("pattern", "identifier")
         .agg(F.sum("copies").alias("uses"))
     )
-    patterns = edges.groupBy("pattern").agg(F.count("*").alias("fillers"), F.sum("uses").alias("uses"))
+    patterns = edges.groupBy("pattern").agg(
+        F.count("*").alias("fillers"), F.sum("uses").alias("uses")
+    )
     patterns = stored(patterns.where(F.col("fillers") >= bootstrap.min_support))
     specific = patterns.join(_occurrences(docs, patterns.select("pattern")), "pattern").selectExpr(
         "pattern", "fillers", "least(uses / occurrences, 1) AS specificity"
@@ -130,7 +138,9 @@ def _formatted(text: Column) -> Column:
         return F.regexp_replace(value, "[^0-9]", "")
 
     def of_kind(kind: str, pattern: str, may_occur: Column, is_valid) -> Column:
-        valid = F.filter(matches(F.when(may_occur, text), pattern), lambda span: is_valid(span.value))
+        valid = F.filter(
+            matches(F.when(may_occur, text), pattern), lambda span: is_valid(span.value)
+        )
         return F.transform(valid, lambda span: span.withField("kind", F.lit(kind)))
 
     return let(
@@ -139,7 +149,9 @@ def _formatted(text: Column) -> Column:
             of_kind("email", _EMAIL, text.contains("@"), lambda value: F.lit(True)),
             of_kind("ip", _IP, has_digit, lambda value: value.rlike(_IP_IN_RANGE)),
             of_kind("card", _CARD, has_digit, lambda value: let(digits(value), _is_card_number)),
-            of_kind("phone", _PHONE, has_digit, lambda value: F.length(digits(value)).between(8, 15)),
+            of_kind(
+                "phone", _PHONE, has_digit, lambda value: F.length(digits(value)).between(8, 15)
+            ),
         ),
     )
 
@@ -155,7 +167,7 @@ def _is_card_number(digits: Column) -> Column:
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """List the seeds, which have a ``kind``, and the other possible identifiers, with their patterns."""
+    """List the seeds, which have a ``kind``, and other possible identifiers, with patterns."""
     text = F.col("text")
     others = F.transform(
         F.filter(
@@ -169,12 +181,16 @@ def _mentions(docs: DataFrame) -> DataFrame:
     def word(side: str, pattern: str, group: int) -> Column:
         return F.nullif(F.regexp_extract(F.lower(side), pattern, group), F.lit(""))
 
-    before = [word("before", r"(?:(\p{L}++)\P{L}++)?(\p{L}++)[^\p{L}\p{N}]{0,4}\z", n) for n in (1, 2)]
+    before = [
+        word("before", r"(?:(\p{L}++)\P{L}++)?(\p{L}++)[^\p{L}\p{N}]{0,4}\z", n) for n in (1, 2)
+    ]
     after = [word("after", r"^[^\p{L}\p{N}]{0,4}(\p{L}++)\P{L}++(\p{L}++)", n) for n in (1, 2)]
     patterns = F.array(_pattern(0, before[1]), _pattern(0, *before), _pattern(1, *after))
     found = (
         docs.select(_document(), F.inline(spans))
-        .withColumns({"identifier": F.xxhash64(F.lower("value")), "patterns": F.array_compact(patterns)})
+        .withColumns(
+            {"identifier": F.xxhash64(F.lower("value")), "patterns": F.array_compact(patterns)}
+        )
         .groupBy("document", "start", "end", "kind", "identifier", "patterns")
         .agg(F.count("*").alias("copies"))
     )
@@ -191,7 +207,7 @@ def _pattern(side: int, *words: Column) -> Column:
 
 
 def _occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Count the patterns' words in all texts. If too many to broadcast, count all words and pairs."""
+    """Count the patterns' words in all texts. If too many to broadcast, count all there are."""
     words = docs.select(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0).alias("words"))
     placed = words.select("words", F.posexplode_outer("words").alias("place", "word"))
     pair = F.get("words", F.col("place") - 1), F.col("word")

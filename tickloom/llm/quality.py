@@ -33,7 +33,7 @@ _SYMBOLS = b"#*$%&|<>"
 
 @dataclass(frozen=True)
 class Thresholds:
-    """What a document must meet. Words repeat if they lie in a run of ``repeat_window`` that does."""
+    """What a document must meet. Words repeat if a run of ``repeat_window`` of them does."""
 
     min_words: int = 20
     repeat_window: int = 8
@@ -64,8 +64,8 @@ def fit_quality_model(
 
     Four fifths of either class fit the weights, under an L2 ``penalty``. The rest calibrate them to
     the classes' shares among all examples, if each class has five texts. Rows without text or label
-    are skipped and copies count once. Without examples of both classes, all texts get the same chance:
-    above a half if only good ones were seen, below it if only bad ones, else a half.
+    are skipped and copies count once. Without examples of both classes, all texts get the same
+    chance: above a half if only good ones were seen, below it if only bad ones, else a half.
     """
     labelled = examples.select(
         F.make_valid_utf8("text").alias("text"), (F.col("label").cast("int") == 1).alias("label")
@@ -91,10 +91,11 @@ def judge_quality(
 ) -> DataFrame:
     """Add to every row the counts of its whole text, its ``quality`` from 0 to 1, and the verdict.
 
-    The counts are ``n_words``, their ``word_chars``, ``n_symbols`` (any of ``#*$%&|<>``), ``n_dup_lines``
-    (lines with a word that equal an earlier one) and ``n_repeat_words``. A text with too few words or
-    too many repeated ones is ``base_failed``. Others are ``kept`` if their quality is at the threshold
-    or above. A null text is empty, so it fails. Rows are judged one by one, copies included.
+    The counts are ``n_words``, their ``word_chars``, ``n_symbols`` (any of ``#*$%&|<>``),
+    ``n_dup_lines`` (lines with a word that equal an earlier one) and ``n_repeat_words``. A text
+    with too few words or too many repeated ones is ``base_failed``. Others are ``kept`` if their
+    quality is at the threshold or above. A null text is empty, so it fails. Rows are judged one by
+    one, copies included.
     """
 
     def judge(texts: pa.Array) -> tuple:
@@ -125,7 +126,7 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
 
 
 def _repeated_words(words: Words, window: int) -> np.ndarray:
-    """Count the words in windows that recur in their text. Hashes pick them, and the words decide."""
+    """Count the words in windows that recur in their text. Hashes pick them; words decide."""
     hashes, counts = ngrams(scramble(words.ids + 1), words.counts, window)
     rows = owners(counts)
     suspects = _recurring(hashes ^ scramble(rows))
@@ -145,7 +146,7 @@ def _recurring(*columns: np.ndarray) -> np.ndarray:
 
 
 def _features(texts: pa.Array, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield for each kind of n-gram the feature numbers of all texts, and how many each text has."""
+    """Yield for each kind of n-gram the feature numbers of all texts, and how many each has."""
     code_points = np.frombuffer(str(flat_bytes(texts)[0], "utf-8").encode("utf-32-le"), "<u4")
     for units, lengths, sizes in (
         (words.hashes(), words.counts, _WORD_NGRAMS),

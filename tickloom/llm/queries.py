@@ -64,16 +64,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data: counts and a hash of what has a known format, and all spans."""
+    """Each document's personal data: counts and a hash of the known formats, and all spans."""
 
     def listed(spans: str) -> Column:
-        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+        return F.expr(
+            f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+        )
 
     counts = [
         F.expr(f"bigint(size(filter(base_spans, s -> s.kind = '{kind}'))) AS n_{kind}")
         for kind in KINDS
     ]
-    return find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *counts,
         F.sha2(listed("base_spans"), 256).alias("base_sha256"),
@@ -82,7 +84,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of it."""
+    """Where each piece of each document lies in sequences of 4,096 tokens, with its checksum."""
     docs = read_table(spark, data_dir, "documents")
     pieces = packing.token_pieces(docs, tokenizer_file(), END_OF_DOCUMENT)
     summed = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
@@ -90,9 +92,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts of words, symbols and repeats, and whether it is good enough to keep."""
+    """Each document's counts of words, symbols and repeats, and whether it is worth keeping."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = fit_quality_model(labelled_texts(docs, read_table(spark, data_dir, "labels"), "quality"))
+    model = fit_quality_model(
+        labelled_texts(docs, read_table(spark, data_dir, "labels"), "quality")
+    )
     return judge_quality(docs, model).drop("text")
 
 
@@ -103,7 +107,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     scored = score_toxicity(docs, fit_toxicity_model(labelled_texts(docs, labels, "toxic")))
     predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -12,11 +12,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.datasets import stored
 from tickloom.llm.spans import matches, redact, with_context
 from tickloom.operators.skew import lookup
+from tickloom.session import stored
 
-# A candidate is whatever is assigned to a name, or a long run of the characters that keys are made of.
+# A candidate is whatever is assigned to a name, or a long run of the characters of keys.
 _CANDIDATE = (
     r"""(?<=[=:"' ])(?<=[=:] ?["']?)(?!//)[^\s"'=:,;]{8,}+={0,2}"""
     r"|(?<![\w+/-])[\w+/-]{16,}+(?:={1,2}+(?![\w\"']))?"
@@ -44,11 +44,11 @@ class SecretForest:
 
 
 def corpus_dictionary(docs: DataFrame, min_uses: int = 5) -> DataFrame:
-    """Return as ``word`` each word of three or more letters that the corpus uses ``min_uses`` times."""
+    """Return each ``word`` of three or more letters that the corpus uses ``min_uses`` times."""
     tokens = docs.select(F.explode(F.regexp_extract_all("text", F.lit(r"\S+"), 0)).alias("token"))
     word = F.lower(F.regexp_extract("token", r"^\p{P}*+(\p{L}{3,}+)\p{P}*+$", 1)).alias("word")
     counts = tokens.groupBy("token").count().groupBy(word).agg(F.sum("count").alias("uses"))
-    return stored(counts.where((F.col("uses") >= min_uses)).select("word")).where("word != ''")
+    return stored(counts.where(F.col("uses") >= min_uses).select("word")).where("word != ''")
 
 
 def fit_secret_forest(
@@ -61,19 +61,23 @@ def fit_secret_forest(
 ) -> SecretForest:
     """Train on at most ``max_findings`` reviewed findings, drawn by their hash.
 
-    A finding has ``value``, the text ``before`` and ``after`` it, its ``path`` and ``is_secret``, like
-    the rows of ``scan_secrets``. Those without value or verdict are skipped, and copies count once.
-    A forest that has seen none removes nothing.
+    A finding has ``value``, the text ``before`` and ``after`` it, its ``path`` and ``is_secret``,
+    like the rows of ``scan_secrets``. Those without value or verdict are skipped, and copies count
+    once. A forest that has seen none removes nothing.
     """
     known = findings.select("value", "before", "after", "path", F.col("is_secret").cast("double"))
-    known = known.dropna(subset=["value", "is_secret"]).distinct().withColumn("draw", F.xxhash64("*"))
+    known = known.dropna(subset=["value", "is_secret"]).distinct().withColumn(
+        "draw", F.xxhash64("*")
+    )
     sample = stored(known.orderBy("draw").limit(max_findings))
     if sample.isEmpty():
         return SecretForest(("1",))
     inputs = array_to_vector("features").alias("features")
     # The trees' bootstrap depends on the order of rows, so the bounded sample is given a fixed one.
     ordered = _with_features(sample, dictionary).repartition(1).sortWithinPartitions("draw")
-    learner = RandomForestClassifier(labelCol="is_secret", numTrees=trees, maxDepth=depth, seed=seed)
+    learner = RandomForestClassifier(
+        labelCol="is_secret", numTrees=trees, maxDepth=depth, seed=seed
+    )
     forest = learner.fit(stored(ordered).coalesce(1).select(inputs, "is_secret"))
     nodes = re.finditer(r"If \(feature (\d+) <= (\S+)\)|Predict: (\d)", forest.toDebugString)
     return SecretForest(tuple(_tree_sql(nodes) for _ in range(trees)))
@@ -82,14 +86,17 @@ def fit_secret_forest(
 def scan_secrets(docs: DataFrame, forest: SecretForest, dictionary: DataFrame) -> DataFrame:
     """Return every candidate in the rows of ``doc_id``, ``path`` and ``text``, with its verdict.
 
-    A finding has ``doc_id``, ``path``, the hash of its text as ``version``, its ``start`` and ``end``
-    in code points, its ``value``, the text ``before`` and ``after`` it, the forest's ``score`` and
-    ``is_secret``, which holds from half the votes on. A null or empty text has none, and a null path
-    gives no hint. Repeated rows repeat their findings, and a null id is an id like any other.
+    A finding has ``doc_id``, ``path``, the hash of its text as ``version``, its ``start`` and
+    ``end`` in code points, its ``value``, the text ``before`` and ``after`` it, the forest's
+    ``score`` and ``is_secret``, which holds from half the votes on. A null or empty text has none,
+    and a null path gives no hint. Repeated rows repeat their findings, and a null id is an id like
+    any other.
     """
     text = F.col("text")
     spans = with_context(text, matches(text, _CANDIDATE), _CONTEXT_REACH)
-    found = stored(docs.select("doc_id", "path", F.xxhash64(text).alias("version"), F.inline(spans)))
+    found = stored(
+        docs.select("doc_id", "path", F.xxhash64(text).alias("version"), F.inline(spans))
+    )
     scored = _with_features(found, dictionary).select(*found.columns, forest.score().alias("score"))
     return scored.withColumn("is_secret", F.col("score") >= 0.5)
 
@@ -106,7 +113,7 @@ def redact_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def _with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add ``features``: length, character classes and their changes, known words, path, neighbours."""
+    """Add ``features``: length, character classes and changes, known words, path, neighbours."""
     parts = F.explode(F.regexp_extract_all("value", F.lit(_NAME_PARTS), 0)).alias("part")
     named = findings.select("value").distinct().select("value", parts)
     known = named.withColumn("word", F.lower("part")).join(dictionary, "word", "left_semi")
@@ -143,4 +150,6 @@ def _with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
 def _tree_sql(nodes: Iterator[re.Match]) -> str:
     """Read one tree from nodes listed parent first, left before right."""
     feature, threshold, vote = next(nodes).groups()
-    return vote or f"if(features[{feature}] <= {threshold}D, {_tree_sql(nodes)}, {_tree_sql(nodes)})"
+    if vote:
+        return vote
+    return f"if(features[{feature}] <= {threshold}D, {_tree_sql(nodes)}, {_tree_sql(nodes)})"

@@ -23,7 +23,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def widen(totals: Column, level: Column) -> Column:
         reach = F.pow(2, level).cast("int")
-        return F.transform(totals, lambda own, i: combine(own, F.zeroifnull(F.get(totals, i - reach))))
+        return F.transform(
+            totals, lambda own, i: combine(own, F.zeroifnull(F.get(totals, i - reach)))
+        )
 
     def scan(items: Column) -> Column:
         last_level = F.log2(F.greatest(F.size(items), F.lit(1))).cast("int")
@@ -36,7 +38,9 @@ def matches(text: Column, pattern: str) -> Column:
     """Return the leftmost matches that do not overlap, as spans with their ``value``."""
 
     def span(value: Column, end: Column) -> Column:
-        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+        return F.struct(
+            (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")
+        )
 
     def located(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
@@ -62,7 +66,7 @@ def with_context(text: Column, spans: Column, reach: int) -> Column:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """Replace spans by their ``kind``, as in ``[EMAIL]``. Those that overlap go as one, the first."""
+    """Replace spans by their ``kind``, as in ``[EMAIL]``. Overlapping ones go as the first."""
 
     def replace(pages: Column, found: Column) -> Column:
         def joined(ends: Column) -> Column:

@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import changes, flat_bytes, ranges, slices
-from tickloom.llm.datasets import stored
 from tickloom.llm.graph import by_groups
 from tickloom.llm.spans import let
 from tickloom.llm.suffix_array import eight_byte_view, permuted_prefixes, suffix_array
 from tickloom.operators.skew import lookup
+from tickloom.session import stored
 
 # Texts are known by two numbers. A segment that is searched as a text has its anchor and digest.
 _TEXT, _SEGMENT = ["id", "version"], ["anchor", "digest"]
@@ -32,9 +32,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 2**21)
     """Remove each byte that lies in a string of ``length`` UTF-8 bytes which also starts elsewhere.
 
     Every occurrence goes, the first too, be it in another document or in the same; none spans two.
-    Returns each row's ``doc_id``, ``n_bytes``, the maximal runs ``removed`` as byte spans, and what is
-    ``kept``. That is binary, since a cut may fall inside a character. ``shard_bytes`` bounds what one
-    anchor may bring to a suffix array, and does not change the result.
+    Returns each row's ``doc_id``, ``n_bytes``, the maximal runs ``removed`` as byte spans, and what
+    is ``kept``. That is binary, since a cut may fall inside a character. ``shard_bytes`` bounds
+    what one anchor may bring to a suffix array, and does not change the result.
 
     A null text is empty. Repeated rows repeat each other, like any copies, and a null id is an id
     like any other.
@@ -86,11 +86,13 @@ def _repeats(
         as_texts = rest.unionAll(rest.where("copies > 1")).select(*_SEGMENT, "data")
         deeper = _repeats(as_texts.toDF(*_TEXT, "data"), length, anchor_lengths[1:], shard_bytes)
         found = found.unionAll(_maximal_runs(deeper).select(*_TEXT, F.inline("removed")))
-    return cuts.join(found, _SEGMENT).selectExpr(*_TEXT, "start + first AS start", "start + stop AS end")
+    return cuts.join(found, _SEGMENT).selectExpr(
+        *_TEXT, "start + first AS start", "start + stop AS end"
+    )
 
 
 def _segments(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    """Describe every segment by its place, hashes of its anchor and bytes, and its count of anchors."""
+    """Describe each segment by its place, hashes of its anchor and bytes, and count of anchors."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,7 +218,7 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
 
 
 def _without(data: Column, removed: Column) -> Column:
-    """Join the bytes between spans. They pass as unchecked strings, which can be joined in one go."""
+    """Join the bytes between spans. As unchecked strings, they can be joined in one go."""
     starts = F.array_prepend(removed["end"], 0)
     ends = F.array_append(removed["start"], F.octet_length(data).cast("long"))
 

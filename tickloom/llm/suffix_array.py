@@ -1,4 +1,4 @@
-"""Suffix arrays by induced sorting (Nong, Zhang and Chan, 2009), and their permuted common prefixes."""
+"""Suffix arrays by induced sorting (Nong, Zhang and Chan, 2009), and permuted common prefixes."""
 
 import numpy as np
 
@@ -42,7 +42,7 @@ def permuted_prefixes(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
 
 
 def eight_byte_view(data: np.ndarray) -> np.ndarray:
-    """Return as one integer the eight bytes from each position on, the end included; zeros follow."""
+    """Return as an integer the eight bytes from each position, the end included; zeros follow."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
 
@@ -81,7 +81,7 @@ def _names(text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
 
 
 class _Buckets:
-    """Where suffixes go by their first symbol: first those larger than the next, then the smaller."""
+    """Where suffixes go by first symbol: first those larger than the next, then the smaller."""
 
     def __init__(self, text: np.ndarray, smaller: np.ndarray, sizes: np.ndarray):
         self._text, self._ends = text, np.cumsum(sizes)

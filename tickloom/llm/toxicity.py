@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import Words, annotate, changes, hash_strings, row_sums, slices
-from tickloom.llm.datasets import stored
 from tickloom.llm.logistic import Calibration, calibrate
+from tickloom.session import stored
 
 # Words are hashed to this many bits, which bounds the models' size whatever the corpus.
 _WORD_BITS = 22
@@ -74,8 +74,8 @@ def fit_toxicity_model(
 
     Words have Kneser-Ney continuation counts: each distinct pair counts once for its second word,
     divided between the classes by their use of it. Rows without a label are skipped; copies count.
-    Without examples of both classes, all texts get the smoothed share of toxic examples, below a half
-    if there are none at all.
+    Without examples of both classes, all texts get the smoothed share of toxic examples, below a
+    half if there are none at all.
     """
     examples = examples.select("text", (F.col("label").cast("int") == 1).alias("label"))
     examples = examples.dropna(subset="label")
@@ -115,7 +115,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         difference = np.arcsinh((toxic - ordinary) / _USUAL_DIFFERENCE)
         return model.calibration(difference) * (ordinary < 0), ordinary, toxic
 
-    return annotate(docs, "score double, ordinary_likelihood double, toxic_likelihood double", score)
+    return annotate(
+        docs, "score double, ordinary_likelihood double, toxic_likelihood double", score
+    )
 
 
 def _bigrams(texts: pa.Array) -> tuple[np.ndarray, ...]:
