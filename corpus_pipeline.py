@@ -8,13 +8,13 @@ An empty table passes through every stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.datasets import stored
 from tickloom.llm.hyperminhash import drop_near_duplicates
 from tickloom.llm.language_id import fit_language_model, keep_identified
 from tickloom.llm.mixing import mix_sources
 from tickloom.llm.packing import pack_documents
 from tickloom.llm.pii import redact_personal_data
 from tickloom.llm.queries import END_OF_DOCUMENT, SOURCE_WEIGHTS, read_table, tokenizer_file
+from tickloom.session import stored
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the pieces of all rows with their token ids, a checksum, and their place in a sequence.
+    """Return the pieces of all rows with their token ids, checksum and place in a sequence.
 
     Each repeat of a document is packed, and a null or blank text is its end mark alone.
     """
