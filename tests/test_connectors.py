@@ -114,7 +114,9 @@ def test_polled_messages_have_rising_offsets_across_stops(spark, symbols, tmp_pa
     topic, now = FolderTopic(f"{tmp_path}/topic"), at(0)
 
     def one_symbol_and_clock(request):
-        return Response(200, json.dumps({"symbol": "A", "lastPrice": request.context["place"]}), now)
+        return Response(
+            200, json.dumps({"symbol": "A", "lastPrice": request.context["place"]}), now
+        )
 
     def poller():
         feed = Endpoint(URL, one_symbol_and_clock)
@@ -123,7 +125,8 @@ def test_polled_messages_have_rising_offsets_across_stops(spark, symbols, tmp_pa
     interrupted = poller()
     with failing_commit(interrupted.log):
         interrupted.poll()
-    with mock.patch.object(FolderTopic, "publish_batch", side_effect=OSError), pytest.raises(OSError):
+    unreachable = mock.patch.object(FolderTopic, "publish_batch", side_effect=OSError)
+    with unreachable, pytest.raises(OSError):
         interrupted.poll()
     poller().run(1)
     poller().run(1)
@@ -139,7 +142,9 @@ def test_a_broker_gets_the_archive_in_order_of_arrival(spark, odd_folder, monkey
     ticks, arrived, sends = Inputs(spark, odd_folder).table("ticks"), defaultdict(list), []
 
     def receive(messages):
-        sends.append(messages.selectExpr("msg_key", "seq", "spark_partition_id() AS task").collect())
+        sends.append(
+            messages.selectExpr("msg_key", "seq", "spark_partition_id() AS task").collect()
+        )
         for message in sorted(sends[-1], key=lambda message: -message.task):
             arrived[message.msg_key].append(message.seq)
 

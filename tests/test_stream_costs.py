@@ -19,7 +19,11 @@ from tickloom.streaming.views import FeedSessions, MinuteCandles
 def messages(spark, ticks, first_offset=0):
     """Make messages of (symbol, seconds, close) that reach the broker at once."""
     rows = [
-        (offset, json.dumps({"symbol": s, "close": c, "timestamp": at(t).timestamp()}).encode(), at(t))
+        (
+            offset,
+            json.dumps({"symbol": s, "close": c, "timestamp": at(t).timestamp()}).encode(),
+            at(t),
+        )
         for offset, (s, t, c) in enumerate(ticks, first_offset)
     ]
     return frame(spark, rows, "msg_offset bigint, msg_value binary, msg_time timestamp")

@@ -94,7 +94,9 @@ def resumed(spark, odd_tables, odd_folder, models, tmp_path_factory):
         "indicators, tails": ("tick_messages", IndicatorJob, "tails"),
         "system": ("ticker_responses", partial(MarketSystem, models=models), "indicators.tails"),
         "dashboard": ("result_posts", LiveDashboard, "cards"),
-        "rekeyer": ("tick_messages", lambda _, at: Rekeyer(spark, at, FolderTopic(f"{at}/to")), "sent"),
+        "rekeyer": (
+            "tick_messages", lambda _, at: Rekeyer(spark, at, FolderTopic(f"{at}/to")), "sent"
+        ),
         "alerts": ("tick_messages", RsiAlerts, "tails"),
         "metrics": ("tick_messages", views.LiveMetrics, "metrics"),
         "quotes": ("tick_messages", views.LatestQuotes, "quotes"),
@@ -231,7 +233,9 @@ def test_whole_system(replay, resumed):
 def test_the_reports_run_on_the_systems_store(resumed, models):
     records = resumed("system").store.records.read()
     assert enriched_results(records).where("predicted_price IS NOT NULL").count() > 0
-    seconds = reconcile(records, models.table).selectExpr("sum(both_seconds)", "sum(prediction_only_seconds)")
+    seconds = reconcile(records, models.table).selectExpr(
+        "sum(both_seconds)", "sum(prediction_only_seconds)"
+    )
     both, prediction_only = seconds.first()
     assert both > 0 == prediction_only
 
@@ -245,7 +249,9 @@ def test_the_system_behind_a_poller_refreshes_the_dashboard(spark, models, tmp_p
         return Response(200, json.dumps(quote), start)
 
     system = MarketSystem(spark, str(tmp_path), models, with_charts=True)
-    timetable = frame(spark, [("BTCUSDT", 1), ("BTCUSDT", 2), ("X", 2)], "symbol string, poll_round int")
+    timetable = frame(
+        spark, [("BTCUSDT", 1), ("BTCUSDT", 2), ("X", 2)], "symbol string, poll_round int"
+    )
     poller = Poller(timetable, Endpoint("", feed), system.topic, f"{tmp_path}/log", pause_seconds=0)
     view = system.run(poller, interval_seconds=0.1).store.view()
     assert view.cards.select("symbol", "change_card").collect() == [("BTCUSDT", "Change: 9.09%")]

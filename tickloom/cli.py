@@ -143,7 +143,7 @@ def _run_stages(stages: MarketSystem, responses: DataFrame | None, args: Namespa
 
 @_command("symbols log", _FEED, _TOPIC, _KEY, _PAUSE)
 def poll(spark: SparkSession, args: Namespace) -> None:
-    """Poll the feed for every listed symbol, log the responses and publish them, until interrupted."""
+    """Poll the feed for every listed symbol, and log and publish the answers, until interrupted."""
     _poller(spark, args, args.topic, args.log).run()
 
 
@@ -178,7 +178,9 @@ def indicators(spark: SparkSession, args: Namespace) -> None:
 @_command("models output", _TOPIC, _POST_TO, _LENGTH, _PACE)
 def predictions(spark: SparkSession, args: Namespace) -> None:
     """Score the ticks on the topic with the saved models."""
-    job = PredictionJob(spark, args.output, _models(spark, args), args.post_to, args.sequence_length)
+    job = PredictionJob(
+        spark, args.output, _models(spark, args), args.post_to, args.sequence_length
+    )
     _follow(job, _messages(spark, args), args)
 
 

@@ -50,7 +50,9 @@ def _whole_digits(size: Column) -> Column:
     doublings = F.floor(F.log2(size)) - 54
 
     def double(groups: Column, _: Column) -> Column:
-        carries = F.transform(F.slice(groups, 2, _GROUPS), lambda low: (2 * low >= base).cast("long"))
+        carries = F.transform(
+            F.slice(groups, 2, _GROUPS), lambda low: (2 * low >= base).cast("long")
+        )
         return F.zip_with(groups, carries, lambda own, carry: 2 * own % base + F.zeroifnull(carry))
 
     leading = (size / F.pow(2, F.greatest(doublings, F.lit(0)))).cast("long")

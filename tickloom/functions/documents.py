@@ -61,7 +61,7 @@ def parse_document(text: Column | str, json_type: str) -> Column:
 
 
 def quote_numbers(text: Column, fields: Iterable[str]) -> Column:
-    """Put a JSON text's numbers in quotes if one of ``fields`` has a bare one, to keep its digits."""
+    """Put a JSON text's numbers in quotes if any of ``fields`` is bare, to keep its digits."""
     bare = text.rlike(rf'"(?:{"|".join(fields)})"\s*+:\s*+[-\d]')
     return F.when(bare, F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
 

@@ -23,7 +23,7 @@ from tickloom.sources.topics import Topic, in_sending_order
 
 
 def republish(ticks: DataFrame, topic: Topic, key: str | None = MESSAGE_KEY) -> None:
-    """Publish every archived tick once, in order of arrival, so that consumers can replay history."""
+    """Publish every archived tick once and in order, so that consumers can replay history."""
     for messages in in_sending_order(encode_ticks(ticks.distinct(), key)):
         topic.publish(messages)
 

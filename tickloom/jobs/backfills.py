@@ -56,7 +56,9 @@ def backfill_predictions(
 
     def store_predictions() -> DataFrame:
         supported = finite_ticks(models.supported(ticks), *inputs).distinct()
-        table = Table(spark, path, f"seq bigint, symbol string, ts timestamp, {numbers}", day_of="ts")
+        table = Table(
+            spark, path, f"seq bigint, symbol string, ts timestamp, {numbers}", day_of="ts"
+        )
         return table.replace(predict_prices(supported, models, sequence_length)).drop("day")
 
     dropped = models.unsupported(ticks).select("seq").distinct()

@@ -16,7 +16,10 @@ _IS_RIGHT = "(struct(ts, seq) < first_wrong) IS TRUE"
 
 
 def repair_series(
-    live: Table, late: DataFrame, windows: Windows = DEFAULT_WINDOWS, archive: DataFrame | None = None
+    live: Table,
+    late: DataFrame,
+    windows: Windows = DEFAULT_WINDOWS,
+    archive: DataFrame | None = None,
 ) -> DataFrame:
     """Recompute the series of a ``LIVE_INDICATORS`` table from their earliest ``late`` tick on.
 

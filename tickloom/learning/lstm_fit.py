@@ -51,7 +51,7 @@ def as_model(weights: np.ndarray, units: int) -> Lstm:
 def error_sums(
     model: Lstm, sequences: np.ndarray, targets: np.ndarray, counts: np.ndarray
 ) -> np.ndarray:
-    """Sum all products of slopes and errors, with each sequence (a column) counted ``counts`` times.
+    """Sum all products of slopes and errors, counting each sequence (a column) ``counts`` times.
 
     The flattened matrix holds the curvature, in its last row the gradient, and at the end the loss.
     """

@@ -1,9 +1,9 @@
 """Training one next-close LSTM per symbol, in the form that ``PriceModels`` loads.
 
 Every model is fitted to all of its symbol's exact examples. They lie in blocks of bounded size; in
-each pass the executors sum loss, gradient and curvature per block, and one step is solved per symbol
-from the totals. Passes go on for the symbols whose loss has not settled. Everything is summed in a
-fixed order, so the weights do not depend on how the data is partitioned.
+each pass the executors sum loss, gradient and curvature per block, and one step is solved per
+symbol from the totals. Passes go on for the symbols whose loss has not settled. Everything is
+summed in a fixed order, so the weights do not depend on how the data is partitioned.
 """
 
 import numpy as np
@@ -49,7 +49,9 @@ def next_close_examples(ticks: DataFrame, min_examples: int = 200) -> DataFrame:
 def train_price_models(examples: DataFrame, units: int = 4) -> DataFrame:
     """Return a ``PRICE_MODELS`` row for each symbol among the examples."""
     low, span = F.least(*RECENT_CLOSES), F.col("span")
-    move = F.expr(f"greatest(least((next_close - close) / span, {_LARGEST_MOVE}), -{_LARGEST_MOVE})")
+    move = F.expr(
+        f"greatest(least((next_close - close) / span, {_LARGEST_MOVE}), -{_LARGEST_MOVE})"
+    )
     inputs = [((F.col(name) - low) / span).alias(name) for name in RECENT_CLOSES]
     target = ((F.col("close") - low) / span + move).alias("target")
     scaled = pin(examples.groupBy("symbol", *inputs, target).count())
@@ -91,7 +93,9 @@ def _starting_points(scaled: DataFrame, units: int) -> DataFrame:
         table = table.sort_by([(name, "ascending") for name in RECENT_CLOSES])
         sequences = np.array([table[name].to_numpy() for name in RECENT_CLOSES]) / _GRID
         counts = table["count"].to_numpy()
-        rough = fit_table(sequences, table["targets"].to_numpy() / counts / _TARGET_STEPS, counts, units)
+        rough = fit_table(
+            sequences, table["targets"].to_numpy() / counts / _TARGET_STEPS, counts, units
+        )
         search = Search.starting(rough.weights, 0.01 * counts.sum())
         return pa.table(_search_row(table["symbol"][0], search))
 
@@ -107,7 +111,9 @@ def _trial_sums(trials: DataFrame, most_blocks: int, units: int) -> DataFrame:
             *inputs, targets, counts = row["examples"].values.to_numpy().reshape(-1, 5).T
             model = as_model(row["trial"].values.to_numpy(), units)
             sums = error_sums(model, np.array(inputs), targets, counts)
-            yield pa.record_batch({"symbol": [row["symbol"]], "block": [row["block"]], "trial_sums": [sums]})
+            yield pa.record_batch(
+                {"symbol": [row["symbol"]], "block": [row["block"]], "trial_sums": [sums]}
+            )
 
     sums = trials.mapInArrow(per_block, "symbol string, block bigint, trial_sums array<double>")
     while most_blocks > 1:

@@ -74,8 +74,8 @@ def live_indicators(
     """Make the ``LIVE_INDICATORS`` rows of ticks that continue the tails in order of ``seq``.
 
     A live series cannot go back in time, so late ticks get nulls and affect no other row. They go
-    through the scan as a series of their own, which spares them a second pass over the input. If the
-    ticks are known to be ``few``, no series is checked for its length.
+    through the scan as a series of their own, which spares them a second pass over the input. If
+    the ticks are known to be ``few``, no series is checked for its length.
     """
     marked = mark_late((whole if few else split)(_behind(tails, ticks), BY_SYMBOL, (_PLACE, "seq")))
     blocks = marked.regroup(marked.own_rows(), (*BY_SYMBOL, "late"), windows.lookback)

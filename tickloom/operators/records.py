@@ -18,7 +18,6 @@ from tickloom.schemas import (
     RECORD_NUMBERS,
     record_json,
 )
-from tickloom.session import pin
 
 IS_RECORD = "symbol IS NOT NULL AND ts IS NOT NULL"
 # Records carry no tick id. Two are taken to be of one tick if they agree in these columns.
@@ -73,7 +72,9 @@ def enriched_results(records: DataFrame) -> DataFrame:
             F.max_by("predicted_price", "post_id").alias("predicted_price"),
         )
     )
-    indicators = records.where("kind = 'indicator'").select("post_id", *SAME_TICK, *ENRICHED_FIGURES)
+    indicators = records.where("kind = 'indicator'").select(
+        "post_id", *SAME_TICK, *ENRICHED_FIGURES
+    )
     return lookup(indicators, predictions, SAME_TICK, "left").selectExpr(
         *indicators.columns,
         "prediction_post_id",

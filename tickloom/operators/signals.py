@@ -85,8 +85,8 @@ def crossover_trades(crossings: DataFrame, fee_pct: float = 0.1) -> DataFrame:
     """Sum up per symbol the trades that buy at a bullish crossing and sell at the next crossing.
 
     Trades fill at the crossing's close, which must be positive, and one that is still open does not
-    count. Every return is net of ``fee_pct`` on both buying and selling. ``total_return_pct`` is what
-    a stake gains that goes into each trade in turn.
+    count. Every return is net of ``fee_pct`` on both buying and selling. ``total_return_pct`` is
+    what a stake gains that goes into each trade in turn.
     """
     blocks = split(pin(crossings.select("seq", "symbol", "ts", "close", "direction")), after=1)
     sale = {f"sale_{name}": F.lead(name).over(blocks.window) for name in ("close", "ts")}

@@ -69,7 +69,7 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The single ticks that jump away and straight back, and so distort the indicators after them."""
+    """The single ticks that jump away and straight back, and so distort the indicators."""
     return quality.price_spikes(series_ticks(_ticks(spark, data_dir)))
 
 

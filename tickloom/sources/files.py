@@ -38,7 +38,7 @@ def stream_files(
 
 
 def add_files_once(rows: DataFrame, path: str, name: str) -> None:
-    """Make rows appear in a folder that streams read, all at once, unless ``name`` is there already."""
+    """Make rows appear in a folder that streams read, all at once, unless ``name`` exists."""
     folder, draft = Folder(rows.sparkSession, path), f"_draft-{uuid.uuid4().hex}"
     if not folder.matching(name):
         rows.write.parquet(f"{path}/{draft}")

@@ -9,8 +9,9 @@ folder, and then a small commit file lists the folders that make up the table::
 Nothing is overwritten or deleted, so a job can read the table that it is rewriting.
 ``unused_folders`` tells a retention job what it may remove.
 
-A table has one writer at a time, and any number of readers. Stop a stream before another job repairs
-or compacts its tables. The storage must rename a file in one step, as HDFS and local disks do.
+A table has one writer at a time, and any number of readers. Stop a stream before another job
+repairs or compacts its tables. The storage must rename a file in one step, as HDFS and local disks
+do.
 """
 
 import dataclasses
@@ -67,8 +68,8 @@ class Table:
     that each task holds few days anyway. Without a ``schema``, a table is opened as it was last
     written.
 
-    With ``merge``, the table holds parts that this function combines, such as partial sums. They are
-    appended as they come and merged when they are read, gathered or compacted.
+    With ``merge``, the table holds parts that this function combines, such as partial sums. They
+    are appended as they come and merged when they are read, gathered or compacted.
 
     A write that is given a stream's ``batch_id`` is applied once, however often the stream repeats
     that batch. Appends made by another object in the meantime are kept; a rewrite fails if another
@@ -114,7 +115,9 @@ class Table:
 
     def days_of(self, rows: DataFrame) -> list[Day]:
         """List the days under which ``rows`` would be kept."""
-        return [day for (day,) in rows.select(interval_number(self.day_of, DAY)).distinct().collect()]
+        return [
+            day for (day,) in rows.select(interval_number(self.day_of, DAY)).distinct().collect()
+        ]
 
     def days_changed_since(self, version: int) -> list[int]:
         """List the days written to since a version, oldest first; all if that is not on record."""

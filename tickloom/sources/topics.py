@@ -45,11 +45,14 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     )
 
 
-def in_sending_order(messages: DataFrame, range_messages: int = _RANGE_MESSAGES) -> Iterator[DataFrame]:
+def in_sending_order(
+    messages: DataFrame, range_messages: int = _RANGE_MESSAGES
+) -> Iterator[DataFrame]:
     """Yield successive ranges of ``seq``, in each of which one task has a key's messages in order.
 
-    A broker numbers messages as they arrive, so those of one key, or of one chosen partition, cannot
-    be sent side by side. They are prepared in parallel, though, and no task gets more than a range.
+    A broker numbers messages as they arrive, so those of one key, or of one chosen partition,
+    cannot be sent side by side. They are prepared in parallel, though, and no task gets more than a
+    range.
     """
     spark, folder = messages.sparkSession, new_folder(messages.sparkSession, "outgoing")
     lane = "msg_partition" if "msg_partition" in messages.columns else "msg_key"

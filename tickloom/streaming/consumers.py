@@ -64,9 +64,9 @@ class IndicatorJob(_PostingJob):
     """Keeps RSI, Bollinger Bands and MACD current for each symbol on the topic.
 
     Each usable message gives one row in ``records``, which is also posted to ``store``. The others
-    go to ``quarantine``, and ``unrepaired`` notes where late ticks belong. ``tails`` is written last,
-    and so marks a batch as done: tables and an inbox get each row exactly once, and an HTTP endpoint
-    at least once.
+    go to ``quarantine``, and ``unrepaired`` notes where late ticks belong. ``tails`` is written
+    last, and so marks a batch as done: tables and an inbox get each row exactly once, and an HTTP
+    endpoint at least once.
     """
 
     sender, record_fields = "indicator", INDICATOR_RECORD_FIELDS

@@ -33,10 +33,10 @@ class View(NamedTuple):
 class LiveDashboard(ResultsStore):
     """A results store that refreshes ``cards`` and ``charts`` for all symbols after each batch.
 
-    Indicators are computed afresh from the records' closes, in order of time and then of posting, so
-    a late record corrects the points after it. Each day keeps the tails of its series and its share
-    of the figures. A refresh therefore reads the store only from the earliest day that changed.
-    ``cards`` is written last, under the version of the store that it shows.
+    Indicators are computed afresh from the records' closes, in order of time and then of posting,
+    so a late record corrects the points after it. Each day keeps the tails of its series and its
+    share of the figures. A refresh therefore reads the store only from the earliest day that
+    changed. ``cards`` is written last, under the version of the store that it shows.
     """
 
     interval_seconds = 60
@@ -49,9 +49,13 @@ class LiveDashboard(ResultsStore):
         self.windows = windows
         points = f"{TAILS}, {typed(_LINES + _MORE_LINES, 'double')}, zone string"
         self.charts = self.table("charts", points, day_of="ts", in_series=True)
-        self.cards = self.table("cards", f"symbol string, direction string, {_AXIS}, {typed(CARDS, 'string')}")
+        self.cards = self.table(
+            "cards", f"symbol string, direction string, {_AXIS}, {typed(CARDS, 'string')}"
+        )
         self._tails = self.table("tails", TAILS, day_of="ts")
-        self._figures = self.table("figures", f"symbol string, {PRICE_PARTS}, {_AXIS}", day_of="first.ts")
+        self._figures = self.table(
+            "figures", f"symbol string, {PRICE_PARTS}, {_AXIS}", day_of="first.ts"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
@@ -90,5 +94,6 @@ class LiveDashboard(ResultsStore):
         self._tails.replace(series_tails(points, self.windows, per=("symbol", utc_day("ts"))), days)
 
     def _sum_up(self, days: list[int]) -> None:
-        daily = self._stored(days, "price", "volume", "predicted_price").groupBy("symbol", utc_day("ts"))
+        prices = self._stored(days, "price", "volume", "predicted_price")
+        daily = prices.groupBy("symbol", utc_day("ts"))
         self._figures.replace(daily.agg(*price_parts(), *price_axis()), days)

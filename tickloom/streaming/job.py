@@ -93,7 +93,7 @@ class TableJob(StreamJob):
         self.process(self.share_out(batch), batch_id)
 
     def share_out(self, rows: DataFrame) -> DataFrame:
-        """Spread rows that are as many as the batch under way over all cores, or keep a few in one."""
+        """Spread the rows of the batch under way over all cores, or keep a few in one."""
         return rows.coalesce(1) if self.small_batch else spread(rows)
 
     @abstractmethod

@@ -35,7 +35,7 @@ BESIDE_POSTS = "job string, seq bigint, tick_ts timestamp, late boolean"
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder through which the two jobs, in any processes, post to one store without a network."""
+    """A folder through which the two jobs, wherever they run, post to one store."""
 
     path: str
 

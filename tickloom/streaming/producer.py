@@ -47,13 +47,14 @@ class Publisher(StreamJob):
 class Poller:
     """Asks the feed for every symbol's quote, publishes the ticks, pauses, and starts over.
 
-    Each poll is a Spark job whose requests are spread over the executors. Every response goes to the
-    table ``log`` before it is published. Its ``request_id``, which rises by round and then by symbol,
-    numbers the message. A poller that is made again on the same log publishes what the last one may
-    not have, and goes on with the next round.
-
-    If ``symbols`` has a column ``poll_round``, it is a timetable: each row is asked for in its round
-    only, and polling ends after the last. ``rounds_per_poll`` rounds are made without a pause.
+    Each poll is a Spark job whose requests are spread over the executors. Every response goes to
+    the table ``log`` before it is published. Its ``request_id``, which rises by round and then by
+    symbol, numbers the message. A poller that is made again on the same log publishes what the last
+    one may not have, and goes on with the next round.
+
+    If ``symbols`` has a column ``poll_round``, it is a timetable: each row is asked for in its
+    round only, and polling ends after the last. ``rounds_per_poll`` rounds are made without a
+    pause.
     """
 
     def __init__(
@@ -84,7 +85,7 @@ class Poller:
         return max(self.log.last_batch, 0)
 
     def resume(self) -> None:
-        """Publish the last logged poll again, in case a stop came between logging and publishing."""
+        """Publish the last logged poll again, in case a stop kept it from the topic."""
         self._publish(read_responses(self.log.read_last_batch()))
 
     def run(self, polls: int | None = None) -> None:
@@ -108,7 +109,9 @@ class Poller:
         if "poll_round" in self._symbols.columns:
             due = self._symbols.where(F.col("poll_round").between(first, last))
         else:
-            due = self._symbols.withColumn("poll_round", F.explode(F.sequence(F.lit(first), F.lit(last))))
+            due = self._symbols.withColumn(
+                "poll_round", F.explode(F.sequence(F.lit(first), F.lit(last)))
+            )
         request_id = F.col("poll_round").cast("bigint") * _IDS_PER_ROUND + F.col("place")
         requests = due.withColumn("request_id", request_id)
         outcomes = fetch_quotes(requests, self.feed, keep=("request_id", "poll_round"))
@@ -117,15 +120,17 @@ class Poller:
         self.counts.update(responses.agg(*outcome_counts()).first().asDict(), polls=1)
 
     def _publish(self, responses: DataFrame) -> None:
-        self.topic.publish_batch(encode_quotes(responses, self.key).hint("rebalance"), self.rounds_done)
+        self.topic.publish_batch(
+            encode_quotes(responses, self.key).hint("rebalance"), self.rounds_done
+        )
 
 
 class Rekeyer(TableJob):
     """Passes every message of an ordered topic on to one of several partitions, keyed by symbol.
 
     Consumers can then scale out while each symbol keeps its order. Values stay as they are, broken
-    ones too. The partition is the key's CRC-32 modulo ``partitions``, or 0 without a symbol. ``sent``
-    counts each partition's messages, which lets their offsets go on without gaps.
+    ones too. The partition is the key's CRC-32 modulo ``partitions``, or 0 without a symbol.
+    ``sent`` counts each partition's messages, which lets their offsets go on without gaps.
     """
 
     def __init__(self, spark: SparkSession, folder: str, topic: Topic, partitions: int = 8):
@@ -142,7 +147,9 @@ class Rekeyer(TableJob):
         if self.sent.holds_batch(batch_id):
             return
         partition = f"int(nvl(crc32(symbol) % {self.partitions}, 0)) AS msg_partition"
-        keyed = decode_messages(batch, ()).selectExpr("seq", "symbol AS msg_key", "msg_value", partition)
+        keyed = decode_messages(batch, ()).selectExpr(
+            "seq", "symbol AS msg_key", "msg_value", partition
+        )
         with cached(keyed) as messages:
             placed = split(messages, ("msg_partition",), ("seq",)).numbered("place").own_rows()
             placed = placed.join(F.broadcast(self.sent.read()), "msg_partition", "left")

@@ -28,8 +28,9 @@ _WATCH_SECONDS = 1
 class MarketSystem:
     """Runs every stage as a stream with a checkpoint of its own, so that each resumes by itself.
 
-    Both jobs read ``topic`` and post to one ``store``. ``with_charts``, that is a ``LiveDashboard``.
-    The topic is filled by a poller, from a stream of recorded responses, or from elsewhere.
+    Both jobs read ``topic`` and post to one ``store``. ``with_charts``, that is a
+    ``LiveDashboard``. The topic is filled by a poller, from a stream of recorded responses, or from
+    elsewhere.
     """
 
     def __init__(
@@ -54,7 +55,9 @@ class MarketSystem:
         else:
             self.store = ResultsStore(spark, f"{folder}/store", BESIDE_POSTS)
         sums = f"ticks bigint, scored bigint, {typed(('errors', *_LAST_INDICATORS), 'double')}"
-        self._daily = self.store.table("daily", f"symbol string, {PRICE_PARTS}, {sums}", day_of="first.ts")
+        self._daily = self.store.table(
+            "daily", f"symbol string, {PRICE_PARTS}, {sums}", day_of="first.ts"
+        )
 
     def start(
         self, responses: DataFrame | None = None, interval_seconds: float | None = None

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.functions.times import DAY, MICROS_PER_SECOND, MINUTE, interval_number, seconds_between
+from tickloom.functions.times import (
+    DAY,
+    MICROS_PER_SECOND,
+    MINUTE,
+    interval_number,
+    seconds_between,
+)
 from tickloom.operators.blocks import split
 from tickloom.operators.candles import CANDLE_PARTS, candle_prices, merged_parts, minute_parts
 from tickloom.operators.market import summary_metrics
@@ -90,7 +96,8 @@ class DistinctTicks(TableJob):
 
     def _stored_around(self, fresh: DataFrame) -> DataFrame:
         micros = F.unix_micros("ts")
-        spans = fresh.groupBy(interval_number("ts", DAY)).agg(F.min(micros), F.max(micros)).collect()
+        by_day = fresh.groupBy(interval_number("ts", DAY))
+        spans = by_day.agg(F.min(micros), F.max(micros)).collect()
         stored_days = set(self.ticks.days())
         within = {
             day: f"ts >= timestamp_micros({first}) AND ts <= timestamp_micros({last})"
@@ -142,9 +149,9 @@ class FeedSessions(TableJob):
     """Keeps the ``sessions`` in which each symbol's ticks were at most a minute apart.
 
     The ticks of one minute always share a session, so a batch is first summed up by minute. These
-    pieces are merged with the open sessions, which may join two. A session is closed, and filed under
-    its last day, once the broker's clock says that no tick can reach it in time any more. Only if that
-    clock jumps back are closed days read again.
+    pieces are merged with the open sessions, which may join two. A session is closed, and filed
+    under its last day, once the broker's clock says that no tick can reach it in time any more.
+    Only if that clock jumps back are closed days read again.
     """
 
     def __init__(
@@ -164,7 +171,9 @@ class FeedSessions(TableJob):
         horizon = clock - round((self.allowed_lag_seconds + MINUTE) * MICROS_PER_SECOND)
         days = [None]
         if not self.sessions.read(days).where(F.col("horizon") > horizon).isEmpty():
-            days += [day for day in self.sessions.days() if day >= horizon // MICROS_PER_SECOND // DAY]
+            days += [
+                day for day in self.sessions.days() if day >= horizon // MICROS_PER_SECOND // DAY
+            ]
         pieces = pieces.drop("minute_start", "clock")
         pieces = pieces.unionByName(self.sessions.read(days).select(*pieces.columns))
 
