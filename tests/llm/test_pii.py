@@ -43,7 +43,7 @@ def test_formats_agree_with_plain_regular_expressions(spark):
     ]
     texts = ["".join(chance.choices(parts, k=60)) for _ in range(600)]
     texts += [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "9" * 30 + ".1.1.1", "+1 (555) 010-0199"]
-    texts += ["1 " * 30_000, "a@b" + ".c" * 30_000, "é x@y.zz 10.0.0.1 " * 3000]
+    texts += ["1 " * 30_000 + "1x", "a@b" + ".c" * 30_000, "é x@y.zz 10.0.0.1 " * 3000]
     found = find_personal_data(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
     assert [row.base_spans for row in found] == list(map(by_format, texts))
     assert all(set(row.base_spans) <= set(row.spans) for row in found)

@@ -22,7 +22,7 @@ _CARD = r"[0-9](?:[ -]?[0-9])++"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 # What could be an identifier: groups of digits, or a token that holds a digit, "_" or "@".
 _IDENTIFIER = (
-    r"(?<![\w.@+-])(?:\(?[0-9]++(?:[ ().-]{1,2}+[0-9]++)++(?![\w@])"
+    r"(?<![\w.@+-])(?:\(?[0-9]++(?:[ ().-]{1,2}+[0-9]++(?![\w@]))++"
     r"|[A-Za-z.+-]*+[0-9_@](?:[.+-]*+[\w@])*+)"
 )
 _MIN_IDENTIFIER_LENGTH = 6
