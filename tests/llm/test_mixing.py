@@ -48,6 +48,13 @@ def test_each_source_gives_its_target_whatever_the_order_of_rows(spark, rows):
     assert rows_of(again.usage(), "doc_id") == usage
 
 
+def test_more_sources_than_one_task_may_hold(spark, as_if_large):
+    rows = [(n, "word " * (1 + n**3 % 97), None, f"site {n}" if n else None) for n in range(150)]
+    usage = mix_sources(documents(spark, rows), (5, 2, 1)).usage().collect()
+    targets = targets_by_hand({source: len(text.split()) for _, text, _, source in rows})
+    assert {row.source: row.taken for row in usage} == pytest.approx(targets, abs=0.5)
+
+
 def test_blocks_are_full_and_every_stretch_has_the_weights(spark, rows):
     weights = frame(spark, [("a", 3.0), (None, 1.0), ("b", -1.0)], "source string, weight double")
     mix = mix_sources(documents(spark, rows), weights, share=0.25, block_words=16)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.blocks import split
 from tickloom.operators.skew import lookup
 from tickloom.session import stored
 
@@ -82,7 +83,8 @@ def mix_sources(
     sources = sizes.groupBy("document.source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("documents")
     )
-    targets = stored(_allot(_weighted(sources, weights), share, max_epochs, block_words))
+    targets = _targets(_weighted(stored(sources), weights), share, max_epochs)
+    targets = stored(_in_blocks(targets, block_words))
     blocks, most_documents = targets.agg(F.sum("blocks"), F.max("documents")).first()
     parts = _blocks(sizes, targets, block_words, seed, _chunks(most_documents or 0))
     segments = parts.join(_schedule(targets, blocks or 0), ["first_block", "block"])
@@ -105,31 +107,36 @@ def _weighted(sources: DataFrame, weights: DataFrame | Sequence[float]) -> DataF
         given = weights.groupBy(F.col("source").alias("name")).agg(F.max("weight").alias("weight"))
         sources = sources.join(given, F.expr("source <=> name"), "left").drop("name")
     else:
-        place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-        sources = sources.withColumn("weight", F.lit(list(weights))[place % len(weights)])
+        named = sources.withColumn("nameless", F.isnull("source"))
+        placed = split(named, keys=(), order=("nameless", "source")).numbered("place").own_rows()
+        weight = F.lit([float(weight) for weight in weights])[(F.col("place") - 1) % len(weights)]
+        sources = placed.select(*sources.columns, weight.alias("weight"))
     return sources.withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0)))
 
 
-def _allot(sources: DataFrame, share: float, max_epochs: int, block_words: int) -> DataFrame:
-    """Give each source its ``target`` and its stretch of the blocks. There is one row per source.
+def _targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
+    """Give each source its ``target``.
 
     Sources reach their limit in order of limit over weight. Assuming for each that just those
-    before it do gives a number of words per unit of weight, and the largest of these is the true
-    one.
+    before it do gives a number of words per unit of weight, and the largest of these is right.
     """
     limit = F.when(F.col("weight") > 0, F.col("source_size") * max_epochs).otherwise(0)
-    order = F.try_divide(limit, "weight"), F.col("source")
-    rising, falling = Window.orderBy(*order), Window.orderBy(*(key.desc() for key in order))
-    everything = Window.partitionBy()
-    left_over = share * F.sum("source_size").over(everything) - (F.sum(limit).over(rising) - limit)
-    return (
-        sources.withColumn("level", F.try_divide(left_over, F.sum("weight").over(falling)))
-        .withColumn("target", F.least(limit, F.max("level").over(everything) * F.col("weight")))
-        .withColumn("quota", F.round("target").cast("long"))
-        .withColumn("blocks", F.ceil(F.col("quota") / block_words))
-        .withColumn("first_block", F.sum("blocks").over(Window.orderBy("source")) - F.col("blocks"))
-        .drop("level")
+    total = sources.agg(F.sum("source_size")).first()[0] or 0
+    turns = sources.withColumn("turn", F.try_divide(limit, "weight"))
+    sums = split(turns, keys=(), order=("turn", "source")).running(
+        {"given": (F.sum, limit)}, backward={"open_weight": (F.sum, F.col("weight"))}
     )
+    per_weight = F.try_divide(share * total - (F.col("given") - limit), "open_weight")
+    level = sums.own_rows().agg(F.max(per_weight)).first()[0] or 0.0
+    return sources.withColumn("target", F.least(limit, level * F.col("weight")))
+
+
+def _in_blocks(targets: DataFrame, block_words: int) -> DataFrame:
+    """Add each source's ``quota`` of whole words, and its stretch of all the blocks."""
+    quota = F.round("target").cast("long")
+    sized = targets.withColumns({"quota": quota, "blocks": F.ceil(quota / block_words)})
+    ends = split(sized, keys=(), order=("source",)).running({"end": (F.sum, F.col("blocks"))})
+    return ends.own_rows().withColumn("first_block", F.col("end") - F.col("blocks")).drop("end")
 
 
 def _schedule(targets: DataFrame, blocks: int) -> DataFrame:
