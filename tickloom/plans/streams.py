@@ -134,7 +134,7 @@ def stream_error_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_result_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indicator record with the predictions for its tick that were posted within a minute."""
     job = posts.ResultJoin(spark, new_folder(spark, "result-join"))
-    return job.drain(_posts(spark, data_dir)).read()
+    return job.drain(Inputs(spark, data_dir).stream("result_posts")).read()
 
 
 def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ class Request(NamedTuple):
 
 
 class Response(NamedTuple):
-    """An answer of any status. A transport that gets none raises instead."""
+    """An answer of any status. A transport that gets none raises, or gives a null status."""
 
     status: int | None
     body: str | None = None

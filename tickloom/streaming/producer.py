@@ -115,7 +115,8 @@ class Poller:
         request_id = F.col("poll_round").cast("bigint") * _IDS_PER_ROUND + F.col("place")
         requests = due.withColumn("request_id", request_id)
         outcomes = fetch_quotes(requests, self.feed, keep=("request_id", "poll_round"))
-        responses = read_responses(self.log.append(outcomes, batch_id=last))
+        timed = outcomes.withColumn("fetched_at", F.nvl("fetched_at", F.current_timestamp()))
+        responses = read_responses(self.log.append(timed, batch_id=last))
         self._publish(responses)
         self.counts.update(responses.agg(*outcome_counts()).first().asDict(), polls=1)
 

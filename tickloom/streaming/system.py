@@ -21,6 +21,8 @@ from tickloom.streaming.dashboard import LiveDashboard
 from tickloom.streaming.posts import BESIDE_POSTS, Inbox, ResultsStore
 from tickloom.streaming.producer import Poller, Publisher
 
+# In a topic of several partitions, an offset alone does not name a tick.
+_TICK = ["seq", "symbol"]
 _LAST_INDICATORS = ("rsi", "bb_mid", "macd")
 _WATCH_SECONDS = 1
 
@@ -114,10 +116,10 @@ class MarketSystem:
         requests = read_responses(log).selectExpr(
             "symbol AS asked_symbol", "poll_round", "status", "fetched_at", "outcome", "request_id"
         )
-        messages = decode_messages(self.topic.read(self.spark), ()).select("seq", "symbol")
+        messages = decode_messages(self.topic.read(self.spark), ()).select(*_TICK)
         indicators, predictions = self._by_job(self.store.records.read())
-        results = messages.join(indicators.select("seq", "late", *_LAST_INDICATORS), "seq", "left")
-        results = results.join(predictions, "seq", "left")
+        indicators = indicators.select(*_TICK, "late", *_LAST_INDICATORS)
+        results = messages.join(indicators, _TICK, "left").join(predictions, _TICK, "left")
         return requests.join(results, F.expr("request_id = seq"), "left").drop("request_id")
 
     def dashboard(self) -> DataFrame:
@@ -128,7 +130,7 @@ class MarketSystem:
         records = self.store.records
         days = records.days_changed_since(self._daily.last_batch)
         indicators, predictions = self._by_job(records.read(days))
-        matched = indicators.withColumn("ts", F.col("tick_ts")).join(predictions, "seq", "left")
+        matched = indicators.withColumn("ts", F.col("tick_ts")).join(predictions, _TICK, "left")
         error = error_pct("price", "predicted_price")
         daily = matched.groupBy("symbol", "day").agg(
             *price_parts(),
@@ -148,4 +150,4 @@ class MarketSystem:
     @staticmethod
     def _by_job(records: DataFrame) -> tuple[DataFrame, DataFrame]:
         indicators = records.where("job = 'indicator'").drop("predicted_price")
-        return indicators, records.where("job = 'prediction'").select("seq", "predicted_price")
+        return indicators, records.where("job = 'prediction'").select(*_TICK, "predicted_price")
