@@ -70,7 +70,7 @@ def test_a_later_batch_may_hold_the_year_1(spark, tmp_path):
     job = ErrorTrend(spark, str(tmp_path))
     for number, time in enumerate([0, "0001-01-01 00:00:00", "0001-01-01 00:00:01"]):
         job.apply(posts(spark, [("A", time, 5)], number), number)
-    job.trend.compact()
+    job.trend.merge_parts()
     assert sorted(job.read().select("predictions").collect()) == [(1,)] * 5 + [(2,)] * 5
 
 

@@ -17,7 +17,7 @@ do.
 import dataclasses
 import json
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
@@ -179,12 +179,14 @@ class Table:
                 self._rewrite(folders, gathered + 1)
 
     def compact(self, days: Days | None = None) -> None:
-        """Rewrite each day that lies in several folders into one."""
-        by_day = defaultdict(list)
-        for folder in self._folders(days):
-            by_day[_day(folder)].append(folder)
-        if scattered := [folder for own in by_day.values() if len(own) > 1 for folder in own]:
-            self._rewrite(scattered, _COMPACTED)
+        """Rewrite the small files that many appends leave into a few large ones."""
+        if folders := self._folders(days):
+            self._rewrite(folders, _COMPACTED)
+
+    def merge_parts(self) -> None:
+        """Compact the days that lie in several folders."""
+        folders = Counter(map(_day, self._commit.folders))
+        self.compact([day for day, count in folders.items() if count > 1])
 
     def unused_folders(self) -> list[str]:
         """List the folders that were replaced, or whose write has not been committed."""

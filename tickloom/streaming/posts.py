@@ -121,7 +121,7 @@ class ErrorTrend(TableJob):
         self.trend.append(sums, batch_id)
 
     def drain(self, stream: DataFrame) -> Self:
-        super().drain(stream).trend.compact()
+        super().drain(stream).trend.merge_parts()
         return self
 
     def read(self) -> DataFrame:

@@ -133,7 +133,7 @@ class MinuteCandles(TableJob):
             )
 
     def drain(self, stream: DataFrame) -> Self:
-        super().drain(stream).candles.compact()
+        super().drain(stream).candles.merge_parts()
         return self
 
     def read(self) -> DataFrame:
