@@ -3,8 +3,6 @@
 import math
 import random
 
-from pyspark.sql import functions as F
-
 from tests.support import frame, rows_of
 from tickloom.functions.cards import CARDS, fixed_point, metric_cards
 from tickloom.functions.market import rsi_zone
@@ -27,7 +25,7 @@ def test_numbers_of_every_size_are_written_as_python_writes_them(spark):
     values = [n / 1000 for n in range(-3000, 3000, 5)] + [-0.0, 5e-324, math.inf, -math.inf]
     values += [2.0**53 - 1, 2.0**53, 1e15 + 0.125, 2.0**52 - 0.5, 1.7976931348623157e308]
     values += [chance.uniform(-1, 1) * 10.0**power for power in [*range(-5, 25)] * 20 + [99, 308]]
-    written = [fixed_point(F.col("x"), decimals) for decimals in (0, 2)]
+    written = [fixed_point("x", decimals) for decimals in (0, 2)]
     found = frame(spark, zip(values), "x double").select(*written).collect()
     assert found == [(f"{value:.0f}", f"{value:.2f}") for value in values]
 

@@ -1,14 +1,15 @@
 """What a micro-batch, a refresh or a repair reads and writes follows its own size."""
 
 import json
+from functools import partial
 from unittest import mock
 
 import pyarrow.parquet as pq
-import pytest
 
 from tests.support import at, frame
 from tickloom.functions.times import DAY
 from tickloom.schemas import RESULT_POSTS
+from tickloom.session import together
 from tickloom.sources.http import DRY_RUN
 from tickloom.streaming.consumers import IndicatorJob
 from tickloom.streaming.dashboard import LiveDashboard
@@ -26,7 +27,7 @@ def messages(spark, ticks, first_offset=0):
         )
         for offset, (s, t, c) in enumerate(ticks, first_offset)
     ]
-    return frame(spark, rows, "msg_offset bigint, msg_value binary, msg_time timestamp")
+    return frame(spark, rows, "msg_offset bigint, msg_value binary, msg_time timestamp").coalesce(1)
 
 
 def posts(spark, ticks, first_id=0):
@@ -36,7 +37,7 @@ def posts(spark, ticks, first_id=0):
         readable = time if isinstance(time, str) else f"{at(time):%Y-%m-%d %H:%M:%S}"
         record = {"symbol": symbol, "timestamp": readable, "predicted_price": 2 * close}
         rows.append((post_id, at(0), json.dumps(record | {"price": close, "close": close})))
-    return frame(spark, rows, RESULT_POSTS)
+    return frame(spark, rows, RESULT_POSTS).coalesce(1)
 
 
 def days_read(table, action):
@@ -45,18 +46,20 @@ def days_read(table, action):
     return {folder[-5:] for call in reads.call_args_list for folder in call.args[0]}
 
 
-@pytest.mark.parametrize(
-    "make_job, batch_of", [(MinuteCandles, messages), (FeedSessions, messages), (ErrorTrend, posts)]
-)
-def test_thirty_batches_write_few_more_rows_than_they_keep(spark, tmp_path, make_job, batch_of):
-    job = make_job(spark, str(tmp_path))
-    for number in range(30):
-        ticks = [(symbol, 1200 * (number + 1), 5) for symbol in "ABCD"]
-        job.apply(batch_of(spark, ticks, 4 * number), number)
-    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
-    kept = job.read()
-    assert 120 <= kept.count() <= written <= 3 * kept.count()
-    assert len(kept.inputFiles()) <= 10
+def test_thirty_batches_write_few_more_rows_than_they_keep(spark, tmp_path):
+    def check(make_job, batch_of):
+        folder = tmp_path / make_job.__name__
+        job = make_job(spark, str(folder))
+        for number in range(30):
+            ticks = [(symbol, 1200 * (number + 1), 5) for symbol in "ABCD"]
+            job.apply(batch_of(spark, ticks, 4 * number), number)
+        written = sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+        kept = job.read()
+        assert 120 <= kept.count() <= written <= 3 * kept.count(), folder.name
+        assert len(kept.inputFiles()) <= 10, folder.name
+
+    jobs = (MinuteCandles, messages), (FeedSessions, messages), (ErrorTrend, posts)
+    together(spark, *(partial(check, *job) for job in jobs))
 
 
 def test_sessions_are_reopened_if_the_brokers_clock_jumps_back(spark, tmp_path):

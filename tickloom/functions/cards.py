@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import is_finite
-
 # Each card, the figure that it shows, its wording and its decimals.
 CARDS = {
     "change_card": ("price_change_pct", "Change: {}%", 2),
@@ -13,50 +11,41 @@ CARDS = {
     "volume_card": ("volume", "Volume: ${}", 0),
 }
 
-# The largest double fits into this many groups of this many digits.
-_GROUPS = _GROUP_DIGITS = 18
+# The digits of a huge whole ``size``: its leading bits, doubled over and over in 18 groups of 18
+# digits, which hold the largest double. Doubling never carries further than to the next group.
+_DOUBLINGS = "int(greatest(floor(log2(size)) - 54, 0))"
+_HUGE_DIGITS = f"""ltrim('0', array_join(transform(
+    aggregate(
+        array_repeat(0, {_DOUBLINGS}),
+        concat(array_repeat(0L, 17), array(bigint(size / pow(2, {_DOUBLINGS})))),
+        (groups, step) -> zip_with(
+            groups,
+            slice(groups, 2, 17),
+            (own, next) -> 2 * own % {10**18} + if(2 * next >= {10**18}, 1, 0))),
+    group -> lpad(string(group), 18, '0')), ''))"""
 
 
 def metric_cards() -> dict[str, Column]:
     """Return the four cards of a row of metrics; a null figure gives a null card."""
     return {
-        card: F.replace(F.lit(wording), F.lit("{}"), fixed_point(F.col(figure), decimals))
+        card: F.replace(F.lit(wording), F.lit("{}"), fixed_point(figure, decimals))
         for card, (figure, wording, decimals) in CARDS.items()
     }
 
 
-def fixed_point(value: Column, decimals: int) -> Column:
+def fixed_point(value: str, decimals: int) -> Column:
     """Write a double's exact value with up to two decimals, ties to even: 2.675 gives 2.67.
 
     Spark's own formatting starts from the shortest spelling instead. Here the fraction is taken as
     a whole number of 2^-60, which is exact for all values that do not round to zero anyway.
     """
-    size, unit = F.abs(value), 10**decimals
-    scaled = (size % 1 * 2.0**60).cast("long").cast("decimal(19,0)") * unit
-    units = size.cast("long") * unit + F.call_function("div", scaled, F.lit(2**60))
-    rounded = units + (scaled % 2**60 + units % 2 > 2**59).cast("long")
-    exact = (rounded.cast("decimal(19,0)") / unit).cast(f"decimal(19,{decimals})")
-    digits = (
-        F.when(size < 2.0**53, exact.cast("string"))
-        .when(is_finite(size), F.concat(_whole_digits(size), F.lit(f"{0:.{decimals}f}"[1:])))
-        .otherwise(F.lower(F.substring(size.cast("string"), 1, 3)))
-    )
-    return F.concat(F.when(value.cast("string").startswith("-"), "-").otherwise(""), digits)
-
-
-def _whole_digits(size: Column) -> Column:
-    """Spell out a huge double, by doubling its leading bits in groups of decimal digits."""
-    base = 10**_GROUP_DIGITS
-    doublings = F.floor(F.log2(size)) - 54
-
-    def double(groups: Column, _: Column) -> Column:
-        carries = F.transform(
-            F.slice(groups, 2, _GROUPS), lambda low: (2 * low >= base).cast("long")
-        )
-        return F.zip_with(groups, carries, lambda own, carry: 2 * own % base + F.zeroifnull(carry))
-
-    leading = (size / F.pow(2, F.greatest(doublings, F.lit(0)))).cast("long")
-    start = F.array_append(F.array_repeat(F.lit(0).cast("long"), _GROUPS - 1), leading)
-    groups = F.aggregate(F.array_repeat(F.lit(0), doublings.cast("int")), start, double)
-    padded = F.transform(groups, lambda group: F.lpad(group.cast("string"), _GROUP_DIGITS, "0"))
-    return F.ltrim(F.array_join(padded, ""), F.lit("0"))
+    unit, zeros = 10**decimals, f"{0:.{decimals}f}"[1:]
+    fraction = f"(CAST(bigint(size % 1 * {2**60}) AS decimal(19, 0)) * {unit})"
+    units = f"(bigint(size) * {unit} + {fraction} DIV {2**60})"
+    rounded = f"CAST({units} + int({fraction} % {2**60} + {units} % 2 > {2**59}) AS decimal(19, 0))"
+    digits = f"""CASE
+        WHEN size < {2**53} THEN string(CAST({rounded} / {unit} AS decimal(19, {decimals})))
+        WHEN size < double('inf') THEN {_HUGE_DIGITS} || '{zeros}'
+        ELSE lower(left(string(size), 3)) END"""
+    sign = f"if(startswith(string({value}), '-'), '-', '')"
+    return F.expr(f"{sign} || transform(array(abs({value})), size -> {digits})[0]")

@@ -1,6 +1,7 @@
 """The jobs that follow the tick topic: indicators, predictions and RSI alerts."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from tickloom.operators.signals import IN_EXTREME_ZONE, add_zones
 from tickloom.operators.skew import top_rows
 from tickloom.operators.ticks import series_ticks
 from tickloom.schemas import INDICATOR_RECORD_FIELDS, PREDICTION_RECORD_FIELDS, TICK_FIELDS, TICKS
-from tickloom.session import cached
+from tickloom.session import cached, together
 from tickloom.sources.files import Folder, keep_windows
 from tickloom.sources.http import Endpoint, post_all
 from tickloom.streaming.job import TableJob
@@ -100,12 +101,16 @@ class IndicatorJob(_PostingJob):
             rows = live_indicators(accepted_ticks(validated), tails, self.windows, self.small_batch)
             records = self.records.append(rows, batch_id)
             late, rejected = self._count_late_and_rejected(records, validated)
+            steps = [partial(self.post, records, batch_id)]
             if rejected or not self.quarantine.exists:
-                self.quarantine.append(rejected_messages(validated), batch_id)
-        if late:
-            self.unrepaired.append(records.where("late").hint("rebalance"), batch_id)
+                steps.append(
+                    partial(self.quarantine.append, rejected_messages(validated), batch_id)
+                )
+            if late:
+                places = records.where("late").hint("rebalance")
+                steps.append(partial(self.unrepaired.append, places, batch_id))
+            together(self.spark, *steps)
         self.count(quarantined=rejected)
-        self.post(records, batch_id)
         self.tails.replace(series_tails(records, self.windows, tails), batch_id=batch_id)
 
     def repair(self, archive: DataFrame | None = None) -> None:

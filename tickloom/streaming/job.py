@@ -89,8 +89,12 @@ class TableJob(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Share a micro-batch out according to its size, and process it."""
-        self.small_batch = batch.coalesce(1).limit(_SMALL_BATCH + 1).count() <= _SMALL_BATCH
-        self.process(self.share_out(batch), batch_id)
+        spread_out = spread(batch)
+        self.small_batch = (
+            spread_out is not batch
+            and batch.coalesce(1).limit(_SMALL_BATCH + 1).count() <= _SMALL_BATCH
+        )
+        self.process(batch.coalesce(1) if self.small_batch else spread_out, batch_id)
 
     def share_out(self, rows: DataFrame) -> DataFrame:
         """Spread the rows of the batch under way over all cores, or keep a few in one."""
