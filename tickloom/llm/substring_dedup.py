@@ -160,7 +160,7 @@ def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
-    """Cut the bytes of segments out of the texts. Texts are joined once, not once per segment."""
+    """Cut the bytes of segments out of the texts. Only the texts needed are shuffled, once each."""
     wanted = segments.groupBy(*_TEXT).agg(
         F.collect_list(F.array(*_SEGMENT, "copies", "start", "size")).alias("wanted")
     )
@@ -170,7 +170,8 @@ def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
             "wanted", lambda at: F.struct(at[0], at[1], at[2], _bytes(data, at[3], at[3] + at[4]))
         )
 
-    parts = lookup(texts, wanted, _TEXT).select(F.inline(let(F.col("data"), cut_out)))
+    needed = lookup(texts, segments.select(*_TEXT).distinct(), _TEXT, "left_semi")
+    parts = needed.join(wanted, _TEXT).select(F.inline(let(F.col("data"), cut_out)))
     return parts.toDF(*_SEGMENT, "copies", "data")
 
 
