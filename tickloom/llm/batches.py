@@ -40,10 +40,11 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
         last = max(first + 1, np.searchsorted(offsets, offsets[first] + max_bytes, "right") - 1)
         yield texts[first:last]
         first = last
+    _release_memory()
 
 
 def whole_groups(
-    batches: Iterable[pa.RecordBatch], key: str, min_bytes: int = SLICE_BYTES
+    batches: Iterable[pa.RecordBatch], key: str, min_bytes: int = SLICE_BYTES // 2
 ) -> Iterator[pa.RecordBatch]:
     """Cut a partition that is sorted by ``key`` anew, so that no key spans two batches."""
     held, size, last_key = [], 0, None
@@ -59,6 +60,13 @@ def whole_groups(
             size, last_key = size + part.nbytes, keys[-1]
     if held:
         yield pa.concat_batches(held)
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Give freed memory back to the system. Idle workers would otherwise each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
