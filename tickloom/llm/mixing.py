@@ -21,10 +21,11 @@ _CELL_POINTS = 1024
 class Mix:
     """A planned mix.
 
-    ``sizes`` has a row per ``document`` (its id, source and a hash of its text) with its ``size``.
-    ``targets`` has a row per ``source`` with ``source_size``, ``weight`` and ``target``.
-    ``segments`` is the mix itself: read by ``slot`` and ``offset``, each row takes ``length`` words
-    of a ``document`` from word ``start`` on, in pass number ``epoch`` over its source.
+    ``sizes`` has a row per ``document`` (its id, source and a hash of its text) with its ``size``
+    and number of ``copies``. ``targets`` has a row per ``source`` with ``source_size``, ``weight``
+    and ``target``. ``segments`` is the mix itself: read by ``slot`` and ``offset``, each row takes
+    ``length`` words of a ``document`` from word ``start`` on, in pass number ``epoch`` over its
+    source.
     """
 
     sizes: DataFrame
@@ -46,7 +47,11 @@ class Mix:
         """
         passes = self.segments.groupBy("document", "size", "epoch").agg(F.sum("length").alias("n"))
         takes = passes.groupBy("document", "size").agg(F.collect_list("n").alias("takes"))
-        rows = docs.select(_document(), F.struct("*").alias("row")).dropDuplicates(["document"])
+        rows = docs.select(_document(), F.struct("*").alias("row"))
+        repeated = self.sizes.where("copies > 1").select("document")
+        if not repeated.isEmpty():
+            once = lookup(rows, repeated, ["document"], "left_semi").dropDuplicates(["document"])
+            rows = lookup(rows, repeated, ["document"], "left_anti").unionByName(once)
         taken = rows.join(takes, "document").withColumn("words", F.explode("takes"))
         opening = F.slice(F.split("row.text", r"(?<=\S)(?=\s)"), 1, F.col("words").cast("int"))
         text = F.when(F.col("words") < F.col("size"), F.array_join(opening, ""))
@@ -79,7 +84,7 @@ def mix_sources(
     count once.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
-    sizes = stored(docs.select(_document(), words.alias("size")).distinct())
+    sizes = stored(docs.groupBy(_document(), words.alias("size")).agg(F.count("*").alias("copies")))
     sources = sizes.groupBy("document.source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("documents")
     )
