@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.skew import lookup, top_rows
+from tickloom.operators.skew import lookup
 from tickloom.session import stored
 
 
@@ -25,7 +25,7 @@ class SampleBound:
 
 
 def training_sample(examples: DataFrame, bound: SampleBound) -> pa.Table:
-    """Fetch whole, distinct texts with their ``label``, taking the labels in turn.
+    """Fetch whole, distinct texts with their ``label``, about equally many of each.
 
     Texts are drawn by their hash, so the sample does not depend on the order of rows, and copies
     count once. Rows without text or label are skipped. ``population`` is the number of distinct
@@ -35,13 +35,15 @@ def training_sample(examples: DataFrame, bound: SampleBound) -> pa.Table:
         F.col("label").isNotNull() & F.octet_length("text").between(1, bound.text_bytes // 8)
     ).select("text", "label", F.xxhash64("text", "label").alias("draw"))
     sizes = stored(usable.select("draw", "label", F.octet_length("text").alias("size")).distinct())
-    drawn = top_rows(sizes, ["label"], [F.col("draw")], bound.rows)
-    chosen, room = [], bound.text_bytes
-    for row in drawn.orderBy("place", "draw").limit(bound.rows).collect():
-        if row["size"] <= room:
-            chosen.append(row["draw"])
-            room -= row["size"]
-    wanted = examples.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
-    sample = usable.join(F.broadcast(wanted), "draw").distinct()
     population = sizes.groupBy("label").agg(F.count("*").alias("population"))
-    return sample.join(population, "label").toArrow().sort_by("draw")
+    # Hashes are uniform, so they tell a text's place among those of its label without a sort.
+    place = (F.col("draw") / 2.0**64 + 0.5) * F.col("population")
+    drawn = lookup(sizes, population, ["label"]).orderBy(place, "draw").limit(bound.rows).toArrow()
+    chosen, room = [], bound.text_bytes
+    for row, size in enumerate(drawn["size"].to_pylist()):
+        if size <= room:
+            chosen.append(row)
+            room -= size
+    wanted = drawn.select(["draw", "population"]).take(pa.array(chosen, pa.int64()))
+    sample = usable.join(F.broadcast(examples.sparkSession.createDataFrame(wanted)), "draw")
+    return sample.distinct().toArrow().sort_by("draw")
