@@ -19,6 +19,7 @@ from tickloom.llm.graph import (
     with_roots,
 )
 from tickloom.llm.spans import let
+from tickloom.operators.skew import lookup
 from tickloom.session import stored
 
 _ROWS_AT_ONCE = 512
@@ -206,7 +207,7 @@ def _neighbour_counts(vectors: DataFrame, min_cosine: float, block_bytes: int) -
     centres = centres.select("root", _unit(F.col("sum.x")).alias("centre"))
     is_core = _dot(F.col("vector"), F.col("centre")) > ((1 + min_cosine) / 2) ** 0.5 + 1e-9
     members = stored(
-        vectors.join(centres, "root").select(
+        lookup(vectors, centres, ["root"]).select(
             F.col("root").alias("group"),
             "id",
             "copies",
