@@ -1,12 +1,21 @@
 """The two language models and their verdicts. The insults are made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, prose
-from tests.support import data_folder
+from tests.support import AS_IF_LARGE, data_folder
 from tickloom.llm import queries
-from tickloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from tickloom.llm.toxicity import (
+    CLASSES,
+    TEXT_START,
+    WORD_CODES,
+    fit_toxicity_model,
+    score_toxicity,
+    word_codes,
+)
+from tickloom.session import settings
 
 EXAMPLES = "text string, label int"
 
@@ -24,13 +33,59 @@ def model(spark):
     return fit_toxicity_model(documents(spark, rows, EXAMPLES))
 
 
+class ModelsByHand:
+    """Both bigram models as dictionaries."""
+
+    def __init__(self, bigrams):
+        def table(rows, *keys):
+            listed = rows.select(*keys, *CLASSES).collect()
+            return {row[: len(keys)]: np.array(row[len(keys) :]) for row in listed}
+
+        self.pairs = table(bigrams.pairs, "context", "word")
+        self.backoffs, self.words = table(bigrams.backoffs, "context"), table(bigrams.words, "word")
+        self.unseen = np.array([bigrams.unseen[name] for name in CLASSES])
+
+    def chances(self, context, word):
+        backed_off = self.backoffs.get((context,), 1) * self.words.get((word,), self.unseen)
+        return self.pairs.get((context, word), 0) + backed_off
+
+    def log_ratio(self, text):
+        words = word_codes(pa.array(text.split())).tolist()
+        ordinary, toxic = np.log([*map(self.chances, [TEXT_START, *words], words)]).mean(axis=0)
+        return toxic - ordinary
+
+
 def test_both_models_are_distributions_after_any_word(model):
-    words = np.arange(2**22)
-    assert len(model.backoffs.keys)
-    unigrams = model.words[words].sum(axis=0, dtype=float)
-    for context in [*model.backoffs.keys, 12345]:
-        own = model.pairs[context << 32 | model.words.keys].sum(axis=0)
-        assert own + model.backoffs[np.array([context])][0] * unigrams == pytest.approx(1, abs=1e-4)
+    models = ModelsByHand(model.bigrams)
+    assert models.backoffs
+    for (context,) in [*models.backoffs, (12345,)]:
+        seen = sum(models.chances(context, word) for (word,) in models.words)
+        unseen = (WORD_CODES - len(models.words)) * models.chances(context, None)
+        assert seen + unseen == pytest.approx(1, abs=1e-9)
+
+
+@pytest.mark.parametrize("sizes", [{}, AS_IF_LARGE], ids=["broadcast", "fetched"])
+def test_the_ratio_is_that_of_the_two_full_likelihoods(spark, model, sizes):
+    models = ModelsByHand(model.bigrams)
+    texts = [remark(1, "get lost", "Dolt!"), remark(2, "get well", "unheard"), prose(3, 9000), "get"]
+    expected = {None: None, " \n": None} | {text: models.log_ratio(text) for text in texts}
+    docs = documents(spark, [(doc_id, text) for text in expected for doc_id in (1, 1, None)])
+    with settings(spark, sizes):
+        scored = score_toxicity(docs.withColumnRenamed("salt", "shard"), model).collect()
+        assert score_toxicity(docs.limit(0), model).collect() == []
+    assert len(scored) == 3 * len(expected)
+    for row in scored:
+        assert row.log_ratio == pytest.approx(expected[row.text], abs=1e-9)
+        assert (row.score == 0) == (row.log_ratio is None) and row.shard == "?"
+
+
+def test_the_models_grow_with_the_telling_expressions(spark):
+    insults = [f"dolt{n} oaf{n}" for n in range(300)]
+    rows = [(f"{prose(n, 2)} {insult}", 1) for n, insult in enumerate(insults * 40)]
+    rows += [(prose(n, 400), 0) for n in range(800)]
+    model = fit_toxicity_model(documents(spark, rows, EXAMPLES))
+    learnt = ModelsByHand(model.bigrams).pairs
+    assert sum(tuple(word_codes(pa.array(insult.split()))) in learnt for insult in insults) > 270
 
 
 def test_words_and_phrases_count_but_not_what_only_copies_share(spark, model):

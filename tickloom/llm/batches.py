@@ -1,5 +1,6 @@
 """Working on a whole Arrow batch of texts at once, as flat arrays with row offsets."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -31,6 +32,12 @@ def annotate(docs: DataFrame, schema: str, describe: Callable[[pa.Array], Sequen
     return docs.drop(*fields.names).select("*", added)
 
 
+def shard_count(docs: DataFrame, shard_bytes: int = 2**23) -> int:
+    """Return into how many shards to deal rows so that each holds about ``shard_bytes`` of text."""
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0]
+    return math.ceil((size or 1) / shard_bytes)
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Yield runs of whole texts of at most ``max_bytes``, or one longer text. Null is empty."""
     texts = texts.fill_null("")

@@ -1,6 +1,5 @@
 """Packing tokenized documents into training sequences by best-fit decreasing."""
 
-import math
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -21,6 +20,7 @@ from tickloom.llm.batches import (
     owners,
     ranges,
     row_sums,
+    shard_count,
     slices,
 )
 
@@ -87,12 +87,6 @@ def token_pieces(
     return rows.mapInArrow(cut, schema)
 
 
-def shard_count(docs: DataFrame, shard_bytes: int = 2**23) -> int:
-    """Return into how many shards to pack so that each holds about ``shard_bytes`` of text."""
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0]
-    return math.ceil((size or 1) / shard_bytes)
-
-
 def place_pieces(pieces: DataFrame, shards: int, window: int = WINDOW) -> DataFrame:
     """Give pieces with a ``length`` their ``sequence_id`` and ``offset``, in place of any ``salt``.
 

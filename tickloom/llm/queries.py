@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import packing
+from tickloom.llm.batches import shard_count
 from tickloom.llm.datasets import labelled_texts
 from tickloom.llm.hyperminhash import Similarity, near_duplicates
 from tickloom.llm.language_id import fit_language_model, identify_languages
@@ -88,7 +89,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     pieces = packing.token_pieces(docs, tokenizer_file(), END_OF_DOCUMENT)
     summed = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
-    return packing.place_pieces(summed, packing.shard_count(docs))
+    return packing.place_pieces(summed, shard_count(docs))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

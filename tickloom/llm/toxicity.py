@@ -1,8 +1,9 @@
 """Scoring toxicity by comparing two Kneser-Ney language models, of toxic and of ordinary text.
 
-Arrays of two columns hold a figure of the ordinary model, then that of the toxic one.
+Counts and chances are Spark tables with a column for each class. They grow with the examples.
 """
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -12,65 +13,89 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from tickloom.llm.batches import Words, annotate, changes, hash_strings, row_sums, slices
+from pyspark.sql.types import StructType
+
+from tickloom.llm.batches import (
+    Words,
+    annotate,
+    changes,
+    hash_strings,
+    row_sums,
+    shard_count,
+    slices,
+)
 from tickloom.llm.logistic import Calibration, calibrate
+from tickloom.operators.skew import fits_broadcast
 from tickloom.session import stored
 
-# Words are hashed to this many bits, which bounds the models' size whatever the corpus.
-_WORD_BITS = 22
-_TEXT_START = 2**_WORD_BITS
+CLASSES = ("ordinary", "toxic")
+
+# A word's code is a hash of this many bits, so that a pair and a sign fit in one integer.
+WORD_BITS = 31
+# No word has the code 0, which stands for any word, or the one that stands before a text.
+TEXT_START = 1
+WORD_CODES = 2**WORD_BITS - 2
+
 _PUNCTUATION = string.punctuation + "¡¿«»“”‘’„…"
 _DISCOUNT = 0.75
 # The G statistics that chance reaches 1 time in 20 and 1 in 1,000. Pairs are far more numerous.
 _WORD_EVIDENCE, _PAIR_EVIDENCE = 3.84, 10.83
 # Differences per word beyond this many nats count logarithmically, as only tiny texts have them.
 _USUAL_DIFFERENCE = 0.02
+_SCORES = "score double, log_ratio double"
 
 
 @dataclass(frozen=True)
-class _SparseTable:
-    """Rows of values by sorted keys. The row after the last is that of all other keys."""
+class BigramModels:
+    """Two interpolated bigram models: P(w | v) = pairs[v, w] + backoffs[v] * words[w].
 
-    keys: np.ndarray
-    values: np.ndarray
+    A pair without a row has 0, a ``context`` without one has 1, and a ``word`` has ``unseen``.
+    """
 
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self.keys, keys)
-        if len(self.keys):
-            places[self.keys.take(places, mode="clip") != keys] = len(self.keys)
-        return self.values.take(places, axis=0)
+    pairs: DataFrame
+    backoffs: DataFrame
+    words: DataFrame
+    unseen: dict[str, float]
+
+    @property
+    def usual_ratio(self) -> float:
+        """The log ratio of all words whose chances come from the shared counts alone."""
+        return math.log(self.unseen["toxic"] / self.unseen["ordinary"])
+
+    def differences(self) -> DataFrame:
+        """Return the ``weight`` that each word, context or pair, as a ``key``, adds to that ratio.
+
+        What both models share cancels exactly, so most of the vocabulary needs no row.
+        """
+        ratio, context = F.expr("ln(toxic / ordinary)"), F.shiftleft("context", WORD_BITS)
+        backoffs, words = self.backoffs.alias("backoffs"), self.words.alias("words")
+        pairs = self.pairs.alias("pairs").join(backoffs, "context").join(words, "word")
+        ordinary, toxic = (F.expr(f"log1p(pairs.{c} / backoffs.{c} / words.{c})") for c in CLASSES)
+        return (
+            pairs.select(context + F.col("word"), toxic - ordinary)
+            .unionAll(backoffs.select(context, ratio))
+            .unionAll(words.where("own").select("word", ratio - self.usual_ratio))
+            .toDF("key", "weight")
+        )
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two interpolated bigram models: P(w | v) = pairs[v, w] + backoffs[v] * words[w]."""
+    """The two models, the table of their differences, and the line from a ratio to a score."""
 
-    pairs: _SparseTable
-    backoffs: _SparseTable
-    words: _SparseTable
+    bigrams: BigramModels
+    differences: DataFrame
     calibration: Calibration = Calibration()
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """Return each text's log-likelihood per word under both models; 0 without words."""
-        codes, before, after, counts = _bigrams(texts)
-        backoffs = self.backoffs[codes].take(before, axis=0)
-        chances = backoffs * self.words[codes].take(after, axis=0)
-        has_pairs = np.flatnonzero(backoffs[:, 0] + backoffs[:, 1] < 2)
-        chances[has_pairs] += self.pairs[codes[before[has_pairs]] << 32 | codes[after[has_pairs]]]
-        return row_sums(np.log(chances), counts) / np.maximum(counts, 1)[:, None]
 
-
-def fit_toxicity_model(
-    examples: DataFrame, min_ratio: float = 4.0, max_pairs: int = 2**18
-) -> ToxicityModel:
+def fit_toxicity_model(examples: DataFrame, min_ratio: float = 4.0) -> ToxicityModel:
     """Count the word pairs of all rows of ``text`` and ``label`` (1 for toxic, else ordinary).
 
-    The models keep the discounted counts of the pairs and words that one class demonstrably uses
-    over ``min_ratio`` times as often as the other; of pairs, the ``max_pairs`` clearest. No other
-    count is lost: that of a pair goes to its context's backoff weight, and that of a word to a
-    distribution which both models share. So an expression that is too rare to judge is about as
-    likely under both, and does not sway the score.
+    The models keep the discounted counts of all pairs and words that one class demonstrably uses
+    over ``min_ratio`` times as often as the other. No other count is lost: that of a pair goes to
+    its context's backoff weight, and that of a word to a distribution which both models share. So
+    an expression that is too rare to judge is about as likely under both, and does not sway the
+    score.
 
     Words have Kneser-Ney continuation counts: each distinct pair counts once for its second word,
     divided between the classes by their use of it. Rows without a label are skipped; copies count.
@@ -79,55 +104,91 @@ def fit_toxicity_model(
     """
     examples = examples.select("text", (F.col("label").cast("int") == 1).alias("label"))
     examples = examples.dropna(subset="label")
-    pairs = stored(_pair_counts(examples))
-    uses = F.col("ordinary") + F.col("toxic")
-    words = stored(
-        pairs.groupBy("word").agg(
-            F.sum(F.col("ordinary") / uses).alias("ordinary"),
-            F.sum(F.col("toxic") / uses).alias("toxic"),
-        )
-    )
-    words = words.withColumn("own", _evidence(words, min_ratio) >= _WORD_EVIDENCE)
-    # Signs drawn from the word before a pair cancel, unless its uses are copies of one passage.
-    independent = uses / F.greatest(F.pow("signs", 2), uses)
-    telling = pairs.withColumn("evidence", _evidence(pairs, min_ratio) * independent)
-    telling = telling.where(F.col("evidence") >= _PAIR_EVIDENCE)
-    telling = telling.orderBy(F.desc("evidence"), "context", "word").limit(max_pairs)
-    contexts = pairs.groupBy("context").agg(
-        F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")
-    )
-    model = ToxicityModel(
-        *_pair_tables(telling.toArrow(), contexts.toArrow()), _word_table(words.toArrow())
-    )
+    counts = stored(_pair_counts(examples))
+    bigrams = BigramModels(*_pair_chances(counts, min_ratio), *_word_chances(counts, min_ratio))
+    model = ToxicityModel(bigrams, stored(bigrams.differences()))
     return replace(model, calibration=_calibration(examples, model))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add to every row its whole text's ``score`` from 0 to 1, and what the score is made from.
+    """Add to every row its whole text's ``score`` from 0 to 1, and the ``log_ratio`` behind it.
+
+    That is the toxic log-likelihood per word less the ordinary one. Case and punctuation around
+    words are ignored. A null or blank text has a score of 0 and no ratio. Rows are scored one by
+    one, copies included.
 
-    ``ordinary_likelihood`` and ``toxic_likelihood`` are logarithms per word, and the score is their
-    calibrated difference. Case and punctuation around words are ignored. A null or blank text has
-    likelihoods and a score of 0. Rows are scored one by one, copies included.
+    If the models' differences are too many to broadcast, the rows are dealt to shards, and each
+    shard fetches those that its texts need. The scores are the same either way.
     """
+    usual, calibration = model.bigrams.usual_ratio, model.calibration
 
-    def score(texts: pa.Array) -> tuple:
-        ordinary, toxic = model.log_likelihoods(texts).T
-        difference = np.arcsinh((toxic - ordinary) / _USUAL_DIFFERENCE)
-        return model.calibration(difference) * (ordinary < 0), ordinary, toxic
+    def score(texts: pa.Array, differences: pa.Table) -> tuple:
+        ratios, counts = _log_ratios(texts, differences, usual)
+        scores = calibration(np.arcsinh(ratios / _USUAL_DIFFERENCE)) * (counts > 0)
+        return scores, pa.array(ratios, mask=counts == 0)
 
-    return annotate(
-        docs, "score double, ordinary_likelihood double, toxic_likelihood double", score
-    )
+    if fits_broadcast(model.differences, 16 * model.differences.count()):
+        known = model.differences.toArrow().sort_by("key")
+        return annotate(docs, _SCORES, lambda texts: score(texts, known))
+
+    def wanted_keys(shard: pa.Table) -> pa.Table:
+        keys = np.sort(_keys(shard["text"].combine_chunks())[0], axis=None)
+        keys = keys[changes(keys)]
+        return pa.table({"shard": pa.repeat(shard["shard"][0], len(keys)), "key": keys})
+
+    def score_shard(shard: pa.Table, fetched: pa.Table) -> pa.Table:
+        scores = score(shard["text"].combine_chunks(), fetched.sort_by("key"))
+        return pa.table([shard["row"], *scores], ["row", *added.names])
+
+    added = StructType.fromDDL(_SCORES)
+    rows = _in_shards(docs.drop(*added.names))
+    texts = rows.select("shard", "text").groupBy("shard")
+    needed = texts.applyInArrow(wanted_keys, "shard long, key long").join(model.differences, "key")
+    shards = rows.groupBy("shard").cogroup(needed.groupBy("shard"))
+    scored = shards.applyInArrow(score_shard, StructType([rows.schema["row"], *added]))
+    return scored.select("row.*", *added.names)
 
 
-def _bigrams(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Return word codes, the places among them of each pair's two words, and the pairs per text."""
+def word_codes(words: pa.Array) -> np.ndarray:
+    """Return the code of each word, whatever its case and the punctuation around it."""
+    bare = pc.utf8_trim(pc.utf8_lower(words), _PUNCTUATION)
+    return (hash_strings(bare) % WORD_CODES).view(np.int64) + TEXT_START + 1
+
+
+def _in_shards(docs: DataFrame) -> DataFrame:
+    """Deal rows by position, which spreads copies too. Storing the deal fixes it for retries."""
+    shard = F.pmod(F.xxhash64(F.monotonically_increasing_id()), shard_count(docs))
+    text = F.coalesce(F.make_valid_utf8("text"), F.lit(""))
+    return stored(docs.select(shard.alias("shard"), F.struct("*").alias("row"), text.alias("text")))
+
+
+def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the codes of each pair's first and second word, and the pairs per text."""
     words = Words(texts)
-    bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION)
-    codes = np.append((hash_strings(bare) >> (64 - _WORD_BITS)).view(np.int64), _TEXT_START)
-    before = np.roll(words.ids, 1)
-    before[words.offsets[:-1][words.counts > 0]] = len(codes) - 1
-    return codes, before, words.ids, words.counts
+    after = word_codes(words.vocabulary)[words.ids]
+    before = np.roll(after, 1)
+    before[words.offsets[:-1][words.counts > 0]] = TEXT_START
+    return before, after, words.counts
+
+
+def _keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the keys of every word's context, of itself and of both, and the words per text."""
+    before, after, counts = _bigrams(texts)
+    return np.array([before << WORD_BITS, after, before << WORD_BITS | after]), counts
+
+
+def _log_ratios(
+    texts: pa.Array, differences: pa.Table, usual: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return each text's mean log ratio by differences sorted by key, and its number of words."""
+    keys, counts = _keys(texts)
+    known = np.append(differences["key"].to_numpy(), np.iinfo(np.int64).max)
+    weights = np.append(differences["weight"].to_numpy(), 0.0)
+    used = pa.array(keys.ravel()).dictionary_encode()
+    places = np.searchsorted(known, used.dictionary)
+    found = weights[places] * (known[places] == used.dictionary.to_numpy())
+    per_word = found.take(used.indices).reshape(keys.shape).sum(axis=0)
+    return usual + row_sums(per_word, counts) / np.maximum(counts, 1), counts
 
 
 def _pair_counts(examples: DataFrame) -> DataFrame:
@@ -143,8 +204,8 @@ def _pair_counts(examples: DataFrame) -> DataFrame:
         counts.groupBy("pair")
         .agg(*(F.sum(name).alias(name) for name in ("uses", "toxic", "signs")))
         .selectExpr(
-            "int(shiftright(pair, 32)) AS context",
-            f"int(pair & {2**32 - 1}) AS word",
+            f"int(shiftright(pair, {WORD_BITS})) AS context",
+            f"int(pair & {2**WORD_BITS - 1}) AS word",
             "uses - toxic AS ordinary",
             "toxic",
             "signs",
@@ -153,8 +214,8 @@ def _pair_counts(examples: DataFrame) -> DataFrame:
 
 
 def _count_pairs(texts: pa.Array, toxic: bool) -> pa.RecordBatch:
-    codes, before, after, _ = _bigrams(texts)
-    signed = np.sort((codes[before] << 32 | codes[after]) << 1 | np.roll(codes[before], 1) & 1)
+    before, after, _ = _bigrams(texts)
+    signed = np.sort((before << WORD_BITS | after) << 1 | np.roll(before, 1) & 1)
     firsts = np.flatnonzero(changes(signed >> 1))
     uses = np.diff(firsts, append=len(signed))
     signs = 2 * row_sums(signed & 1, uses) - uses
@@ -176,42 +237,49 @@ def _evidence(counts: DataFrame, min_ratio: float) -> Column:
     return 2 * sum(map(F.zeroifnull, terms))
 
 
-def _by_class(counts: pa.Table) -> np.ndarray:
-    return np.column_stack([counts["ordinary"].to_numpy(), counts["toxic"].to_numpy()])
+def _discounted(name: str) -> Column:
+    return F.greatest(F.col(name) - _DISCOUNT, F.lit(0.0))
 
 
-def _word_table(words: pa.Table) -> _SparseTable:
-    """Smooth each class's continuation counts by the shared ones, and those by a uniform choice."""
-    words = words.sort_by("word")
-    counts = np.vstack([_by_class(words), [0, 0]])
-    own = np.maximum(counts - _DISCOUNT, 0) * np.append(words["own"].to_numpy(), False)[:, None]
-    pooled = (counts - own).sum(axis=1)
-    reserve = _DISCOUNT * len(words) + 1
-    shared = (pooled + reserve / 2**_WORD_BITS) / (pooled.sum() + reserve)
-    own /= np.maximum(counts.sum(axis=0), 1)
-    chances = own + np.outer(shared, 1 - own.sum(axis=0))
-    return _SparseTable(words["word"].to_numpy().astype(np.int64), chances.astype(np.float32))
-
-
-def _pair_tables(pairs: pa.Table, contexts: pa.Table) -> tuple[_SparseTable, _SparseTable]:
+def _pair_chances(counts: DataFrame, min_ratio: float) -> tuple[DataFrame, DataFrame]:
     """Return the discounted chances of the pairs, and what each context leaves for backing off."""
-    pairs = pairs.sort_by([("context", "ascending"), ("word", "ascending")])
-    before = pairs["context"].to_numpy().astype(np.int64)
-    totals = _by_class(contexts.take(pc.index_in(pairs["context"], contexts["context"])))
-    chances = np.maximum(_by_class(pairs) - _DISCOUNT, 0) / np.maximum(totals, 1)
-    used, followers = np.unique(before, return_counts=True)
-    backoffs = 1 - row_sums(chances, followers)
-    return (
-        _SparseTable(before << 32 | pairs["word"].to_numpy(), np.float32([*chances, [0, 0]])),
-        _SparseTable(used, np.float32([*backoffs, [1, 1]])),
+    uses = F.col("ordinary") + F.col("toxic")
+    # Signs drawn from the word before a pair cancel, unless its uses are copies of one passage.
+    independent = uses / F.greatest(F.pow("signs", 2), uses)
+    telling = counts.where(_evidence(counts, min_ratio) * independent >= _PAIR_EVIDENCE)
+    totals = counts.groupBy("context").agg(*(F.sum(c).alias(f"all_{c}") for c in CLASSES))
+    chances = (F.zeroifnull(F.try_divide(_discounted(c), f"all_{c}")).alias(c) for c in CLASSES)
+    pairs = stored(
+        telling.join(totals, "context").select(F.col("context").cast("long"), "word", *chances)
     )
+    return pairs, pairs.groupBy("context").agg(*((1 - F.sum(c)).alias(c) for c in CLASSES))
+
+
+def _word_chances(counts: DataFrame, min_ratio: float) -> tuple[DataFrame, dict[str, float]]:
+    """Smooth each class's continuation counts by the shared ones, and those by a uniform choice."""
+    uses = F.col("ordinary") + F.col("toxic")
+    words = stored(counts.groupBy("word").agg(*(F.sum(F.col(c) / uses).alias(c) for c in CLASSES)))
+    words = words.withColumn("own", _evidence(words, min_ratio) >= _WORD_EVIDENCE)
+    own = {c: F.when(F.col("own"), _discounted(c)).otherwise(0.0) for c in CLASSES}
+    pooled = uses - sum(own.values())
+    summed = {"words": F.lit(1), "pooled": pooled}
+    summed |= {c: F.col(c) for c in CLASSES} | {f"own_{c}": own[c] for c in CLASSES}
+    total = words.agg(*(F.zeroifnull(F.sum(v)).alias(name) for name, v in summed.items())).first()
+
+    reserve = _DISCOUNT * total["words"] + 1
+    floor, all_shared = reserve / WORD_CODES, total["pooled"] + reserve
+    chances, unseen = {}, {}
+    for c in CLASSES:
+        size = max(total[c], 1)
+        per_shared = (1 - total[f"own_{c}"] / size) / all_shared
+        chances[c], unseen[c] = own[c] / size + (pooled + floor) * per_shared, floor * per_shared
+    return words.withColumns(chances), unseen
 
 
 def _calibration(examples: DataFrame, model: ToxicityModel) -> Calibration:
-    """Fit the calibration to a histogram of all examples' differences in likelihood."""
-    difference = F.col("toxic_likelihood") - F.col("ordinary_likelihood")
-    difference = F.round(F.asinh(difference / _USUAL_DIFFERENCE), 2)
-    scored = score_toxicity(examples, model).where("ordinary_likelihood < 0")
+    """Fit the calibration to a histogram of all examples' log ratios."""
+    difference = F.round(F.asinh(F.col("log_ratio") / _USUAL_DIFFERENCE), 2)
+    scored = score_toxicity(examples, model).dropna(subset="log_ratio")
     bins = scored.groupBy("label", difference.alias("difference")).count().toArrow()
     bins = bins.sort_by([("label", "ascending"), ("difference", "ascending")])
     toxic, sizes = bins["label"].to_numpy().astype(bool), bins["count"].to_numpy()
