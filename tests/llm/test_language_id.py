@@ -7,7 +7,12 @@ from tests.llm.corpora import SYLLABLES, documents, prose
 from tests.support import data_folder
 from tickloom.llm import gru, queries
 from tickloom.llm.datasets import SampleBound, training_sample
-from tickloom.llm.language_id import fit_language_model, identify_languages, keep_identified
+from tickloom.llm.language_id import (
+    fit_language_model,
+    identify_languages,
+    keep_identified,
+    language_spans,
+)
 
 
 @pytest.fixture(scope="module")
@@ -57,12 +62,25 @@ def test_whole_texts_are_judged_and_odd_ones_are_undetermined(spark, model):
     assert sorted(kept.select("doc_id", "lang").collect()) == [(3, "cc"), (4, "bb"), (4, "bb")]
 
 
+def test_spans_follow_the_changes_of_language(spark, model):
+    parts = {lang: prose(7, 900, lang) + " " for lang in ("cc", "aa", "bb")}
+    texts = [None, "", "12 + 3!", "да", *["".join(parts.values())] * 2]
+    found = language_spans(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    *odd, mixed, again = (row.lang_spans for row in found)
+    assert odd == [[], [], [], [("cc", 0, 2)]] and mixed == again
+    languages, starts, ends = zip(*mixed)
+    assert languages == tuple(parts) and (*starts, len(texts[-1])) == (0, *ends)
+    assert ends == pytest.approx(np.cumsum([*map(len, parts.values())]), abs=24)
+
+
 @pytest.mark.parametrize("rows, expected", [([], ("und", 0)), ([(1, "ka", "aa")], ("aa", 1))])
 def test_models_of_no_language_and_of_one(spark, rows, expected):
     model = fit_language_model(documents(spark, rows))
     judged = identify_languages(documents(spark, [(1, "word")]), model)
     assert judged.select("lang_pred", "score").collect() == [expected]
     assert identify_languages(documents(spark, []), model).collect() == []
+    assert language_spans(judged, model).first().lang_spans == [("aa", 0, 4)] * len(rows)
+    assert language_spans(documents(spark, []), model).collect() == []
 
 
 def test_the_training_sample_is_bounded_and_holds_rare_labels(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import gru
-from tickloom.llm.batches import annotate, flat_bytes, offsets_of, owners, ranges, row_sums
+from tickloom.llm.batches import annotate, changes, flat_bytes, offsets_of, owners, ranges, row_sums
 from tickloom.llm.datasets import SampleBound, training_sample
 
 UNDETERMINED = "und"
@@ -35,15 +35,42 @@ class LanguageModel:
             return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
         windows, counts = _windows(texts)
         sums = np.zeros((len(windows), len(self.languages)))
-        for first in range(0, len(windows), _LANES):
-            symbols = windows[first : first + _LANES].T.astype(np.intp, order="C")
-            sums[first : first + _LANES] = gru.probabilities(self.weights, symbols).sum(axis=0).T
-        pooled = row_sums(sums, counts)
-        readable = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        for lanes, chances in self._read(windows):
+            sums[lanes] = chances.sum(axis=0).T
+        pooled, readable = row_sums(sums, counts), _has_letter(texts)
         best = np.where(readable, pooled.argmax(axis=1), len(self.languages))
         scores = readable * pooled.max(axis=1) / np.maximum(pooled.sum(axis=1), 0.5)
         return pa.array([*self.languages, UNDETERMINED]).take(best), scores
 
+    def segment(self, texts: pa.Array, reach: int) -> pa.Array:
+        """Return each text's runs of characters that have the same likeliest language."""
+        texts = pc.if_else(_has_letter(texts) & bool(self.languages), texts, "")
+        (data, offsets), windows = flat_bytes(texts), _windows(texts)[0]
+        by_byte = np.zeros((len(self.languages), *windows.shape), np.float32)
+        for lanes, chances in self._read(windows):
+            by_byte[:, lanes] = chances.transpose(1, 2, 0)
+        sizes, firsts = pc.utf8_length(texts).to_numpy(), np.flatnonzero(data >> 6 != 0b10)
+        rows, places = owners(sizes), ranges(0, sizes)
+        low = np.maximum(firsts - reach, offsets[rows])
+        high = np.minimum(firsts + reach + 1, offsets[rows + 1])
+        labels, most = np.zeros(len(rows), np.int64), np.zeros(len(rows))
+        for language, chances in enumerate(by_byte):
+            totals = np.append(0, np.cumsum(chances[windows != gru.PAD], dtype=np.float64))
+            near = totals[high] - totals[low]
+            labels[near > most], most = language, np.maximum(near, most)
+        runs = np.flatnonzero(changes(rows, labels))
+        names = pa.array(self.languages, pa.string()).take(labels[runs])
+        ends = places[runs] + np.diff(runs, append=len(rows))
+        spans = pa.StructArray.from_arrays([names, places[runs], ends], ["lang", "start", "end"])
+        return pa.ListArray.from_arrays(np.searchsorted(runs, offsets_of(sizes)), spans)
+
+    def _read(self, windows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Yield some of the windows at a time, with chances by position, language and window."""
+        for first in range(0, len(windows), _LANES):
+            lanes = slice(first, first + _LANES)
+            symbols = windows[lanes].T.astype(np.intp, order="C")
+            yield lanes, gru.probabilities(self.weights, symbols)
+
 
 def fit_language_model(
     docs: DataFrame,
@@ -76,6 +103,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return annotate(docs, "lang_pred string, score double", model.predict)
 
 
+def language_spans(docs: DataFrame, model: LanguageModel, reach: int = 48) -> DataFrame:
+    """Add to every row ``lang_spans``: where its text is in which language.
+
+    A span has ``lang``, ``start`` and ``end``, in code points from 0 with the end excluded, and the
+    spans cover the text in order. Each character gets the language that is likeliest over the bytes
+    within ``reach`` of it, or the first of those that tie. A text that is null or has no letter has
+    no spans, nor has any if the model saw no example. Repeated rows get the same spans.
+    """
+    schema = "lang_spans array<struct<lang: string, start: long, end: long>>"
+    return annotate(docs, schema, lambda texts: [model.segment(texts, reach)])
+
+
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """Keep the rows whose language is clear enough, with ``lang`` set to it."""
     judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
@@ -84,6 +123,10 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return clear.select(relabelled.alias("row")).select("row.*")
 
 
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+
+
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return all bytes as rows of one window each, and the number of windows of each text."""
     data, offsets = flat_bytes(texts)
