@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import documents, edited, prose
 from tests.support import data_folder
 from tickloom.llm import queries
-from tickloom.llm.substring_dedup import remove_repeats
+from tickloom.llm.substring_dedup import drop_repeated_passages, remove_repeats
 from tickloom.llm.suffix_array import permuted_prefixes, suffix_array
 
 
@@ -72,3 +72,14 @@ def test_the_sample_corpus(spark):
 
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_cleaned_texts_keep_their_columns_and_hold_whole_characters(spark):
+    # The accented letters share their first byte, so the repeat ends inside them.
+    cases = {"one:the same passageéx": "onex", "two:the same passageèy": "twoy", "alone": "alone"}
+    cases |= {"": "", None: None, "ab" * 5000: ""}
+    docs = documents(spark, [*[(None, "a row that comes twice")] * 2, *enumerate(cases)])
+    cleaned = drop_repeated_passages(docs, length=12)
+    assert cleaned.dtypes == docs.dtypes
+    assert [row.text for row in cleaned.orderBy("doc_id").collect()] == ["", "", *cases.values()]
+    assert drop_repeated_passages(docs.limit(0)).collect() == []

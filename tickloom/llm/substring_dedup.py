@@ -39,23 +39,49 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 2**21)
     A null text is empty. Repeated rows repeat each other, like any copies, and a null id is an id
     like any other.
     """
+    marked = _marked(docs.select("doc_id", "text"), length, shard_bytes)
+    kept = F.array_join(_gaps(F.col("data"), F.col("removed")), "").cast("binary")
+    return marked.select(
+        "row.doc_id",
+        F.octet_length("data").cast("long").alias("n_bytes"),
+        F.coalesce("removed", F.array()).alias("removed"),
+        F.coalesce(kept, "data").alias("kept"),
+    )
+
+
+def drop_repeated_passages(
+    docs: DataFrame, length: int = 400, shard_bytes: int = 2**21
+) -> DataFrame:
+    """Return all rows and columns, with ``text`` reduced to what ``remove_repeats`` keeps of it.
+
+    A character that a cut falls inside goes whole, as do replacement characters at either end of a
+    part that is left. A text without repeats, a null one too, is unchanged, and one that is
+    repeated throughout becomes empty.
+    """
+    parts = F.transform(
+        _gaps(F.col("data"), F.col("removed")),
+        lambda part: F.btrim(F.make_valid_utf8(part), F.lit("\N{REPLACEMENT CHARACTER}")),
+    )
+    text = F.coalesce(F.array_join(parts, ""), F.col("data").cast("string"))
+    cleaned = F.col("row").withField("text", F.when(F.col("row.text"), text))
+    return _marked(docs, length, shard_bytes).select(cleaned.alias("row")).select("row.*")
+
+
+def _marked(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """Return each ``row``, its text's bytes as ``data``, and the runs to be ``removed``, if any.
+
+    So as not to carry the text twice, ``row.text`` only tells whether there is one.
+    """
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select(
-        "doc_id",
+        F.struct("*").withField("text", F.isnotnull("text")).alias("row"),
         F.xxhash64("doc_id").alias("id"),
         F.xxhash64(data).alias("version"),
         data.alias("data"),
     )
     anchor_lengths = sorted({max(1, length // 3), length - length // 16, length})
-    repeats = _repeats(texts.drop("doc_id"), length, anchor_lengths, shard_bytes)
-    marked = lookup(texts, _maximal_runs(repeats), _TEXT, "left")
-    removed = F.coalesce("removed", F.array())
-    return marked.select(
-        "doc_id",
-        F.octet_length("data").cast("long").alias("n_bytes"),
-        removed.alias("removed"),
-        F.coalesce(_without(F.col("data"), F.col("removed")), "data").alias("kept"),
-    )
+    repeats = _repeats(texts.drop("row"), length, anchor_lengths, shard_bytes)
+    return lookup(texts, _maximal_runs(repeats), _TEXT, "left")
 
 
 def _repeats(
@@ -218,15 +244,15 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
     return runs.groupBy(*_TEXT).agg(F.sort_array(F.collect_list("span")).alias("removed"))
 
 
-def _without(data: Column, removed: Column) -> Column:
-    """Join the bytes between spans. As unchecked strings, they can be joined in one go."""
+def _gaps(data: Column, removed: Column) -> Column:
+    """List the bytes between spans. As unchecked strings, they can be joined in one go."""
     starts = F.array_prepend(removed["end"], 0)
     ends = F.array_append(removed["start"], F.octet_length(data).cast("long"))
 
     def gaps(whole: Column) -> Column:
         return F.zip_with(starts, ends, lambda start, end: _bytes(whole, start, end).cast("string"))
 
-    return F.array_join(let(data, gaps), "").cast("binary")
+    return let(data, gaps)
 
 
 def _bytes(data: Column, start: Column, end: Column) -> Column:
