@@ -50,15 +50,29 @@ def test_formats_agree_with_plain_regular_expressions(spark):
     assert {span.kind for row in found[:600] for span in row.base_spans} == set(FORMATS)
 
 
+def by_spelling(text):
+    """Find the numbers that fail as cards but are written like all those of the sample corpus."""
+    numbers = re.finditer(r"(?<![\w.@+-])[0-9]+(?:[ ().-]{1,2}[0-9]++(?![\w@]))*", text, re.ASCII)
+    return [
+        ("card", *number.span())
+        for number in numbers
+        if re.fullmatch("[0-9]{16}", number[0]) and not is_card(number[0])
+    ]
+
+
 def test_the_sample_corpus_is_searched_without_python(spark):
+    def listed(spans):
+        in_order = sorted(spans, key=lambda span: ([*FORMATS].index(span[0]), span))
+        return ",".join("{}:{}:{}".format(*span) for span in in_order)
+
     folder = data_folder("sf0.01")
     report = queries.personal_data(spark, folder)
     texts = dict(queries.read_table(spark, folder, "documents").select("doc_id", "text").collect())
     for row in report.collect():
-        spans = by_format(texts.pop(row.doc_id))
-        listed = ",".join("{}:{}:{}".format(*span) for span in spans)
+        spans = by_format(text := texts.pop(row.doc_id))
         counts = [sum(span[0] == kind for span in spans) for kind in FORMATS]
-        assert row[1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        digest = hashlib.sha256(listed(spans).encode()).hexdigest()
+        assert row[1:] == (*counts, digest, listed(spans + by_spelling(text)))
     assert not texts
     assert not re.search("Python|Arrow|Pandas", report._jdf.queryExecution().toString())
 
@@ -93,6 +107,18 @@ def test_discoveries_vouch_for_further_cues(spark, as_if_large):
     assert values == {"ghost_77", *(f"user_{n}x" for n in range(4))}
 
 
+def test_the_usual_spelling_of_a_kind_reveals_what_its_format_misses(spark):
+    cards = [number for n in range(60) if is_card(number := f"4111 1111 1111 {n:04}")]
+    phones = [f"+{n + 8} (555) 010-019{n}" for n in range(4)]
+    found = {"4111 1111 1111 1112": "[CARD]", "(555) 010-0142": "[PHONE]"}
+    harmless = ["4111111111111112", "2024-03-16", "555-0142", "1 000 000"]
+    docs = documents(spark, enumerate([*found, *harmless, *cards, *phones]))
+    for spellings, expected in ((True, found.values()), (False, found)):
+        redacted = redact_personal_data(docs, Bootstrap(spellings=spellings)).orderBy("doc_id")
+        known = ["[CARD]"] * len(cards) + ["[PHONE]"] * len(phones)
+        assert [row.text for row in redacted.collect()] == [*expected, *harmless, *known]
+
+
 def test_redaction_of_overlapping_spans_and_odd_rows(spark):
     filler = "😀" * 2040
     cases = {

@@ -34,12 +34,15 @@ class Bootstrap:
     """How patterns are learnt.
 
     In each of ``passes``, a pattern is accepted if it occurs with ``min_support`` different trusted
-    identifiers and its confidence is ``min_confidence`` or more.
+    identifiers and its confidence is ``min_confidence`` or more. With ``spellings``, the usual way
+    of writing a kind is a pattern too. That finds mistyped card numbers and phone numbers without a
+    country code, but also harmless numbers that are written just like them.
     """
 
     passes: int = 3
     min_support: int = 3
     min_confidence: float = 0.5
+    spellings: bool = True
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -90,10 +93,7 @@ def trusted_identifiers(mentions: DataFrame, docs: DataFrame, bootstrap: Bootstr
     anywhere. An identifier's trust is the confidence of its best accepted pattern, so what one pass
     discovers vouches for more patterns in the next, but ever more weakly.
     """
-    seeds = mentions.where("kind IS NOT NULL").groupBy("identifier").agg(
-        F.min("kind").alias("kind")
-    )
-    trusted = seeds = stored(seeds.withColumn("trust", F.lit(1.0)))
+    trusted = seeds = stored(_seeds(mentions, bootstrap))
     edges = stored(
         mentions.select("identifier", "copies", F.explode("patterns").alias("pattern"))
         .groupBy("pattern", "identifier")
@@ -122,11 +122,44 @@ def trusted_identifiers(mentions: DataFrame, docs: DataFrame, bootstrap: Bootstr
             .where(F.col("trust") >= bootstrap.min_confidence)
         )
         offers = graph.join(accepted, "pattern").select(*seeds.columns).unionByName(seeds)
-        best = offers.groupBy("identifier").agg(F.max(F.struct("trust", "kind")).alias("best"))
-        trusted = stored(best.select("identifier", "best.*"))
+        trusted = stored(_best(offers, "identifier"))
     return trusted
 
 
+def _seeds(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """Trust the identifiers of a known format fully, and others that are spelled like most of them.
+
+    A spelling's confidence is the share of a kind's distinct identifiers that are written so.
+    """
+    identifiers = mentions.groupBy("identifier", "spelling").agg(F.min("kind").alias("kind"))
+    known = identifiers.where("kind IS NOT NULL")
+    seeds = known.select("identifier", "kind", F.lit(1.0).alias("trust"))
+    if not bootstrap.spellings:
+        return seeds
+    usual = (
+        known.groupBy("kind", "spelling")
+        .agg(F.count("*").alias("support"))
+        .join(F.broadcast(known.groupBy("kind").count()), "kind")
+        .withColumn("trust", F.col("support") / (F.col("count") + 1))
+        .where(F.col("support") >= bootstrap.min_support)
+        .where(F.col("trust") >= bootstrap.min_confidence)
+    )
+    others = identifiers.where("kind IS NULL").drop("kind")
+    alike = lookup(others, _best(usual, "spelling"), ["spelling"])
+    return seeds.unionByName(alike.drop("spelling"))
+
+
+def _best(offers: DataFrame, key: str) -> DataFrame:
+    best = offers.groupBy(key).agg(F.max(F.struct("trust", "kind")).alias("best"))
+    return best.select(key, "best.*")
+
+
+def _spelling(value: Column) -> Column:
+    """Hash how a value is written, whatever its digits, runs of letters and country code."""
+    national = F.regexp_replace(value, r"^\+[0-9]{1,3}[ .-]", "")
+    return F.xxhash64(F.regexp_replace(F.regexp_replace(national, "[0-9]", "9"), "[A-Za-z]+", "a"))
+
+
 def _document() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("version")).alias("document")
 
@@ -188,10 +221,9 @@ def _mentions(docs: DataFrame) -> DataFrame:
     patterns = F.array(_pattern(0, before[1]), _pattern(0, *before), _pattern(1, *after))
     found = (
         docs.select(_document(), F.inline(spans))
-        .withColumns(
-            {"identifier": F.xxhash64(F.lower("value")), "patterns": F.array_compact(patterns)}
-        )
-        .groupBy("document", "start", "end", "kind", "identifier", "patterns")
+        .withColumn("identifier", F.xxhash64(F.lower("value")))
+        .withColumns({"spelling": _spelling(F.col("value")), "patterns": F.array_compact(patterns)})
+        .groupBy("document", "start", "end", "kind", "identifier", "spelling", "patterns")
         .agg(F.count("*").alias("copies"))
     )
     own, is_seed = Window.partitionBy("document"), F.col("kind").isNotNull()
