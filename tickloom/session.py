@@ -21,6 +21,10 @@ def session_builder(app_name: str = "tickloom") -> SparkSession.Builder:
         # Recording a call site for every expression doubles the time to plan a micro-batch.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # An isolated stream compiles all its code anew and starts Python workers of its own.
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        # Several streams need more than the usual 100 classes, and would evict each other's.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
     )
 
 
