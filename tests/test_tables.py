@@ -39,6 +39,14 @@ def test_a_table_that_was_never_written_is_empty(spark, tmp_path):
         Table(spark, str(tmp_path))
 
 
+def test_prepared_rows_show_only_once_they_are_committed(table, rows):
+    before, commit = stored(table), table.prepare_replace(rows(("z", 0, 9)), batch_id=0)
+    assert stored(table) == before and not table.holds_batch(0)
+    commit()
+    table.prepare_replace(rows(("again", 0, 9)), batch_id=0)()
+    assert stored(table) == [("z", 9)] and table.holds_batch(0)
+
+
 def test_an_upsert_rewrites_only_the_days_that_change(table, rows):
     untouched = table.read([date(2024, 3, 9)]).inputFiles()
     table.upsert(rows(("b", 1, 20), ("d", 2, 40)), keys=["key"])

@@ -20,6 +20,7 @@ import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -152,6 +153,13 @@ class Table:
         """Put rows in the place of the table, or of some days, and return them as stored."""
         return self._store(rows, set(self._folders(days)), batch_id)
 
+    def prepare_replace(self, rows: DataFrame, batch_id: int) -> Callable[[], None]:
+        """Write the table's next rows now, and return the step that puts them in its place."""
+        if self.holds_batch(batch_id):
+            return lambda: None
+        written = self._write(self._shaped(rows), 0)
+        return partial(self._commit_write, written, set(self._commit.folders), batch_id)
+
     def fold(self, changes: DataFrame, merge: Merge, batch_id: int | None = None) -> None:
         """Rewrite the days that change, as ``merge`` of their stored rows and the changes."""
         if not self.holds_batch(batch_id):
@@ -227,14 +235,20 @@ class Table:
     ) -> DataFrame:
         if self.holds_batch(batch_id):
             return self.read_last_batch()
-        written, last = self._write(self._shaped(rows), gathered), self._commit
+        written = self._write(self._shaped(rows), gathered)
+        self._commit_write(written, replaced, batch_id)
+        return self._read(written)
+
+    def _commit_write(
+        self, written: list[str], replaced: set[str] | None, batch_id: int | None
+    ) -> None:
+        last = self._commit
         while not self._publish(commit := last.followed_by(written, replaced, batch_id)):
             tried, last = last, self._last_commit()
             rewritten = replaced is not None and last.rewrites > tried.rewrites
             if rewritten or last.batch_id == batch_id or last == tried:
                 raise RuntimeError(f"another job has written to {self.path} since it was opened")
         self._commit = commit
-        return self._read(written)
 
     def _write(self, rows: DataFrame, gathered: int) -> list[str]:
         """Return the new folders that hold rows. Their names have a "g" for each gathering."""

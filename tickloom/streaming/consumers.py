@@ -65,7 +65,7 @@ class IndicatorJob(_PostingJob):
     """Keeps RSI, Bollinger Bands and MACD current for each symbol on the topic.
 
     Each usable message gives one row in ``records``, which is also posted to ``store``. The others
-    go to ``quarantine``, and ``unrepaired`` notes where late ticks belong. ``tails`` is written
+    go to ``quarantine``, and ``unrepaired`` notes where late ticks belong. ``tails`` is committed
     last, and so marks a batch as done: tables and an inbox get each row exactly once, and an HTTP
     endpoint at least once.
     """
@@ -100,18 +100,15 @@ class IndicatorJob(_PostingJob):
         with cached(validate_messages(batch)) as validated:
             rows = live_indicators(accepted_ticks(validated), tails, self.windows, self.small_batch)
             records = self.records.append(rows, batch_id)
-            late, rejected = self._count_late_and_rejected(records, validated)
-            steps = [partial(self.post, records, batch_id)]
-            if rejected or not self.quarantine.exists:
-                steps.append(
-                    partial(self.quarantine.append, rejected_messages(validated), batch_id)
-                )
-            if late:
-                places = records.where("late").hint("rebalance")
-                steps.append(partial(self.unrepaired.append, places, batch_id))
-            together(self.spark, *steps)
+            new_tails = series_tails(records, self.windows, tails)
+            *_, rejected, commit_tails = together(
+                self.spark,
+                partial(self.post, records, batch_id),
+                partial(self._set_aside, records, validated, batch_id),
+                partial(self.tails.prepare_replace, new_tails, batch_id),
+            )
         self.count(quarantined=rejected)
-        self.tails.replace(series_tails(records, self.windows, tails), batch_id=batch_id)
+        commit_tails()
 
     def repair(self, archive: DataFrame | None = None) -> None:
         """Put the late ticks in their places, and let the series go on from the corrected rows.
@@ -135,10 +132,16 @@ class IndicatorJob(_PostingJob):
             raise ValueError("these series continue an archive, which is needed to repair them")
         return archive
 
-    def _count_late_and_rejected(self, records: DataFrame, validated: DataFrame) -> tuple[int, int]:
+    def _set_aside(self, records: DataFrame, validated: DataFrame, batch_id: int) -> int:
+        """Note a batch's late ticks, and return how many of its messages went to quarantine."""
         flags = records.select("late").unionByName(validated, allowMissingColumns=True)
         flags = flags.coalesce(1) if self.small_batch else flags
-        return flags.selectExpr("count_if(late)", "count(reason)").first()
+        late, rejected = flags.selectExpr("count_if(late)", "count(reason)").first()
+        if rejected or not self.quarantine.exists:
+            self.quarantine.append(rejected_messages(validated), batch_id)
+        if late:
+            self.unrepaired.append(records.where("late").hint("rebalance"), batch_id)
+        return rejected
 
 
 class PredictionJob(_PostingJob):
