@@ -4,6 +4,7 @@ import pytest
 
 from tests.made_up import make_tables, write_tables
 from tests.support import AS_IF_LARGE
+from tickloom.operators.skew import MAX_UNSPLIT_ROWS
 from tickloom.session import session_builder, settings
 
 
@@ -40,6 +41,13 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def busy_keys(spark):
+    """Make joins treat every key of more than two rows as busy."""
+    with settings(spark, {MAX_UNSPLIT_ROWS: 2}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def odd_tables():
     """The made-up tables, by name."""

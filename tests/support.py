@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.operators.blocks import MAX_SERIES_ROWS
-from tickloom.operators.skew import MAX_BROADCAST_BYTES
+from tickloom.operators.skew import MAX_BROADCAST_BYTES, MAX_UNSPLIT_ROWS
 from tickloom.plans.catalog import named_queries
 from tickloom.sources.tables import Table
 
@@ -25,6 +25,7 @@ START = datetime(2024, 3, 9, 23, 50, tzinfo=timezone.utc)
 AS_IF_LARGE = {
     MAX_SERIES_ROWS: 40,
     MAX_BROADCAST_BYTES: 0,
+    MAX_UNSPLIT_ROWS: 2,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
 }
 

@@ -9,6 +9,8 @@ from tickloom.session import pin
 
 # The session setting for the most data, in bytes, that is sent to every executor.
 MAX_BROADCAST_BYTES = "spark.tickloom.maxBroadcastBytes"
+# The session setting for the number of rows up to which a key of a join is never split.
+MAX_UNSPLIT_ROWS = "spark.tickloom.maxUnsplitRows"
 
 _SALTS = 1024
 
@@ -18,16 +20,62 @@ def fits_broadcast(rows: DataFrame, size: int | None) -> bool:
     return (size or 0) <= int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(64 * 2**20)))
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    per_key: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    salt_by: Sequence[str] = (),
+) -> DataFrame:
     """Join a side that has one row per key.
 
     The side is computed first and measured. If it is small it is broadcast, and ``rows`` is not
-    shuffled at all. Otherwise both are shuffled, and adaptive execution splits the busy keys.
+    shuffled at all. Otherwise both are shuffled, by ``salted_join`` if ``salt_by`` is given.
     """
     per_key = pin(per_key)
     size = per_key.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    side = F.broadcast(per_key) if fits_broadcast(per_key, size) else per_key.hint("merge")
-    return rows.join(side, list(on), how)
+    if fits_broadcast(per_key, size):
+        return rows.join(F.broadcast(per_key), list(on), how)
+    side = per_key.hint("merge")
+    return salted_join(rows, side, on, salt_by, how) if salt_by else rows.join(side, list(on), how)
+
+
+def salted_join(
+    rows: DataFrame,
+    side: DataFrame,
+    on: Sequence[str],
+    salt_by: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join a side of any size that has few rows per key, dealing each busy key to many tasks.
+
+    Adaptive execution cannot split a key if the side is an aggregate by that key, or if the next
+    step groups by it. Here the rows are seen as 1,024 equal shares, or one per shuffle partition if
+    those are more, and a key gets a salt for each share that it fills. So no more keys than shares
+    are busy, which bounds what is broadcast and how much the side grows.
+
+    ``salt_by`` names columns that tell a key's rows apart; a retried task deals them alike. ``how``
+    is an inner or any left join. ``counts`` of the keys, as ``count``, spare counting them here.
+    """
+    conf = rows.sparkSession.conf
+    counts = rows.groupBy(*on).count() if counts is None else counts
+    total, most = counts.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    shares = max(_SALTS, int(conf.get("spark.sql.shuffle.partitions")))
+    share = max(total / shares, int(conf.get(MAX_UNSPLIT_ROWS, "1024")))
+    if most <= share:
+        return rows.join(side, list(on), how)
+    key, filled = F.struct(*on).alias("_key"), F.ceil(F.col("count") / share).alias("_salts")
+    busy = F.broadcast(pin(counts.select(key, filled).where("_salts > 1")))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        marked = table.select("*", key).join(busy, "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(*salt_by), salts))
+    copied = salted(side, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
