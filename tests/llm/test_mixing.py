@@ -83,7 +83,22 @@ def test_the_mixed_documents_hold_the_words_that_are_taken(spark, rows):
     assert words[None] == 6
 
 
+def test_the_blocks_of_one_pass_add_up_to_the_texts(spark, rows):
+    texts = {doc_id: text for doc_id, text, _, _ in rows} | {None: "\n é\t😀  x\r\ny "}
+    docs = documents(spark, [*texts.items()] * 2)
+    blocks = rows_of(mix_sources(docs, (1,), block_words=16).blocks(docs), "slot")
+    joined = defaultdict(str)
+    for block in blocks:
+        assert len(" ".join(block["texts"]).split()) == block["n_words"]
+        for doc_id, text in zip(block["doc_ids"], block["texts"], strict=True):
+            joined[doc_id] += text
+    assert {block["n_words"] for block in blocks[:-1]} == {16}
+    assert joined == {key: text.rstrip() for key, text in texts.items() if text and text.strip()}
+
+
 @pytest.mark.parametrize("blank", [[], [(1, None), (2, "")]])
 def test_a_corpus_without_words_gives_nothing(spark, blank):
-    usage = mix_sources(documents(spark, blank), (1,)).usage()
-    assert usage.select("target", "taken").collect() == [(0, 0)] * len(blank)
+    docs = documents(spark, blank)
+    mix = mix_sources(docs, (1,))
+    assert mix.usage().select("target", "taken").collect() == [(0, 0)] * len(blank)
+    assert mix.blocks(docs).isEmpty()

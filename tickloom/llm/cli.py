@@ -71,9 +71,10 @@ def secrets(docs: DataFrame, findings: str) -> DataFrame:
     return redact_secrets(docs, scan_secrets(files, forest, dictionary))
 
 
-def mix(docs: DataFrame, weights: str, share: float) -> DataFrame:
+def mix(docs: DataFrame, weights: str, share: float, blocks: bool) -> DataFrame:
     """Drop and repeat documents so that their sources have the given weights."""
-    return mix_sources(docs, docs.sparkSession.read.parquet(weights), share).documents(docs)
+    planned = mix_sources(docs, docs.sparkSession.read.parquet(weights), share)
+    return planned.blocks(docs) if blocks else planned.documents(docs)
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, pad_id: int, window: int) -> DataFrame:
@@ -103,6 +104,7 @@ _OPTIONS = {
     mix: {
         "--weights": _needed("table of source and weight"),
         "--share": _optional("size of the mix, as a share of the corpus's words", 1.0),
+        "--blocks": _optional("write equal blocks with their slot in the schedule", False),
     },
     pack: {
         "--tokenizer": _needed("JSON file of the tokenizer"),

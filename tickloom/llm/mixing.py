@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.llm.spans import let
 from tickloom.operators.blocks import split
 from tickloom.operators.skew import lookup
 from tickloom.session import stored
@@ -15,6 +16,7 @@ _CHUNK_ROWS = 2**18
 _MIN_CHUNKS = 256
 # Points find their source through cells of this many points, which makes the search an equi-join.
 _CELL_POINTS = 1024
+_WORD_END = r"(?<=\S)(?=\s)"
 
 
 @dataclass(frozen=True)
@@ -47,17 +49,49 @@ class Mix:
         """
         passes = self.segments.groupBy("document", "size", "epoch").agg(F.sum("length").alias("n"))
         takes = passes.groupBy("document", "size").agg(F.collect_list("n").alias("takes"))
-        rows = docs.select(_document(), F.struct("*").alias("row"))
-        repeated = self.sizes.where("copies > 1").select("document")
-        if not repeated.isEmpty():
-            once = lookup(rows, repeated, ["document"], "left_semi").dropDuplicates(["document"])
-            rows = lookup(rows, repeated, ["document"], "left_anti").unionByName(once)
-        taken = rows.join(takes, "document").withColumn("words", F.explode("takes"))
-        opening = F.slice(F.split("row.text", r"(?<=\S)(?=\s)"), 1, F.col("words").cast("int"))
+        taken = self._rows(docs).join(takes, "document").withColumn("words", F.explode("takes"))
+        opening = F.slice(F.split("row.text", _WORD_END), 1, F.col("words").cast("int"))
         text = F.when(F.col("words") < F.col("size"), F.array_join(opening, ""))
         cut = F.col("row").withField("text", F.coalesce(text, "row.text"))
         return taken.select(cut.alias("row")).select("row.*")
 
+    def blocks(self, docs: DataFrame) -> DataFrame:
+        """Return the mix as a trainer reads it, in order of ``slot``: one block of text at a time.
+
+        A block has its ``source``, ``n_words``, and ``doc_ids`` with the ``texts`` taken from them.
+        Only a source's last block may be short. Each word keeps the white space before it, so the
+        parts of a document add up to its text, less any white space at the end.
+        """
+        wanted = self.segments.groupBy("document").agg(
+            F.collect_list(F.struct("slot", "offset", "start", "length")).alias("parts")
+        )
+
+        def cut_out(words: Column) -> Column:
+            def with_text(part: Column) -> Column:
+                own = F.slice(words, (part.start + 1).cast("int"), part.length.cast("int"))
+                return part.withField("text", F.array_join(own, ""))
+
+            return F.transform("parts", with_text)
+
+        cut = F.inline(let(F.split("row.text", _WORD_END), cut_out))
+        parts = self._rows(docs).join(wanted, "document").select("document.*", cut)
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text")))
+        blocks = parts.groupBy("slot", "source").agg(
+            F.sum("length").alias("n_words"), in_order.alias("parts")
+        )
+        return blocks.selectExpr(
+            "slot", "source", "n_words", "parts.doc_id AS doc_ids", "parts.text AS texts"
+        )
+
+    def _rows(self, docs: DataFrame) -> DataFrame:
+        """Return one ``row`` for each ``document``. Only repeated ones are shuffled for that."""
+        rows = docs.select(_document(), F.struct("*").alias("row"))
+        repeated = self.sizes.where("copies > 1").select("document")
+        if repeated.isEmpty():
+            return rows
+        once = lookup(rows, repeated, ["document"], "left_semi").dropDuplicates(["document"])
+        return lookup(rows, repeated, ["document"], "left_anti").unionByName(once)
+
 
 def mix_sources(
     docs: DataFrame,
