@@ -48,7 +48,7 @@ def hard_texts():
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(4, block_bytes=6000)])
-def test_components_are_those_of_all_pairs(spark, similarity):
+def test_components_are_those_of_all_pairs(spark, similarity, busy_keys):
     rows = [(n * 7919 % 1009 - 300, text) for n, text in enumerate(hard_texts())]
     found = near_duplicates(documents(spark, rows), similarity).collect()
     assert sorted(found) == by_all_pairs(rows, similarity.shingle_words)

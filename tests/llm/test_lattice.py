@@ -41,7 +41,7 @@ def test_recall_of_isolated_pairs_at_the_threshold(spark):
 
 
 @pytest.mark.parametrize("block_bytes", [2**20, 6000])
-def test_links_and_components_of_clusters(spark, block_bytes):
+def test_links_and_components_of_clusters(spark, block_bytes, busy_keys):
     chance = np.random.default_rng(2)
     centres = np.repeat(unit(chance.normal(size=(4, 32))), [120, 30, 8, 2], axis=0)
     vectors = turned(centres, chance.uniform(0.95, 1, (len(centres), 1)), chance)

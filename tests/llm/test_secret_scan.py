@@ -62,7 +62,7 @@ def test_false_positives_are_told_by_words_path_and_neighbours(spark, forest, di
     assert not re.search("Python|Arrow|Pandas|UDF", scan._jdf.queryExecution().toString())
 
 
-def test_odd_rows_are_scanned_and_redacted(spark, forest, dictionary):
+def test_odd_rows_are_scanned_and_redacted(spark, forest, dictionary, busy_keys):
     long = prose(0, 40_000, "cc")
     leak = f"{long} password={finding(2000)[0]}"
     rows = [(None, leak), (1, leak), (1, leak), (2, None), (3, ""), (4, "see https://a.example/b")]

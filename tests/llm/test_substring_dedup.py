@@ -44,7 +44,7 @@ def test_suffixes_are_sorted_and_their_prefixes_measured(data):
 
 
 @pytest.mark.parametrize("length, shard_bytes", [(400, 2**21), (40, 150), (5, 2**21)])
-def test_exactly_the_repeated_windows_go(spark, length, shard_bytes):
+def test_exactly_the_repeated_windows_go(spark, length, shard_bytes, busy_keys):
     chance, passage, long = random.Random(0), prose(0, 120, "cc"), prose(1, 15_000)
     exact, short = ("".join(chance.choices("ABCDEFGH", k=length - less)) for less in (0, 1))
     halves = prose(2, 200)[:length]

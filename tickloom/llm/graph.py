@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import changes, whole_groups
+from tickloom.operators.skew import salted_join
 from tickloom.session import stored
 
 # Given a batch of items, return a test that tells which pairs of its rows are linked.
@@ -32,7 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not unsettled.where("roles > 1").count():
             return forest
         skips = forest.groupBy(F.col("id").alias("root")).agg(F.min("root").alias("further"))
-        links = forest.join(skips, "root", "left").selectExpr("id", "nvl(further, root) AS root")
+        skipping = salted_join(forest, skips, ["root"], ["id"], "left")
+        links = skipping.selectExpr("id", "nvl(further, root) AS root")
 
 
 def with_roots(components: DataFrame) -> DataFrame:
@@ -64,12 +66,12 @@ def spanning_links(
     then meets every other block in bounded tiles, so no link is lost.
     """
     totals = members.groupBy("group").agg(
-        F.count("*").alias("members"), _blocks(F.sum("bytes"), block_bytes).alias("blocks")
+        F.count("*").alias("count"), _blocks(F.sum("bytes"), block_bytes).alias("blocks")
     )
-    shared = members.join(totals.where("members > 1"), "group")
+    shared = _with_totals(members, totals.where("count > 1"))
     draw, blocks = F.xxhash64("id", "group"), F.col("blocks")
-    envoys = F.least(F.lit(_ENVOYS), F.col("members") / blocks)
-    envoy = (blocks > 1) & (F.pmod(F.xxhash64(draw), "members") < envoys)
+    envoys = F.least(F.lit(_ENVOYS), F.col("count") / blocks)
+    envoy = (blocks > 1) & (F.pmod(F.xxhash64(draw), "count") < envoys)
     visited = F.when(envoy, F.sequence(F.lit(0), blocks - 1)).otherwise(
         F.array(F.pmod(draw, blocks))
     )
@@ -77,7 +79,7 @@ def spanning_links(
         shared.join(items, "id")
         .withColumn("block", F.explode(visited))
         .withColumns({"tile": F.xxhash64("group", "block"), "leads": envoy, "split": blocks > 1})
-        .drop("members", "blocks", "block")
+        .drop("count", "blocks", "block")
     )
 
     def link_blocks(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -95,9 +97,11 @@ def spanning_links(
     if split.isEmpty():
         return links
     sizes = split.groupBy("group", "root").count()
-    cores = sizes.groupBy("group").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    cores = sizes.groupBy("group").agg(
+        F.sum("count").alias("count"), F.max(F.struct("count", "root"))["root"].alias("largest")
+    )
     sides = (
-        split.join(cores, "group")
+        _with_totals(split, cores)
         .groupBy("group", "id", "bytes")
         .agg(F.bool_or(F.col("root") == F.col("largest")).alias("core"))
     )
@@ -114,10 +118,11 @@ def fringe_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     opposite sides (``side`` -1 and 1) of a ``tile``, or in a tile of a single block (``side`` 0).
     """
     sizes = members.groupBy("group").agg(
+        F.count("*").alias("count"),
         _blocks(F.sum(F.when(~F.col("core"), F.col("bytes"))), block_bytes).alias("outer"),
         _blocks(F.sum(F.when(F.col("core"), F.col("bytes"))), block_bytes).alias("inner"),
     )
-    placed = members.join(sizes.where("outer > 0"), "group").selectExpr(
+    placed = _with_totals(members, sizes.where("outer > 0")).selectExpr(
         "group",
         "id",
         "core",
@@ -132,6 +137,12 @@ def fringe_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
+def _with_totals(members: DataFrame, totals: DataFrame) -> DataFrame:
+    """Give members their group's row, whose ``count`` tells over how many tasks to spread them."""
+    totals = stored(totals)
+    return salted_join(members, totals, ["group"], ["id"], counts=totals)
+
+
 def _blocks(size: Column, block_bytes: int) -> Column:
     return F.ceil(F.coalesce(size, F.lit(0)) / block_bytes)
 

@@ -24,7 +24,7 @@ from tickloom.llm.batches import (
     scramble,
 )
 from tickloom.llm.graph import PairTest, connected_components, spanning_links, with_roots
-from tickloom.operators.skew import lookup
+from tickloom.operators.skew import lookup, salted_join
 from tickloom.session import stored
 
 # A register is 16 bits: the place of the first 1 in a bucket's least hash, and the bits after it.
@@ -76,11 +76,12 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     linkable = sketches.where("n_shingles > 0 AND id IS NOT NULL")
     originals = stored(
         linkable.groupBy("digest", "n_shingles", "registers").agg(
-            F.min("id").alias("id"), F.count("*").alias("copies")
+            F.min("id").alias("id"), F.count("*").alias("count")
         )
     )
-    copied = originals.where("copies > 1").select("digest", F.col("id").alias("root"))
-    same_set = linkable.join(copied, "digest").select("id", "root").distinct()
+    copied = originals.where("count > 1").selectExpr("digest", "count", "id AS root")
+    copies = salted_join(linkable, copied, ["digest"], ["id"], counts=copied)
+    same_set = copies.select("id", "root").distinct()
 
     clusters = with_roots(connected_components(_candidates(originals, similarity)))
     components = connected_components(_verified(texts, clusters, similarity).unionByName(same_set))

@@ -19,7 +19,7 @@ from tickloom.llm.graph import (
     with_roots,
 )
 from tickloom.llm.spans import let
-from tickloom.operators.skew import lookup
+from tickloom.operators.skew import lookup, salted_join
 from tickloom.session import stored
 
 _ROWS_AT_ONCE = 512
@@ -119,7 +119,7 @@ def similar_vectors(
     results = originals.join(neighbours, "id", "left").selectExpr(
         "digest", "nvl(reached, copies) - 1 AS n_links", "nvl(root, id) AS root"
     )
-    linked = rows.select("id", "digest").join(results, "digest")
+    linked = salted_join(rows.select("id", "digest"), results, ["digest"], ["id"])
     return ids.join(linked, "id", "left").selectExpr(
         "id AS vec_id",
         "nvl(n_links, 0) AS n_links",
@@ -207,7 +207,7 @@ def _neighbour_counts(vectors: DataFrame, min_cosine: float, block_bytes: int) -
     centres = centres.select("root", _unit(F.col("sum.x")).alias("centre"))
     is_core = _dot(F.col("vector"), F.col("centre")) > ((1 + min_cosine) / 2) ** 0.5 + 1e-9
     members = stored(
-        lookup(vectors, centres, ["root"]).select(
+        lookup(vectors, centres, ["root"], salt_by=["id"]).select(
             F.col("root").alias("group"),
             "id",
             "copies",
@@ -221,7 +221,7 @@ def _neighbour_counts(vectors: DataFrame, min_cosine: float, block_bytes: int) -
     in_tiles = counted.groupBy("id").agg(F.sum("n").alias("in_tiles"))
     cores = members.where("core").groupBy("group", "core").agg(F.sum("copies").alias("in_core"))
     return (
-        members.join(cores, ["group", "core"], "left")
+        salted_join(members, cores, ["group", "core"], ["id"], "left")
         .join(in_tiles, "id", "left")
         .selectExpr("id", "group AS root", "nvl(in_core, 0) + nvl(in_tiles, 0) AS reached")
     )

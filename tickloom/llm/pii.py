@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.spans import fields, let, matches, redact, with_context
-from tickloom.operators.skew import fits_broadcast, lookup
+from tickloom.operators.skew import fits_broadcast, lookup, salted_join
 from tickloom.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -59,10 +59,9 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     """
     mentions = stored(_mentions(docs))
     trusted = trusted_identifiers(mentions, docs, bootstrap)
+    unknown = mentions.where("kind IS NULL").drop("kind")
     discovered = (
-        mentions.where("kind IS NULL")
-        .drop("kind")
-        .join(trusted, "identifier")
+        salted_join(unknown, trusted, ["identifier"], ["document"])
         .groupBy("document")
         .agg(F.collect_list(F.struct("kind", "start", "end")).alias("discovered"))
     )
@@ -107,7 +106,7 @@ def trusted_identifiers(mentions: DataFrame, docs: DataFrame, bootstrap: Bootstr
         "pattern", "fillers", "least(uses / occurrences, 1) AS specificity"
     )
     specific = specific.where(F.col("specificity") >= bootstrap.min_confidence)
-    graph = stored(edges.drop("uses").join(specific, "pattern"))
+    graph = stored(salted_join(edges.drop("uses"), specific, ["pattern"], ["identifier"]))
     for _ in range(0 if graph.isEmpty() else bootstrap.passes):
         confidence = F.col("specificity") * F.sum("trust") / (F.col("fillers") + 1)
         accepted = (
@@ -121,8 +120,8 @@ def trusted_identifiers(mentions: DataFrame, docs: DataFrame, bootstrap: Bootstr
             .where(F.col("support") >= bootstrap.min_support)
             .where(F.col("trust") >= bootstrap.min_confidence)
         )
-        offers = graph.join(accepted, "pattern").select(*seeds.columns).unionByName(seeds)
-        trusted = stored(_best(offers, "identifier"))
+        offers = salted_join(graph, accepted, ["pattern"], ["identifier"])
+        trusted = stored(_best(offers.select(*seeds.columns).unionByName(seeds), "identifier"))
     return trusted
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.spans import matches, redact, with_context
-from tickloom.operators.skew import lookup
+from tickloom.operators.skew import lookup, salted_join
 from tickloom.session import stored
 
 # A candidate is whatever is assigned to a name, or a long run of the characters of keys.
@@ -116,7 +116,8 @@ def _with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add ``features``: length, character classes and changes, known words, path, neighbours."""
     parts = F.explode(F.regexp_extract_all("value", F.lit(_NAME_PARTS), 0)).alias("part")
     named = findings.select("value").distinct().select("value", parts)
-    known = named.withColumn("word", F.lower("part")).join(dictionary, "word", "left_semi")
+    words = stored(named.withColumn("word", F.lower("part")))
+    known = salted_join(words, dictionary, ["word"], ["value"], "left_semi")
     coverage = known.groupBy("value").agg(F.sum(F.length("part")).alias("covered"))
 
     def share(pattern: str) -> Column:
@@ -144,7 +145,8 @@ def _with_features(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
         F.col("before").rlike("""[=:] ?["']?$"""),
     ]
     numbers = F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features))
-    return findings.join(coverage, "value", "left").withColumn("features", numbers).drop("covered")
+    covered = salted_join(findings, coverage, ["value"], findings.columns, "left")
+    return covered.withColumn("features", numbers).drop("covered")
 
 
 def _tree_sql(nodes: Iterator[re.Match]) -> str:

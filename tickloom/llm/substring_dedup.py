@@ -18,11 +18,12 @@ from tickloom.llm.batches import changes, flat_bytes, ranges, slices
 from tickloom.llm.graph import by_groups
 from tickloom.llm.spans import let
 from tickloom.llm.suffix_array import eight_byte_view, permuted_prefixes, suffix_array
-from tickloom.operators.skew import lookup
+from tickloom.operators.skew import lookup, salted_join
 from tickloom.session import stored
 
 # Texts are known by two numbers. A segment that is searched as a text has its anchor and digest.
 _TEXT, _SEGMENT = ["id", "version"], ["anchor", "digest"]
+_PLACE = [*_TEXT, "start"]
 # A periodic text keeps one anchor for ever, so segments also end after about this many windows.
 _SEGMENT_WINDOWS = 2048
 _SCAN_BYTES = 2**15
@@ -95,24 +96,26 @@ def _repeats(
     """
     cuts = stored(_segments(texts, length, anchor_lengths[0]))
     recurring = cuts.groupBy("anchor").agg(F.sum("anchors").alias("n")).where("n > 1").drop("n")
-    cuts = lookup(cuts, recurring, ["anchor"], "left_semi")
+    cuts = lookup(cuts, recurring, ["anchor"], "left_semi", salt_by=_PLACE)
     distinct = cuts.groupBy(*_SEGMENT, "size").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*_TEXT, "start")).alias("place")
+        F.count("*").alias("copies"), F.min(F.struct(*_PLACE)).alias("place")
     )
     distinct = stored(distinct.select(*_SEGMENT, "size", "copies", "place.*"))
     loads = distinct.groupBy("anchor").agg(F.sum("size").alias("load"))
     crowded = stored(loads.where((F.col("load") > shard_bytes) & F.lit(len(anchor_lengths) > 1)))
 
     schema = "anchor long, digest long, first long, stop long"
-    sharded = _with_bytes(distinct.join(crowded, "anchor", "left_anti"), texts)
+    sharded = _with_bytes(lookup(distinct, crowded, ["anchor"], "left_anti", ["digest"]), texts)
     found = by_groups(sharded, "anchor", lambda shard: _search(shard, length), schema)
     if not crowded.isEmpty():
-        rest = stored(_with_bytes(distinct.join(crowded, "anchor", "left_semi"), texts))
+        rest = lookup(distinct, crowded, ["anchor"], "left_semi", ["digest"])
+        rest = stored(_with_bytes(rest, texts))
         # A second copy is enough to show that all of a segment's windows repeat.
         as_texts = rest.unionAll(rest.where("copies > 1")).select(*_SEGMENT, "data")
         deeper = _repeats(as_texts.toDF(*_TEXT, "data"), length, anchor_lengths[1:], shard_bytes)
         found = found.unionAll(_maximal_runs(deeper).select(*_TEXT, F.inline("removed")))
-    return cuts.join(found, _SEGMENT).selectExpr(
+    counts = distinct.withColumnRenamed("copies", "count")
+    return salted_join(cuts, found, _SEGMENT, _PLACE, counts=counts).selectExpr(
         *_TEXT, "start + first AS start", "start + stop AS end"
     )
 
