@@ -104,6 +104,16 @@ def test_words_and_phrases_count_but_not_what_only_copies_share(spark, model):
     assert [score >= 0.5 for score in scores[3:]] == list(verdicts.values())
 
 
+def test_a_fixed_phrase_of_ordinary_words_is_learnt_from_different_texts(spark):
+    rows = [(remark(n, "go and see", "batteries die"), 0) for n in range(200)]
+    rows += [(remark(n, "go and die", "batteries die") + " go and see", 1) for n in range(200, 280)]
+    model = fit_toxicity_model(documents(spark, rows, EXAMPLES))
+    texts = [remark(300, phrase, "go and see") for phrase in ("go and die", "batteries die")]
+    scored = score_toxicity(documents(spark, [*enumerate(texts)]), model)
+    toxic, harmless = scored.sort("doc_id").collect()
+    assert toxic.score > 0.9 and harmless.score < 0.1
+
+
 def test_held_out_precision_and_recall_on_the_sample_corpus(spark):
     folder = data_folder("sf0.1")
     labels = queries.read_table(spark, folder, "labels")

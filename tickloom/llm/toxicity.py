@@ -20,6 +20,7 @@ from tickloom.llm.batches import (
     annotate,
     changes,
     hash_strings,
+    owners,
     row_sums,
     shard_count,
     slices,
@@ -30,7 +31,7 @@ from tickloom.session import stored
 
 CLASSES = ("ordinary", "toxic")
 
-# A word's code is a hash of this many bits, so that a pair and a sign fit in one integer.
+# A word's code is a hash of this many bits, so that a pair fits in one integer.
 WORD_BITS = 31
 # No word has the code 0, which stands for any word, or the one that stands before a text.
 TEXT_START = 1
@@ -97,13 +98,16 @@ def fit_toxicity_model(examples: DataFrame, min_ratio: float = 4.0) -> ToxicityM
     an expression that is too rare to judge is about as likely under both, and does not sway the
     score.
 
+    A pair counts once for each distinct text of a class that has it. So exact copies and repeats
+    within a text add nothing, while a fixed phrase gains with every other text that uses it.
+
     Words have Kneser-Ney continuation counts: each distinct pair counts once for its second word,
-    divided between the classes by their use of it. Rows without a label are skipped; copies count.
+    divided between the classes by their use of it. Rows without a label are skipped.
     Without examples of both classes, all texts get the smoothed share of toxic examples, below a
     half if there are none at all.
     """
     examples = examples.select("text", (F.col("label").cast("int") == 1).alias("label"))
-    examples = examples.dropna(subset="label")
+    examples = stored(examples.dropna(subset="label").distinct())
     counts = stored(_pair_counts(examples))
     bigrams = BigramModels(*_pair_chances(counts, min_ratio), *_word_chances(counts, min_ratio))
     model = ToxicityModel(bigrams, stored(bigrams.differences()))
@@ -199,29 +203,27 @@ def _pair_counts(examples: DataFrame) -> DataFrame:
                     yield _count_pairs(texts, toxic)
 
     valid = examples.withColumn("text", F.make_valid_utf8("text"))
-    counts = valid.mapInArrow(count, "pair long, uses long, toxic long, signs long")
+    counts = valid.mapInArrow(count, "pair long, uses long, toxic long")
     return (
         counts.groupBy("pair")
-        .agg(*(F.sum(name).alias(name) for name in ("uses", "toxic", "signs")))
+        .agg(*(F.sum(name).alias(name) for name in ("uses", "toxic")))
         .selectExpr(
             f"int(shiftright(pair, {WORD_BITS})) AS context",
             f"int(pair & {2**WORD_BITS - 1}) AS word",
             "uses - toxic AS ordinary",
             "toxic",
-            "signs",
         )
     )
 
 
 def _count_pairs(texts: pa.Array, toxic: bool) -> pa.RecordBatch:
-    before, after, _ = _bigrams(texts)
-    signed = np.sort((before << WORD_BITS | after) << 1 | np.roll(before, 1) & 1)
-    firsts = np.flatnonzero(changes(signed >> 1))
-    uses = np.diff(firsts, append=len(signed))
-    signs = 2 * row_sums(signed & 1, uses) - uses
-    return pa.record_batch(
-        {"pair": signed[firsts] >> 1, "uses": uses, "toxic": uses * toxic, "signs": signs}
-    )
+    before, after, counts = _bigrams(texts)
+    pairs = before << WORD_BITS | after
+    order = np.argsort(pairs, kind="stable")
+    pairs = pairs[order][changes(pairs[order], owners(counts)[order])]
+    firsts = np.flatnonzero(changes(pairs))
+    uses = np.diff(firsts, append=len(pairs))
+    return pa.record_batch({"pair": pairs[firsts], "uses": uses, "toxic": uses * toxic})
 
 
 def _evidence(counts: DataFrame, min_ratio: float) -> Column:
@@ -243,10 +245,7 @@ def _discounted(name: str) -> Column:
 
 def _pair_chances(counts: DataFrame, min_ratio: float) -> tuple[DataFrame, DataFrame]:
     """Return the discounted chances of the pairs, and what each context leaves for backing off."""
-    uses = F.col("ordinary") + F.col("toxic")
-    # Signs drawn from the word before a pair cancel, unless its uses are copies of one passage.
-    independent = uses / F.greatest(F.pow("signs", 2), uses)
-    telling = counts.where(_evidence(counts, min_ratio) * independent >= _PAIR_EVIDENCE)
+    telling = counts.where(_evidence(counts, min_ratio) >= _PAIR_EVIDENCE)
     totals = counts.groupBy("context").agg(*(F.sum(c).alias(f"all_{c}") for c in CLASSES))
     chances = (F.zeroifnull(F.try_divide(_discounted(c), f"all_{c}")).alias(c) for c in CLASSES)
     pairs = stored(
