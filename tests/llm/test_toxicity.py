@@ -114,6 +114,25 @@ def test_a_fixed_phrase_of_ordinary_words_is_learnt_from_different_texts(spark):
     assert toxic.score > 0.9 and harmless.score < 0.1
 
 
+def test_a_single_use_of_a_word_or_pair_is_slight_evidence(spark):
+    rows = [(prose(n, 40), n % 2) for n in range(40)]
+    rows += [("oaf", 1), ("dear", 0), ("go away", 1), ("go on", 0), ("far away", 0), ("so on", 1)]
+    bigrams = fit_toxicity_model(documents(spark, rows, EXAMPLES)).bigrams
+    ratio = ModelsByHand(bigrams).log_ratio
+    assert ratio("you dear") + 1e-4 < ratio("you unheard") < ratio("you oaf") - 1e-4
+    assert 1e-4 < ratio("go away") - ratio("go on") < 0.1
+
+
+def test_rare_forms_of_an_insult_are_caught_by_their_stem(spark):
+    rows = [(remark(n, f"doltish{n}", ""), 1) for n in range(60)]
+    rows += [(remark(n, "doltish", ""), 1) for n in range(60, 160)]
+    rows += [(remark(n, f"kindly{n}", ""), 0) for n in range(200, 600)]
+    model = fit_toxicity_model(documents(spark, rows, EXAMPLES))
+    docs = documents(spark, [(1, remark(700, "doltish7", "")), (2, remark(700, "kindly207", ""))])
+    scored = score_toxicity(docs, model).sort("doc_id").collect()
+    assert [row.score >= 0.5 for row in scored] == [True, False]
+
+
 def test_held_out_precision_and_recall_on_the_sample_corpus(spark):
     folder = data_folder("sf0.1")
     labels = queries.read_table(spark, folder, "labels")

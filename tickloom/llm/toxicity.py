@@ -20,30 +20,38 @@ from tickloom.llm.batches import (
     annotate,
     changes,
     hash_strings,
+    offsets_of,
     owners,
     row_sums,
     shard_count,
     slices,
 )
-from tickloom.llm.logistic import Calibration, calibrate
+from tickloom.llm.logistic import Calibration, calibrate, sigmoid
 from tickloom.operators.skew import fits_broadcast
 from tickloom.session import stored
 
 CLASSES = ("ordinary", "toxic")
 
+Odds = np.ndarray | float
+
 # A word's code is a hash of this many bits, so that a pair fits in one integer.
 WORD_BITS = 31
 # No word has the code 0, which stands for any word, or the one that stands before a text.
 TEXT_START = 1
 WORD_CODES = 2**WORD_BITS - 2
 
+_WORD_MASK = 2**WORD_BITS - 1
 _PUNCTUATION = string.punctuation + "¡¿«»“”‘’„…"
 _DISCOUNT = 0.75
-# The G statistics that chance reaches 1 time in 20 and 1 in 1,000. Pairs are far more numerous.
-_WORD_EVIDENCE, _PAIR_EVIDENCE = 3.84, 10.83
+# The G statistic that chance reaches 1 time in 1,000. Counts this telling are trusted by half.
+_HALF_TRUST = 10.83
+# Words that open with the same letters, this many, are taken for forms of one stem.
+_STEM_LETTERS = 5
 # Differences per word beyond this many nats count logarithmically, as only tiny texts have them.
 _USUAL_DIFFERENCE = 0.02
 _SCORES = "score double, log_ratio double"
+# Differences that are not broadcast are searched in parts of about this many keys, or fewer.
+_PART_KEYS = 2**19
 
 
 @dataclass(frozen=True)
@@ -64,10 +72,7 @@ class BigramModels:
         return math.log(self.unseen["toxic"] / self.unseen["ordinary"])
 
     def differences(self) -> DataFrame:
-        """Return the ``weight`` that each word, context or pair, as a ``key``, adds to that ratio.
-
-        What both models share cancels exactly, so most of the vocabulary needs no row.
-        """
+        """Return the ``weight`` that each word, context or pair (``key``) adds to that ratio."""
         ratio, context = F.expr("ln(toxic / ordinary)"), F.shiftleft("context", WORD_BITS)
         backoffs, words = self.backoffs.alias("backoffs"), self.words.alias("words")
         pairs = self.pairs.alias("pairs").join(backoffs, "context").join(words, "word")
@@ -75,7 +80,7 @@ class BigramModels:
         return (
             pairs.select(context + F.col("word"), toxic - ordinary)
             .unionAll(backoffs.select(context, ratio))
-            .unionAll(words.where("own").select("word", ratio - self.usual_ratio))
+            .unionAll(words.select("word", ratio - self.usual_ratio))
             .toDF("key", "weight")
         )
 
@@ -89,14 +94,44 @@ class ToxicityModel:
     calibration: Calibration = Calibration()
 
 
+@dataclass(frozen=True)
+class _Shrinkage:
+    """Turns class counts into odds of toxic to ordinary use, given the ``usual`` odds."""
+
+    usual: float
+    min_ratio: float
+
+    def with_odds(self, counts: DataFrame, *levels: str) -> DataFrame:
+        """Add ``odds`` by the stem's counts and those of ``levels``, each shrunk to the last."""
+
+        @F.arrow_udf("double")
+        def shrunk(*columns: pa.Array) -> pa.Array:
+            stem, word, *more = np.array(columns, float).reshape(len(columns) // 2, 2, -1)
+            # A word without any use is unseen, and so has no stem on record.
+            odds = self._shrunk(*stem * word.any(axis=0), self.usual)
+            for level in (word, *more):
+                odds = self._shrunk(*level, odds)
+            return pa.array(odds)
+
+        names = (f"{level}_{c}" for level in ("stem", *levels) for c in CLASSES)
+        return counts.withColumn("odds", shrunk(*names))
+
+    def _shrunk(self, ordinary: np.ndarray, toxic: np.ndarray, prior: Odds) -> np.ndarray:
+        """Leave each class the trusted part of its count, and divide the rest by ``prior``."""
+        trust = sigmoid((_evidence(ordinary, toxic, prior, self.min_ratio) - _HALF_TRUST) / 2)
+        own = [trust * (count - _DISCOUNT * np.minimum(count, 1)) for count in (ordinary, toxic)]
+        shared = np.maximum(ordinary + toxic - sum(own), _DISCOUNT) / (1 + prior)
+        return (own[1] + shared * prior) / (own[0] + shared)
+
+
 def fit_toxicity_model(examples: DataFrame, min_ratio: float = 4.0) -> ToxicityModel:
     """Count the word pairs of all rows of ``text`` and ``label`` (1 for toxic, else ordinary).
 
-    The models keep the discounted counts of all pairs and words that one class demonstrably uses
-    over ``min_ratio`` times as often as the other. No other count is lost: that of a pair goes to
-    its context's backoff weight, and that of a word to a distribution which both models share. So
-    an expression that is too rare to judge is about as likely under both, and does not sway the
-    score.
+    Every word and pair keeps its discounted class counts, shrunk smoothly towards what it backs off
+    to: a pair towards its second word, a word towards its stem, and a stem towards the counts that
+    both models share. The surer it is that one class uses it over ``min_ratio`` times as often as
+    that suggests, the less it is shrunk. So a rare expression sways the score a little, and the
+    rare forms of a telling stem a lot.
 
     A pair counts once for each distinct text of a class that has it. So exact copies and repeats
     within a text add nothing, while a fixed phrase gains with every other text that uses it.
@@ -108,10 +143,15 @@ def fit_toxicity_model(examples: DataFrame, min_ratio: float = 4.0) -> ToxicityM
     """
     examples = examples.select("text", (F.col("label").cast("int") == 1).alias("label"))
     examples = stored(examples.dropna(subset="label").distinct())
-    counts = stored(_pair_counts(examples))
-    bigrams = BigramModels(*_pair_chances(counts, min_ratio), *_word_chances(counts, min_ratio))
+    pairs = stored(_pair_counts(examples))
+    words = _word_counts(pairs)
+    all_ordinary, all_toxic = words.agg(*(F.sum(f"word_{c}") for c in CLASSES)).first()
+    shrinkage = _Shrinkage((all_toxic or 1) / (all_ordinary or 1), min_ratio)
+    counts = stored(pairs.drop("stem").join(words, "word"))
+    bigrams = BigramModels(*_pair_chances(counts, shrinkage), *_word_chances(words, shrinkage))
     model = ToxicityModel(bigrams, stored(bigrams.differences()))
-    return replace(model, calibration=_calibration(examples, model))
+    scored = _scored_as_new(examples, bigrams, counts, shrinkage)
+    return replace(model, calibration=_calibration(scored))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -131,44 +171,72 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         scores = calibration(np.arcsinh(ratios / _USUAL_DIFFERENCE)) * (counts > 0)
         return scores, pa.array(ratios, mask=counts == 0)
 
-    if fits_broadcast(model.differences, 16 * model.differences.count()):
+    size = model.differences.count()
+    if fits_broadcast(model.differences, 16 * size):
         known = model.differences.toArrow().sort_by("key")
         return annotate(docs, _SCORES, lambda texts: score(texts, known))
 
-    def wanted_keys(shard: pa.Table) -> pa.Table:
-        keys = np.sort(_keys(shard["text"].combine_chunks())[0], axis=None)
-        keys = keys[changes(keys)]
-        return pa.table({"shard": pa.repeat(shard["shard"][0], len(keys)), "key": keys})
-
     def score_shard(shard: pa.Table, fetched: pa.Table) -> pa.Table:
-        scores = score(shard["text"].combine_chunks(), fetched.sort_by("key"))
+        known = pa.table({name: pc.list_flatten(fetched[name]) for name in ("key", "weight")})
+        scores = score(shard["text"].combine_chunks(), known.sort_by("key"))
         return pa.table([shard["row"], *scores], ["row", *added.names])
 
-    added = StructType.fromDDL(_SCORES)
-    rows = _in_shards(docs.drop(*added.names))
-    texts = rows.select("shard", "text").groupBy("shard")
-    needed = texts.applyInArrow(wanted_keys, "shard long, key long").join(model.differences, "key")
+    added, n_shards = StructType.fromDDL(_SCORES), shard_count(docs)
+    rows = _in_shards(docs.drop(*added.names), n_shards)
+    needed = _fetch(rows, model.differences, max(n_shards, size // _PART_KEYS))
     shards = rows.groupBy("shard").cogroup(needed.groupBy("shard"))
     scored = shards.applyInArrow(score_shard, StructType([rows.schema["row"], *added]))
     return scored.select("row.*", *added.names)
 
 
-def word_codes(words: pa.Array) -> np.ndarray:
-    """Return the code of each word, whatever its case and the punctuation around it."""
+def word_codes(words: pa.Array, letters: int | None = None) -> np.ndarray:
+    """Return the code of each word or of its first ``letters``, whatever case and punctuation."""
     bare = pc.utf8_trim(pc.utf8_lower(words), _PUNCTUATION)
+    bare = pc.utf8_slice_codeunits(bare, 0, letters) if letters else bare
     return (hash_strings(bare) % WORD_CODES).view(np.int64) + TEXT_START + 1
 
 
-def _in_shards(docs: DataFrame) -> DataFrame:
+def _in_shards(docs: DataFrame, n_shards: int) -> DataFrame:
     """Deal rows by position, which spreads copies too. Storing the deal fixes it for retries."""
-    shard = F.pmod(F.xxhash64(F.monotonically_increasing_id()), shard_count(docs))
-    text = F.coalesce(F.make_valid_utf8("text"), F.lit(""))
-    return stored(docs.select(shard.alias("shard"), F.struct("*").alias("row"), text.alias("text")))
+    shard = F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_shards)
+    rows = stored(docs.select(shard.alias("shard"), F.struct("*").alias("row")))
+    text = F.coalesce(F.make_valid_utf8("row.text"), F.lit(""))
+    return rows.repartition("shard").withColumn("text", text)
+
 
+def _fetch(rows: DataFrame, differences: DataFrame, n_parts: int) -> DataFrame:
+    """Return lists of each ``key`` and ``weight`` that a ``shard`` needs, a row for each part."""
+    # The keys of contexts are multiples of a power of two, which only an odd number deals evenly.
+    n_parts |= 1
 
-def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def ask(shard: pa.Table) -> pa.Table:
+        keys = np.sort(_keys(shard["text"].combine_chunks())[0], axis=None)
+        keys = keys[changes(keys)]
+        parts, sizes = np.unique(keys % n_parts, return_counts=True)
+        wanted = _lists(keys[np.argsort(keys % n_parts, kind="stable")], sizes)
+        asker = pa.repeat(shard["shard"][0], len(parts))
+        return pa.table({"shard": asker, "part": parts, "wanted": wanted})
+
+    def answer(asked: pa.Table, part: pa.Table) -> pa.Table:
+        keys = pc.list_flatten(asked["wanted"]).to_numpy()
+        weights = _weights(keys, part.sort_by("key"))
+        found = weights != 0
+        sizes = row_sums(found, pc.list_value_length(asked["wanted"]).to_numpy())
+        lists = _lists(keys[found], sizes), _lists(weights[found], sizes)
+        return pa.table([asked["shard"], *lists], ["shard", "key", "weight"])
+
+    texts = rows.select("shard", "text").groupBy("shard")
+    asked = texts.applyInArrow(ask, "shard long, part long, wanted array<long>").groupBy("part")
+    parts = asked.cogroup(differences.withColumn("part", F.col("key") % n_parts).groupBy("part"))
+    return parts.applyInArrow(answer, "shard long, key array<long>, weight array<double>")
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), values)
+
+
+def _bigrams(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the codes of each pair's first and second word, and the pairs per text."""
-    words = Words(texts)
     after = word_codes(words.vocabulary)[words.ids]
     before = np.roll(after, 1)
     before[words.offsets[:-1][words.counts > 0]] = TEXT_START
@@ -177,20 +245,25 @@ def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the keys of every word's context, of itself and of both, and the words per text."""
-    before, after, counts = _bigrams(texts)
+    before, after, counts = _bigrams(Words(texts))
     return np.array([before << WORD_BITS, after, before << WORD_BITS | after]), counts
 
 
+def _weights(keys: np.ndarray, differences: pa.Table) -> np.ndarray:
+    """Look keys up in differences sorted by key. One without a row weighs 0."""
+    known = np.append(differences["key"].to_numpy(), np.iinfo(np.int64).max)
+    weights = np.append(differences["weight"].to_numpy(), 0.0)
+    places = np.searchsorted(known, keys)
+    return weights[places] * (known[places] == keys)
+
+
 def _log_ratios(
     texts: pa.Array, differences: pa.Table, usual: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return each text's mean log ratio by differences sorted by key, and its number of words."""
     keys, counts = _keys(texts)
-    known = np.append(differences["key"].to_numpy(), np.iinfo(np.int64).max)
-    weights = np.append(differences["weight"].to_numpy(), 0.0)
     used = pa.array(keys.ravel()).dictionary_encode()
-    places = np.searchsorted(known, used.dictionary)
-    found = weights[places] * (known[places] == used.dictionary.to_numpy())
+    found = _weights(used.dictionary.to_numpy(), differences)
     per_word = found.take(used.indices).reshape(keys.shape).sum(axis=0)
     return usual + row_sums(per_word, counts) / np.maximum(counts, 1), counts
 
@@ -203,82 +276,126 @@ def _pair_counts(examples: DataFrame) -> DataFrame:
                     yield _count_pairs(texts, toxic)
 
     valid = examples.withColumn("text", F.make_valid_utf8("text"))
-    counts = valid.mapInArrow(count, "pair long, uses long, toxic long")
+    counts = valid.mapInArrow(count, "pair long, uses long, toxic long, stem long")
     return (
         counts.groupBy("pair")
-        .agg(*(F.sum(name).alias(name) for name in ("uses", "toxic")))
+        .agg(*(F.sum(name).alias(name) for name in ("uses", "toxic")), F.max("stem").alias("stem"))
         .selectExpr(
             f"int(shiftright(pair, {WORD_BITS})) AS context",
-            f"int(pair & {2**WORD_BITS - 1}) AS word",
-            "uses - toxic AS ordinary",
-            "toxic",
+            f"int(pair & {_WORD_MASK}) AS word",
+            "int(stem) AS stem",
+            "uses - toxic AS pair_ordinary",
+            "toxic AS pair_toxic",
         )
     )
 
 
 def _count_pairs(texts: pa.Array, toxic: bool) -> pa.RecordBatch:
-    before, after, counts = _bigrams(texts)
+    words = Words(texts)
+    before, after, counts = _bigrams(words)
     pairs = before << WORD_BITS | after
     order = np.argsort(pairs, kind="stable")
     pairs = pairs[order][changes(pairs[order], owners(counts)[order])]
     firsts = np.flatnonzero(changes(pairs))
     uses = np.diff(firsts, append=len(pairs))
-    return pa.record_batch({"pair": pairs[firsts], "uses": uses, "toxic": uses * toxic})
+    pairs = pairs[firsts]
+    # Words that share a code by chance get the largest of their stems, whichever came first.
+    codes, stems = word_codes(words.vocabulary), word_codes(words.vocabulary, _STEM_LETTERS)
+    named = np.sort(codes << WORD_BITS | stems)
+    stem = named[np.searchsorted(named >> WORD_BITS, pairs & _WORD_MASK, "right") - 1] & _WORD_MASK
+    return pa.record_batch({"pair": pairs, "uses": uses, "toxic": uses * toxic, "stem": stem})
+
+
+def _word_counts(pairs: DataFrame) -> DataFrame:
+    """Return each word's continuation counts, and those of all words with its stem."""
+    uses = F.col("pair_ordinary") + F.col("pair_toxic")
+    continued = (F.sum(F.col(f"pair_{c}") / uses).alias(f"word_{c}") for c in CLASSES)
+    words = stored(pairs.groupBy("word").agg(F.max("stem").alias("stem"), *continued))
+    stems = words.groupBy("stem").agg(*(F.sum(f"word_{c}").alias(f"stem_{c}") for c in CLASSES))
+    return stored(words.join(stored(stems), "stem").drop("stem"))
 
 
-def _evidence(counts: DataFrame, min_ratio: float) -> Column:
-    """Return the G statistic against a row's two rates being within ``min_ratio`` of each other."""
-    all_ordinary, all_toxic = counts.agg(F.sum("ordinary"), F.sum("toxic")).first()
-    if not (all_ordinary and all_toxic):
-        return F.lit(0.0)
-    ordinary, toxic, usual = F.col("ordinary"), F.col("toxic"), all_toxic / all_ordinary
-    odds = F.least(F.try_divide(toxic, ordinary), F.lit(usual * min_ratio))
-    odds = F.greatest(odds, F.lit(usual / min_ratio))
-    expected = (ordinary + toxic) / (1 + odds)
-    terms = ordinary * F.log(ordinary / expected), toxic * F.log(toxic / (expected * odds))
-    return 2 * sum(map(F.zeroifnull, terms))
+def _evidence(ordinary: np.ndarray, toxic: np.ndarray, prior: Odds, min_ratio: float) -> np.ndarray:
+    """Return the G statistic against two counts' odds being within ``min_ratio`` of ``prior``."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        odds = np.clip(toxic / ordinary, prior / min_ratio, prior * min_ratio)
+        expected = (ordinary + toxic) / (1 + odds)
+        terms = ordinary * np.log(ordinary / expected), toxic * np.log(toxic / (expected * odds))
+    return 2 * np.nansum(terms, axis=0)
 
 
-def _discounted(name: str) -> Column:
-    return F.greatest(F.col(name) - _DISCOUNT, F.lit(0.0))
+def _shares(odds: Column | float) -> dict[str, Column | float]:
+    return {"ordinary": 1 / (1 + odds), "toxic": odds / (1 + odds)}
 
 
-def _pair_chances(counts: DataFrame, min_ratio: float) -> tuple[DataFrame, DataFrame]:
+def _pair_chances(counts: DataFrame, shrinkage: _Shrinkage) -> tuple[DataFrame, DataFrame]:
     """Return the discounted chances of the pairs, and what each context leaves for backing off."""
-    telling = counts.where(_evidence(counts, min_ratio) >= _PAIR_EVIDENCE)
-    totals = counts.groupBy("context").agg(*(F.sum(c).alias(f"all_{c}") for c in CLASSES))
-    chances = (F.zeroifnull(F.try_divide(_discounted(c), f"all_{c}")).alias(c) for c in CLASSES)
-    pairs = stored(
-        telling.join(totals, "context").select(F.col("context").cast("long"), "word", *chances)
+    kept = F.col("pair_ordinary") + F.col("pair_toxic") - _DISCOUNT
+    divided = ((kept * share).alias(c) for c, share in _shares(F.col("odds")).items())
+    counts = shrinkage.with_odds(counts, "word", "pair")
+    pairs = stored(counts.select(F.col("context").cast("long"), "word", *divided))
+    left = {c: _DISCOUNT * share * F.count("*") for c, share in _shares(shrinkage.usual).items()}
+    totals = stored(
+        pairs.groupBy("context").agg(
+            *(left[c].alias(f"left_{c}") for c in CLASSES),
+            *((left[c] + F.sum(c)).alias(f"all_{c}") for c in CLASSES),
+        )
     )
-    return pairs, pairs.groupBy("context").agg(*((1 - F.sum(c)).alias(c) for c in CLASSES))
+    chances = (f"{c} / all_{c} AS {c}" for c in CLASSES)
+    backoffs = totals.selectExpr("context", *(f"left_{c} / all_{c} AS {c}" for c in CLASSES))
+    return pairs.join(totals, "context").selectExpr("context", "word", *chances), backoffs
 
 
-def _word_chances(counts: DataFrame, min_ratio: float) -> tuple[DataFrame, dict[str, float]]:
-    """Smooth each class's continuation counts by the shared ones, and those by a uniform choice."""
-    uses = F.col("ordinary") + F.col("toxic")
-    words = stored(counts.groupBy("word").agg(*(F.sum(F.col(c) / uses).alias(c) for c in CLASSES)))
-    words = words.withColumn("own", _evidence(words, min_ratio) >= _WORD_EVIDENCE)
-    own = {c: F.when(F.col("own"), _discounted(c)).otherwise(0.0) for c in CLASSES}
-    pooled = uses - sum(own.values())
-    summed = {"words": F.lit(1), "pooled": pooled}
-    summed |= {c: F.col(c) for c in CLASSES} | {f"own_{c}": own[c] for c in CLASSES}
-    total = words.agg(*(F.zeroifnull(F.sum(v)).alias(name) for name, v in summed.items())).first()
+def _word_chances(words: DataFrame, shrinkage: _Shrinkage) -> tuple[DataFrame, dict[str, float]]:
+    """Divide continuation counts between the classes, and smooth them by a uniform choice."""
+    uses = F.col("word_ordinary") + F.col("word_toxic")
+    divided = ((uses * share).alias(c) for c, share in _shares(F.col("odds")).items())
+    words = stored(shrinkage.with_odds(words, "word").select("word", *divided))
+    sums = (F.zeroifnull(F.sum(c)).alias(c) for c in CLASSES)
+    total = words.agg(F.count("*").alias("words"), *sums).first()
 
     reserve = _DISCOUNT * total["words"] + 1
-    floor, all_shared = reserve / WORD_CODES, total["pooled"] + reserve
     chances, unseen = {}, {}
-    for c in CLASSES:
-        size = max(total[c], 1)
-        per_shared = (1 - total[f"own_{c}"] / size) / all_shared
-        chances[c], unseen[c] = own[c] / size + (pooled + floor) * per_shared, floor * per_shared
+    for c, share in _shares(shrinkage.usual).items():
+        size = total[c] + share * reserve
+        unseen[c] = share * reserve / WORD_CODES / size
+        chances[c] = F.col(c) / size + unseen[c]
     return words.withColumns(chances), unseen
 
 
-def _calibration(examples: DataFrame, model: ToxicityModel) -> Calibration:
+def _scored_as_new(
+    examples: DataFrame, bigrams: BigramModels, counts: DataFrame, shrinkage: _Shrinkage
+) -> DataFrame:
+    """Score each example nearly as if it had been left out, by taking its use off every pair.
+
+    Its rare words would otherwise vouch for its own label, which no new text's do.
+    """
+    contexts = bigrams.backoffs.selectExpr(
+        f"shiftleft(context, {WORD_BITS}) AS key", "ln(toxic / ordinary) AS weight"
+    )
+    key = F.shiftleft(F.col("context").cast("long"), WORD_BITS) + F.col("word")
+    uses = F.col("pair_ordinary") + F.col("pair_toxic")
+
+    def scored(own: str) -> DataFrame:
+        others = {}
+        for c in CLASSES:
+            pair = others[f"pair_{c}"] = F.col(f"pair_{c}") - int(c == own)
+            lost = F.col(f"pair_{c}") / uses - pair / F.greatest(uses - 1, F.lit(1))
+            for name in (f"word_{c}", f"stem_{c}"):
+                others[name] = F.greatest(F.col(name) - lost, F.lit(0.0))
+        pairs = counts.where(f"pair_{own} > 0").withColumns(others)
+        pairs = shrinkage.with_odds(pairs, "word", "pair")
+        weights = pairs.select(key, F.log(F.col("odds") / shrinkage.usual))
+        texts = examples.where(F.col("label") == (own == "toxic"))
+        return score_toxicity(texts, ToxicityModel(bigrams, contexts.unionAll(weights)))
+
+    return scored("ordinary").unionAll(scored("toxic"))
+
+
+def _calibration(scored: DataFrame) -> Calibration:
     """Fit the calibration to a histogram of all examples' log ratios."""
     difference = F.round(F.asinh(F.col("log_ratio") / _USUAL_DIFFERENCE), 2)
-    scored = score_toxicity(examples, model).dropna(subset="log_ratio")
+    scored = scored.dropna(subset="log_ratio")
     bins = scored.groupBy("label", difference.alias("difference")).count().toArrow()
     bins = bins.sort_by([("label", "ascending"), ("difference", "ascending")])
     toxic, sizes = bins["label"].to_numpy().astype(bool), bins["count"].to_numpy()
