@@ -16,7 +16,7 @@ from tickloom.operators.quality import fetch_health
 from tickloom.operators.records import record_bodies
 from tickloom.plans.results import result_union
 from tickloom.schemas import INDICATOR_RECORD_FIELDS, PREDICTION_RECORD_FIELDS, TICK_MESSAGES
-from tickloom.session import no_rows, shared_folder
+from tickloom.session import no_rows, settings, shared_folder
 from tickloom.sources.http import (
     Endpoint,
     HttpTransport,
@@ -149,12 +149,23 @@ def test_a_broker_gets_the_archive_in_order_of_arrival(spark, odd_folder, monkey
             arrived[message.msg_key].append(message.seq)
 
     in_ranges = partial(in_sending_order, range_messages=300)
-    monkeypatch.setattr("tickloom.jobs.archive.in_sending_order", in_ranges)
-    republish(ticks, mock.Mock(publish=receive), key)
+    monkeypatch.setattr("tickloom.sources.topics.in_sending_order", in_ranges)
+    monkeypatch.setattr(KafkaTopic, "publish", staticmethod(receive))
+    republish(ticks, KafkaTopic("broker.invalid:9092", "ticks"), key)
     assert all(numbers == sorted(set(numbers)) for numbers in arrived.values())
     assert sum(map(len, sends)) == ticks.distinct().count() > 2 * max(map(len, sends))
 
 
+def test_a_folder_gets_the_archive_from_several_tasks(spark, odd_folder, tmp_path):
+    ticks, topic = Inputs(spark, odd_folder).table("ticks"), FolderTopic(f"{tmp_path}/topic")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        republish(ticks, topic)
+    sent = topic.read(spark)
+    assert len(sent.inputFiles()) > 1
+    numbers = sorted(ticks.distinct().select("seq").collect())
+    assert sorted(sent.select("msg_offset").collect()) == numbers
+
+
 def test_the_network_transport_gets_and_posts_over_one_session():
     with mock.patch("requests.Session") as sessions:
         session, transport = sessions.return_value, HttpTransport(timeout_seconds=3)

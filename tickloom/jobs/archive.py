@@ -19,13 +19,12 @@ from tickloom.operators.ticks import series_ticks
 from tickloom.schemas import QUOTE_FIELDS, TICK_FIELDS, TICKS, typed
 from tickloom.session import cached, spread, together
 from tickloom.sources.tables import Days, Table
-from tickloom.sources.topics import Topic, in_sending_order
+from tickloom.sources.topics import Topic
 
 
 def republish(ticks: DataFrame, topic: Topic, key: str | None = MESSAGE_KEY) -> None:
     """Publish every archived tick once and in order, so that consumers can replay history."""
-    for messages in in_sending_order(encode_ticks(ticks.distinct(), key)):
-        topic.publish(messages)
+    topic.publish_in_order(encode_ticks(ticks.distinct(), key))
 
 
 def screen_topic(messages: DataFrame, folder: str) -> tuple[Table, Table]:

@@ -5,6 +5,7 @@ Both are read with the columns of ``schemas.TICK_MESSAGES``. Both take messages
 the ``msg_partition`` also gives the ``msg_offset`` that the message is to have there.
 """
 
+import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
@@ -94,11 +95,15 @@ class KafkaTopic:
         """Append messages in the order in which the tasks have them."""
         to_kafka(messages).write.save(format="kafka", **self._options(topic=self.name))
 
-    def publish_batch(self, messages: DataFrame, batch_id: int) -> None:
-        """Append a numbered batch with each key's messages in order, at least once."""
+    def publish_in_order(self, messages: DataFrame) -> None:
+        """Append messages so that each key's offsets follow ``seq``, by sending them in turn."""
         for part in in_sending_order(messages):
             self.publish(part)
 
+    def publish_batch(self, messages: DataFrame, batch_id: int) -> None:
+        """Append a numbered batch with each key's messages in order, at least once."""
+        self.publish_in_order(messages)
+
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         """Prepare to append a stream of messages in the same way."""
         return messages.writeStream.foreachBatch(
@@ -138,6 +143,17 @@ class FolderTopic:
         """Append a batch of messages."""
         self._stamped(messages).write.parquet(self.path, mode="append")
 
+    def publish_in_order(self, messages: DataFrame) -> None:
+        """Append messages from all tasks at once; consumers get them together, with their offsets.
+
+        Only a topic that is read by ``files_per_batch`` needs its files written one after another.
+        """
+        if self.files_per_batch is None:
+            add_files_once(self._stamped(messages), self.path, f"sent-{uuid.uuid4().hex}")
+        else:
+            for part in in_sending_order(messages):
+                self.publish(part)
+
     def publish_batch(self, messages: DataFrame, batch_id: int) -> None:
         """Append a numbered batch exactly once; consumers get all of it together."""
         add_files_once(self._stamped(messages), self.path, f"batch-{batch_id:012}")
