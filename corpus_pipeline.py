@@ -42,10 +42,10 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat documents so that the sources, in order, weigh 5, 2, 1, 5 and so on.
 
-    A document comes up to three times, always with its own id, and one per source may be cut short.
+    A document comes up to three times, always whole and with its own id, in no set order.
     The null source counts as the last. Texts without words go, and repeated rows count once.
     """
-    return _recounted(mix_sources(docs, SOURCE_WEIGHTS).documents(docs))
+    return mix_sources(docs, SOURCE_WEIGHTS).documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

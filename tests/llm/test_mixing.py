@@ -79,10 +79,20 @@ def test_the_mixed_documents_hold_the_words_that_are_taken(spark, rows):
     assert mixed.columns == docs.columns
     for doc_id, text in mixed.select("doc_id", "text").collect():
         words[doc_id] += len(text.split())
-    assert words == dict(mix.usage().where("taken > 0").select("doc_id", "taken").collect())
+    usage = mix.usage().where("taken > 0").select("doc_id", "taken", "size").collect()
+    assert words == Counter({key: int(taken / size + 0.5) * size for key, taken, size in usage})
     assert words[None] == 6
 
 
+@pytest.mark.parametrize("share, taken", [(0.24, 2), (0.26, 3), (1.26, 13)])
+def test_the_last_document_is_taken_or_left_whole(spark, share, taken):
+    texts = {n: prose(n, 10) + "\n" for n in range(10)}
+    docs = documents(spark, [*texts.items()])
+    mixed = mix_sources(docs, (1,), share=share).documents(docs).collect()
+    assert [row.text for row in mixed] == [texts[row.doc_id] for row in mixed]
+    assert len(mixed) == taken
+
+
 def test_the_blocks_of_one_pass_add_up_to_the_texts(spark, rows):
     texts = {doc_id: text for doc_id, text, _, _ in rows} | {None: "\n é\t😀  x\r\ny "}
     docs = documents(spark, [*texts.items()] * 2)

@@ -43,17 +43,15 @@ class Mix:
         )
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """Return the rows of ``docs`` once for each time they are taken.
+        """Return the rows of ``docs``, whole and in no order, once for each time they are taken.
 
-        The last that a source gives ends with the word that meets its target.
+        The document in which a source meets its target is taken if at least half of it is needed,
+        so the source is off by half that document at most. Only ``blocks`` follows the schedule.
         """
-        passes = self.segments.groupBy("document", "size", "epoch").agg(F.sum("length").alias("n"))
-        takes = passes.groupBy("document", "size").agg(F.collect_list("n").alias("takes"))
-        taken = self._rows(docs).join(takes, "document").withColumn("words", F.explode("takes"))
-        opening = F.slice(F.split("row.text", _WORD_END), 1, F.col("words").cast("int"))
-        text = F.when(F.col("words") < F.col("size"), F.array_join(opening, ""))
-        cut = F.col("row").withField("text", F.coalesce(text, "row.text"))
-        return taken.select(cut.alias("row")).select("row.*")
+        taken = self.segments.groupBy("document", "size").agg(F.sum("length").alias("words"))
+        takes = taken.selectExpr("document", "int((2 * words + size) DIV (2 * size)) AS times")
+        rows = self._rows(docs).join(takes, "document")
+        return rows.select(F.inline(F.array_repeat("row", "times")))
 
     def blocks(self, docs: DataFrame) -> DataFrame:
         """Return the mix as a trainer reads it, in order of ``slot``: one block of text at a time.
