@@ -1,6 +1,7 @@
 """Scoring toxicity by comparing two Kneser-Ney language models, of toxic and of ordinary text.
 
 Counts and chances are Spark tables with a column for each class. They grow with the examples.
+Only the counts of pairs stay on disk; their chances and weights are derived as they are read.
 """
 
 import math
@@ -13,34 +14,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from tickloom.llm.batches import (
-    Words,
-    annotate,
-    changes,
-    hash_strings,
-    offsets_of,
-    owners,
-    row_sums,
-    shard_count,
-    slices,
-)
-from tickloom.llm.logistic import Calibration, calibrate, sigmoid
-from tickloom.operators.skew import fits_broadcast
-from tickloom.session import stored
 
-CLASSES = ("ordinary", "toxic")
+from tickloom.llm.batches import Words, annotate, changes, hash_strings, owners, shard_count, slices
+from tickloom.llm.keyed import PASSES, Weights, dealt, received, text_digest, weight_sums
+from tickloom.llm.logistic import Calibration, calibrate
+from tickloom.llm.scratch import stored_for_now, stored_in_turn
+from tickloom.operators.skew import fits_broadcast, lookup
 
-Odds = np.ndarray | float
+CLASSES = ("ordinary", "toxic")
 
 # A word's code is a hash of this many bits, so that a pair fits in one integer.
 WORD_BITS = 31
-# No word has the code 0, which stands for any word, or the one that stands before a text.
+# No word has the code 0, which stands for no word, or the one that stands before a text.
 TEXT_START = 1
 WORD_CODES = 2**WORD_BITS - 2
 
 _WORD_MASK = 2**WORD_BITS - 1
+_PAIR_KEY = f"shiftleft(bigint(context), {WORD_BITS}) + word"
 _PUNCTUATION = string.punctuation + "¡¿«»“”‘’„…"
 _DISCOUNT = 0.75
 # The G statistic that chance reaches 1 time in 1,000. Counts this telling are trusted by half.
@@ -50,8 +40,8 @@ _STEM_LETTERS = 5
 # Differences per word beyond this many nats count logarithmically, as only tiny texts have them.
 _USUAL_DIFFERENCE = 0.02
 _SCORES = "score double, log_ratio double"
-# Differences that are not broadcast are searched in parts of about this many keys, or fewer.
-_PART_KEYS = 2**19
+# Pairs are counted in shards of about this many bytes of text, and summed in as many parts.
+_SHARD_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -71,23 +61,13 @@ class BigramModels:
         """The log ratio of all words whose chances come from the shared counts alone."""
         return math.log(self.unseen["toxic"] / self.unseen["ordinary"])
 
-    def differences(self) -> DataFrame:
-        """Return the ``weight`` that each word, context or pair (``key``) adds to that ratio."""
-        ratio, context = F.expr("ln(toxic / ordinary)"), F.shiftleft("context", WORD_BITS)
-        backoffs, words = self.backoffs.alias("backoffs"), self.words.alias("words")
-        pairs = self.pairs.alias("pairs").join(backoffs, "context").join(words, "word")
-        ordinary, toxic = (F.expr(f"log1p(pairs.{c} / backoffs.{c} / words.{c})") for c in CLASSES)
-        return (
-            pairs.select(context + F.col("word"), toxic - ordinary)
-            .unionAll(backoffs.select(context, ratio))
-            .unionAll(words.select("word", ratio - self.usual_ratio))
-            .toDF("key", "weight")
-        )
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two models, the table of their differences, and the line from a ratio to a score."""
+    """The two models, the table of their differences, and the line from a ratio to a score.
+
+    Each row of the differences is a ``weight`` that every use of a ``key`` adds to the log ratio.
+    """
 
     bigrams: BigramModels
     differences: DataFrame
@@ -101,27 +81,35 @@ class _Shrinkage:
     usual: float
     min_ratio: float
 
-    def with_odds(self, counts: DataFrame, *levels: str) -> DataFrame:
-        """Add ``odds`` by the stem's counts and those of ``levels``, each shrunk to the last."""
+    def with_word_odds(self, counts: DataFrame) -> DataFrame:
+        """Add ``word_odds``, shrunk towards those of the stem, and these towards the usual ones."""
+        counts = self._shrunk(counts, "stem", F.lit(self.usual))
+        # A word without any use is unseen, and so has no stem on record.
+        known = F.when(F.expr("word_ordinary + word_toxic > 0"), F.col("stem_odds"))
+        counts = counts.withColumn("stem_odds", known.otherwise(self.usual))
+        return self._shrunk(counts, "word", F.col("stem_odds"))
 
-        @F.arrow_udf("double")
-        def shrunk(*columns: pa.Array) -> pa.Array:
-            stem, word, *more = np.array(columns, float).reshape(len(columns) // 2, 2, -1)
-            # A word without any use is unseen, and so has no stem on record.
-            odds = self._shrunk(*stem * word.any(axis=0), self.usual)
-            for level in (word, *more):
-                odds = self._shrunk(*level, odds)
-            return pa.array(odds)
+    def with_pair_odds(self, counts: DataFrame) -> DataFrame:
+        """Add ``word_odds``, and ``pair_odds`` that are shrunk towards them."""
+        return self._shrunk(self.with_word_odds(counts), "pair", F.col("word_odds"))
 
-        names = (f"{level}_{c}" for level in ("stem", *levels) for c in CLASSES)
-        return counts.withColumn("odds", shrunk(*names))
-
-    def _shrunk(self, ordinary: np.ndarray, toxic: np.ndarray, prior: Odds) -> np.ndarray:
+    def _shrunk(self, counts: DataFrame, level: str, prior: Column) -> DataFrame:
         """Leave each class the trusted part of its count, and divide the rest by ``prior``."""
-        trust = sigmoid((_evidence(ordinary, toxic, prior, self.min_ratio) - _HALF_TRUST) / 2)
-        own = [trust * (count - _DISCOUNT * np.minimum(count, 1)) for count in (ordinary, toxic)]
-        shared = np.maximum(ordinary + toxic - sum(own), _DISCOUNT) / (1 + prior)
-        return (own[1] + shared * prior) / (own[0] + shared)
+        ordinary, toxic = both = [F.col(f"{level}_{c}") for c in CLASSES]
+        least, most = prior / self.min_ratio, prior * self.min_ratio
+        nearest = F.greatest(F.least(F.try_divide(toxic, ordinary), most), least)
+        doubt = F.exp((_HALF_TRUST - _evidence(ordinary, toxic, F.col("nearest"))) * 0.5)
+        own = [F.col("trust") * (count - _DISCOUNT * F.least(count, F.lit(1))) for count in both]
+        rest = F.greatest(ordinary + toxic - F.expr("own_ordinary + own_toxic"), F.lit(_DISCOUNT))
+        odds = (F.col("own_toxic") + F.col("shared") * prior) / F.expr("own_ordinary + shared")
+        # Each step is a column of its own, or the expression would multiply from level to level.
+        return (
+            counts.withColumn("nearest", nearest)
+            .withColumn("trust", 1 / (1 + doubt))
+            .withColumns({f"own_{c}": count for c, count in zip(CLASSES, own)})
+            .withColumn("shared", rest / (1 + prior))
+            .select(*counts.columns, odds.alias(f"{level}_odds"))
+        )
 
 
 def fit_toxicity_model(examples: DataFrame, min_ratio: float = 4.0) -> ToxicityModel:
@@ -142,16 +130,13 @@ def fit_toxicity_model(examples: DataFrame, min_ratio: float = 4.0) -> ToxicityM
     half if there are none at all.
     """
     examples = examples.select("text", (F.col("label").cast("int") == 1).alias("label"))
-    examples = stored(examples.dropna(subset="label").distinct())
-    pairs = stored(_pair_counts(examples))
-    words = _word_counts(pairs)
-    all_ordinary, all_toxic = words.agg(*(F.sum(f"word_{c}") for c in CLASSES)).first()
-    shrinkage = _Shrinkage((all_toxic or 1) / (all_ordinary or 1), min_ratio)
-    counts = stored(pairs.drop("stem").join(words, "word"))
-    bigrams = BigramModels(*_pair_chances(counts, shrinkage), *_word_chances(words, shrinkage))
-    model = ToxicityModel(bigrams, stored(bigrams.differences()))
-    scored = _scored_as_new(examples, bigrams, counts, shrinkage)
-    return replace(model, calibration=_calibration(scored))
+    with stored_for_now(examples.dropna(subset="label").distinct()) as examples:
+        counts, words = _counts(examples)
+        all_ordinary, all_toxic = words.agg(*(F.sum(f"word_{c}") for c in CLASSES)).first()
+        shrinkage = _Shrinkage((all_toxic or 1) / (all_ordinary or 1), min_ratio)
+        model = _smoothed(counts, words, shrinkage)
+        scored = _scored_as_new(examples, model.bigrams, counts, shrinkage)
+        return replace(model, calibration=_calibration(scored))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -161,32 +146,31 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     words are ignored. A null or blank text has a score of 0 and no ratio. Rows are scored one by
     one, copies included.
 
-    If the models' differences are too many to broadcast, the rows are dealt to shards, and each
-    shard fetches those that its texts need. The scores are the same either way.
+    If the models' differences are too many to broadcast, they are joined with the codes of the
+    texts' words and pairs, which reads ``docs`` several times. The scores are the same either way.
     """
     usual, calibration = model.bigrams.usual_ratio, model.calibration
 
-    def score(texts: pa.Array, differences: pa.Table) -> tuple:
-        ratios, counts = _log_ratios(texts, differences, usual)
+    def score(totals: np.ndarray, counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        ratios = usual + totals / np.maximum(counts, 1)
         scores = calibration(np.arcsinh(ratios / _USUAL_DIFFERENCE)) * (counts > 0)
-        return scores, pa.array(ratios, mask=counts == 0)
+        return pa.array(scores), pa.array(ratios, mask=counts == 0)
+
+    if fits_broadcast(model.differences, 16 * model.differences.count()):
+        table = model.differences.toArrow()
+        weights = Weights(table["key"].to_numpy(), table["weight"].to_numpy())
+        return annotate(docs, _SCORES, lambda texts: score(*_totals(texts, weights)))
 
-    size = model.differences.count()
-    if fits_broadcast(model.differences, 16 * size):
-        known = model.differences.toArrow().sort_by("key")
-        return annotate(docs, _SCORES, lambda texts: score(texts, known))
+    names = ["score", "log_ratio"]
 
-    def score_shard(shard: pa.Table, fetched: pa.Table) -> pa.Table:
-        known = pa.table({name: pc.list_flatten(fetched[name]) for name in ("key", "weight")})
-        scores = score(shard["text"].combine_chunks(), known.sort_by("key"))
-        return pa.table([shard["row"], *scores], ["row", *added.names])
+    @F.arrow_udf(_SCORES)
+    def scored(totals: pa.Array, counts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(score(totals.to_numpy(), counts.to_numpy()), names)
 
-    added, n_shards = StructType.fromDDL(_SCORES), shard_count(docs)
-    rows = _in_shards(docs.drop(*added.names), n_shards)
-    needed = _fetch(rows, model.differences, max(n_shards, size // _PART_KEYS))
-    shards = rows.groupBy("shard").cogroup(needed.groupBy("shard"))
-    scored = shards.applyInArrow(score_shard, StructType([rows.schema["row"], *added]))
-    return scored.select("row.*", *added.names)
+    sums = weight_sums(docs, _keys, model.differences)
+    scores = sums.select("digest", F.inline(F.array(scored("total", "words"))))
+    rows = docs.drop(*names).withColumn("_digest", text_digest())
+    return lookup(rows, scores.toDF("_digest", *names), ["_digest"], "left").drop("_digest")
 
 
 def word_codes(words: pa.Array, letters: int | None = None) -> np.ndarray:
@@ -196,45 +180,6 @@ def word_codes(words: pa.Array, letters: int | None = None) -> np.ndarray:
     return (hash_strings(bare) % WORD_CODES).view(np.int64) + TEXT_START + 1
 
 
-def _in_shards(docs: DataFrame, n_shards: int) -> DataFrame:
-    """Deal rows by position, which spreads copies too. Storing the deal fixes it for retries."""
-    shard = F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_shards)
-    rows = stored(docs.select(shard.alias("shard"), F.struct("*").alias("row")))
-    text = F.coalesce(F.make_valid_utf8("row.text"), F.lit(""))
-    return rows.repartition("shard").withColumn("text", text)
-
-
-def _fetch(rows: DataFrame, differences: DataFrame, n_parts: int) -> DataFrame:
-    """Return lists of each ``key`` and ``weight`` that a ``shard`` needs, a row for each part."""
-    # The keys of contexts are multiples of a power of two, which only an odd number deals evenly.
-    n_parts |= 1
-
-    def ask(shard: pa.Table) -> pa.Table:
-        keys = np.sort(_keys(shard["text"].combine_chunks())[0], axis=None)
-        keys = keys[changes(keys)]
-        parts, sizes = np.unique(keys % n_parts, return_counts=True)
-        wanted = _lists(keys[np.argsort(keys % n_parts, kind="stable")], sizes)
-        asker = pa.repeat(shard["shard"][0], len(parts))
-        return pa.table({"shard": asker, "part": parts, "wanted": wanted})
-
-    def answer(asked: pa.Table, part: pa.Table) -> pa.Table:
-        keys = pc.list_flatten(asked["wanted"]).to_numpy()
-        weights = _weights(keys, part.sort_by("key"))
-        found = weights != 0
-        sizes = row_sums(found, pc.list_value_length(asked["wanted"]).to_numpy())
-        lists = _lists(keys[found], sizes), _lists(weights[found], sizes)
-        return pa.table([asked["shard"], *lists], ["shard", "key", "weight"])
-
-    texts = rows.select("shard", "text").groupBy("shard")
-    asked = texts.applyInArrow(ask, "shard long, part long, wanted array<long>").groupBy("part")
-    parts = asked.cogroup(differences.withColumn("part", F.col("key") % n_parts).groupBy("part"))
-    return parts.applyInArrow(answer, "shard long, key array<long>, weight array<double>")
-
-
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), values)
-
-
 def _bigrams(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the codes of each pair's first and second word, and the pairs per text."""
     after = word_codes(words.vocabulary)[words.ids]
@@ -243,124 +188,169 @@ def _bigrams(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return before, after, words.counts
 
 
-def _keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return the keys of every word's context, of itself and of both, and the words per text."""
-    before, after, counts = _bigrams(Words(texts))
-    return np.array([before << WORD_BITS, after, before << WORD_BITS | after]), counts
+def _keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the keys of all words, pairs, starts and ends, their texts, and the words per text."""
+    words = Words(texts)
+    before, after, counts = _bigrams(words)
+    filled, rows = np.flatnonzero(counts), owners(counts)
+    starts, ends = np.full(len(filled), TEXT_START), after[words.offsets[filled + 1] - 1]
+    keys = np.concatenate([after, before << WORD_BITS | after, starts, ends << WORD_BITS])
+    return keys, np.concatenate([rows, rows, filled, filled], dtype=np.int32), counts
 
 
-def _weights(keys: np.ndarray, differences: pa.Table) -> np.ndarray:
-    """Look keys up in differences sorted by key. One without a row weighs 0."""
-    known = np.append(differences["key"].to_numpy(), np.iinfo(np.int64).max)
-    weights = np.append(differences["weight"].to_numpy(), 0.0)
-    places = np.searchsorted(known, keys)
-    return weights[places] * (known[places] == keys)
+def _context_weights(backoffs: DataFrame) -> DataFrame:
+    """Return the ``key`` and ``weight`` by which contexts count.
+
+    Every word but the last is a context, so the weight goes under the word's own key, and the key
+    of a text that ends in the word takes it back.
+    """
+    return backoffs.withColumn("ratio", F.expr("ln(toxic / ordinary)")).selectExpr(
+        f"stack(2, context, ratio, shiftleft(context, {WORD_BITS}), -ratio) AS (key, weight)"
+    )
 
 
-def _log_ratios(
-    texts: pa.Array, differences: pa.Table, usual: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Return each text's mean log ratio by differences sorted by key, and its number of words."""
-    keys, counts = _keys(texts)
-    used = pa.array(keys.ravel()).dictionary_encode()
-    found = _weights(used.dictionary.to_numpy(), differences)
-    per_word = found.take(used.indices).reshape(keys.shape).sum(axis=0)
-    return usual + row_sums(per_word, counts) / np.maximum(counts, 1), counts
+def _totals(texts: pa.Array, weights: Weights) -> tuple[np.ndarray, np.ndarray]:
+    """Return the sum of the weights of each text's keys, and its number of words."""
+    keys, rows, counts = _keys(texts)
+    used = pa.array(keys).dictionary_encode()
+    found = weights.of(used.dictionary.to_numpy()).take(used.indices)
+    return np.bincount(rows, found, len(counts)), counts
 
 
-def _pair_counts(examples: DataFrame) -> DataFrame:
+def _counts(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the counts of all pairs, and of all words.
+
+    A pair also has the counts of its word and the number of ``followers`` of its context, so that
+    its weight needs no further join.
+    """
+    n_parts = shard_count(examples, _SHARD_BYTES)
+    passes = min(PASSES, n_parts)
+    with (
+        stored_for_now(_pair_counts(examples, n_parts)) as pairs,
+        stored_for_now(pairs.groupBy("context").agg(F.count("*").alias("followers"))) as contexts,
+    ):
+        words = _word_counts(pairs)
+        counts = pairs.drop("stem").join(contexts, "context").join(words, "word")
+        pieces = (counts.where(F.col("word") % passes == n) for n in range(passes))
+        return stored_in_turn(*pieces), words
+
+
+def _pair_counts(examples: DataFrame, n_parts: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for toxic in (False, True):
-                for texts in slices(batch["text"].filter(pc.equal(batch["label"], toxic)), 2**23):
-                    yield _count_pairs(texts, toxic)
+                of_class = batch["text"].filter(pc.equal(batch["label"], toxic))
+                for pairs, uses, stems in map(_count_pairs, slices(of_class, _SHARD_BYTES)):
+                    yield dealt(n_parts, pairs, uses=uses, toxic=uses * toxic, stem=stems)
+
+    def add_up(part: pa.Table) -> pa.Table:
+        pairs, uses, toxic, stems = received(part, uses=np.int32, toxic=np.int32, stem=np.int32)
+        firsts = np.flatnonzero(changes(pairs))
+        uses, toxic = (np.add.reduceat(some, firsts, dtype=np.int64) for some in (uses, toxic))
+        return pa.table(
+            {
+                "context": (pairs[firsts] & _WORD_MASK).astype(np.int32),
+                "word": (pairs[firsts] >> WORD_BITS).astype(np.int32),
+                "stem": np.maximum.reduceat(stems, firsts),
+                "pair_ordinary": uses - toxic,
+                "pair_toxic": toxic,
+            }
+        )
 
     valid = examples.withColumn("text", F.make_valid_utf8("text"))
-    counts = valid.mapInArrow(count, "pair long, uses long, toxic long, stem long")
-    return (
-        counts.groupBy("pair")
-        .agg(*(F.sum(name).alias(name) for name in ("uses", "toxic")), F.max("stem").alias("stem"))
-        .selectExpr(
-            f"int(shiftright(pair, {WORD_BITS})) AS context",
-            f"int(pair & {_WORD_MASK}) AS word",
-            "int(stem) AS stem",
-            "uses - toxic AS pair_ordinary",
-            "toxic AS pair_toxic",
-        )
-    )
+    sent = valid.mapInArrow(count, "part long, key binary, uses binary, toxic binary, stem binary")
+    schema = "context int, word int, stem int, pair_ordinary long, pair_toxic long"
+    return sent.groupBy("part").applyInArrow(add_up, schema)
 
 
-def _count_pairs(texts: pa.Array, toxic: bool) -> pa.RecordBatch:
+def _count_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the distinct pairs, second word first, how many texts use each, and the stems."""
     words = Words(texts)
     before, after, counts = _bigrams(words)
-    pairs = before << WORD_BITS | after
-    order = np.argsort(pairs, kind="stable")
-    pairs = pairs[order][changes(pairs[order], owners(counts)[order])]
-    firsts = np.flatnonzero(changes(pairs))
-    uses = np.diff(firsts, append=len(pairs))
-    pairs = pairs[firsts]
+    pairs = after << WORD_BITS | before
+    order = np.argsort(pairs)
+    is_new = changes(pairs[order])
+    used = np.sort(np.cumsum(is_new) << 32 | owners(counts)[order])
+    pairs, uses = pairs[order[is_new]], np.bincount(used[changes(used)] >> 32)[1:]
     # Words that share a code by chance get the largest of their stems, whichever came first.
     codes, stems = word_codes(words.vocabulary), word_codes(words.vocabulary, _STEM_LETTERS)
     named = np.sort(codes << WORD_BITS | stems)
-    stem = named[np.searchsorted(named >> WORD_BITS, pairs & _WORD_MASK, "right") - 1] & _WORD_MASK
-    return pa.record_batch({"pair": pairs, "uses": uses, "toxic": uses * toxic, "stem": stem})
+    stem = named[np.searchsorted(named >> WORD_BITS, pairs >> WORD_BITS, "right") - 1] & _WORD_MASK
+    return pairs, uses.astype(np.int32), stem.astype(np.int32)
 
 
 def _word_counts(pairs: DataFrame) -> DataFrame:
     """Return each word's continuation counts, and those of all words with its stem."""
     uses = F.col("pair_ordinary") + F.col("pair_toxic")
     continued = (F.sum(F.col(f"pair_{c}") / uses).alias(f"word_{c}") for c in CLASSES)
-    words = stored(pairs.groupBy("word").agg(F.max("stem").alias("stem"), *continued))
-    stems = words.groupBy("stem").agg(*(F.sum(f"word_{c}").alias(f"stem_{c}") for c in CLASSES))
-    return stored(words.join(stored(stems), "stem").drop("stem"))
-
-
-def _evidence(ordinary: np.ndarray, toxic: np.ndarray, prior: Odds, min_ratio: float) -> np.ndarray:
-    """Return the G statistic against two counts' odds being within ``min_ratio`` of ``prior``."""
-    with np.errstate(divide="ignore", invalid="ignore"):
-        odds = np.clip(toxic / ordinary, prior / min_ratio, prior * min_ratio)
-        expected = (ordinary + toxic) / (1 + odds)
-        terms = ordinary * np.log(ordinary / expected), toxic * np.log(toxic / (expected * odds))
-    return 2 * np.nansum(terms, axis=0)
+    shared = (F.sum(f"word_{c}").alias(f"stem_{c}") for c in CLASSES)
+    with (
+        stored_for_now(pairs.groupBy("word").agg(F.max("stem").alias("stem"), *continued)) as words,
+        stored_for_now(words.groupBy("stem").agg(*shared)) as stems,
+    ):
+        return stored_in_turn(words.join(stems, "stem").drop("stem"))
+
+
+def _evidence(ordinary: Column, toxic: Column, odds: Column) -> Column:
+    """Return the G statistic against two counts having the given odds."""
+    expected = (ordinary + toxic) / (1 + odds)
+    first, second = (
+        F.when(count > 0, count * F.log(count / due)).otherwise(0.0)
+        for count, due in ((ordinary, expected), (toxic, expected * odds))
+    )
+    return 2 * (first + second)
 
 
 def _shares(odds: Column | float) -> dict[str, Column | float]:
     return {"ordinary": 1 / (1 + odds), "toxic": odds / (1 + odds)}
 
 
-def _pair_chances(counts: DataFrame, shrinkage: _Shrinkage) -> tuple[DataFrame, DataFrame]:
-    """Return the discounted chances of the pairs, and what each context leaves for backing off."""
-    kept = F.col("pair_ordinary") + F.col("pair_toxic") - _DISCOUNT
-    divided = ((kept * share).alias(c) for c, share in _shares(F.col("odds")).items())
-    counts = shrinkage.with_odds(counts, "word", "pair")
-    pairs = stored(counts.select(F.col("context").cast("long"), "word", *divided))
-    left = {c: _DISCOUNT * share * F.count("*") for c, share in _shares(shrinkage.usual).items()}
-    totals = stored(
-        pairs.groupBy("context").agg(
-            *(left[c].alias(f"left_{c}") for c in CLASSES),
-            *((left[c] + F.sum(c)).alias(f"all_{c}") for c in CLASSES),
-        )
+def _smoothed(counts: DataFrame, words: DataFrame, shrinkage: _Shrinkage) -> ToxicityModel:
+    """Return both models, and what each word, context or pair adds to their usual log ratio."""
+    words = shrinkage.with_word_odds(words)
+    word_chance, unseen = _word_chances(words, shrinkage.usual)
+    counts = shrinkage.with_pair_odds(counts).withColumn("context", F.col("context").cast("long"))
+    # Each pair keeps its discounted count, and its context leaves the discounts for backing off.
+    discounted = F.col("pair_ordinary") + F.col("pair_toxic") - _DISCOUNT
+    kept = {c: discounted * share for c, share in _shares(F.col("pair_odds")).items()}
+    usual = _shares(shrinkage.usual)
+    left = {c: _DISCOUNT * usual[c] * F.col("followers") for c in CLASSES}
+    sums = ((left[c] + F.sum(kept[c])).alias(f"all_{c}") for c in CLASSES)
+    totals = stored_in_turn(counts.groupBy("context", "followers").agg(*sums))
+
+    def chances(mass: dict[str, Column]) -> list[Column]:
+        return [(mass[c] / F.col(f"all_{c}")).alias(c) for c in CLASSES]
+
+    bigrams = BigramModels(
+        counts.join(totals.drop("followers"), "context").select("context", "word", *chances(kept)),
+        totals.select("context", *chances(left)),
+        words.withColumns(word_chance).select("word", *CLASSES),
+        unseen,
     )
-    chances = (f"{c} / all_{c} AS {c}" for c in CLASSES)
-    backoffs = totals.selectExpr("context", *(f"left_{c} / all_{c} AS {c}" for c in CLASSES))
-    return pairs.join(totals, "context").selectExpr("context", "word", *chances), backoffs
+    ordinary, toxic = (F.log1p(kept[c] / left[c] / word_chance[c]) for c in CLASSES)
+    unusual = F.expr("ln(toxic / ordinary)") - bigrams.usual_ratio
+    differences = (
+        counts.select(F.expr(_PAIR_KEY), toxic - ordinary)
+        .unionAll(_context_weights(bigrams.backoffs))
+        .unionAll(bigrams.words.select("word", unusual))
+    )
+    return ToxicityModel(bigrams, differences.toDF("key", "weight"))
 
 
-def _word_chances(words: DataFrame, shrinkage: _Shrinkage) -> tuple[DataFrame, dict[str, float]]:
+def _word_chances(words: DataFrame, usual: float) -> tuple[dict[str, Column], dict[str, float]]:
     """Divide continuation counts between the classes, and smooth them by a uniform choice."""
     uses = F.col("word_ordinary") + F.col("word_toxic")
-    divided = ((uses * share).alias(c) for c, share in _shares(F.col("odds")).items())
-    words = stored(shrinkage.with_odds(words, "word").select("word", *divided))
-    sums = (F.zeroifnull(F.sum(c)).alias(c) for c in CLASSES)
+    divided = {c: uses * share for c, share in _shares(F.col("word_odds")).items()}
+    sums = (F.zeroifnull(F.sum(divided[c])).alias(c) for c in CLASSES)
     total = words.agg(F.count("*").alias("words"), *sums).first()
 
     reserve = _DISCOUNT * total["words"] + 1
     chances, unseen = {}, {}
-    for c, share in _shares(shrinkage.usual).items():
+    for c, share in _shares(usual).items():
         size = total[c] + share * reserve
         unseen[c] = share * reserve / WORD_CODES / size
-        chances[c] = F.col(c) / size + unseen[c]
-    return words.withColumns(chances), unseen
+        chances[c] = divided[c] / size + unseen[c]
+    return chances, unseen
 
 
 def _scored_as_new(
@@ -370,10 +360,7 @@ def _scored_as_new(
 
     Its rare words would otherwise vouch for its own label, which no new text's do.
     """
-    contexts = bigrams.backoffs.selectExpr(
-        f"shiftleft(context, {WORD_BITS}) AS key", "ln(toxic / ordinary) AS weight"
-    )
-    key = F.shiftleft(F.col("context").cast("long"), WORD_BITS) + F.col("word")
+    contexts = _context_weights(bigrams.backoffs)
     uses = F.col("pair_ordinary") + F.col("pair_toxic")
 
     def scored(own: str) -> DataFrame:
@@ -383,9 +370,8 @@ def _scored_as_new(
             lost = F.col(f"pair_{c}") / uses - pair / F.greatest(uses - 1, F.lit(1))
             for name in (f"word_{c}", f"stem_{c}"):
                 others[name] = F.greatest(F.col(name) - lost, F.lit(0.0))
-        pairs = counts.where(f"pair_{own} > 0").withColumns(others)
-        pairs = shrinkage.with_odds(pairs, "word", "pair")
-        weights = pairs.select(key, F.log(F.col("odds") / shrinkage.usual))
+        pairs = shrinkage.with_pair_odds(counts.where(f"pair_{own} > 0").withColumns(others))
+        weights = pairs.select(F.expr(_PAIR_KEY), F.log(F.col("pair_odds") / shrinkage.usual))
         texts = examples.where(F.col("label") == (own == "toxic"))
         return score_toxicity(texts, ToxicityModel(bigrams, contexts.unionAll(weights)))
 
