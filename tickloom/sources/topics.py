@@ -149,7 +149,8 @@ class FolderTopic:
         Only a topic that is read by ``files_per_batch`` needs its files written one after another.
         """
         if self.files_per_batch is None:
-            add_files_once(self._stamped(messages), self.path, f"sent-{uuid.uuid4().hex}")
+            # A plain Parquet reader enters only those folders that are named like partitions.
+            add_files_once(self._stamped(messages), self.path, f"sent={uuid.uuid4()}")
         else:
             for part in in_sending_order(messages):
                 self.publish(part)
