@@ -48,6 +48,13 @@ def busy_keys(spark):
         yield
 
 
+@pytest.fixture
+def scratch(tmp_path, monkeypatch):
+    """A folder that gets the intermediate tables of this test and of no other."""
+    monkeypatch.setattr("tickloom.session.shared_folder", lambda spark: str(tmp_path))
+    return tmp_path
+
+
 @pytest.fixture(scope="session")
 def odd_tables():
     """The made-up tables, by name."""

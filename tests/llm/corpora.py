@@ -2,13 +2,11 @@
 
 import random
 from collections.abc import Iterable
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import frame
-from tickloom.session import shared_folder
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 # Names that the operators use for results or on the way.
@@ -45,12 +43,6 @@ def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = DOCUMENT
     return table.withColumns({name: F.lit("?") for name in CLASHING if name not in table.columns})
 
 
-def shared_path(spark: SparkSession) -> Path:
-    """Return the folder that intermediate tables go to once the session has set one up."""
-    shared_folder(spark)
-    return Path(shared_folder(spark).removeprefix("file:"))
-
-
 def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     """Find connected components the slow way."""
     roots = {node: node for node in nodes}

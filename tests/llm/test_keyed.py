@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from tests.llm.corpora import documents, shared_path
+from tests.llm.corpora import documents
 from tickloom.llm.batches import Words, owners
 from tickloom.llm.keyed import text_digest, weight_sums
 from tickloom.llm.scratch import stored_for_now, stored_in_turn
@@ -34,14 +34,13 @@ def test_every_use_of_a_key_adds_all_its_weights(spark, shard_bytes):
         assert row.total == sum(weight * used.count(key) for key, weight in weights)
 
 
-def test_a_table_stored_for_now_goes_alone_even_after_a_failure(spark):
-    folder = shared_path(spark)
+def test_a_table_stored_for_now_goes_alone_even_after_a_failure(spark, scratch):
     kept = stored_in_turn(spark.range(3), spark.range(3, 5))
-    before = set(folder.rglob("*.parquet"))
+    before = set(scratch.rglob("*.parquet"))
     with pytest.raises(KeyError), stored_for_now(kept) as copy:
-        assert copy.count() == 5 and set(folder.rglob("*.parquet")) > before
+        assert copy.count() == 5 and set(scratch.rglob("*.parquet")) > before
         raise KeyError
-    assert set(folder.rglob("*.parquet")) == before and kept.count() == 5
+    assert set(scratch.rglob("*.parquet")) == before and kept.count() == 5
 
 
 def test_shuffle_files_go_once_a_piece_is_stored(spark):

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import documents, prose, shared_path
+from tests.llm.corpora import documents, prose
 from tests.support import AS_IF_LARGE, data_folder
 from tickloom.llm import queries
 from tickloom.llm.toxicity import (
@@ -89,13 +89,12 @@ def test_the_models_grow_with_the_telling_expressions(spark):
     assert sum(tuple(word_codes(pa.array(insult.split()))) in learnt for insult in insults) > 270
 
 
-def test_a_model_too_large_to_broadcast_leaves_less_on_disk_than_its_texts(spark):
+def test_a_model_too_large_to_broadcast_leaves_less_on_disk_than_its_texts(spark, scratch):
     rows = [(prose(n, 1000), n % 2) for n in range(200)]
-    examples, folder = documents(spark, rows, EXAMPLES), shared_path(spark)
-    before = set(folder.rglob("*.parquet"))
+    examples = documents(spark, rows, EXAMPLES)
     with settings(spark, {MAX_BROADCAST_BYTES: 0}):
         assert score_toxicity(examples, fit_toxicity_model(examples)).dropna().count() == len(rows)
-    left = sum(file.stat().st_size for file in set(folder.rglob("*.parquet")) - before)
+    left = sum(file.stat().st_size for file in scratch.rglob("*.parquet"))
     assert 0 < left < sum(len(text) for text, _ in rows)
 
 
