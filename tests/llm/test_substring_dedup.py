@@ -30,6 +30,17 @@ def by_counting(rows, length):
         yield doc_id, len(data), tuple(run.span() for run in re.finditer(b"x+", marks)), kept
 
 
+def passages_by_counting(rows, length):
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    uses = Counter(words[at : at + length] for words in texts for at in range(len(words)))
+    for words in texts:
+        marks = bytearray(len(words))
+        for at in range(len(words) - length + 1):
+            if uses[words[at : at + length]] > 1:
+                marks[at : at + length] = b"x" * length
+        yield tuple(run.span() for run in re.finditer(b"x+", marks))
+
+
 @settings(deadline=None)
 @given(st.binary() | st.lists(st.sampled_from([0, 1, 255]), max_size=300).map(bytes))
 @example(b"ab" * 300 + b"a" * 300)
@@ -43,6 +54,18 @@ def test_suffixes_are_sorted_and_their_prefixes_measured(data):
     assert permuted_prefixes(symbols, order)[order].tolist() == shared
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([0, 1, 256, 257, 65_536]), max_size=300))
+@example([1, 257] * 300 + [1] * 301)
+def test_suffixes_of_word_ids_are_sorted_and_their_prefixes_measured(ids):
+    symbols = np.array(ids, np.int32)
+    order = suffix_array(symbols)
+    assert order.tolist() == sorted(range(len(ids)), key=lambda at: ids[at:])
+    pairs = zip([len(ids), *order], order)
+    shared = [len(os.path.commonprefix([ids[a:], ids[b:]])) for a, b in pairs]
+    assert permuted_prefixes(symbols, order)[order].tolist() == shared
+
+
 @pytest.mark.parametrize("length, shard_bytes", [(400, 2**21), (40, 150), (5, 2**21)])
 def test_exactly_the_repeated_windows_go(spark, length, shard_bytes, busy_keys):
     chance, passage, long = random.Random(0), prose(0, 120, "cc"), prose(1, 15_000)
@@ -64,12 +87,45 @@ def test_exactly_the_repeated_windows_go(spark, length, shard_bytes, busy_keys):
 def test_the_sample_corpus(spark):
     folder = data_folder("sf0.001")
     rows = queries.read_table(spark, folder, "documents").select("doc_id", "text").collect()
+    counts = [sum(end - start for start, end in runs) for runs in passages_by_counting(rows, 51)]
     assert sorted(queries.repeated_passages(spark, folder).collect()) == sorted(
-        (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, runs, kept in by_counting(rows, 400)
+        (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), words)
+        for (doc_id, size, runs, kept), words in zip(by_counting(rows, 400), counts)
     )
 
 
+def test_passages_of_over_fifty_short_words_are_reported_and_kept(spark, tmp_path):
+    over, fifty = (" ".join(f"{mark}{n}" for n in range(k)) for mark, k in (("a", 51), ("b", 50)))
+    texts = [f"one {over} two", f"three {over}", over.replace(" ", "\n"), fifty, f"{fifty} four"]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeated_passages(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.n_removed for row in found] == [0] * 5
+    assert [row.n_passage_words for row in found] == [51, 51, 51, 0, 0]
+
+
+@pytest.mark.parametrize("words, shard_bytes", [(51, 2**21), (17, 150), (2, 2**21)])
+def test_exactly_the_repeated_passages_are_listed(spark, words, shard_bytes, busy_keys):
+    passage, long, halves = prose(0, 60, "cc"), prose(1, 5000), prose(2, words).split()
+    texts = [
+        *(None, "", " " * 500, "x" * 500, "a " * 5000, "b " * words, "c " * (words + 1)),
+        *(long, edited(long[9000:15_000], 0, 9), f"{prose(3, 55)} | {prose(3, 55)}"),
+        *(gap + passage.replace(" ", gap) for gap in ("\t", "\r\n", "\v\f ", "\x1c", "\xa0")),
+        *map(" ".join, (halves, halves[: words // 2], halves[words // 2 :])),
+        *(f"{prose(seed, seed % 70)} {passage} {prose(-seed, 9)}" for seed in range(10, 40)),
+    ]
+    rows = [*enumerate(texts), *[(99, prose(5, 90))] * 2, (99, prose(6, 90)), (None, passage)]
+    found = remove_repeats(documents(spark, rows), 400, shard_bytes, words).collect()
+    results = Counter((row.doc_id, row.kept, tuple(map(tuple, row.passages))) for row in found)
+    expected = zip(by_counting(rows, 400), passages_by_counting(rows, words))
+    assert results == Counter((doc_id, kept, runs) for (doc_id, *_, kept), runs in expected)
+
+
+@pytest.mark.parametrize("texts", [[], [None, " " * 99, "x" * 99, "x" * 99]])
+def test_no_text_has_enough_words_for_a_passage(spark, texts):
+    found = remove_repeats(documents(spark, enumerate(texts)), passage_words=51).collect()
+    assert [row.passages for row in found] == [[]] * len(texts)
+
+
 def test_no_documents(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 

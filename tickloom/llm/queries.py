@@ -19,6 +19,7 @@ from tickloom.llm.toxicity import fit_toxicity_model, score_toxicity
 
 SOURCE_WEIGHTS = (5, 2, 1)
 END_OF_DOCUMENT = 2
+PASSAGE_WORDS = 51
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,13 +55,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and a hash of the rest."""
-    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+    """How much of each document lies in repeated strings of 400 bytes, and a hash of the rest.
+
+    Repeated passages of over 50 words can be shorter than that, so their words are counted too.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return remove_repeats(docs, passage_words=PASSAGE_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - octet_length(kept) AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(passages, 0L, (n, span) -> n + span.end - span.start) AS n_passage_words",
     )
 
 

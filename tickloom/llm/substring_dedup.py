@@ -4,6 +4,8 @@ A window is the ``length`` bytes from some position on. Its anchor is a part of
 content alone, so equal windows have equal anchors. Consecutive windows with one anchor form a
 segment. Sharding segments by anchor thus brings all equal windows into one suffix array, and a
 segment whose anchor occurs only once in the corpus need not be sent anywhere.
+
+The same search finds repeated passages of whole words, with words in the place of bytes.
 """
 
 from collections.abc import Iterator
@@ -14,8 +16,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import changes, flat_bytes, ranges, slices
+from tickloom.llm.batches import Words, changes, flat_bytes, ranges, slices
 from tickloom.llm.graph import by_groups
+from tickloom.llm.scratch import stored_in_turn
 from tickloom.llm.spans import let
 from tickloom.llm.suffix_array import eight_byte_view, permuted_prefixes, suffix_array
 from tickloom.operators.skew import lookup, salted_join
@@ -29,7 +32,54 @@ _SEGMENT_WINDOWS = 2048
 _SCAN_BYTES = 2**15
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 2**21) -> DataFrame:
+class _ByBytes:
+    """Reads binary texts, and counts places and sizes in bytes."""
+
+    symbol_bytes = 1
+
+    def hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Return the symbols as numbers that hold throughout the corpus, and the texts' offsets."""
+        return flat_bytes(texts)
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``hashes``, but with small numbers that need only hold among these texts."""
+        return flat_bytes(texts)
+
+    def symbols(self, text: Column) -> Column:
+        """Return a text in the form that ``part`` cuts from."""
+        return text
+
+    def part(self, symbols: Column, start: Column, size: Column) -> Column:
+        """Return a stretch of the symbols as a text."""
+        return _bytes(symbols, start, start + size)
+
+
+class _ByWords:
+    """Like ``_ByBytes``, for strings and in words. What white space parts them does not matter."""
+
+    symbol_bytes = 8
+
+    def hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words(texts)
+        return words.hashes(), words.offsets
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words(texts)
+        return words.ids, words.offsets
+
+    def symbols(self, text: Column) -> Column:
+        return F.array_remove(F.split(text, r"\s"), "")
+
+    def part(self, symbols: Column, start: Column, size: Column) -> Column:
+        return F.array_join(F.slice(symbols, (start + 1).cast("int"), size.cast("int")), " ")
+
+
+_Unit = _ByBytes | _ByWords
+
+
+def remove_repeats(
+    docs: DataFrame, length: int = 400, shard_bytes: int = 2**21, passage_words: int | None = None
+) -> DataFrame:
     """Remove each byte that lies in a string of ``length`` UTF-8 bytes which also starts elsewhere.
 
     Every occurrence goes, the first too, be it in another document or in the same; none spans two.
@@ -37,16 +87,21 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 2**21)
     is ``kept``. That is binary, since a cut may fall inside a character. ``shard_bytes`` bounds
     what one anchor may bring to a suffix array, and does not change the result.
 
+    Many short words may repeat without filling ``length`` bytes. Given ``passage_words``, a column
+    ``passages`` lists as word spans the maximal runs covered by so many words in a row that also
+    start elsewhere, whatever ASCII white space parts them. That does not change what is removed.
+
     A null text is empty. Repeated rows repeat each other, like any copies, and a null id is an id
     like any other.
     """
-    marked = _marked(docs.select("doc_id", "text"), length, shard_bytes)
+    marked = _marked(docs.select("doc_id", "text"), length, shard_bytes, passage_words)
     kept = F.array_join(_gaps(F.col("data"), F.col("removed")), "").cast("binary")
     return marked.select(
         "row.doc_id",
         F.octet_length("data").cast("long").alias("n_bytes"),
         F.coalesce("removed", F.array()).alias("removed"),
         F.coalesce(kept, "data").alias("kept"),
+        *([F.coalesce("passages", F.array()).alias("passages")] if passage_words else []),
     )
 
 
@@ -68,10 +123,13 @@ def drop_repeated_passages(
     return _marked(docs, length, shard_bytes).select(cleaned.alias("row")).select("row.*")
 
 
-def _marked(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def _marked(
+    docs: DataFrame, length: int, shard_bytes: int, passage_words: int | None = None
+) -> DataFrame:
     """Return each ``row``, its text's bytes as ``data``, and the runs to be ``removed``, if any.
 
-    So as not to carry the text twice, ``row.text`` only tells whether there is one.
+    So as not to carry the text twice, ``row.text`` only tells whether there is one. Given
+    ``passage_words``, the runs of repeated words follow as ``passages``.
     """
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select(
@@ -80,13 +138,23 @@ def _marked(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
         F.xxhash64(data).alias("version"),
         data.alias("data"),
     )
+    removed = _repeated_runs(texts.drop("row"), _ByBytes(), length, shard_bytes)
+    marked = lookup(texts, removed, _TEXT, "left")
+    if not passage_words:
+        return marked
+    strings = texts.select(*_TEXT, F.make_valid_utf8(F.col("data").cast("string")).alias("data"))
+    passages = _repeated_runs(strings, _ByWords(), passage_words, shard_bytes)
+    return lookup(marked, passages.withColumnRenamed("removed", "passages"), _TEXT, "left")
+
+
+def _repeated_runs(texts: DataFrame, unit: _Unit, length: int, shard_bytes: int) -> DataFrame:
+    """Store each text's maximal runs of repeated windows, and free the search's shuffle files."""
     anchor_lengths = sorted({max(1, length // 3), length - length // 16, length})
-    repeats = _repeats(texts.drop("row"), length, anchor_lengths, shard_bytes)
-    return lookup(texts, _maximal_runs(repeats), _TEXT, "left")
+    return stored_in_turn(_maximal_runs(_repeats(texts, unit, length, anchor_lengths, shard_bytes)))
 
 
 def _repeats(
-    texts: DataFrame, length: int, anchor_lengths: list[int], shard_bytes: int
+    texts: DataFrame, unit: _Unit, length: int, anchor_lengths: list[int], shard_bytes: int
 ) -> DataFrame:
     """Return spans of texts that together cover exactly the repeated windows.
 
@@ -94,25 +162,27 @@ def _repeats(
     too common even so are searched again as texts, with a longer anchor that tells them apart. The
     longest is the window itself.
     """
-    cuts = stored(_segments(texts, length, anchor_lengths[0]))
+    cuts = stored(_segments(texts, unit, length, anchor_lengths[0]))
     recurring = cuts.groupBy("anchor").agg(F.sum("anchors").alias("n")).where("n > 1").drop("n")
     cuts = lookup(cuts, recurring, ["anchor"], "left_semi", salt_by=_PLACE)
     distinct = cuts.groupBy(*_SEGMENT, "size").agg(
         F.count("*").alias("copies"), F.min(F.struct(*_PLACE)).alias("place")
     )
     distinct = stored(distinct.select(*_SEGMENT, "size", "copies", "place.*"))
-    loads = distinct.groupBy("anchor").agg(F.sum("size").alias("load"))
+    loads = distinct.groupBy("anchor").agg((F.sum("size") * unit.symbol_bytes).alias("load"))
     crowded = stored(loads.where((F.col("load") > shard_bytes) & F.lit(len(anchor_lengths) > 1)))
 
     schema = "anchor long, digest long, first long, stop long"
-    sharded = _with_bytes(lookup(distinct, crowded, ["anchor"], "left_anti", ["digest"]), texts)
-    found = by_groups(sharded, "anchor", lambda shard: _search(shard, length), schema)
+    sharded = lookup(distinct, crowded, ["anchor"], "left_anti", ["digest"])
+    sharded = _with_bytes(sharded, texts, unit)
+    found = by_groups(sharded, "anchor", lambda shard: _search(shard, unit, length), schema)
     if not crowded.isEmpty():
         rest = lookup(distinct, crowded, ["anchor"], "left_semi", ["digest"])
-        rest = stored(_with_bytes(rest, texts))
+        rest = stored(_with_bytes(rest, texts, unit))
         # A second copy is enough to show that all of a segment's windows repeat.
         as_texts = rest.unionAll(rest.where("copies > 1")).select(*_SEGMENT, "data")
-        deeper = _repeats(as_texts.toDF(*_TEXT, "data"), length, anchor_lengths[1:], shard_bytes)
+        as_texts = as_texts.toDF(*_TEXT, "data")
+        deeper = _repeats(as_texts, unit, length, anchor_lengths[1:], shard_bytes)
         found = found.unionAll(_maximal_runs(deeper).select(*_TEXT, F.inline("removed")))
     counts = distinct.withColumnRenamed("copies", "count")
     return salted_join(cuts, found, _SEGMENT, _PLACE, counts=counts).selectExpr(
@@ -120,16 +190,18 @@ def _repeats(
     )
 
 
-def _segments(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
+def _segments(texts: DataFrame, unit: _Unit, length: int, anchor_length: int) -> DataFrame:
     """Describe each segment by its place, hashes of its anchor and bytes, and count of anchors."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for part in slices(batch["data"]):
-                rows, columns = _cut(*flat_bytes(part), length, anchor_length)
-                keys = {name: batch[name].take(done + rows) for name in _TEXT}
-                yield pa.record_batch(keys | columns)
+                data, offsets = unit.hashes(part)
+                if np.diff(offsets).max() >= length:
+                    rows, columns = _cut(data, offsets, length, anchor_length)
+                    keys = {name: batch[name].take(done + rows) for name in _TEXT}
+                    yield pa.record_batch(keys | columns)
                 done += len(part)
 
     schema = "id long, version long, start long, size long, anchor long, digest long, anchors long"
@@ -139,7 +211,8 @@ def _segments(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
 def _cut(
     data: np.ndarray, offsets: np.ndarray, length: int, anchor_length: int
 ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    moves, places = _anchor_moves(data, length, anchor_length)
+    # One byte of each symbol is enough to choose a place by content.
+    moves, places = _anchor_moves(data.astype(np.uint8, copy=False), length, anchor_length)
     starts = np.sort(np.concatenate([moves, offsets[:-1]]))
     rows = np.searchsorted(offsets, starts, "right") - 1
     whole = changes(starts) & (starts + length <= offsets[rows + 1])
@@ -188,42 +261,47 @@ def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64, len(starts)).view(np.int64)
 
 
-def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_bytes(segments: DataFrame, texts: DataFrame, unit: _Unit) -> DataFrame:
     """Cut the bytes of segments out of the texts. Only the texts needed are shuffled, once each."""
     wanted = segments.groupBy(*_TEXT).agg(
         F.collect_list(F.array(*_SEGMENT, "copies", "start", "size")).alias("wanted")
     )
 
-    def cut_out(data: Column) -> Column:
+    def cut_out(symbols: Column) -> Column:
         return F.transform(
-            "wanted", lambda at: F.struct(at[0], at[1], at[2], _bytes(data, at[3], at[3] + at[4]))
+            "wanted", lambda at: F.struct(at[0], at[1], at[2], unit.part(symbols, at[3], at[4]))
         )
 
     needed = lookup(texts, segments.select(*_TEXT).distinct(), _TEXT, "left_semi")
-    parts = needed.join(wanted, _TEXT).select(F.inline(let(F.col("data"), cut_out)))
+    parts = needed.join(wanted, _TEXT).select(F.inline(let(unit.symbols(F.col("data")), cut_out)))
     return parts.toDF(*_SEGMENT, "copies", "data")
 
 
-def _search(shard: pa.RecordBatch, length: int) -> pa.RecordBatch:
+def _search(shard: pa.RecordBatch, unit: _Unit, length: int) -> pa.RecordBatch:
     """Find the runs of repeated windows in each segment of a shard, through its suffix array.
 
-    Suffixes that share ``length`` bytes are neighbours there. Of these, only the ones that start a
-    whole window of their segment count, each as often as the segment occurs.
+    Suffixes that share ``length`` symbols are neighbours there. Of these, only the ones that start
+    a whole window of their segment count, each as often as the segment occurs. So if every segment
+    of an anchor occurs twice, their order cannot change the result, and they need no sorting.
     """
     keys = [shard[name].to_numpy() for name in _SEGMENT]
     order = np.lexsort(keys)
     shard = shard.take(order[changes(*(key[order] for key in keys))])
-    data, offsets = flat_bytes(shard["data"])
+    data, offsets = unit.ids(shard["data"])
     windows = np.diff(offsets) - length + 1
     copies = np.zeros(len(data), np.int8)
     copies[ranges(offsets[:-1], windows)] = np.repeat(np.minimum(shard["copies"], 2), windows)
+    repeated = copies > 1
 
+    anchors = shard["anchor"].to_numpy()
+    undecided = np.isin(anchors, anchors[shard["copies"].to_numpy() == 1])
+    places = np.flatnonzero(np.repeat(undecided, np.diff(offsets)))
+    data, copies = data[places], copies[places]
     suffixes = suffix_array(data)
     groups = np.cumsum((permuted_prefixes(data, suffixes) < length).take(suffixes), dtype=np.int32)
     counted = copies.take(suffixes).nonzero()[0]
     starts, groups = suffixes[counted], groups[counted]
-    repeated = np.zeros(len(data) + 1, bool)
-    repeated[starts[np.bincount(groups, copies[starts])[groups] > 1]] = True
+    repeated[places[starts[np.bincount(groups, copies[starts])[groups] > 1]]] = True
 
     starts = np.flatnonzero(repeated)
     rows = np.searchsorted(offsets, starts, "right") - 1

@@ -9,7 +9,7 @@ _MIN_WAVE = 48
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
-    """Return the starts of all suffixes of some bytes, in the order of the suffixes."""
+    """Return the starts of all suffixes of some bytes or word ids, in the order of the suffixes."""
     text = np.zeros(len(data) + 1, np.int32)
     text[:-1] = data
     text[:-1] += 1
@@ -17,27 +17,27 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
 
 
 def permuted_prefixes(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """Return for each position how many bytes its suffix shares with the one sorted before it.
+    """Return for each position how many symbols its suffix shares with the one sorted before it.
 
-    Where both are preceded by the same byte, that is one less than at the position before. Only the
-    other positions are compared (Kärkkäinen, Manzini and Puglisi, 2009), eight bytes at a time.
+    Where both are preceded by the same symbol, that is one less than at the position before. Only
+    the others are compared (Kärkkäinen, Manzini and Puglisi, 2009), eight bytes at a time.
     """
-    size = len(data)
+    size, step = len(data), 8 // data.itemsize
     neighbour = np.full(size, size, np.int32)
     neighbour[suffixes[1:]] = suffixes[:-1]
     follows = (np.roll(data, 1) == data.take(neighbour - 1)) & (neighbour > 0) & (neighbour < size)
     follows[:1] = False
-    octets = eight_byte_view(data)
+    octets = eight_byte_view(data.view(np.uint8))[:: data.itemsize]
     ends = np.zeros(size, np.int64)
     origins = np.flatnonzero(~follows)
     here, there = origins, neighbour[origins].astype(np.int64)
     while len(origins):
         different = octets[here] ^ octets[there]
-        equal = np.bitwise_count(~different & (different - np.uint64(1))) >> 3
+        equal = np.bitwise_count(~different & (different - np.uint64(1))) // (8 * data.itemsize)
         equal = np.minimum(equal, size - np.maximum(here, there))
         ends[origins] = here + equal
-        going = np.flatnonzero(equal == 8)
-        origins, here, there = origins[going], here[going] + 8, there[going] + 8
+        going = np.flatnonzero(equal == step)
+        origins, here, there = origins[going], here[going] + step, there[going] + step
     return np.maximum.accumulate(ends) - np.arange(size)
 
 
