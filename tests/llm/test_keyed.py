@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpora import documents
 from tickloom.llm.batches import Words, owners
-from tickloom.llm.keyed import text_digest, weight_sums
+from tickloom.llm.keyed import in_order, mixed, text_digest, unmixed, weight_sums
 from tickloom.llm.scratch import stored_for_now, stored_in_turn
 
 
@@ -34,6 +34,17 @@ def test_every_use_of_a_key_adds_all_its_weights(spark, shard_bytes):
         assert row.total == sum(weight * used.count(key) for key, weight in weights)
 
 
+@pytest.mark.parametrize("size", [0, 1, 1024, 5000])
+@pytest.mark.parametrize("bits", [4, 20, 63])
+def test_keys_are_sorted_stably_and_mixed_without_loss(size, bits):
+    keys = np.random.default_rng(0).integers(2**bits, size=size)
+    assert (mixed(keys) >= 0).all() and np.array_equal(unmixed(mixed(keys)), keys)
+    for some in (keys, mixed(keys)):
+        ordered, order = in_order(some)
+        assert np.array_equal(order, np.argsort(some, kind="stable"))
+        assert np.array_equal(ordered, some[order])
+
+
 def test_a_table_stored_for_now_goes_alone_even_after_a_failure(spark, scratch):
     kept = stored_in_turn(spark.range(3), spark.range(3, 5))
     before = set(scratch.rglob("*.parquet"))

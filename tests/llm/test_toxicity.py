@@ -1,12 +1,15 @@
 """The two language models and their verdicts. The insults are made up for the tests."""
 
+from functools import partial
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, prose
 from tests.support import AS_IF_LARGE, data_folder
-from tickloom.llm import queries
+from tickloom.llm import keyed, queries
 from tickloom.llm.toxicity import (
     CLASSES,
     TEXT_START,
@@ -98,6 +101,31 @@ def test_a_model_too_large_to_broadcast_leaves_less_on_disk_than_its_texts(spark
     assert 0 < left < sum(len(text) for text, _ in rows)
 
 
+def test_a_large_model_is_calibrated_alike_in_three_passes_for_both_classes(spark, monkeypatch):
+    rows = [(remark(n, "dolt" * (n % 4 == 0), ""), int(n % 4 == 0)) for n in range(120)]
+    examples = documents(spark, rows, EXAMPLES)
+    expected = fit_toxicity_model(examples).calibration
+    joins = Mock(wraps=keyed.stored_for_now)
+    in_small_shards = partial(keyed.weight_sums, shard_bytes=2**11)
+    monkeypatch.setattr(keyed, "stored_for_now", joins)
+    monkeypatch.setattr("tickloom.llm.toxicity.weight_sums", in_small_shards)
+    with settings(spark, {MAX_BROADCAST_BYTES: 0}):
+        found = fit_toxicity_model(examples).calibration
+    assert [len(join.args) for join in joins.call_args_list] == [2, 1]
+    ratios = np.linspace(-3, 3, 13)
+    assert found(ratios) == pytest.approx(expected(ratios), abs=1e-9)
+
+
+def test_long_texts_with_any_punctuation_have_the_ratio_of_their_bare_words(spark, model):
+    models = ModelsByHand(model.bigrams)
+    marked = ". DOLT, (dolt) dolt?! «Get lost» …dolt… ¿dolt? ... do'lt doltæ É " + "dolt" * 9
+    texts = [marked, *(f"{prose(n, 30000)} {marked}" for n in range(4)), "dolt."]
+    with settings(spark, {MAX_BROADCAST_BYTES: 0}):
+        scored = score_toxicity(documents(spark, [*enumerate(texts)]).coalesce(1), model)
+        ratios = [row.log_ratio for row in scored.sort("doc_id").collect()]
+    assert ratios == pytest.approx([*map(models.log_ratio, texts)], abs=1e-9)
+
+
 def test_words_and_phrases_count_but_not_what_only_copies_share(spark, model):
     verdicts = {
         remark(301, "DOLT!", ""): True,

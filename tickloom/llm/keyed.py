@@ -1,7 +1,7 @@
 """Shuffling many small numbers by an integer key, and joining texts with a table of weights so.
 
-Keys are hashed to parts. A task sends each part one row with its numbers as compressed arrays,
-which takes a fraction of the time and space of a row for every key.
+Keys are mixed, and each part gets a range of them. A task sends a part one row with its numbers as
+compressed arrays, which takes a fraction of the time and space of a row for every key.
 """
 
 import math
@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import changes, offsets_of, shard_count, slices
+from tickloom.llm.batches import changes, flat_bytes, offsets_of, shard_count, slices
 from tickloom.llm.scratch import stored_for_now, stored_in_turn
 
 # Large joins take this many passes at most, each over its share of the keys, to save disk space.
@@ -25,8 +25,15 @@ KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 # Remainders by a prime deal even multiples of a power of two evenly.
 _PRIME = 1_000_000_007
+_KEY_BITS = 63
+# The golden section of the range of keys. It is odd, so multiplying by it can be undone.
+_MIXER = 0x4F1BBCDCBFA53E0B
+# A part is as large as this many shards, since each part sends back a sum for nearly every text.
+_PART_SHARDS = 3
 # The texts of a shard are numbered with 16 bits.
 _SHARD_TEXTS = 2**16
+# The keys of about this many bytes of text fit in a processor's cache.
+_RUN_BYTES = 2**18
 _ASKED = "part long, key binary, uses binary, row binary, shard long, digest binary, words binary"
 _ANSWERED = "part long, shard long, digest binary, words binary, row binary, total binary"
 
@@ -35,9 +42,9 @@ class Weights:
     """Weights by key in memory. Those of equal keys add up, and a key without any weighs 0."""
 
     def __init__(self, keys: np.ndarray, weights: np.ndarray):
-        order = np.argsort(keys)
-        firsts = np.flatnonzero(changes(keys[order]))
-        self._keys = np.append(keys[order[firsts]], np.iinfo(np.int64).max)
+        keys, order = in_order(keys)
+        firsts = np.flatnonzero(changes(keys))
+        self._keys = np.append(keys[firsts], np.iinfo(np.int64).max)
         self._weights = np.append(np.add.reduceat(weights[order], firsts), 0.0)
 
     def of(self, keys: np.ndarray) -> np.ndarray:
@@ -52,40 +59,44 @@ def text_digest() -> Column:
 
 
 def weight_sums(
-    docs: DataFrame, keys_of: KeysOf, weights: DataFrame, shard_bytes: int = 2**23
+    docs: DataFrame,
+    keys_of: KeysOf,
+    weights: DataFrame,
+    shard_bytes: int = 2**23,
+    max_passes: int = PASSES,
+    n_weights: int | None = None,
 ) -> DataFrame:
     """Return each distinct text's ``digest``, its ``words`` and the ``total`` weight of its keys.
 
     Rows of ``weights`` have a ``key`` that is not negative and a ``weight``, as for ``Weights``.
     The texts stay where they are: each shard of them tells the parts which of its texts use which
     keys, and gets sums back. Both tables are read once per pass. ``shard_bytes`` sets the size of
-    shards and parts.
+    shards and parts. ``n_weights``, the number of rows of ``weights``, spares counting them here.
     """
-    needed = max(shard_count(docs, shard_bytes), math.ceil(16 * weights.count() / shard_bytes))
-    passes = min(PASSES, needed)
-    n_parts = passes * math.ceil(needed / passes)
+    n_weights = weights.count() if n_weights is None else n_weights
+    needed = max(shard_count(docs, shard_bytes), math.ceil(16 * n_weights / shard_bytes))
+    passes = min(max_passes, needed)
+    n_parts = math.ceil(needed / passes / _PART_SHARDS)
     texts = docs.select(text_digest().alias("digest"), F.make_valid_utf8("text").alias("text"))
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _gathered(batches, shard_bytes):
-            yield dealt(n_parts, batch["key"].to_numpy(), weight=batch["weight"].to_numpy())
+            yield dealt(n_parts, mixed(batch["key"].to_numpy()), weight=batch["weight"].to_numpy())
 
     def one_pass(number: int) -> DataFrame:
-        parts = range(n_parts * number // passes, n_parts * (number + 1) // passes)
-
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, digests, shard_texts in _shards(batches, shard_bytes):
-                keys, rows, words = keys_of(shard_texts)
-                asked = _uses_by_part(keys, rows, parts, n_parts)
-                yield pa.record_batch(asked | _sender(shard, digests, words, len(parts)))
+                runs = _keys_of_pass(shard_texts, keys_of, number, passes)
+                keys, rows, words = map(np.concatenate, zip(*runs))
+                asked = _uses_by_part(keys, rows, n_parts)
+                yield pa.record_batch(asked | _sender(shard, digests, words, n_parts))
 
-        part = F.col("key") % _PRIME % n_parts
-        offered = weights.where(part.between(parts[0], parts[-1])).select("key", "weight")
+        offered = weights.where(F.col("key") % _PRIME % passes == number).select("key", "weight")
         offered = offered.mapInArrow(offer, "part long, key binary, weight binary")
         met = texts.mapInArrow(ask, _ASKED).groupBy("part").cogroup(offered.groupBy("part"))
         answered = met.applyInArrow(_answer, _ANSWERED).groupBy("shard")
         sums = answered.applyInArrow(
-            lambda answers: _add_up(answers, len(parts)), "digest binary, words long, total double"
+            lambda answers: _add_up(answers, n_parts), "digest binary, words long, total double"
         )
         return sums.withColumn("pass", F.lit(number))
 
@@ -94,36 +105,74 @@ def weight_sums(
         return stored_in_turn(sums.groupBy("digest", "words").agg(total.alias("total")))
 
 
+def short_runs(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Yield runs of whole texts that are quick to work on, each after its first text's number."""
+    firsts = np.flatnonzero(changes(flat_bytes(texts)[1][:-1] // _RUN_BYTES)).tolist()
+    for first, stop in zip(firsts, [*firsts[1:], len(texts)]):
+        yield first, texts[first:stop]
+
+
+def mixed(keys: np.ndarray) -> np.ndarray:
+    """Spread keys one to one over all 64-bit integers that are not negative."""
+    return keys * _MIXER & 2**_KEY_BITS - 1
+
+
+def unmixed(keys: np.ndarray) -> np.ndarray:
+    """Undo ``mixed``."""
+    return keys * pow(_MIXER, -1, 2**_KEY_BITS) & 2**_KEY_BITS - 1
+
+
+def in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return 64-bit keys sorted, and the place that each had. Equal keys keep their order.
+
+    NumPy sorts numbers several times quicker than it finds their order, so the places are sorted
+    along in the lowest bits. That leaves only keys that differ in those bits alone to sort again.
+    """
+    if _ascends(keys):
+        return keys, np.arange(len(keys))
+    low = 2 ** len(keys).bit_length() - 1
+    order = keys & ~low | np.arange(len(keys))
+    order.sort()
+    order &= low
+    keys = keys.take(order)
+    if _ascends(keys):
+        return keys, order
+    again = np.argsort(keys, kind="stable")
+    return keys[again], order[again]
+
+
 def dealt(n_parts: int, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """Return a row for each ``part`` that has keys, with ``key`` and the columns packed."""
-    order, parts = _by_part(keys, n_parts)
-    firsts = np.flatnonzero(changes(parts))
-    bounds = np.append(firsts, len(keys))
+    """Return a row for each ``part`` with ``mixed`` keys, ``key`` and the columns packed."""
+    keys, order = in_order(keys)
+    bounds = _part_bounds(keys, n_parts)
+    parts = np.flatnonzero(np.diff(bounds))
+    bounds = np.append(bounds[parts], len(keys))
     packed = {name: _packed(values[order], bounds) for name, values in columns.items()}
-    key = _packed(keys[order], bounds, as_steps=True)
-    return pa.record_batch({"part": parts[firsts].astype(np.int64), "key": key} | packed)
+    return pa.record_batch({"part": parts, "key": _packed(keys, bounds, as_steps=True)} | packed)
 
 
 def received(part: pa.Table, **kinds: type) -> list[np.ndarray]:
     """Return the keys that were ``dealt`` to a part, in order, and the named columns with them."""
     keys = np.concatenate([np.empty(0, np.int64), *_unpacked(part["key"], np.int64, as_steps=True)])
-    order = np.argsort(keys)
+    keys, order = in_order(keys)
     columns = ([np.empty(0, kind), *_unpacked(part[name], kind)] for name, kind in kinds.items())
-    return [keys[order], *(np.concatenate(pieces)[order] for pieces in columns)]
+    return [keys, *(np.concatenate(pieces)[order] for pieces in columns)]
+
 
+def _ascends(keys: np.ndarray) -> bool:
+    return bool((keys[:-1] <= keys[1:]).all())
 
-def _part_of(keys: np.ndarray, n_parts: int) -> np.ndarray:
-    """Return ``keys % _PRIME % n_parts``. NumPy divides far quicker than it takes remainders."""
+
+def _pass_of(keys: np.ndarray, passes: int) -> np.ndarray:
+    """Return ``keys % _PRIME % passes``. NumPy divides far quicker than it takes remainders."""
     rest = keys.astype(np.uint32) - (keys // _PRIME).astype(np.uint32) * _PRIME
-    return rest - rest // n_parts * n_parts
+    return rest - rest // passes * passes
 
 
-def _by_part(keys: np.ndarray, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the order of keys by part and then by value, and their parts in that order."""
-    order = np.argsort(keys)
-    parts = _part_of(keys[order], n_parts)
-    grouped = np.argsort(parts.astype(np.min_scalar_type(n_parts)), kind="stable")
-    return order[grouped], parts[grouped]
+def _part_bounds(keys: np.ndarray, n_parts: int) -> np.ndarray:
+    """Return where each part starts among sorted, ``mixed`` keys, and where the last ends."""
+    least = np.arange(n_parts) * ((2**_KEY_BITS - 1) // n_parts)
+    return np.append(np.searchsorted(keys, least), len(keys))
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray, as_steps: bool = False) -> pa.Array:
@@ -176,27 +225,27 @@ def _shards(
                 done += len(texts)
 
 
-def _uses_by_part(keys: np.ndarray, rows: np.ndarray, parts: range, n_parts: int) -> dict:
-    """List for each of ``parts`` the distinct keys, their ``uses`` and the ``row`` of every use."""
-    part = _part_of(keys, n_parts)
-    chosen = np.flatnonzero((part >= parts.start) & (part < parts.stop))
-    keys, rows = keys[chosen], rows[chosen].astype(np.uint16)
-    by_key = np.argsort(keys)
-    keys, rows = keys[by_key], rows[by_key]
-    firsts = np.flatnonzero(changes(keys))
-    keys, uses = keys[firsts], np.diff(firsts, append=len(keys))
-
-    order, part = _by_part(keys, n_parts)
-    ranks = np.empty_like(order)
-    ranks[order] = np.arange(len(order))
-    rows = np.sort(np.repeat(ranks * _SHARD_TEXTS, uses) + rows).astype(np.uint16)
-    keys, uses = keys[order], uses[order].astype(np.uint32)
-    bounds = np.searchsorted(part, np.arange(parts.start, parts.stop + 1))
+def _keys_of_pass(
+    texts: pa.Array, keys_of: KeysOf, number: int, passes: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield for short runs of texts the ``mixed`` keys of one pass, their rows, and the words."""
+    for first, run in short_runs(texts):
+        keys, rows, words = keys_of(run)
+        chosen = np.flatnonzero(_pass_of(keys, passes) == number)
+        yield mixed(keys.take(chosen)), rows.take(chosen).astype(np.uint16) + first, words
+
+
+def _uses_by_part(keys: np.ndarray, rows: np.ndarray, n_parts: int) -> dict:
+    """List for each part the distinct keys, their ``uses`` and the ``row`` of every use."""
+    keys, order = in_order(keys)
+    starts = np.append(np.flatnonzero(changes(keys)), len(keys))
+    keys = keys[starts[:-1]]
+    bounds = _part_bounds(keys, n_parts)
     return {
-        "part": np.array(parts),
+        "part": np.arange(n_parts),
         "key": _packed(keys, bounds, as_steps=True),
-        "uses": _packed(uses, bounds),
-        "row": _packed(rows, offsets_of(uses)[bounds], as_steps=True),
+        "uses": _packed(np.diff(starts).astype(np.uint32), bounds),
+        "row": _packed(rows.take(order), starts[bounds], as_steps=True),
     }
 
 

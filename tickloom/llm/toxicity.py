@@ -15,10 +15,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import Words, annotate, changes, hash_strings, owners, shard_count, slices
-from tickloom.llm.keyed import PASSES, Weights, dealt, received, text_digest, weight_sums
+from tickloom.llm.batches import annotate, changes, flat_bytes, owners, shard_count, slices
+from tickloom.llm.keyed import (
+    PASSES,
+    Weights,
+    dealt,
+    in_order,
+    mixed,
+    received,
+    short_runs,
+    text_digest,
+    unmixed,
+    weight_sums,
+)
 from tickloom.llm.logistic import Calibration, calibrate
 from tickloom.llm.scratch import stored_for_now, stored_in_turn
+from tickloom.llm.spellings import Spellings, hash_spans
 from tickloom.operators.skew import fits_broadcast, lookup
 
 CLASSES = ("ordinary", "toxic")
@@ -32,6 +44,11 @@ WORD_CODES = 2**WORD_BITS - 2
 _WORD_MASK = 2**WORD_BITS - 1
 _PAIR_KEY = f"shiftleft(bigint(context), {WORD_BITS}) + word"
 _PUNCTUATION = string.punctuation + "¡¿«»“”‘’„…"
+# These tell for each byte whether it is a mark of punctuation, can start one, and can end one.
+_IS_MARK = np.isin(range(256), list(string.punctuation.encode()))
+_OPENS_MARK, _CLOSES_MARK = (
+    np.isin(range(256), [mark.encode()[place] for mark in _PUNCTUATION]) for place in (0, -1)
+)
 _DISCOUNT = 0.75
 # The G statistic that chance reaches 1 time in 1,000. Counts this telling are trusted by half.
 _HALF_TRUST = 10.83
@@ -42,6 +59,8 @@ _USUAL_DIFFERENCE = 0.02
 _SCORES = "score double, log_ratio double"
 # Pairs are counted in shards of about this many bytes of text, and summed in as many parts.
 _SHARD_BYTES = 2**22
+# Scoring half of the examples at a time takes no more disk space than counting their pairs did.
+_EXAMPLE_PASSES = 2
 
 
 @dataclass(frozen=True)
@@ -90,8 +109,8 @@ class _Shrinkage:
         return self._shrunk(counts, "word", F.col("stem_odds"))
 
     def with_pair_odds(self, counts: DataFrame) -> DataFrame:
-        """Add ``word_odds``, and ``pair_odds`` that are shrunk towards them."""
-        return self._shrunk(self.with_word_odds(counts), "pair", F.col("word_odds"))
+        """Add ``pair_odds``, shrunk towards the ``word_odds``."""
+        return self._shrunk(counts, "pair", F.col("word_odds"))
 
     def _shrunk(self, counts: DataFrame, level: str, prior: Column) -> DataFrame:
         """Leave each class the trusted part of its count, and divide the rest by ``prior``."""
@@ -131,15 +150,13 @@ def fit_toxicity_model(examples: DataFrame, min_ratio: float = 4.0) -> ToxicityM
     """
     examples = examples.select("text", (F.col("label").cast("int") == 1).alias("label"))
     with stored_for_now(examples.dropna(subset="label").distinct()) as examples:
-        counts, words = _counts(examples)
-        all_ordinary, all_toxic = words.agg(*(F.sum(f"word_{c}") for c in CLASSES)).first()
-        shrinkage = _Shrinkage((all_toxic or 1) / (all_ordinary or 1), min_ratio)
+        counts, words, shrinkage = _counts(examples, min_ratio)
         model = _smoothed(counts, words, shrinkage)
         scored = _scored_as_new(examples, model.bigrams, counts, shrinkage)
         return replace(model, calibration=_calibration(scored))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, max_passes: int = PASSES) -> DataFrame:
     """Add to every row its whole text's ``score`` from 0 to 1, and the ``log_ratio`` behind it.
 
     That is the toxic log-likelihood per word less the ordinary one. Case and punctuation around
@@ -147,7 +164,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     one, copies included.
 
     If the models' differences are too many to broadcast, they are joined with the codes of the
-    texts' words and pairs, which reads ``docs`` several times. The scores are the same either way.
+    texts' words and pairs, in up to ``max_passes`` passes over ``docs``. More passes take less disk
+    space and more time. The scores are the same either way.
     """
     usual, calibration = model.bigrams.usual_ratio, model.calibration
 
@@ -156,7 +174,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         scores = calibration(np.arcsinh(ratios / _USUAL_DIFFERENCE)) * (counts > 0)
         return pa.array(scores), pa.array(ratios, mask=counts == 0)
 
-    if fits_broadcast(model.differences, 16 * model.differences.count()):
+    n_weights = model.differences.count()
+    if fits_broadcast(model.differences, 16 * n_weights):
         table = model.differences.toArrow()
         weights = Weights(table["key"].to_numpy(), table["weight"].to_numpy())
         return annotate(docs, _SCORES, lambda texts: score(*_totals(texts, weights)))
@@ -167,7 +186,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def scored(totals: pa.Array, counts: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays(score(totals.to_numpy(), counts.to_numpy()), names)
 
-    sums = weight_sums(docs, _keys, model.differences)
+    sums = weight_sums(docs, _keys, model.differences, max_passes=max_passes, n_weights=n_weights)
     scores = sums.select("digest", F.inline(F.array(scored("total", "words"))))
     rows = docs.drop(*names).withColumn("_digest", text_digest())
     return lookup(rows, scores.toDF("_digest", *names), ["_digest"], "left").drop("_digest")
@@ -176,24 +195,35 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def word_codes(words: pa.Array, letters: int | None = None) -> np.ndarray:
     """Return the code of each word or of its first ``letters``, whatever case and punctuation."""
     bare = pc.utf8_trim(pc.utf8_lower(words), _PUNCTUATION)
-    bare = pc.utf8_slice_codeunits(bare, 0, letters) if letters else bare
-    return (hash_strings(bare) % WORD_CODES).view(np.int64) + TEXT_START + 1
+    data, bounds = flat_bytes(pc.utf8_slice_codeunits(bare, 0, letters) if letters else bare)
+    return _codes(data, bounds[:-1], bounds[1:])
+
+
+def _codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    hashes = hash_spans(data, starts, ends)
+    return (hashes - hashes // WORD_CODES * WORD_CODES).view(np.int64) + (TEXT_START + 1)
 
 
-def _bigrams(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the codes of each pair's first and second word, and the pairs per text."""
-    after = word_codes(words.vocabulary)[words.ids]
+def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Spellings]:
+    """Return the codes of each pair's first and second word, and the second words themselves."""
+    words = Spellings(pc.utf8_lower(texts))
+    data, starts = words.data, words.starts
+    # Most punctuation is one ASCII mark after a word. Words with any other are trimmed in full.
+    ends = words.ends - _IS_MARK.take(data.take(words.ends - 1))
+    after = _codes(data, starts, ends)
+    marked = _OPENS_MARK.take(data.take(starts)) | _CLOSES_MARK.take(data.take(ends - 1))
+    after[marked] = word_codes(words.take(np.flatnonzero(marked)))
     before = np.roll(after, 1)
-    before[words.offsets[:-1][words.counts > 0]] = TEXT_START
-    return before, after, words.counts
+    before[(np.cumsum(words.counts) - words.counts)[words.counts > 0]] = TEXT_START
+    return before, after, words
 
 
 def _keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the keys of all words, pairs, starts and ends, their texts, and the words per text."""
-    words = Words(texts)
-    before, after, counts = _bigrams(words)
+    before, after, words = _bigrams(texts)
+    counts = words.counts
     filled, rows = np.flatnonzero(counts), owners(counts)
-    starts, ends = np.full(len(filled), TEXT_START), after[words.offsets[filled + 1] - 1]
+    starts, ends = np.full(len(filled), TEXT_START), after[np.cumsum(counts)[filled] - 1]
     keys = np.concatenate([after, before << WORD_BITS | after, starts, ends << WORD_BITS])
     return keys, np.concatenate([rows, rows, filled, filled], dtype=np.int32), counts
 
@@ -217,11 +247,11 @@ def _totals(texts: pa.Array, weights: Weights) -> tuple[np.ndarray, np.ndarray]:
     return np.bincount(rows, found, len(counts)), counts
 
 
-def _counts(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the counts of all pairs, and of all words.
+def _counts(examples: DataFrame, min_ratio: float) -> tuple[DataFrame, DataFrame, _Shrinkage]:
+    """Return the counts of all pairs, the counts and odds of all words, and their shrinkage.
 
-    A pair also has the counts of its word and the number of ``followers`` of its context, so that
-    its weight needs no further join.
+    A pair also has the counts and odds of its word and the number of ``followers`` of its context,
+    so that its weight needs no further join.
     """
     n_parts = shard_count(examples, _SHARD_BYTES)
     passes = min(PASSES, n_parts)
@@ -230,9 +260,12 @@ def _counts(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
         stored_for_now(pairs.groupBy("context").agg(F.count("*").alias("followers"))) as contexts,
     ):
         words = _word_counts(pairs)
+        all_ordinary, all_toxic = words.agg(*(F.sum(f"word_{c}") for c in CLASSES)).first()
+        shrinkage = _Shrinkage((all_toxic or 1) / (all_ordinary or 1), min_ratio)
+        words = shrinkage.with_word_odds(words).drop("stem_odds")
         counts = pairs.drop("stem").join(contexts, "context").join(words, "word")
         pieces = (counts.where(F.col("word") % passes == n) for n in range(passes))
-        return stored_in_turn(*pieces), words
+        return stored_in_turn(*pieces), words, shrinkage
 
 
 def _pair_counts(examples: DataFrame, n_parts: int) -> DataFrame:
@@ -247,13 +280,15 @@ def _pair_counts(examples: DataFrame, n_parts: int) -> DataFrame:
         pairs, uses, toxic, stems = received(part, uses=np.int32, toxic=np.int32, stem=np.int32)
         firsts = np.flatnonzero(changes(pairs))
         uses, toxic = (np.add.reduceat(some, firsts, dtype=np.int64) for some in (uses, toxic))
+        # In the order of their words, the pairs take less space on disk.
+        pairs, order = in_order(unmixed(pairs[firsts]))
         return pa.table(
             {
-                "context": (pairs[firsts] & _WORD_MASK).astype(np.int32),
-                "word": (pairs[firsts] >> WORD_BITS).astype(np.int32),
-                "stem": np.maximum.reduceat(stems, firsts),
-                "pair_ordinary": uses - toxic,
-                "pair_toxic": toxic,
+                "context": (pairs & _WORD_MASK).astype(np.int32),
+                "word": (pairs >> WORD_BITS).astype(np.int32),
+                "stem": np.maximum.reduceat(stems, firsts)[order],
+                "pair_ordinary": (uses - toxic)[order],
+                "pair_toxic": toxic[order],
             }
         )
 
@@ -264,19 +299,19 @@ def _pair_counts(examples: DataFrame, n_parts: int) -> DataFrame:
 
 
 def _count_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the distinct pairs, second word first, how many texts use each, and the stems."""
-    words = Words(texts)
-    before, after, counts = _bigrams(words)
-    pairs = after << WORD_BITS | before
-    order = np.argsort(pairs)
-    is_new = changes(pairs[order])
-    used = np.sort(np.cumsum(is_new) << 32 | owners(counts)[order])
-    pairs, uses = pairs[order[is_new]], np.bincount(used[changes(used)] >> 32)[1:]
+    """Return the distinct pairs (second word first, ``mixed``), their texts' number and stems."""
+
+    def coded(run: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        before, after, words = _bigrams(run)
+        stems = word_codes(words.take(np.arange(len(after))), _STEM_LETTERS)
+        return mixed(after << WORD_BITS | before), stems.astype(np.int32), words.counts
+
+    pairs, stems, counts = map(np.concatenate, zip(*(coded(run) for _, run in short_runs(texts))))
+    pairs, order = in_order(pairs)
+    firsts = np.flatnonzero(changes(pairs))
+    uses = np.add.reduceat(changes(pairs, owners(counts)[order]), firsts, dtype=np.int32)
     # Words that share a code by chance get the largest of their stems, whichever came first.
-    codes, stems = word_codes(words.vocabulary), word_codes(words.vocabulary, _STEM_LETTERS)
-    named = np.sort(codes << WORD_BITS | stems)
-    stem = named[np.searchsorted(named >> WORD_BITS, pairs >> WORD_BITS, "right") - 1] & _WORD_MASK
-    return pairs, uses.astype(np.int32), stem.astype(np.int32)
+    return pairs[firsts], uses, np.maximum.reduceat(stems[order], firsts)
 
 
 def _word_counts(pairs: DataFrame) -> DataFrame:
@@ -307,7 +342,6 @@ def _shares(odds: Column | float) -> dict[str, Column | float]:
 
 def _smoothed(counts: DataFrame, words: DataFrame, shrinkage: _Shrinkage) -> ToxicityModel:
     """Return both models, and what each word, context or pair adds to their usual log ratio."""
-    words = shrinkage.with_word_odds(words)
     word_chance, unseen = _word_chances(words, shrinkage.usual)
     counts = shrinkage.with_pair_odds(counts).withColumn("context", F.col("context").cast("long"))
     # Each pair keeps its discounted count, and its context leaves the discounts for backing off.
@@ -370,10 +404,12 @@ def _scored_as_new(
             lost = F.col(f"pair_{c}") / uses - pair / F.greatest(uses - 1, F.lit(1))
             for name in (f"word_{c}", f"stem_{c}"):
                 others[name] = F.greatest(F.col(name) - lost, F.lit(0.0))
-        pairs = shrinkage.with_pair_odds(counts.where(f"pair_{own} > 0").withColumns(others))
+        pairs = counts.where(f"pair_{own} > 0").withColumns(others).drop("word_odds")
+        pairs = shrinkage.with_pair_odds(shrinkage.with_word_odds(pairs))
         weights = pairs.select(F.expr(_PAIR_KEY), F.log(F.col("pair_odds") / shrinkage.usual))
         texts = examples.where(F.col("label") == (own == "toxic"))
-        return score_toxicity(texts, ToxicityModel(bigrams, contexts.unionAll(weights)))
+        passes = math.ceil(_EXAMPLE_PASSES * _shares(shrinkage.usual)[own])
+        return score_toxicity(texts, ToxicityModel(bigrams, contexts.unionAll(weights)), passes)
 
     return scored("ordinary").unionAll(scored("toxic"))
 
