@@ -12,6 +12,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -86,6 +87,17 @@ def failing_commit(table: Table) -> Iterator[None]:
             yield
 
 
+def metered(rows: DataFrame, meter: Accumulator) -> DataFrame:
+    """Pass rows on unchanged, and add them to the meter each time that they are read."""
+
+    def count(batches):
+        for batch in batches:
+            meter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """Require the same columns and rows in any order; doubles must agree to nine digits."""
     actual, expected = (_in_order(rows) for rows in (actual, expected))

@@ -4,14 +4,15 @@ import json
 import threading
 import time
 from collections import defaultdict
+from datetime import datetime, timezone
 from functools import partial
 from unittest import mock
 
 import pytest
 
-from tests.support import at, failing_commit, frame, rows_of
+from tests.support import at, failing_commit, frame, metered, rows_of
 from tickloom.jobs.archive import republish
-from tickloom.operators.messages import decode_messages
+from tickloom.operators.messages import decode_messages, read_responses
 from tickloom.operators.quality import fetch_health
 from tickloom.operators.records import record_bodies
 from tickloom.plans.results import result_union
@@ -110,6 +111,74 @@ def test_the_poller_publishes_until_it_is_stopped(spark, symbols, feed, tmp_path
     assert counted == [("A", 2.5, polls), ("₮ ", 2.5, polls)]
 
 
+def test_a_poll_asks_for_and_parses_each_response_once(spark, symbols, feed, calls, tmp_path):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def read_and_count(responses):
+        return read_responses(metered(responses, parsed))
+
+    poller = Poller(symbols, feed, FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/log")
+    with mock.patch("tickloom.streaming.producer.read_responses", read_and_count):
+        poller.poll()
+    assert parsed.value == calls.value == 4
+
+
+@pytest.mark.parametrize("interrupted", [False, True])
+def test_an_answer_without_a_time_gets_that_of_the_polls_end(spark, tmp_path, interrupted):
+    def transport(request):
+        symbol = request.context["symbol"]
+        now = datetime.now(timezone.utc) if symbol == "B" else None
+        return Response(200, json.dumps({"symbol": symbol}), now)
+
+    timetable = frame(spark, [("A", 1), ("B", 1)], "symbol string, poll_round int")
+    topic = FolderTopic(f"{tmp_path}/topic")
+    poller = Poller(timetable, Endpoint(URL, transport), topic, f"{tmp_path}/log")
+    if interrupted:
+        unreachable = mock.patch.object(FolderTopic, "publish_batch", side_effect=OSError)
+        with unreachable, pytest.raises(OSError):
+            poller.poll()
+    poller.poll()
+    stamped, given = (row["fetched_at"] for row in rows_of(poller.log.read(), "symbol"))
+    published = rows_of(decode_messages(topic.read(spark), ()), "symbol")
+    assert [row["ts"] for row in published] == [stamped, given]
+    assert stamped >= given
+
+
+def test_a_timetable_with_nulls_repeats_and_empty_rounds(spark, calls, tmp_path, caplog):
+    # The answers, broken ones included, are made up for this test.
+    answers = {
+        "A": Response(200, '{"symbol": "A", "lastPrice": "2.5"}'),
+        "BUSY": Response(429),
+        "CUT": Response(200, '{"symbol": "CU'),
+        "DOWN": Response(None),
+        "MUTE": Response(200),
+    }
+
+    def transport(request):
+        calls.add(1)
+        return answers[request.context["symbol"]]
+
+    due = [("A", 1), ("A", 1), ("BUSY", 3), ("CUT", 3), ("DOWN", 3), ("MUTE", 3)]
+    timetable = frame(spark, [*due, (None, 9), ("A", None)], "symbol string, poll_round int")
+    topic = FolderTopic(f"{tmp_path}/topic")
+    poller = Poller(timetable, Endpoint(URL, transport), topic, f"{tmp_path}/log", pause_seconds=0)
+    poller.run()
+    assert poller.counts == dict(polls=3, good=2, refused=1, unanswered=1, unreadable=2)
+    logged = poller.log.read().where("fetched_at IS NOT NULL")
+    assert sorted(logged.select("symbol", "poll_round").collect()) == due
+    assert decode_messages(topic.read(spark)).select("close").collect() == [(2.5,)] * 2
+    assert calls.value == len(due)
+    assert caplog.messages == [f"2 requests to {URL} failed"]
+
+
+@pytest.mark.parametrize("rows", [[], [(None, 1)], [("A", None)]])
+def test_a_timetable_without_a_request_makes_no_poll(spark, feed, calls, tmp_path, rows):
+    timetable = frame(spark, rows, "symbol string, poll_round int")
+    poller = Poller(timetable, feed, FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/log")
+    poller.run()
+    assert poller.rounds_done == poller.counts["polls"] == calls.value == 0
+
+
 def test_polled_messages_have_rising_offsets_across_stops(spark, symbols, tmp_path):
     topic, now = FolderTopic(f"{tmp_path}/topic"), at(0)
 

@@ -1,5 +1,6 @@
 """The Spark session and the shared storage that jobs keep intermediate data in."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -8,7 +9,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,6 +72,15 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_with_totals(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``pin``, but also return numeric aggregates by name, computed in the same pass."""
+    # An ``Observation`` would leave the session unserializable, which breaks fitted ML models.
+    observed = rows.observe("totals", *aggregates)
+    pinned = pin(observed)
+    totals = observed._jdf.queryExecution().observedMetrics().apply("totals")
+    return pinned, json.loads(totals.json())
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Like ``pin``, but as a compressed table whose readers skip the columns they do not need.
 

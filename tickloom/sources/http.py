@@ -78,21 +78,33 @@ class Endpoint:
 DRY_RUN = Endpoint("dry-run:", lambda request: Response(OK))
 
 
-def fetch_quotes(symbols: DataFrame, feed: Endpoint, keep: Sequence[str] = ()) -> DataFrame:
+def fetch_quotes(
+    symbols: DataFrame, feed: Endpoint, keep: Sequence[str] = (), lazy: bool = False
+) -> DataFrame:
     """Ask the feed once for each row's symbol; return the outcomes with the columns to ``keep``.
 
     ``ok`` is true for status 200. Where the transport raised, ``status``, ``body`` and
     ``fetched_at`` are null. The outcomes are pinned, so reading them again makes no new request.
+
+    ``lazy`` is for a caller that pins the outcomes and reports the failures itself. The requests
+    are then made whenever the result is read, so it must be read just once.
     """
     asking = symbols.withColumn("url", F.concat(F.lit(f"{feed.url}?symbol="), "symbol"))
     asking = asking.repartition(symbols.sparkSession.sparkContext.defaultParallelism)
     outcomes = _send(asking, feed, keep=(*keep, "symbol", "url"))
-    outcomes = pin(outcomes.withColumn("ok", F.col("status").eqNullSafe(OK)))
-    if failed := outcomes.where(~F.col("ok")).count():
-        _log.warning("%d requests to %s failed", failed, feed.url)
+    outcomes = outcomes.withColumn("ok", F.col("status").eqNullSafe(OK))
+    if not lazy:
+        outcomes = pin(outcomes)
+        report_failures(feed, outcomes.where(~F.col("ok")).count())
     return outcomes
 
 
+def report_failures(feed: Endpoint, failed: int) -> None:
+    """Log a warning if any requests were refused or went unanswered."""
+    if failed:
+        _log.warning("%d requests to %s failed", failed, feed.url)
+
+
 def post_records(bodies: DataFrame, store: Endpoint, by: Sequence[str] = ()) -> DataFrame:
     """Post each row's ``body`` once and count the answers, per group of ``by``.
 

@@ -4,6 +4,7 @@ import itertools
 import math
 import threading
 from collections import Counter
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from tickloom.operators.messages import (
     read_responses,
 )
 from tickloom.schemas import TICKER_RESPONSES
-from tickloom.session import cached, pin
-from tickloom.sources.http import Endpoint, fetch_quotes
+from tickloom.session import cached, pin, pin_with_totals
+from tickloom.sources.http import Endpoint, fetch_quotes, report_failures
 from tickloom.sources.tables import Table
 from tickloom.sources.topics import Topic
 from tickloom.streaming.job import StreamJob, TableJob
@@ -74,10 +75,12 @@ class Poller:
         self._stopped = threading.Event()
         listed = pin(symbols.select("symbol").dropna().distinct())
         places = split(listed, keys=(), order=("symbol",)).numbered("place").own_rows()
-        self._symbols = pin(symbols.join(places, "symbol"))
-        self._final_round = math.inf
+        placed = symbols.join(places, "symbol")
         if "poll_round" in symbols.columns:
-            self._final_round = self._symbols.agg(F.max("poll_round")).first()[0] or 0
+            self._symbols, rounds = pin_with_totals(placed, F.max("poll_round").alias("final"))
+            self._final_round = rounds["final"] or 0
+        else:
+            self._symbols, self._final_round = pin(placed), math.inf
 
     @property
     def rounds_done(self) -> int:
@@ -106,6 +109,9 @@ class Poller:
         """Make the next poll, log its responses and publish the good ones."""
         first = self.rounds_done + 1
         last = min(self.rounds_done + self.rounds_per_poll, self._final_round)
+        if self.log.holds_batch(last):
+            self.resume()
+            return
         if "poll_round" in self._symbols.columns:
             due = self._symbols.where(F.col("poll_round").between(first, last))
         else:
@@ -114,11 +120,16 @@ class Poller:
             )
         request_id = F.col("poll_round").cast("bigint") * _IDS_PER_ROUND + F.col("place")
         requests = due.withColumn("request_id", request_id)
-        outcomes = fetch_quotes(requests, self.feed, keep=("request_id", "poll_round"))
-        timed = outcomes.withColumn("fetched_at", F.nvl("fetched_at", F.current_timestamp()))
-        responses = read_responses(self.log.append(timed, batch_id=last))
-        self._publish(responses)
-        self.counts.update(responses.agg(*outcome_counts()).first().asDict(), polls=1)
+        outcomes = fetch_quotes(requests, self.feed, keep=("request_id", "poll_round"), lazy=True)
+        parsed = read_responses(outcomes.drop("url", "ok"))
+        responses, counts = pin_with_totals(parsed, *outcome_counts())
+        report_failures(self.feed, counts["refused"] + counts["unanswered"])
+        # The clock is read once, so that the log and the topic get the same time.
+        now = F.lit(datetime.now(timezone.utc))
+        timed = responses.withColumn("fetched_at", F.nvl("fetched_at", now))
+        self.log.append(timed, batch_id=last)
+        self._publish(timed)
+        self.counts.update(counts, polls=1)
 
     def _publish(self, responses: DataFrame) -> None:
         self.topic.publish_batch(
