@@ -5,15 +5,17 @@ from functools import partial
 from unittest import mock
 
 import pyarrow.parquet as pq
+import pytest
 
-from tests.support import at, frame
+from tests.support import at, failing_commit, frame, metered
 from tickloom.functions.times import DAY
 from tickloom.schemas import RESULT_POSTS
 from tickloom.session import together
 from tickloom.sources.http import DRY_RUN
+from tickloom.sources.tables import Table
 from tickloom.streaming.consumers import IndicatorJob
 from tickloom.streaming.dashboard import LiveDashboard
-from tickloom.streaming.posts import ErrorTrend
+from tickloom.streaming.posts import ErrorTrend, ResultsStore
 from tickloom.streaming.views import FeedSessions, MinuteCandles
 
 
@@ -96,6 +98,36 @@ def test_a_repair_reads_from_its_tail_on_and_lets_the_series_go_on(spark, tmp_pa
     assert days_read(job.records, job.repair) == set()
 
 
+def test_only_the_first_write_of_the_store_finds_posts_unread(spark, tmp_path):
+    job, rows_read = ResultsStore(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+    read_before, append = [], Table.append
+
+    def note_and_append(*arguments):
+        read_before.append(rows_read.value)
+        return append(*arguments)
+
+    with mock.patch.object(Table, "append", note_and_append):
+        job.process(metered(posts(spark, [("A", 0, 5), ("B", 0, 6), (None, 0, 7)]), rows_read), 0)
+    assert (read_before, rows_read.value) == ([0, 3], 3)
+
+
+@pytest.mark.parametrize("fail_at", ["records", "quarantine"])
+def test_the_store_keeps_odd_and_repeated_posts_across_a_stop(spark, tmp_path, fail_at):
+    # These broken posts are made up for the test.
+    broken = [(1, at(0), None), (2, at(0), ""), (3, at(0), '{"symbol": "A'), (3, at(0), "{}")]
+    record = posts(spark, [("A", 0, 5)])
+    batch = record.union(record).union(frame(spark, broken, RESULT_POSTS)).coalesce(1)
+    interrupted = ResultsStore(spark, str(tmp_path))
+    with failing_commit(getattr(interrupted, fail_at)):
+        interrupted.process(batch, 0)
+    job = ResultsStore(spark, str(tmp_path))
+    job.process(batch, 0)
+    job.process(batch.limit(0), 1)
+    assert job.records.read().select("post_id", "symbol").collect() == [(0, "A")] * 2
+    quarantined = sorted(job.quarantine.read().select("post_id", "body").collect())
+    assert quarantined == [(post_id, body) for post_id, _, body in broken]
+
+
 def test_a_refresh_leaves_settled_days_alone(spark, tmp_path):
     job = LiveDashboard(spark, str(tmp_path))
     job.apply(posts(spark, [("A", day * DAY, 4) for day in range(4)]), 0)

shared_store_stream: parse each post once in the results store

Symptom: The store read and parsed part of every batch of posts twice, although it caches the parsed batch.
Evidence: Its record and quarantine writes started together on an empty cache, and each ran a stage to fill it: one read all 834,059 posts, the other 241,481 of them again.
Fix: Write the records first, which fills the cache, and then the quarantine from that cache.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1302 -> 1069 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 10.07 -> 8.58 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5750 -> 4326 s, shuffle 6.48 -> 6.48 GB, spill 0.02 -> 0.02 GB, read 56.73 -> 49.64 GB, longest task 86 -> 37 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1681 -> 1123 s, shuffle 1.13 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 10.03 -> 8.58 GB, longest task 54 -> 32 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -23,7 +23,7 @@ from tickloom.operators.records import (
     result_records,
 )
 from tickloom.schemas import RESULT_POSTS, RESULT_RECORDS
-from tickloom.session import cached, together
+from tickloom.session import cached
 from tickloom.sources.files import Folder, add_files_once, stream_files
 from tickloom.streaming.job import TableJob
 
@@ -72,11 +72,9 @@ class ResultsStore(TableJob):
         raw_if_rejected = F.expr(f"if({IS_RECORD}, NULL, body)")
         with cached(read_posts(batch).withColumn("body", raw_if_rejected)) as posts:
             rejected = posts.where(f"NOT ({IS_RECORD})").hint("rebalance")
-            together(
-                self.spark,
-                lambda: self.records.append(posts.where(IS_RECORD), batch_id),
-                lambda: self.quarantine.append(rejected, batch_id),
-            )
+            # In turn: side by side, both writes would find the cache empty and parse the posts.
+            self.records.append(posts.where(IS_RECORD), batch_id)
+            self.quarantine.append(rejected, batch_id)
 
     def inventory(self) -> DataFrame:
         """Sum up what the store holds for each day and symbol."""
