@@ -7,7 +7,7 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import at, failing_commit, frame, metered
+from tests.support import at, failing_commit, frame, metered, series
 from tickloom.functions.times import DAY
 from tickloom.schemas import RESULT_POSTS
 from tickloom.session import together
@@ -88,6 +88,38 @@ def test_a_warm_batch_of_two_ticks_takes_few_jobs(spark, tmp_path):
     assert 0 < len(context.statusTracker().getJobIdsForGroup("warm batch")) <= 8
 
 
+def test_a_large_batch_is_read_back_only_for_its_tails_and_late_ticks(spark, tmp_path):
+    job, rows_read = IndicatorJob(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+    read = job.records._read
+    with mock.patch.object(job.records, "_read", lambda folders: metered(read(folders), rows_read)):
+        job.apply(messages(spark, [("A", 1, 5), ("A", 0, 6), ("B", 0, 7)]).repartition(2), 0)
+    assert not job.small_batch
+    assert rows_read.value == 2 * 3
+
+
+@pytest.mark.parametrize("small", [True, False])
+def test_late_and_odd_ticks_are_set_aside_once_across_a_stop(spark, tmp_path, small):
+    def apply(job, batch, batch_id):
+        job.apply(batch.coalesce(1) if small else batch.repartition(2), batch_id)
+
+    odd = messages(spark, [("A", 0, 4), (None, 2, 5), ("A", 2, None), ("A", 2, 7)])
+    interrupted = IndicatorJob(spark, str(tmp_path))
+    interrupted.warm_up(series(spark, {"A": [5, 6]}))
+    with failing_commit(interrupted.tails):
+        apply(interrupted, odd.union(odd), 0)
+    assert interrupted.small_batch == small
+    job = IndicatorJob(spark, str(tmp_path))
+    clean = messages(spark, [("A", 3, 8)], 4)
+    for batch_id, batch in enumerate([odd.union(odd), clean, messages(spark, [])]):
+        apply(job, batch, batch_id)
+    assert job.counts == {"quarantined": 4}
+    reasons = sorted(job.quarantine.read().select("msg_offset", "reason").collect())
+    assert reasons == [(1, "no_symbol")] * 2 + [(2, "bad_close")] * 2
+    assert job.unrepaired.read().select("symbol", "seq").collect() == [("A", 0)]
+    numbers = sorted(job.records.read().select("seq", "tick_number").collect())
+    assert numbers == [(0, None), (3, 3), (4, 4)]
+
+
 def test_a_repair_reads_from_its_tail_on_and_lets_the_series_go_on(spark, tmp_path):
     job = IndicatorJob(spark, str(tmp_path))
     ticks = [("A", day * DAY + second, 5) for day in range(5) for second in range(30)]

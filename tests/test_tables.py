@@ -75,6 +75,15 @@ def test_a_repeated_batch_is_stored_once(table, rows):
         table.append(rows(), batch_id=0)
 
 
+def test_the_last_batch_is_counted_over_all_its_days_and_files(spark, rows, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA, day_of="ts", in_series=True)
+    assert table.count_last_batch() == 0
+    two_days = rows(("a", 0, 1), ("b", 1, 2))
+    for batch_id, batch in enumerate([two_days.union(two_days), two_days, rows()]):
+        table.append(batch, batch_id)
+        assert table.count_last_batch() == batch.count()
+
+
 def test_many_appends_leave_few_folders_and_empty_ones_none(spark, rows, tmp_path):
     table = Table(spark, str(tmp_path), SCHEMA)
     for batch_id in range(20):

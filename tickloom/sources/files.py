@@ -77,6 +77,14 @@ class Folder:
         with closing(parquet.open(self._storage.getConf(), files[0].getPath())) as reader:
             return reader.getRecordCount() > 0
 
+    def count_rows(self, name: str) -> int:
+        """Count the rows of a Parquet write of few files, from their footers."""
+        parquet, rows = self._jvm.org.apache.parquet.hadoop.ParquetFileReader, 0
+        for file in self._glob(f"{name}/*.parquet"):
+            with closing(parquet.open(self._storage.getConf(), file.getPath())) as reader:
+                rows += reader.getRecordCount()
+        return rows
+
     def read_text(self, name: str) -> str:
         """Return the content of a file."""
         with closing(self._storage.open(self._path_of(name))) as stream:

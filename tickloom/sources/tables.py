@@ -141,6 +141,10 @@ class Table:
         """Read the rows that the last batch wrote."""
         return self._read(self._commit.batch_folders)
 
+    def count_last_batch(self) -> int:
+        """Count the rows that the last batch wrote, without reading them."""
+        return sum(map(self._files.count_rows, self._commit.batch_folders))
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows, and return them as they were stored."""
         added = self._store(self._merge(rows) if self._merge else rows, None, batch_id)

@@ -133,15 +133,20 @@ class IndicatorJob(_PostingJob):
         return archive
 
     def _set_aside(self, records: DataFrame, validated: DataFrame, batch_id: int) -> int:
-        """Note a batch's late ticks, and return how many of its messages went to quarantine."""
-        flags = records.select("late").unionByName(validated, allowMissingColumns=True)
-        flags = flags.coalesce(1) if self.small_batch else flags
-        late, rejected = flags.selectExpr("count_if(late)", "count(reason)").first()
+        """Note a batch's late ticks, and return how many of its messages went to quarantine.
+
+        A small batch is looked through first, which is cheaper than writing nothing twice. For a
+        large one that would be another pass over all rows, where the writes skip clean stretches.
+        """
+        late = rejected = True
+        if self.small_batch:
+            flags = records.select("late").unionByName(validated, allowMissingColumns=True)
+            late, rejected = flags.coalesce(1).selectExpr("any(late)", "count(reason) > 0").first()
         if rejected or not self.quarantine.exists:
             self.quarantine.append(rejected_messages(validated), batch_id)
         if late:
             self.unrepaired.append(records.where("late").hint("rebalance"), batch_id)
-        return rejected
+        return self.quarantine.count_last_batch() if rejected else 0
 
 
 class PredictionJob(_PostingJob):
